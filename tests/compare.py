@@ -1,10 +1,10 @@
 """Comparing results with each other and with plain SQL in DuckDB."""
 
-import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -48,17 +48,21 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
-    names = sorted(found.column_names, key=lambda name: name in INEXACT_COLUMNS)
-    for found_row, expected_row in zip(rows_of(found.select(names)), rows_of(expected.select(names))):
-        if found_row != expected_row:
-            assert all(map(_agree, names, found_row, expected_row)), f"{names}: {found_row} != {expected_row}"
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        if name in INEXACT_COLUMNS:
+            assert found[name].is_null() == expected[name].is_null(), name
+            np.testing.assert_allclose(found[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)
+        elif found[name] != expected[name]:
+            for found_row, expected_row in zip(found.to_pylist(), expected.to_pylist(), strict=True):
+                assert found_row[name] == expected_row[name], f"{found_row} != {expected_row}"
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [(each.name, [each.type.value_type] if pa.types.is_list(each.type) else each.type) for each in table.schema]
 
 
-def _agree(name: str, found, expected) -> bool:
-    if name in INEXACT_COLUMNS and None not in (found, expected):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-11)
-    return found == expected
+def _sorted(table: pa.Table) -> pa.Table:
+    order = ", ".join(f'"{name}"' for name in sorted(table.column_names, key=lambda name: name in INEXACT_COLUMNS))
+    with duckdb.connect() as database:
+        return database.from_arrow(table).order(order).to_arrow_table()

@@ -1,0 +1,40 @@
+"""Every query that plain SQL can state returns exactly what that SQL returns."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from tests.compare import assert_same_result, run_statement
+from tillhouse import registry
+
+QUERIES = registry.all_queries()
+STATEMENTS = {name: statement for name, statement in registry.plain_sql().items() if name in QUERIES}
+
+# The session and the tables of each case, as names of fixtures.
+CASES = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "awkward_as_if_large": ("large_spark", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request) -> Iterator[dict[str, Future]]:
+    """Starts the selected comparisons of one case side by side, since a small query keeps only one core busy."""
+    spark, data_dir = map(request.getfixturevalue, CASES[request.param])
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        assert_same_result(QUERIES[name](spark, data_dir), run_statement(data_dir, STATEMENTS[name]))
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_plain_sql(comparisons, name):
+    comparisons[name].result()
