@@ -6,11 +6,12 @@ customer is its summed similarity to all that they own.
 
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.itemsets import pair_counts
@@ -19,28 +20,25 @@ from tillhouse.operators.skew import lookup
 from tillhouse.silver.cleaning import customer_sales
 from tillhouse.sources.scratch import materialize
 
-# The similarities are broadcast as a square matrix of this width at most, which is 32 MB.
-MODELLED_PRODUCTS = 2_000
+# The most similarities that are broadcast at once: 32 MB, which is all of them for up to 2,000 products.
+SIMILARITIES_PER_PASS = 4_000_000
 
 
 class Recommender:
     """Learns from the sales of known products before ``cutoff``, and keeps the later ones to be judged by.
 
-    Inside, a product is its ``item``: its place, from 0, by number of buyers. Similarities are learned
-    among the first ``modelled_products``. Any others score zero and are recommended by popularity, so
-    every customer gets a full list however large the catalogue is.
+    Inside, a product is its ``item``: its place, from 0, by number of buyers. Equal scores go to the
+    more popular product.
     """
 
-    def __init__(
-        self, bronze: DataFrame, known_products: DataFrame, cutoff: date, modelled_products: int = MODELLED_PRODUCTS
-    ):
+    def __init__(self, bronze: DataFrame, known_products: DataFrame, cutoff: date):
         sales = lookup(customer_sales(bronze), known_products.select("product"), "product", "semi")
-        purchases = materialize(sales.groupBy("customer_id", "product").agg((F.min("order_date") < cutoff).alias("early")))
+        is_early = F.min("order_date") < cutoff
+        purchases = materialize(sales.groupBy("customer_id", "product").agg(is_early.alias("early")))
         buyers = purchases.where("early").groupBy("product").agg(F.count("*").alias("buyers"))
         ranked, totals = with_running_totals(buyers, [F.desc("buyers"), "product"], place=F.lit(1))
         self._products = materialize(ranked.select((F.col("place") - 1).alias("item"), "product", "buyers"))
         self._product_count = totals["place"]
-        self._width = min(self._product_count, modelled_products)
         self._later_purchases = purchases.where(~F.col("early")).drop("early")
         # A customer owns each known product once at most, so the catalogue bounds these arrays.
         self._owned = materialize(
@@ -49,13 +47,29 @@ class Recommender:
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
 
-    def recommend(self, count: int = 5) -> DataFrame:
-        """The ``count`` best products that each customer does not own yet, with ``rec_rank`` and ``score``."""
-        return self._best_unowned(self._similarities(), count)
+    def recommend(self, count: int = 5, similarities_per_pass: int = SIMILARITIES_PER_PASS) -> DataFrame:
+        """The ``count`` best products that each customer does not own yet, with ``rec_rank`` and ``score``.
+
+        A catalogue too large for one pass is scored a slice at a time. The best of all are among
+        the best of the slices, so the number of passes does not change the result.
+        """
+        similarities = materialize(self._similarities())
+        items = range(self._product_count)
+        width = max(1, similarities_per_pass // max(len(items), 1))
+        slices = [items[start : start + width] for start in items[::width]] or [items]
+        best = [self._best_unowned(similarities, candidates, count) for candidates in slices]
+        if len(best) == 1:
+            return self._named(best[0])
+        by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+        ranked = reduce(DataFrame.unionByName, best).withColumn("rec_rank", F.row_number().over(by_score))
+        return self._named(ranked.where(F.col("rec_rank") <= count))
 
     def most_popular(self, count: int = 5) -> DataFrame:
         """The baseline: the ``count`` products with the most buyers that each customer does not own yet."""
-        return self._best_unowned(np.zeros((0, 0)), count)
+        last_needed = F.least(F.size("items") + count, F.lit(self._product_count)).cast("long") - 1
+        unowned = F.slice(F.array_except(F.sequence(F.lit(0), last_needed), "items"), 1, count)
+        picks = self._owned.select("customer_id", F.posexplode(unowned).alias("place", "item"))
+        return self._named(picks.withColumns({"rec_rank": F.col("place") + 1, "score": F.lit(0.0)}))
 
     def hit_rate(self, recommendations: DataFrame) -> Row:
         """The ``customers`` who later bought something new to them, and the ``hits`` who bought a recommendation."""
@@ -65,44 +79,48 @@ class Recommender:
         customers = outcomes.groupBy("customer_id").agg((F.count("rec_rank") > 0).alias("hit"))
         return customers.agg(F.count("*").alias("customers"), F.count_if("hit").alias("hits")).first()
 
-    def _similarities(self) -> np.ndarray:
-        modelled = self._owned.select(F.filter("items", lambda item: item < self._width).alias("items"))
-        first, second, shared = (column.to_numpy() for column in pair_counts(modelled).toArrow().columns)
-        products = self._products.where(F.col("item") < self._width).select("item", "buyers").toArrow()
-        norms = np.sqrt(products.sort_by("item")["buyers"].to_numpy())
-        similarities = np.zeros((self._width, self._width))
-        similarities[first, second] = shared / (norms[first] * norms[second])
-        return similarities + similarities.T
-
-    def _best_unowned(self, similarities: np.ndarray, count: int) -> DataFrame:
-        shared = self._owned.sparkSession.sparkContext.broadcast(similarities)
-        width, product_count, cells_per_step = len(similarities), self._product_count, 4_000_000
+    def _similarities(self) -> DataFrame:
+        """The ``similarity`` of each ``item`` to each ``candidate`` that it shares a buyer with."""
+        pairs = pair_counts(self._owned)
+        for side in ("a", "b"):
+            buyers = self._products.select("item", "buyers").toDF(f"item_{side}", f"buyers_{side}")
+            pairs = pairs.join(buyers, f"item_{side}")
+        cosine = F.col("baskets") / (F.sqrt("buyers_a") * F.sqrt("buyers_b"))
+        either_way = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
+        return pairs.select(either_way, cosine).toDF("item", "candidate", "similarity")
+
+    def _best_unowned(self, similarities: DataFrame, candidates: range, count: int) -> DataFrame:
+        """Each customer's ``count`` best among a slice of the items."""
+        first, width = candidates.start, len(candidates)
+        entries = similarities.where(F.col("candidate").between(first, first + width - 1)).toArrow()
+        matrix = np.zeros((self._product_count, width))
+        matrix[entries["item"].to_numpy(), entries["candidate"].to_numpy() - first] = entries["similarity"].to_numpy()
+        shared = similarities.sparkSession.sparkContext.broadcast(matrix)
+        customers_per_step = 256
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                # Beyond the model, the first unowned items win, and they cannot lie further out than this.
-                reach = min(product_count, max(width, pc.max(pc.list_value_length(batch["items"])).as_py() + count))
-                step = max(1, cells_per_step // reach)
-                for start in range(0, batch.num_rows, step):
-                    customers = batch.slice(start, step)
+                for start in range(0, batch.num_rows, customers_per_step):
+                    customers = batch.slice(start, customers_per_step)
                     item = customers["items"].flatten().to_numpy()
-                    owner = np.repeat(np.arange(customers.num_rows), pc.list_value_length(customers["items"]).to_numpy())
-                    owned = np.zeros((customers.num_rows, reach), bool)
-                    owned[owner[item < reach], item[item < reach]] = True
+                    sizes = pc.list_value_length(customers["items"]).to_numpy()
+                    scores = np.add.reduceat(shared.value[item], np.cumsum(sizes) - sizes)
 
-                    scores = np.where(owned, -np.inf, 0.0)
-                    scores[:, :width] += owned[:, :width] @ shared.value
+                    in_slice = (item >= first) & (item < first + width)
+                    scores[np.repeat(np.arange(len(sizes)), sizes)[in_slice], item[in_slice] - first] = -np.inf
                     best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                    row, place = np.nonzero(~np.take_along_axis(owned, best, axis=1))
+                    row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
                     yield pa.record_batch(
                         {
                             "customer_id": customers["customer_id"].take(row),
                             "rec_rank": place + 1,
-                            "item": best[row, place],
+                            "item": first + best[row, place],
                             "score": scores[row, best[row, place]],
                         }
                     )
 
-        ranked = self._owned.mapInArrow(rank, "customer_id bigint, rec_rank bigint, item bigint, score double")
-        named = lookup(ranked, self._products.select("item", "product"), "item")
-        return named.select("customer_id", "rec_rank", "product", "score")
+        return self._owned.mapInArrow(rank, "customer_id bigint, rec_rank bigint, item bigint, score double")
+
+    def _named(self, picks: DataFrame) -> DataFrame:
+        named = lookup(picks, self._products.select("item", "product"), "item")
+        return named.select("customer_id", F.col("rec_rank").cast("long"), "product", "score")

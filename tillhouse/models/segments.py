@@ -1,9 +1,8 @@
 """Customer segments by k-means over recency, frequency and spending."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.customers import with_recency
@@ -28,13 +27,20 @@ def segment_customers(bronze: DataFrame, segments: int = 5, seed: int = 0) -> Da
         )
     )
     customers = with_recency(figures, "recency_days").select("customer_id", *_MEASURES)
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(None).cast("long"))
-
-    logarithms = customers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(logarithms).transform(logarithms)
-    clustered = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)
+    points = _standardised_logarithms(customers)
+    if not points:
+        return customers.withColumn("segment", F.lit(1).cast("long"))
+    located = customers.withColumn("features", array_to_vector(F.array(*points)))
+    clustered = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(located).transform(located)
 
     clusters = clustered.groupBy("prediction").agg(F.avg("revenue").alias("mean_revenue")).collect()
     richest_first = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: -cluster.mean_revenue)]
-    return clustered.select(*customers.columns, F.array_position(F.lit(richest_first), F.col("prediction")).alias("segment"))
+    segment = F.array_position(F.lit(richest_first), F.col("prediction"))
+    return clustered.select(*customers.columns, segment.alias("segment"))
+
+
+def _standardised_logarithms(customers: DataFrame) -> list[Column]:
+    """One coordinate for each measure in which the customers differ."""
+    logarithms = [F.log1p(measure) for measure in _MEASURES]
+    moments = customers.agg(*(F.struct(F.avg(each), F.stddev_pop(each)) for each in logarithms)).first()
+    return [(each - mean) / spread for each, (mean, spread) in zip(logarithms, moments, strict=True) if spread]

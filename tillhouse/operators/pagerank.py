@@ -1,61 +1,68 @@
-"""Weighted PageRank, iterated until it has converged."""
+"""Weighted PageRank, iterated until it has converged. Every step is a join of the links with the scores."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import is_small, lookup
 from tillhouse.sources.scratch import materialize
 
+_STEPS_REMEMBERED = 12
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Return the ``node`` and ``score`` of every node in ``links`` (``source``, ``target``, ``weight``).
 
     A link of weight 0 only declares its nodes. Random jumps, and the score of nodes without outgoing
-    weight, spread evenly over all nodes, so the scores add up to 1. Iteration stops when they change
-    by less than ``tolerance`` in total. A graph that is measured to be small is solved in one task,
-    which spares dozens of tiny jobs; any other by joins. ``links`` should be a stored table.
+    weight, spread evenly over all nodes, so the scores add up to 1. Iteration stops when a step
+    changes them by less than ``tolerance`` in total. ``links`` should be a stored table.
     """
-    solve = _solve_in_one_task if is_small(links) else _solve_with_joins
-    return solve(links, damping, tolerance)
-
-
-def _solve_in_one_task(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]), sort=True)
-        source, target = ends.reshape(2, -1)
-        weight, size = graph["weight"].to_numpy(float), len(nodes)
-        outgoing = np.bincount(source, weight, size)[source]
-        share = np.divide(weight, outgoing, out=np.zeros_like(weight), where=outgoing > 0)
-        score, change = np.full(size, 1 / size), np.inf
-        while change >= tolerance:
-            inflow = damping * np.bincount(target, share * score[source], size)
-            updated = inflow + (1 - inflow.sum()) / size
-            score, change = updated, np.abs(updated - score).sum()
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    node_type = links.schema["source"].dataType.simpleString()
-    return links.groupBy().applyInPandas(solve, f"node {node_type}, score double")
-
-
-def _solve_with_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    weighted = links.where(F.col("weight") > 0)
-    outgoing = materialize(weighted.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(lookup(weighted, outgoing, "source").select(F.col("source").alias("node"), "target", share))
-
-    nodes = materialize(links.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    if nodes.isEmpty():
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    weighted = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, "node")
+    shares = materialize(weighted.select("node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")))
+    iterate = _with_broadcast_scores if is_small(nodes) else _with_stored_scores
+    return iterate(shares, nodes.select("node"), tolerance)
+
+
+def _inflows(flows: DataFrame) -> DataFrame:
+    """What each node receives over links, from shares that were joined with the scores of their sources."""
+    return flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+
+
+def _with_broadcast_scores(shares: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """For scores that are measured to be small, however many the links are.
+
+    Each step starts from the mix of the latest ones that leaves the least change (Anderson, 1965),
+    which takes about half as many passes over the links.
+    """
+    names = nodes.toArrow()["node"].combine_chunks()
+
+    def as_table(scores: np.ndarray) -> DataFrame:
+        return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
+
+    scores, outcomes, changes = np.full(len(names), 1 / len(names)), [], []
+    while True:
+        inflows = _inflows(shares.join(F.broadcast(as_table(scores)), "node")).toArrow()
+        updated = np.full(len(names), (1 - inflows["inflow"].to_numpy().sum()) / len(names))
+        updated[pc.index_in(inflows["node"], names).to_numpy()] += inflows["inflow"].to_numpy()
+        if np.abs(updated - scores).sum() < tolerance:
+            return as_table(updated)
+        outcomes, changes = [*outcomes[-_STEPS_REMEMBERED:], updated], [*changes[-_STEPS_REMEMBERED:], updated - scores]
+        mix = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1])[0]
+        scores = updated - mix @ np.diff(outcomes, axis=0)
+
+
+def _with_stored_scores(shares: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """For any number of nodes. The scores are stored after every step."""
     size = nodes.count()
     scores, change = nodes.withColumn("score", F.lit(1 / size)), float("inf")
     while change >= tolerance:
-        inflow = (damping * F.col("share") * F.col("score")).alias("inflow")
-        received = lookup(shares, scores, "node").select(F.col("target").alias("node"), inflow)
-        totals = materialize(
-            received.unionByName(scores.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("score").alias("score"))
-        )
+        totals = materialize(scores.join(_inflows(lookup(shares, scores, "node")), "node", "left").fillna(0, "inflow"))
         updated = F.col("inflow") + (1 - totals.agg(F.sum("inflow")).first()[0]) / size
         change = totals.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
         scores = totals.select("node", updated.alias("score"))
