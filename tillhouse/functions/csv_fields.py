@@ -25,20 +25,28 @@ NULL_MARKERS = (
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_OF_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+_PLAIN_FIELDS = {LongType(): "[0-9]{0,18}+", DoubleType(): r"(?:[0-9]++(?:\.[0-9]++)?+)?+", StringType(): _FIELD}
+_PLAIN_RECORD = rf"\A{','.join(_PLAIN_FIELDS[field.dataType] for field in SALE)}\z"
+
+
+def is_plain_record(line: Column) -> Column:
+    """A quick test that most records of the standard layout pass. Those that do are certainly well-formed."""
+    return line.rlike(_PLAIN_RECORD)
+
 
 def split_fields(line: Column) -> Column:
-    """The fields of ``line`` with their quotes still on, or null if a quote is unclosed or stray."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_fields)
+    """The fields of ``line`` without the quotes around them, or null if a quote is unclosed or stray."""
+    insides = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_INSIDE_OF_FIELD))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), insides)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text of a field from :func:`split_fields`, in which a quote is still written twice."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def unless_null_marker(text: Column) -> Column:

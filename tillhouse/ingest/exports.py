@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MalformedExtractError
-from tillhouse.functions.csv_fields import STANDARD_HEADER, has_bad_number, typed_sale
+from tillhouse.functions.csv_fields import STANDARD_HEADER, has_bad_number, is_plain_record, typed_sale
 from tillhouse.ingest.landing import export_id, export_name, place_in_file, scan_csv, scan_lines
 from tillhouse.ingest.lines import parse_records
 from tillhouse.operators.skew import lookup
@@ -26,12 +26,14 @@ _MAX_FIELDS_IN_A_LINE = 1_000_000
 
 
 def vet_files(spark: SparkSession, landing: str) -> DataFrame:
-    """For each ``file`` in ``landing``: its ``export``, whether it has a ``bad_header``, and its ``malformed_lines``."""
-    lines = parse_records(scan_lines(spark.read, landing).withColumn("place", place_in_file()))
+    """For each ``file`` in ``landing``: its ``export``, whether it has a ``bad_header``, its ``malformed_lines``."""
+    text = F.col("line_text")
+    lines = scan_lines(spark.read, landing).withColumn("place", place_in_file())
+    suspects = parse_records(lines.withColumn("line_text", F.when(~is_plain_record(text), text)))
     in_first_split = F.when(F.col("place.split_start") == 0, F.col("place.serial"))
-    files = lines.groupBy("file").agg(
-        F.min_by(F.col("line_text") != STANDARD_HEADER, in_first_split).alias("bad_header"),
-        F.count_if((F.col("line_text") != "") & F.col("reason").isNotNull()).alias("unparsed_lines"),
+    files = suspects.groupBy("file").agg(
+        F.min_by(~text.eqNullSafe(STANDARD_HEADER), in_first_split).alias("bad_header"),
+        F.count_if((text != "") & F.col("reason").isNotNull()).alias("unparsed_lines"),
     )
     # The header is the one line of a sound file that does not parse as a record.
     malformed = F.when(~F.col("bad_header"), F.col("unparsed_lines") - 1).otherwise(0)

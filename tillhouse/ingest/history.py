@@ -23,8 +23,9 @@ def append_batches(offered: DataFrame, root: str, run_no: int) -> None:
     if fresh.isEmpty():
         return
     part = str(len(history.parts(_ROWS)) + 1)
+    history.write(_ROWS, fresh, part)
     entries = (
-        history.write(_ROWS, fresh, part)
+        history.read(_ROWS, [part])
         .groupBy("batch_id", F.lit(run_no).cast("long").alias("run_no"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count"))
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import (
     STANDARD_HEADER,
     has_bad_number,
+    is_plain_record,
     split_fields,
     to_decimal_number,
     to_integer,
     typed_sale,
+    unescape,
     unless_null_marker,
-    unquote,
 )
 from tillhouse.functions.planning import computed_once
 from tillhouse.operators.skew import lookup
@@ -57,8 +58,8 @@ def parse_records(
     )
     return (
         records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .withColumns({f"{name}_text": unquote(F.try_element_at(fields, place)) for name, place in positions.items()})
-        .select(*records.columns, *typed_sale(texts), reason.alias("reason"))
+        .withColumns({f"{name}_text": unescape(F.try_element_at(fields, place)) for name, place in positions.items()})
+        .select(*records.columns, *typed_sale(texts), computed_once(reason).alias("reason"))
     )
 
 
@@ -76,7 +77,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         F.lit("bad_header").alias("reason"),
         F.col("header").alias("line_text"),
     )
-    parsed = parse_records(file_records(lines, headers.where(is_standard).drop("header")))
+    suspects = lines.where(~is_plain_record(F.col("line_text")))
+    parsed = parse_records(file_records(suspects, headers.where(is_standard).drop("header")))
     return bad_headers.unionByName(parsed.where(F.col("reason").isNotNull()).select(*bad_headers.columns))
 
 
@@ -96,7 +98,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
         .where(F.size("fields") == F.col("width"))
         .select("file_id", F.posexplode("fields").alias("position", "field"))
-        .withColumn("text", unless_null_marker(unquote(F.col("field"))))
+        .withColumn("text", unless_null_marker(F.col("field")))
         .groupBy("file_id", "position")
         .agg(
             F.count("*").alias("fields"),
@@ -117,7 +119,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select(
             "file_id",
             (F.col("position") + 1).cast("long").alias("column_no"),
-            unquote(F.col("name")).alias("column_name"),
+            unescape(F.col("name")).alias("column_name"),
             inferred_type.alias("inferred_type"),
             "value_count",
             (F.col("fields") - F.col("value_count")).alias("null_count"),
@@ -131,7 +133,7 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     Of two fields with one name the leftmost counts, unknown fields are ignored and missing ones are
     null. All records of a file without an ``order_id`` field get the reason ``bad_header``.
     """
-    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(F.trim(unquote(field))))
+    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(F.trim(field)))
     places = (
         F.nullif(F.array_position("names", name), F.lit(0)).cast("int").alias(f"{name}_at") for name in SALE_COLUMNS
     )

@@ -21,22 +21,25 @@ def revenue_cube(bronze: DataFrame) -> DataFrame:
     """Totals for every subset of year, city and product, with exact numbers of customers.
 
     ``rollup_level`` adds 4, 2 and 1 for year, city and product being summed over, which tells a
-    subtotal from a group whose value is null. The sales are reduced per customer before the cube
-    multiplies them by eight.
+    subtotal from a group whose value is null. Sums add up from the finest cells. Customers do not, so
+    they are counted apart, where the cube multiplies only narrow rows without repeats.
     """
+    cell = ["year", "city", "product"]
+    sales = valued_sales(bronze).withColumn("year", F.year("order_date").cast("long"))
+    level = F.grouping_id().alias("rollup_level")
+    sums = [F.sum(name).alias(name) for name in ("revenue", "units", "sale_count")]
+    cells = sales.groupBy(*cell).agg(
+        F.sum("value").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count")
+    )
+    buyers = sales.select(*cell, "customer_id").dropna(subset="customer_id").distinct()
+    customers = buyers.cube(*cell).agg(level, F.count_distinct("customer_id").alias("customers"))
     return (
-        valued_sales(bronze)
-        .groupBy(F.year("order_date").cast("long").alias("year"), "city", "product", "customer_id")
-        .agg(F.sum("value").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count"))
-        .cube("year", "city", "product")
-        .agg(
-            F.grouping_id().alias("rollup_level"),
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.sum("units").alias("units"),
-            F.sum("sale_count").alias("sale_count"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .select("rollup_level", "year", "city", "product", "revenue", "units", "sale_count", "customers")
+        cells.cube(*cell)
+        .agg(level, *sums)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("rollup_level", *cell)
+        .agg(*sums, or_zero(F.sum("customers")).alias("customers"))
+        .withColumn("revenue", F.col("revenue").cast("double"))
     )
 
 

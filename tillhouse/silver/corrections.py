@@ -68,8 +68,8 @@ def read_sales(spark: SparkSession, root: str) -> DataFrame:
 def store_totals(clean: DataFrame, root: str) -> None:
     """Start correctable totals at ``root``, with what it takes to subtract any of the sales again."""
     summary = VersionedStore(clean.sparkSession, root)
-    originals = summary.write(_ORIGINAL_SALES, clean.select("order_id", "city", "product", "amount", "quantity"))
-    summary.write(_SUMS, totals.exact_sums(originals))
+    summary.write(_ORIGINAL_SALES, clean.select("order_id", "city", "product", "amount", "quantity"))
+    summary.write(_SUMS, totals.exact_sums(summary.read(_ORIGINAL_SALES)))
     summary.forget(_APPLIED)
     summary.commit()
 

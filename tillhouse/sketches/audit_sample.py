@@ -24,17 +24,18 @@ def stratified_sample(bronze: DataFrame, size: int = 20, seed: int = 0) -> DataF
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content", copy_no), 11) + 1) / 2.0**53
         return -F.log(uniform) / (copies - copy_no + 1)
 
-    ticket = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda so_far, copy_no: so_far + gap_before(copy_no))
+    def lowest(rows: DataFrame, ticket: Column) -> DataFrame:
+        draw_no = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy(ticket, *_SHOWN))
+        return rows.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)
+
     # Spark's hash skips nulls, so it is also told where they are.
     content = F.xxhash64(*_STRATUM, *_SHOWN, *(F.isnull(name) for name in (*_STRATUM, *_SHOWN)))
-    drawn = (
-        sales.groupBy(*_STRATUM, *_SHOWN)
-        .count()
-        .withColumn("content", content)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("draw_no", F.row_number().over(Window.partitionBy(*_STRATUM).orderBy(ticket, *_SHOWN)))
-        .where(F.col("draw_no") <= size)
-        .withColumn("stratum", F.struct(*_STRATUM))
-    )
+    distinct_sales = sales.groupBy(*_STRATUM, *_SHOWN).count().withColumn("content", content)
+    # No copy of a sale can win unless its first ticket does.
+    finalists = lowest(distinct_sales, gap_before(F.lit(1)))
+    finalists = finalists.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+    ticket = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda so_far, nth: so_far + gap_before(nth))
+    drawn = lowest(finalists, ticket).withColumn("stratum", F.struct(*_STRATUM))
+
     strata = sales.groupBy(*_STRATUM).count().select(F.struct(*_STRATUM).alias("stratum"), copies.alias("stratum_rows"))
     return drawn.join(strata, "stratum").select(*_STRATUM, F.col("draw_no").cast("long"), "stratum_rows", *_SHOWN)

@@ -65,12 +65,11 @@ class VersionedStore:
 
     def write(
         self, table: str, rows: DataFrame, part: str = "whole", partition_by: Sequence[str] = (), **options
-    ) -> DataFrame:
-        """Write one part of ``table`` and return it as stored. ``options`` go to the Parquet writer."""
+    ) -> None:
+        """Write one part of ``table``. ``options`` go to the Parquet writer."""
         folder = uuid.uuid4().hex
         rows.write.options(**options).parquet(f"{self._data}/{folder}", partitionBy=list(partition_by))
         self._register(table, rows.schema, {part: folder})
-        return self.read(table, [part])
 
     def write_parts(self, table: str, rows: DataFrame, column: str) -> None:
         """Write one part for each value of the integer ``column``, named by that value, in a single job."""

@@ -9,9 +9,10 @@ from tillhouse.functions.sales import with_finite_amount
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.silver.corrections import CHANGE, is_delete, latest_changes
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.streaming.sinks import StreamingJob, StreamTarget, cached
+from tillhouse.streaming.sinks import StreamingJob, StreamTarget
 
 _ORDERS = "orders"
+_EVENTS = "events"
 _NEIGHBOURING_ID_BITS = 20
 
 MATCH_SCHEMA = (
@@ -50,41 +51,44 @@ def match_orders_with_changes(
     """Append to ``matches`` each Bronze row with each change made to its order ``within`` some time of its arrival.
 
     Either side may come first, by any margin. A stream-to-stream join would need a watermark, which
-    drops matches, or else keep both streams in its state for ever. So each side is logged to a
-    narrow table, and a micro-batch reads only the stretch of time in which it can have partners.
+    drops matches, or else keep both streams in its state for ever. So both sides are logged to a
+    narrow table, of which a micro-batch reads only the stretch of time in which it can have partners.
     """
-    arrival = F.struct("order_id", "batch_id", "ingested_at", "quantity").alias("arrival")
+    arrival = F.struct("order_id", "batch_id", "ingested_at", "quantity")
     change = F.struct("order_id", "change_id", "change_type", "changed_at", F.col("quantity").alias("new_quantity"))
-    both = (
+    events = (
         bronze.where(F.col("order_id").isNotNull())
-        .select(arrival)
+        .select(arrival.alias("arrival"))
         .unionByName(changes.select(change.alias("change")), allowMissingColumns=True)
     )
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        arrived, changed = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("arrival", "change"))
-        first_arrival, last_arrival = _time_span(arrived, "ingested_at")
-        first_change, last_change = _time_span(changed, "changed_at")
-        past_arrivals = target.read("arrivals", arrived.schema, batch_no)
-        past_changes = target.read("changes", changed.schema, batch_no)
+        target.write_batch(_EVENTS, batch_no, batch)
+        new_events = target.read(_EVENTS, events.schema, range(batch_no, batch_no + 1))
+        arrived, changed = _sides(new_events)
+        past_arrivals, past_changes = _sides(target.read(_EVENTS, events.schema, range(batch_no)))
+        first_arrival, last_arrival, first_change, last_change = _time_spans(new_events)
         changed_at = F.col("changed_at")
 
         seen = past_changes.where(changed_at.between(first_change, last_change))
-        with cached(changed.distinct().join(seen, "change_id", "anti")) as fresh:
-            waiting_changes = past_changes.where(changed_at.between(first_arrival, last_arrival + within))
-            waiting_arrivals = past_arrivals.where(F.col("ingested_at").between(first_change - within, last_change))
-            matches = _pairs(arrived, fresh.unionByName(waiting_changes), within)
-            target.write_batch("matches", batch_no, matches.unionByName(_pairs(waiting_arrivals, fresh, within)))
-            target.write_batch("arrivals", batch_no, arrived)
-            target.write_batch("changes", batch_no, fresh)
+        fresh = changed.distinct().join(seen, "change_id", "anti")
+        waiting_changes = past_changes.where(changed_at.between(first_arrival, last_arrival + within)).distinct()
+        waiting_arrivals = past_arrivals.where(F.col("ingested_at").between(first_change - within, last_change))
+        matches = _pairs(arrived, fresh.unionByName(waiting_changes), within)
+        target.write_batch("matches", batch_no, matches.unionByName(_pairs(waiting_arrivals, fresh, within)))
 
-    return StreamingJob([target.for_each_batch("matches", both, match)], lambda: target.read("matches", MATCH_SCHEMA))
+    return StreamingJob([target.for_each_batch("matches", events, match)], lambda: target.read("matches", MATCH_SCHEMA))
 
 
-def _time_span(rows: DataFrame, column: str) -> list[Column]:
-    """The earliest and the latest value of a timestamp column, as literals that Parquet can skip files by."""
-    span = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return [F.lit(moment).cast("timestamp_ntz") for moment in span]
+def _sides(events: DataFrame) -> list[DataFrame]:
+    """The arrivals and the changes among logged events."""
+    return [events.select(f"{side}.*").where(F.col("order_id").isNotNull()) for side in ("arrival", "change")]
+
+
+def _time_spans(events: DataFrame) -> list[Column]:
+    """The first and last arrival and the first and last change, as literals that Parquet can skip files by."""
+    ends = (end(time).cast("string") for time in ("arrival.ingested_at", "change.changed_at") for end in (F.min, F.max))
+    return [F.lit(moment).cast("timestamp_ntz") for moment in events.agg(*ends).first()]
 
 
 def _pairs(arrivals: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:

@@ -9,8 +9,9 @@ from tillhouse.functions.money import or_zero
 from tillhouse.ingest.landing import export_id, export_name, place_in_file, scan_lines
 from tillhouse.ingest.lines import file_headers, file_records, parse_records
 from tillhouse.schemas import SALE, SALE_COLUMNS
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import FILES_PER_MICRO_BATCH
-from tillhouse.streaming.sinks import StreamingJob, StreamTarget, cached
+from tillhouse.streaming.sinks import StreamingJob, StreamTarget
 
 BRONZE_SCHEMA = StructType([*StructType().add("file_id", "long"), *SALE])
 QUARANTINE_SCHEMA = "file_id bigint, file string, reason string, line_text string"

@@ -4,8 +4,7 @@ After a stop Spark repeats the last micro-batch with the same rows and the same
 here gives the same table whether a batch is written once or twice.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,23 +97,13 @@ class StreamTarget:
         already_stored = finished_at(self.spark, path) is not None
         rows.write.save(path, "noop" if already_stored else "parquet", "overwrite")
 
-    def read(self, table: str, schema: StructType | str, before_batch: int | None = None) -> DataFrame:
-        """Read a table that was appended to, or only what the micro-batches before a given one wrote."""
-        if not Location(self.spark, self.folder(table)).last_name("[^_.]*"):
+    def read(self, table: str, schema: StructType | str, batches: range | None = None) -> DataFrame:
+        """Read a table that was appended to, or only what a range of micro-batches wrote to it."""
+        if batches == range(0) or not Location(self.spark, self.folder(table)).last_name("[^_.]*"):
             return small_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(self.folder(table))
-        return (rows if before_batch is None else rows.where(F.col(_BATCH) < before_batch)).drop(_BATCH)
+        return (rows.where(F.col(_BATCH).between(batches[0], batches[-1])) if batches else rows).drop(_BATCH)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}").trigger(**trigger).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a micro-batch uses them several times. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
