@@ -1,8 +1,10 @@
 """The Spark session and the source tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -77,3 +79,15 @@ def empty_dir(tmp_path_factory) -> str:
 def known(spark, empty_dir) -> KnownNames:
     """The made-up cities and products."""
     return KnownNames.read(spark, empty_dir)
+
+
+@pytest.fixture
+def stop_at() -> Callable[[object, str], AbstractContextManager]:
+    """``with stop_at(owner, name)`` makes the job in the block die when it calls that function."""
+
+    @contextmanager
+    def stopping(owner: object, name: str) -> Iterator[None]:
+        with patch.object(owner, name, side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+            yield
+
+    return stopping
