@@ -45,7 +45,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_a_table_is_found_again_by_a_catalog_that_forgot_it(spark, tmp_path):
     namespace = Namespace.private(spark, "test", str(tmp_path))
     namespace.replace_table("numbers", spark.range(2))
-    spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+    spark.sql(f"DROP TABLE {namespace.qualified('numbers')}")
     assert rows_of(namespace.table("numbers")) == [(0,), (1,)]
 
 

@@ -9,8 +9,9 @@ from tillhouse.errors import UnreadableDateError
 from tillhouse.layout import Lakehouse
 from tillhouse.silver import transform
 from tillhouse.silver.cleaning import clean_sales, valued_sales
+from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.warehouse import incremental, load, staging, star
+from tillhouse.warehouse import incremental, load, model_tests, staging, star
 
 
 @pytest.fixture
@@ -51,6 +52,18 @@ def test_a_bad_date_stops_the_build_before_any_model_is_replaced(lake):
     assert rows_of(lake.models.table("dim_city")) == [(1, "AVON")]
 
 
+def test_integrity_tests_notice_a_dimension_that_does_not_fit_the_facts(spark, lake):
+    load_sales(lake, sale(), sale(order_id=2, city="Ey"), sale(order_id=3, city="Ey"))
+    star.build_models(lake.warehouse, lake.models)
+    stale = small_table(spark, [(1, "AVON"), (3, "AVON")], "city_id bigint, city_name string")
+    lake.models.replace_table("dim_city", stale)
+    report = model_tests.run_tests(lake.models, lake.test_report, model_tests.INTEGRITY_TESTS)
+    assert rows_of(report.where("NOT passed").drop("test_no", "passed")) == [
+        ("dim_city", "city_name", "unique", 1),
+        ("fact_sales", "city_id", "relationship", 1),
+    ]
+
+
 def test_rejected_sales_keep_their_date_text_and_feed_no_dimension(spark, lake):
     clean = clean_sales(frame(spark, [sale(), sale(order_id=2, city="Ey", order_date="05/01/2025")]))
     star.store_star_with_rejects(clean, lake.models)

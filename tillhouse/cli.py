@@ -83,7 +83,8 @@ def _models(args: argparse.Namespace) -> None:
     """Rebuild the star schema from the warehouse, then test it."""
     lake = _lakehouse(args)
     star.build_models(lake.warehouse, lake.models)
-    model_tests.enforce_tests(lake.models, lake.test_report)
+    tests = model_tests.MODEL_TESTS + (model_tests.INTEGRITY_TESTS if args.integrity else ())
+    model_tests.enforce_tests(lake.models, lake.test_report, tests)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -157,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_gate, places, names)
     add(_transform, places)
     add(_load, places)
-    add(_models, places)
+    add(_models, places).add_argument("--integrity", action="store_true", help="also test dates and foreign keys")
     query = add(_query, session)
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")

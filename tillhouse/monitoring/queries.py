@@ -27,6 +27,16 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.arrival_lags(read_bronze(spark, data_dir))
 
 
+def delivery_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notice the nights on which no delivery came, or one of unusual size, which no check on rows can."""
+    return timeliness.daily_volumes(read_bronze(spark, data_dir))
+
+
+def correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how merging the correction feed would change each city's monthly revenue."""
+    return timeliness.corrected_revenue(read_bronze(spark, data_dir), read_table(spark, data_dir, "sales_changes"))
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much revenue each city and month gained after its books were closed."""
     return timeliness.restated_revenue(read_bronze(spark, data_dir))

@@ -11,6 +11,7 @@ from tillhouse.functions.money import exact, or_zero, sum_where
 from tillhouse.functions.sales import exact_value, is_sale, with_finite_amount
 from tillhouse.operators.skew import lookup
 from tillhouse.schemas import ORDER_VALUES
+from tillhouse.silver.snapshots import within_period_of
 from tillhouse.sources.catalog import Namespace
 from tillhouse.warehouse.load import TOTALS_TABLE
 from tillhouse.warehouse.star import FACT_TABLE
@@ -63,8 +64,6 @@ def bronze_against_extract(bronze: DataFrame, extract: DataFrame) -> DataFrame:
     different if none of its Bronze rows equals the extract's; ``differing_columns`` then lists the
     columns in which none of them agrees. ``extract`` has one row per order.
     """
-    day = real_date("order_date")
-    first_day, last_day = extract.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
     expected = with_finite_amount(extract).select("order_id", *(F.col(n).alias(f"expected_{n}") for n in ORDER_VALUES))
     agrees = {name: F.col(name).eqNullSafe(F.col(f"expected_{name}")) for name in ORDER_VALUES}
     orders = (
@@ -72,7 +71,7 @@ def bronze_against_extract(bronze: DataFrame, extract: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("*").alias("bronze_rows"),
-            F.bool_or(F.unix_date(day).between(F.lit(first_day), F.lit(last_day))).alias("in_period"),
+            F.bool_or(within_period_of(extract)).alias("in_period"),
             F.bool_or(reduce(and_, agrees.values())).alias("matches"),
             *(F.bool_or(agreement).alias(f"{name}_agrees") for name, agreement in agrees.items()),
         )

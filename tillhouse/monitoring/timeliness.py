@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_between, month_start, real_date
 from tillhouse.functions.money import ratio, sum_where
 from tillhouse.functions.sales import arrival_day
-from tillhouse.silver.cleaning import dated_sales
+from tillhouse.operators.skew import lookup
+from tillhouse.silver.cleaning import dated_sales, valued_sales
+from tillhouse.silver.corrections import is_delete, latest_changes
+from tillhouse.sources.scratch import materialize
 
 # The nightly delivery brings the previous day's sales.
 NORMAL_LAG_DAYS = 1
@@ -39,6 +42,33 @@ def arrival_lags(bronze: DataFrame) -> DataFrame:
     )
 
 
+def daily_volumes(bronze: DataFrame, max_factor: int = 2) -> DataFrame:
+    """Every day from the first delivery to the last, with its rows and a ``status``.
+
+    ``usual_rows`` is the median of the same weekday in the four weeks before. A day is ``missing``
+    without any row, has ``no_history`` in the first four weeks, is ``low`` or ``high`` if it is off
+    by more than ``max_factor``, and is otherwise ``ok``.
+    """
+    day, rows, usual = F.col("arrival_day"), F.col("row_count"), F.col("usual_rows")
+    arrivals = materialize(bronze.groupBy(arrival_day().alias("arrival_day")).agg(F.count("*").alias("row_count")))
+    calendar = arrivals.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("arrival_day"))
+    four_weeks = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-4, -1)
+    earlier = F.sort_array(F.collect_list(rows).over(four_weeks))
+    status = (
+        F.when(rows == 0, "missing")
+        .when(usual.isNull(), "no_history")
+        .when(rows * max_factor < usual, "low")
+        .when(rows > usual * max_factor, "high")
+        .otherwise("ok")
+    )
+    return (
+        calendar.join(arrivals, "arrival_day", "left")
+        .fillna(0)
+        .withColumn("usual_rows", F.when(F.size(earlier) == 4, (earlier[1] + earlier[2]) / 2))
+        .withColumn("status", status)
+    )
+
+
 def restated_revenue(bronze: DataFrame) -> DataFrame:
     """Per city and month: the revenue known at the close and what came after it.
 
@@ -57,3 +87,27 @@ def restated_revenue(bronze: DataFrame) -> DataFrame:
         )
         .withColumn("late_share", ratio(F.col("late_revenue"), F.col("final_revenue")))
     )
+
+
+def corrected_revenue(bronze: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per city and month: the revenue before and after the correction feed is applied, without applying it.
+
+    A correction takes all sales of its order out and puts at most one in, which may be in another
+    city or month. Sales without a real date count under a null month.
+    """
+    deciding = materialize(latest_changes(changes))
+    originals = lookup(valued_sales(bronze), deciding.select("order_id", F.lit("removed").alias("fate")), "order_id")
+    replacements = valued_sales(deciding.where(~is_delete())).withColumn("fate", F.lit("added"))
+    is_removed, is_added = (F.col("fate").eqNullSafe(fate) for fate in ("removed", "added"))
+    original, corrected = sum_where(~is_added, F.col("value")), sum_where(~is_removed, F.col("value"))
+    return (
+        originals.unionByName(replacements, allowMissingColumns=True)
+        .groupBy("city", month_start("order_date").alias("order_month"))
+        .agg(
+            F.count_if(is_removed).alias("removed_sales"),
+            F.count_if(is_added).alias("added_sales"),
+            original.cast("double").alias("original_revenue"),
+            corrected.cast("double").alias("corrected_revenue"),
+            (corrected - original).cast("double").alias("revenue_change"),
+        )
+    )

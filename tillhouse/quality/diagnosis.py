@@ -92,7 +92,8 @@ def _profile(rows: DataFrame, column: str) -> DataFrame:
 def name_suggestions(bronze: DataFrame, known: KnownNames, max_edits: int = 2) -> DataFrame:
     """Each unknown city or product name with the nearest known one, if that is within ``max_edits``.
 
-    Case and surrounding spaces cost no edits. Of equally near names the first by code point wins.
+    Case and surrounding spaces cost no edits. Of equally near names the first by code point wins,
+    and ``is_tied`` says that there were several.
     """
     columns, key = ["city", "product"], ["column_name", "raw_value"]
     accepted = reduce(DataFrame.union, (known.of(column).select(F.lit(column), column) for column in columns))
@@ -106,5 +107,10 @@ def name_suggestions(bronze: DataFrame, known: KnownNames, max_edits: int = 2) -
         "known_text",
         max_edits,
     ).where(F.col("column_name") == F.col("known_column"))
-    nearest = near.groupBy(*key).agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
-    return unknown.join(nearest, key, "left").select(*key, "row_count", "nearest.suggestion", "nearest.distance")
+    first, last = F.min(F.struct("distance", "suggestion")), F.max(F.struct(-F.col("distance"), "suggestion"))
+    nearest = near.groupBy(*key).agg(
+        first["suggestion"].alias("suggestion"),
+        first["distance"].alias("distance"),
+        (first["suggestion"] != last["suggestion"]).alias("is_tied"),
+    )
+    return unknown.join(nearest, key, "left")

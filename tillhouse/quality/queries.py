@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.layout import output_root
 from tillhouse.quality import diagnosis, gate, learning, rekeyed, repair, rules
 from tillhouse.quality.checks import KnownNames
+from tillhouse.sources.datasets import store
 from tillhouse.sources.tables import read_bronze, read_table
 
 
@@ -60,7 +61,13 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the likely intended spelling for each city and product name that the gate rejects."""
-    return diagnosis.name_suggestions(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir))
+    return diagnosis.name_suggestions(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir)).drop("is_tied")
+
+
+def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the quarantined rows whose only fault is a name with one obvious spelling, mended for reloading."""
+    released = repair.respelt_rows(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir))
+    return store(released, f"{output_root(spark, output_dir)}/released")
 
 
 def missing_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:

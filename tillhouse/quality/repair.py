@@ -1,10 +1,12 @@
-"""Proposals for mending faulty rows. They change nothing; someone has to accept them first."""
+"""Proposals for mending faulty rows. Bronze is never changed; someone has to accept them first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.skew import lookup
+from tillhouse.quality.checks import CHECKS, KnownNames, fails_any, flag_failures
+from tillhouse.quality.diagnosis import name_suggestions
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.scratch import materialize
 
@@ -32,3 +34,24 @@ def proposed_cities(bronze: DataFrame) -> DataFrame:
         F.when(has_majority, F.col("top_rows") / F.col("evidence_rows")).alias("confidence"),
         or_zero(F.col("evidence_rows")).alias("evidence_rows"),
     )
+
+
+def respelt_rows(bronze: DataFrame, known: KnownNames) -> DataFrame:
+    """The failing rows that pass every check once their names are respelt, with the names that they had.
+
+    A name is respelt only if one known name is nearest and more than half of that was typed right.
+    """
+    is_safe = ~F.col("is_tied") & (2 * F.col("distance") < F.length("suggestion"))
+    spellings = materialize(name_suggestions(bronze, known).where(is_safe))
+    rows = flag_failures(bronze, known).where(fails_any())
+    for check in (check for check in CHECKS if check.expectation == "in_set"):
+        name, right_name = F.col(check.column), F.col("suggestion")
+        of_column = spellings.where(F.col("column_name") == check.column)
+        mended = {
+            f"misspelt_{check.column}": F.when(right_name.isNotNull(), name),
+            check.column: F.coalesce(right_name, name),
+            check.failure: F.col(check.failure) & right_name.isNull(),
+        }
+        rows = lookup(rows, of_column.select(F.col("raw_value").alias(check.column), right_name), check.column)
+        rows = rows.withColumns(mended).drop("suggestion")
+    return rows.where(~fails_any()).select(*bronze.columns, "misspelt_product", "misspelt_city")

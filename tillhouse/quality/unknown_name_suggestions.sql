@@ -1,23 +1,4 @@
-WITH known(column_name, name) AS (
-    SELECT 'city', city FROM known_cities UNION ALL SELECT 'product', product FROM known_products
-), seen(column_name, name) AS (
-    SELECT 'city', city FROM bronze UNION ALL SELECT 'product', product FROM bronze
-), strange AS (
-    SELECT column_name, name AS raw_value, count(*) AS row_count
-    FROM seen ANTI JOIN known USING (column_name, name) WHERE name IS NOT NULL GROUP BY ALL
-), compared AS (
-    SELECT column_name, raw_value, name, regexp_extract_all(lower(trim(raw_value, ' ')), '(?s).') AS a,
-           regexp_extract_all(lower(trim(name, ' ')), '(?s).') AS b
-    FROM strange JOIN known USING (column_name)
-    WHERE abs(length(trim(raw_value, ' ')) - length(trim(name, ' '))) <= 2
-), measured AS (
-    -- DuckDB counts edits in bytes, so each character is first replaced by one byte that stands for it.
-    SELECT column_name, raw_value, name AS suggestion, levenshtein(
-        coalesce(array_to_string([chr(1 + coalesce(list_position(b, letter), 0)) FOR letter IN a], ''), ''),
-        coalesce(array_to_string([chr(1 + list_position(b, letter)) FOR letter IN b], ''), '')) AS distance
-    FROM compared
-)
-SELECT * FROM strange LEFT JOIN (
-    SELECT * FROM measured WHERE distance <= 2
+SELECT * FROM unknown_names LEFT JOIN (
+    SELECT * FROM near_names
     QUALIFY row_number() OVER (PARTITION BY column_name, raw_value ORDER BY distance, suggestion) = 1
 ) USING (column_name, raw_value)

@@ -57,6 +57,25 @@ checked_rows AS NOT MATERIALIZED (
           FROM source_rows)
 ),
 checked_bronze AS (SELECT * FROM checked_rows WHERE origin = 'bronze'),
+known_names(column_name, name) AS (
+    SELECT 'city', city FROM known_cities UNION ALL SELECT 'product', product FROM known_products
+),
+unknown_names AS (
+    SELECT column_name, name AS raw_value, count(*) AS row_count
+    FROM (SELECT 'city', city FROM bronze UNION ALL SELECT 'product', product FROM bronze) seen(column_name, name)
+    ANTI JOIN known_names USING (column_name, name) WHERE name IS NOT NULL GROUP BY ALL
+),
+near_names AS (
+    -- DuckDB counts edits in bytes, so each character is first replaced by one byte that stands for it.
+    SELECT column_name, raw_value, name AS suggestion, levenshtein(
+        coalesce(array_to_string([chr(1 + coalesce(list_position(b, letter), 0)) FOR letter IN a], ''), ''),
+        coalesce(array_to_string([chr(1 + list_position(b, letter)) FOR letter IN b], ''), '')) AS distance
+    FROM (SELECT column_name, raw_value, name, regexp_extract_all(lower(trim(raw_value, ' ')), '(?s).') AS a,
+                 regexp_extract_all(lower(trim(name, ' ')), '(?s).') AS b
+          FROM unknown_names JOIN known_names USING (column_name)
+          WHERE abs(length(trim(raw_value, ' ')) - length(trim(name, ' '))) <= 2)
+    WHERE distance <= 2
+),
 csv_lines AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
            CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN list_transform(

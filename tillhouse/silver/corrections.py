@@ -35,6 +35,11 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_id").agg(latest).select("order_id", "latest.*").select(*CHANGE.names)
 
 
+def entering_sales(changes: DataFrame) -> DataFrame:
+    """The clean sales that the changes put in place of their orders."""
+    return clean_sales(changes.where(~is_delete()))
+
+
 def store_sales(clean: DataFrame, root: str) -> None:
     """Start a correctable sales table at ``root``, or start it afresh."""
     silver = VersionedStore(clean.sparkSession, root)
@@ -55,7 +60,7 @@ def merge_changes(changes: DataFrame, root: str) -> None:
         return
     sales = silver.read(_SALES)
     untouched = lookup(sales, fresh.select("order_id"), "order_id", "anti")
-    silver.write(_SALES, _entering_sales(fresh).select(*sales.columns).unionByName(untouched))
+    silver.write(_SALES, entering_sales(fresh).select(*sales.columns).unionByName(untouched))
     silver.write(_APPLIED, latest_changes(applied.unionByName(fresh)))
     silver.commit()
 
@@ -86,9 +91,9 @@ def refresh_totals(changes: DataFrame, root: str) -> None:
         return
     originals = summary.read(_ORIGINAL_SALES)
     first_corrected = fresh.select("order_id").join(applied, "order_id", "anti")
-    corrected_again = _entering_sales(applied.join(fresh, "order_id", "semi")).select(*originals.columns)
+    corrected_again = entering_sales(applied.join(fresh, "order_id", "semi")).select(*originals.columns)
     removed = lookup(originals, first_corrected, "order_id", "semi").unionByName(corrected_again)
-    summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), _entering_sales(fresh), removed))
+    summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), entering_sales(fresh), removed))
     summary.write(_APPLIED, latest_changes(applied.unionByName(fresh)))
     summary.commit()
 
@@ -103,7 +108,3 @@ def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     moment = F.struct(*CHANGE_ORDER)
     compared = latest_changes(changes).join(applied.select("order_id", moment.alias("applied")), "order_id", "left")
     return materialize(compared.where(F.col("applied").isNull() | (moment > F.col("applied"))).drop("applied"))
-
-
-def _entering_sales(changes: DataFrame) -> DataFrame:
-    return clean_sales(changes.where(~is_delete()))

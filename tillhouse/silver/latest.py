@@ -12,18 +12,23 @@ from tillhouse.sources.datasets import store, write_dataset
 _PRECEDENCE = ("ingested_at", "batch_id", "amount", "quantity", "order_date", "customer_id", "product", "city")
 
 
-def latest_orders(bronze: DataFrame) -> DataFrame:
-    """Each order's latest sale, cleaned, with the number of ``superseded_rows`` that it replaces.
+def latest_rows(bronze: DataFrame) -> DataFrame:
+    """The sale columns of each order's latest row, with the number of ``superseded_rows`` that it replaces.
 
     The winner is an aggregate and not a window's first row, so an order that was sent a billion
     times is reduced before the shuffle.
     """
     winners = (
-        bronze.where(is_sale() & F.col("order_id").isNotNull())
+        bronze.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), (F.count("*") - 1).alias("superseded_rows"))
     )
-    return clean_sales(winners.select("order_id", *(f"winner.{name}" for name in ORDER_VALUES), "superseded_rows"))
+    return winners.select("order_id", *(f"winner.{name}" for name in ORDER_VALUES), "superseded_rows")
+
+
+def latest_orders(bronze: DataFrame) -> DataFrame:
+    """Each order's latest sale, cleaned. A row that cleaning drops never wins."""
+    return clean_sales(latest_rows(bronze.where(is_sale())))
 
 
 def write_latest_orders(bronze: DataFrame, silver_path: str, quarantine_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.layout import Lakehouse, output_root
-from tillhouse.silver import backfill, compaction, corrections, latest, totals, transform, versions
+from tillhouse.silver import backfill, compaction, corrections, latest, snapshots, totals, transform, versions
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import store
 from tillhouse.sources.tables import read_bronze, read_table
@@ -36,6 +36,12 @@ def silver_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     return corrections.read_sales(spark, root)
 
 
+def extract_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the order system's dump into the inserts, updates and deletes that Bronze has not heard of."""
+    changes = snapshots.changes_from_extract(read_bronze(spark, data_dir), read_table(spark, data_dir, "sales_extract"))
+    return store(changes, f"{output_root(spark, output_dir)}/changes")
+
+
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_refresh_on: str = "2025-01-01"
 ) -> DataFrame:

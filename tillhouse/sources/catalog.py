@@ -32,7 +32,7 @@ class Namespace:
 
     def create(self) -> None:
         """Create the namespace unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :folder", {"folder": self.location})
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds ``table``."""

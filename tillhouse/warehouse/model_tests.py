@@ -12,17 +12,23 @@ from tillhouse.errors import ModelTestError
 from tillhouse.quality.checks import repeated_values
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import store
+from tillhouse.warehouse.dimensions import STAR_DIMENSIONS
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelTest:
-    """A test of one column: ``unique`` counts the values that repeat, ``not_null`` the rows without one."""
+    """A test of one column.
+
+    ``unique`` counts the values that repeat and ``not_null`` the rows without one. ``relationship``
+    counts the values that the same column of the model ``parent`` lacks.
+    """
 
     model: str
     column: str
     name: str
+    parent: str | None = None
 
     def failures(self, models: Namespace) -> DataFrame:
         """One row for each failure."""
@@ -32,6 +38,9 @@ class ModelTest:
                 return repeated_values(rows, self.column)
             case "not_null":
                 return rows.where(F.col(self.column).isNull())
+            case "relationship":
+                used = rows.select(self.column).dropna().distinct()
+                return used.join(models.table(self.parent), self.column, "anti")
             case other:
                 raise ValueError(f"Unknown model test {other!r}.")
 
@@ -47,6 +56,15 @@ MODEL_TESTS = (
     ModelTest("dim_product", "product_id", "not_null"),
 )
 
+# Stricter tests that a run does not require: a join of the facts with any dimension loses and doubles nothing.
+INTEGRITY_TESTS = (
+    ModelTest("fact_sales", "date_id", "not_null"),
+    *(ModelTest("fact_sales", each.key, "relationship", parent=each.table) for each in STAR_DIMENSIONS),
+    ModelTest("dim_date", "date_id", "unique"),
+    ModelTest("dim_date", "date_id", "not_null"),
+    *(ModelTest(each.table, each.member, "unique") for each in STAR_DIMENSIONS),
+)
+
 
 def run_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> DataFrame:
     """Run all tests in one query, log each outcome, and return the report as stored at ``report_path``.
@@ -73,9 +91,9 @@ def run_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] =
     return report
 
 
-def enforce_tests(models: Namespace, report_path: str) -> None:
+def enforce_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> None:
     """Like :func:`run_tests`, but raise :class:`ModelTestError` on failure. The tables stay for inspection."""
-    failed = sorted(run_tests(models, report_path).where(~F.col("passed")).collect())
+    failed = sorted(run_tests(models, report_path, tests).where(~F.col("passed")).collect())
     if failed:
         names = ", ".join(f"{test.test_name} {test.model_name}.{test.column_name}" for test in failed)
-        raise ModelTestError(f"{len(failed)} of {len(MODEL_TESTS)} model tests fail: {names}.")
+        raise ModelTestError(f"{len(failed)} of {len(tests)} model tests fail: {names}.")

@@ -8,7 +8,7 @@ from tillhouse.layout import Lakehouse, output_root
 from tillhouse.silver import transform
 from tillhouse.silver.cleaning import clean_sales, dated_sales, valued_sales
 from tillhouse.sources.tables import read_bronze, read_table
-from tillhouse.warehouse import dimensions, incremental, load, model_tests, staging, star
+from tillhouse.warehouse import dimensions, incremental, load, marts, model_tests, staging, star
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +40,21 @@ def star_model_tests(spark: SparkSession, data_dir: str, output_dir: str | None
     return model_tests.run_tests(lake.models, lake.test_report)
 
 
+def star_integrity_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a star from Bronze without the gate, and test that joining it loses and doubles no fact."""
+    lake = Lakehouse.under(spark, output_dir)
+    star.store_star(valued_sales(read_bronze(spark, data_dir)), lake.models)
+    return model_tests.run_tests(lake.models, lake.test_report, model_tests.INTEGRITY_TESTS)
+
+
+def star_monthly_city_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Model the extract's sales and store a dashboard table of each city's monthly sales and price level."""
+    lake = _warehouse_with_extract(spark, data_dir, output_dir)
+    star.build_models(lake.warehouse, lake.models)
+    star.store_model(lake.models, marts.MONTHLY_CITY_TABLE, marts.monthly_city_sales(lake.models))
+    return lake.models.table(marts.MONTHLY_CITY_TABLE)
+
+
 def fact_sales_with_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model all of Bronze, parking the sales with unreadable dates, and return the stored fact table."""
     lake = Lakehouse.under(spark, output_dir)
