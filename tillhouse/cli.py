@@ -1,4 +1,4 @@
-"""The command line: the full run, each of its stages alone, and the ready-made queries.
+"""The command line: the full run, each of its stages alone, the incremental run and the ready-made queries.
 
 Bad data ends a command with exit code 1 and a one-line reason, so that a scheduler can chain them.
 """
@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import registry
 from tillhouse.errors import DataError
 from tillhouse.ingest import exports, landing, lines
 from tillhouse.layout import Lakehouse
+from tillhouse.plans import nightly
 from tillhouse.plans.medallion import CsvExtract, run_medallion
 from tillhouse.quality import gate
 from tillhouse.quality.checks import KnownNames
-from tillhouse.schemas import SALE
+from tillhouse.schemas import SALE, SOURCE_TABLES
 from tillhouse.session import build_local_session, build_session
 from tillhouse.silver import transform
 from tillhouse.sources.datasets import read_dataset, store
@@ -58,7 +60,8 @@ def _ingest(args: argparse.Namespace) -> None:
         case "refuse-export":
             exports.ingest_exports(lake.spark, args.csv, lake.bronze, lake.refused_exports)
         case "quarantine-line":
-            lines.ingest_by_header(landing.read_numbered_lines(lake.spark, args.csv), lake.bronze, lake.quarantined_lines)
+            numbered = landing.read_numbered_lines(lake.spark, args.csv)
+            lines.ingest_by_header(numbered, lake.bronze, lake.quarantined_lines)
 
 
 def _gate(args: argparse.Namespace) -> None:
@@ -87,6 +90,14 @@ def _models(args: argparse.Namespace) -> None:
     model_tests.enforce_tests(lake.models, lake.test_report, tests)
 
 
+def _nightly(args: argparse.Namespace) -> None:
+    """Add the new deliveries that pass the gate to Silver, the totals and the star."""
+    spark = _session(args)
+    bronze = spark.read.schema(SOURCE_TABLES["bronze_sales"]).parquet(args.bronze)
+    nightly.run_nightly(bronze, _known_names(spark, args), args.root, args.run_no)
+    nightly.run_history(spark, args.root).where(F.col("run_no") == args.run_no).show()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     query = registry.all_queries()[args.name]
@@ -159,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_transform, places)
     add(_load, places)
     add(_models, places).add_argument("--integrity", action="store_true", help="also test dates and foreign keys")
+    incremental = add(_nightly, session, names)
+    incremental.add_argument("--bronze", required=True, help="Parquet table of all deliveries, with their batch_id")
+    incremental.add_argument("--root", required=True, help="path or URI of the growing tables")
+    incremental.add_argument("--run-no", required=True, type=int, help="a number that is used again does nothing")
     query = add(_query, session)
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")

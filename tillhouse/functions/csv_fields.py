@@ -4,7 +4,6 @@ Spark's CSV reader repairs broken quoting silently and does not say what is wron
 These expressions tell a sound line from a broken one, and split lines of any width.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -59,20 +58,30 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
+def is_decimal_number(text: Column) -> Column:
+    """True if ``text`` is digits with an optional sign, point and exponent."""
+    return text.rlike(_DECIMAL_NUMBER)
+
+
 def to_decimal_number(text: Column) -> Column:
-    """``text`` as a double, or null unless it is digits with an optional sign, point and exponent."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    """``text`` as a double, or null unless it is a decimal number."""
+    return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
 _READERS = {LongType(): to_integer, DoubleType(): to_decimal_number, StringType(): unless_null_marker}
 
 
-def typed_sale(texts: Mapping[str, Column]) -> list[Column]:
-    """The seven sale columns, typed, from the unquoted text of each. Unreadable numbers become null."""
-    return [_READERS[field.dataType](texts[field.name]).alias(field.name) for field in SALE]
+def text_of(column: str) -> str:
+    """The name under which the unquoted text of a sale column is kept until it is typed."""
+    return f"{column}_text"
+
+
+def typed_sale() -> list[Column]:
+    """The seven sale columns, typed, from the text of each. Unreadable numbers become null."""
+    return [_READERS[field.dataType](F.col(text_of(field.name))).alias(field.name) for field in SALE]
 
 
-def has_bad_number(texts: Mapping[str, Column]) -> Column:
-    """True if the text of an id, the amount or the quantity is neither missing nor a number of its type."""
-    numbers = [(texts[field.name], _READERS[field.dataType]) for field in SALE if field.dataType != StringType()]
-    return reduce(or_, (read(text).isNull() & unless_null_marker(text).isNotNull() for text, read in numbers))
+def has_bad_number() -> Column:
+    """True if :func:`typed_sale` made null of an id, amount or quantity whose text is no missing value."""
+    numbers = (field.name for field in SALE if field.dataType != StringType())
+    return reduce(or_, (F.isnull(name) & unless_null_marker(F.col(text_of(name))).isNotNull() for name in numbers))

@@ -1,8 +1,11 @@
 """Exact money arithmetic.
 
 Prices are stored as doubles but stand for the decimals they print as. Sums of doubles change with
-partitioning and round ties the wrong way, so all arithmetic is done in decimals and only the final
-figure is turned back into a double. Prices must be below 10^19 and count to 18 decimal places.
+partitioning and round ties the wrong way, so only a final figure is ever turned back into a double.
+
+Nearly all prices are whole cents, and those are multiplied and summed as 64-bit integers, which costs
+less than half of what 38-digit decimals do. Any other price takes a slower way through decimals, to
+18 places. Prices must be below 10^19 and the value of a sale below 10^22.
 """
 
 from decimal import Decimal
@@ -12,8 +15,13 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
 _PRICE = "decimal(37,18)"
+_ANY_LONG = "decimal(19,0)"
 _CENT = Decimal("0.01")
 _TENTH_OF_A_CENT = Decimal("0.001")
+_MILLION = 1_000_000
+
+# Below this, a double holds every whole number of cents exactly and no two of them print alike.
+_EXACT_AS_DOUBLE = 1e15
 
 
 def finite(number: Column) -> Column:
@@ -21,19 +29,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _whole_cents(price: Column) -> Column:
-    """``price`` as an integer number of cents, or null if it has finer digits or is too large to tell.
-
-    Casting a double to a decimal goes through its text. Nearly all prices are whole cents and can
-    skip that, which halves the cost of a revenue scan.
-    """
-    cents = F.rint(price * 100)
-    return F.when((cents / 100 == price) & (F.abs(cents) < 1e15), cents.cast("long"))
-
-
 def exact(price: Column) -> Column:
     """The decimal that the finite double ``price`` prints as."""
-    return F.coalesce((_whole_cents(price) * _CENT).cast(_PRICE), price.cast(_PRICE))
+    return price.cast(_PRICE)
 
 
 def multiply_to_cents(price: Column, quantity: Column) -> Column:
@@ -42,17 +40,11 @@ def multiply_to_cents(price: Column, quantity: Column) -> Column:
     The whole and the fractional part are multiplied separately. A single product would exceed 38
     digits, and Spark would round it to six places before it is rounded to cents.
     """
-    units = quantity.cast("decimal(19,0)")
+    units = quantity.cast(_ANY_LONG)
     fraction = (price % 1).cast("decimal(18,18)")
     return (F.floor(price) * units + F.round(fraction * units, 2)).cast(MONEY)
 
 
-def sale_value(price: Column, quantity: Column) -> Column:
-    """A positive double ``price`` times ``quantity`` as a decimal, rounded half up to cents."""
-    from_cents = F.try_multiply(_whole_cents(price), quantity) * _CENT
-    return F.coalesce(from_cents, multiply_to_cents(price.cast(_PRICE), quantity))
-
-
 def divide_to_cents(total: Column, count: Column) -> Column:
     """A decimal ``total`` over a positive integer ``count``, rounded to cents, halves away from zero.
 
@@ -63,6 +55,31 @@ def divide_to_cents(total: Column, count: Column) -> Column:
     return F.round((total - remainder) / count, 2).cast(MONEY)
 
 
+def sale_value(price: Column, quantity: Column) -> Column:
+    """A positive double ``price`` times ``quantity`` as a decimal, rounded half up to cents."""
+    return multiply_to_cents(exact(price), quantity)
+
+
+def sale_value_as_double(price: Column, quantity: Column) -> Column:
+    """The double that is nearest to :func:`sale_value`."""
+    cents = _whole_cents(price) * quantity.cast("double")
+    return F.when(cents < _EXACT_AS_DOUBLE, cents / 100).otherwise(sale_value(price, quantity).cast("double"))
+
+
+def sum_of_values(price: Column, quantity: Column | int = 1) -> Column:
+    """Aggregate: the exact sum of :func:`sale_value`, null if there is nothing to sum."""
+    quantity = F.lit(quantity)
+    any_cents = (sale_value(price, quantity) * 100).cast("decimal(24,0)")
+    return _sum_of_cents(F.try_multiply(_whole_cents(price), quantity), any_cents)
+
+
+def sum_of_prices(price: Column) -> Column:
+    """Aggregate: the sum of the unrounded decimals that the prices print as, zero if there are none."""
+    cents = _whole_cents(price)
+    others = F.sum(F.when(cents.isNull(), exact(price)))
+    return or_zero(_sum_of_cents(cents)).cast(_PRICE) + or_zero(others).cast(_PRICE)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part`` over ``whole`` as a double, null where ``whole`` is zero."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
@@ -74,5 +91,21 @@ def or_zero(number: Column) -> Column:
 
 
 def sum_where(condition: Column, value: Column) -> Column:
-    """The sum of ``value`` over the rows that meet ``condition``, zero if there are none."""
+    """Aggregate: the sum of ``value`` over the rows that meet ``condition``, zero if there are none."""
     return or_zero(F.sum(F.when(condition, value)))
+
+
+def _whole_cents(price: Column) -> Column:
+    """``price`` as an integer number of cents, or null if it has finer digits or is too large to tell."""
+    cents = F.rint(price * 100)
+    return F.when((cents / 100 == price) & (F.abs(cents) < _EXACT_AS_DOUBLE), cents.cast("long"))
+
+
+def _sum_of_cents(*candidates: Column) -> Column:
+    """Aggregate: the sum, as money, of each row's first non-null candidate.
+
+    The millions of cents are summed apart from the rest, so the total may be far beyond 64 bits.
+    """
+    millions = F.coalesce(*(F.call_function("div", cents, F.lit(_MILLION)) for cents in candidates))
+    rest = F.coalesce(*((cents % _MILLION).cast("long") for cents in candidates))
+    return ((F.sum(millions).cast(_ANY_LONG) * _MILLION + F.sum(rest)) * _CENT).cast(MONEY)

@@ -1,15 +1,21 @@
-"""The business rules for a single sale, as expressions over the sale columns."""
+"""The business rules for sales, as expressions over the sale columns.
+
+The larger ones take hundreds of calls into the JVM to build, so each is built only once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import finite, sale_value
+from tillhouse.functions.money import finite, or_zero, sale_value_as_double, sum_of_values
 
 BULK_FROM_QUANTITY = 4
 MEDIUM_FROM_QUANTITY = 2
 ORDER_SIZES = ("single", "medium", "bulk")
 
 
+@cache
 def is_sale() -> Column:
     """True for rows with a finite, positive price and a positive quantity.
 
@@ -19,11 +25,24 @@ def is_sale() -> Column:
     return (amount > 0) & (amount < float("inf")) & (F.col("quantity") > 0)
 
 
-def exact_value() -> Column:
-    """A sale's unit price times its quantity, as a decimal rounded half up to cents."""
-    return sale_value(F.col("amount"), F.col("quantity"))
+@cache
+def total_value() -> Column:
+    """A sale's unit price times its quantity, rounded half up to cents."""
+    return sale_value_as_double(F.col("amount"), F.col("quantity"))
+
+
+@cache
+def sales_revenue() -> Column:
+    """Aggregate: the sum of the sales' values as an exact decimal."""
+    return sum_of_values(F.col("amount"), F.col("quantity"))
+
+
+def revenue_where(condition: Column) -> Column:
+    """Aggregate: the :func:`sales_revenue` of the sales that meet ``condition``, zero if there are none."""
+    return or_zero(sum_of_values(F.when(condition, F.col("amount")), F.col("quantity")))
 
 
+@cache
 def order_size() -> Column:
     """``bulk``, ``medium`` or ``single``, by the number of units."""
     quantity = F.col("quantity")

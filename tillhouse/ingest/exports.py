@@ -60,7 +60,7 @@ def ingest_exports(spark: SparkSession, landing: str, bronze_path: str, refusals
     accepted = files.join(refusals, "export", "anti").select("file", export_id(F.col("export")).alias("file_id"))
     records = scan_csv(spark, landing, maxColumns=_MAX_FIELDS_IN_A_LINE)
     records = lookup(records.withColumn("file", F.col("_metadata.file_path")), accepted, "file", "inner")
-    bronze = store(records.select("file_id", *typed_sale(_texts())), bronze_path)
+    bronze = store(records.select("file_id", *typed_sale()), bronze_path)
     _report_load(bronze, bronze_path)
     return bronze
 
@@ -74,8 +74,9 @@ def ingest_extract(spark: SparkSession, csv_path: str, bronze_path: str, multili
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
     records = scan_csv(spark, csv_path, multiLine=multiline, **strict)
-    # Counting every column makes the reader parse whole records, which it needs to check their width.
-    census = records.agg(F.count_if(has_bad_number(_texts())), *map(F.count, SALE_COLUMNS))
+    typed = records.select("*", *typed_sale())
+    # Counting every field makes the reader parse whole records, which it needs to check their width.
+    census = typed.agg(F.count_if(has_bad_number()), *map(F.count, records.columns))
     try:
         bad_numbers = census.first()[0]
     except (Py4JJavaError, PySparkException) as error:
@@ -84,11 +85,7 @@ def ingest_extract(spark: SparkSession, csv_path: str, bronze_path: str, multili
         raise
     if bad_numbers:
         raise MalformedExtractError(f"{csv_path} has {bad_numbers} record(s) with an unreadable number.")
-    return _report_load(store(records.select(*typed_sale(_texts())), bronze_path), bronze_path)
-
-
-def _texts() -> dict:
-    return {name: F.col(name) for name in SALE_COLUMNS}
+    return _report_load(store(typed.select(*SALE_COLUMNS), bronze_path), bronze_path)
 
 
 def _report_load(bronze: DataFrame, path: str) -> int:

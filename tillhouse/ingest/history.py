@@ -1,9 +1,13 @@
 """An append-only Bronze history in which each delivery is stored exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import midnight
 from tillhouse.operators.skew import lookup
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedStore
 
 _ROWS = "bronze_sales"
@@ -22,17 +26,22 @@ def append_batches(offered: DataFrame, root: str, run_no: int) -> None:
     fresh = lookup(offered, known, "batch_id", "anti").select(*offered.columns)
     if fresh.isEmpty():
         return
-    part = str(len(history.parts(_ROWS)) + 1)
-    history.write(_ROWS, fresh, part)
     entries = (
-        history.read(_ROWS, [part])
+        history.append(_ROWS, fresh)
         .groupBy("batch_id", F.lit(run_no).cast("long").alias("run_no"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count"))
     )
-    history.write(_LEDGER, entries, part)
+    history.append(_LEDGER, entries)
     history.commit()
 
 
+def offers_on(bronze: DataFrame, days: Sequence[str]) -> list[DataFrame]:
+    """What a run on each of ``days`` would have been offered: the deliveries that were complete as the day began."""
+    batches = materialize(bronze.groupBy("batch_id").agg(F.max("ingested_at").alias("completed_at")))
+    complete = (batches.where(F.col("completed_at") < midnight(day)).select("batch_id") for day in days)
+    return [lookup(bronze, batch_ids, "batch_id", "semi").select(*bronze.columns) for batch_ids in complete]
+
+
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the history."""
     return VersionedStore(spark, root).read(_ROWS)

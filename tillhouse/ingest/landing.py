@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.csv_fields import text_of
 from tillhouse.operators.skew import lookup
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.files import Location
@@ -19,9 +20,9 @@ _SALE_AS_TEXT = ", ".join(f"{name} string" for name in SALE_COLUMNS)
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of the RFC 4180 files at or below ``path``, as the seven sale columns in text form."""
+    """The records of the RFC 4180 files at or below ``path``, as the text of the seven sale columns."""
     reader = spark.read.schema(_SALE_AS_TEXT).options(header=True, escape='"', recursiveFileLookup=True)
-    return reader.options(**options).csv(path)
+    return reader.options(**options).csv(path).toDF(*map(text_of, SALE_COLUMNS))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import (
     STANDARD_HEADER,
     has_bad_number,
+    is_decimal_number,
     is_plain_record,
     split_fields,
-    to_decimal_number,
+    text_of,
     to_integer,
     typed_sale,
     unescape,
@@ -25,6 +26,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.datasets import store, write_dataset
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import spread_over_cores
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -50,16 +52,16 @@ def parse_records(
     """
     positions = positions or {name: F.lit(place) for place, name in enumerate(SALE_COLUMNS, start=1)}
     fields = F.col("fields")
-    texts = {name: F.col(f"{name}_text") for name in SALE_COLUMNS}
     reason = (
         F.when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != width, "field_count")
-        .when(has_bad_number(texts), "bad_number")
+        .when(has_bad_number(), "bad_number")
     )
     return (
         records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .withColumns({f"{name}_text": unescape(F.try_element_at(fields, place)) for name, place in positions.items()})
-        .select(*records.columns, *typed_sale(texts), computed_once(reason).alias("reason"))
+        .withColumns({text_of(name): unescape(F.try_element_at(fields, place)) for name, place in positions.items()})
+        .select("*", *typed_sale())
+        .select(*records.columns, *SALE_COLUMNS, computed_once(reason).alias("reason"))
     )
 
 
@@ -92,7 +94,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = headers.withColumn("names", split_fields(F.col("header"))).where(F.col("names").isNotNull())
     columns = headers.select("file_id", F.posexplode("names").alias("position", "name"))
 
-    records = file_records(lines, headers.select("file_id", "header_line_no", F.size("names").alias("width")))
+    widths = headers.select("file_id", "header_line_no", F.size("names").alias("width"))
+    records = file_records(spread_over_cores(lines, "file_id", "line_no"), widths)
     text = F.col("text")
     evidence = (
         records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
@@ -104,7 +107,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.count("*").alias("fields"),
             F.count(text).alias("value_count"),
             F.count(to_integer(text)).alias("integers"),
-            F.count(to_decimal_number(text)).alias("numbers"),
+            F.count_if(is_decimal_number(text)).alias("numbers"),
         )
     )
     inferred_type = (
@@ -127,28 +130,33 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_by_header(lines: DataFrame) -> DataFrame:
-    """Parse each record by the names in its file's header, ignoring their case and surrounding spaces.
+def ingest_by_header(lines: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """Replace Bronze with the sound records of files in any layout, quarantine the rest and return Bronze.
 
+    Fields are matched by the names in the file's header, ignoring their case and surrounding spaces.
     Of two fields with one name the leftmost counts, unknown fields are ignored and missing ones are
     null. All records of a file without an ``order_id`` field get the reason ``bad_header``.
     """
+    records = file_records(spread_over_cores(lines, "file_id", "line_no"), materialize(_file_layouts(lines)))
+    suspects = records.where(~(F.col("is_standard") & is_plain_record(F.col("line_text"))))
+    is_sound = F.col("reason").isNull()
+    faulty = _parse_by_layout(suspects).where(~is_sound)
+    write_dataset(faulty.select("file_id", "line_no", "reason", "line_text"), quarantine_path)
+    return store(_parse_by_layout(records).where(is_sound).select("file_id", *SALE_COLUMNS), bronze_path)
+
+
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """For each file: its ``width`` in fields, and in ``<column>_at`` the field that holds each sale column."""
     names = F.transform(split_fields(F.col("header")), lambda field: F.lower(F.trim(field)))
     places = (
         F.nullif(F.array_position("names", name), F.lit(0)).cast("int").alias(f"{name}_at") for name in SALE_COLUMNS
     )
-    layouts = file_headers(lines).withColumn("names", names)
-    layouts = materialize(layouts.select("file_id", "header_line_no", F.size("names").alias("width"), *places))
+    is_standard = F.col("header").eqNullSafe(STANDARD_HEADER).alias("is_standard")
+    headers = file_headers(lines).withColumn("names", names)
+    return headers.select("file_id", "header_line_no", is_standard, F.size("names").alias("width"), *places)
+
 
+def _parse_by_layout(records: DataFrame) -> DataFrame:
     positions = {name: F.col(f"{name}_at") for name in SALE_COLUMNS}
-    parsed = parse_records(file_records(lines, layouts), positions, F.col("width"))
     reason = F.when(positions["order_id"].isNull(), "bad_header").otherwise(F.col("reason"))
-    return parsed.select(*lines.columns, *SALE_COLUMNS, reason.alias("reason"))
-
-
-def ingest_by_header(lines: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
-    """Replace Bronze with the sound records of files in any layout, quarantine the rest and return Bronze."""
-    parsed = parse_by_header(lines)
-    is_sound = F.col("reason").isNull()
-    write_dataset(parsed.where(~is_sound).select("file_id", "line_no", "reason", "line_text"), quarantine_path)
-    return store(parsed.where(is_sound).select("file_id", *SALE_COLUMNS), bronze_path)
+    return parse_records(records, positions, F.col("width")).withColumn("reason", reason)

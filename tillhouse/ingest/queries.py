@@ -3,31 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight
 from tillhouse.ingest import history, lines
 from tillhouse.layout import output_root
-from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_bronze, read_table
+from tillhouse.sources.tables import read_bronze, read_csv_lines
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which type each export's values imply for each column, to catch files that drift from the schema."""
-    return lines.infer_column_types(read_table(spark, data_dir, "sales_csv_lines"))
+    return lines.infer_column_types(read_csv_lines(spark, data_dir))
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender of a refused export which lines to fix, and why."""
-    return lines.malformed_lines(read_table(spark, data_dir, "sales_csv_lines"))
+    return lines.malformed_lines(read_csv_lines(spark, data_dir))
 
 
 def csv_header_mapped_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load exports of any column layout into Bronze by header name, quarantining only their broken lines."""
     root = output_root(spark, output_dir)
-    exports = read_table(spark, data_dir, "sales_csv_lines")
-    return lines.ingest_by_header(exports, f"{root}/bronze", f"{root}/quarantine")
+    return lines.ingest_by_header(read_csv_lines(spark, data_dir), f"{root}/bronze", f"{root}/quarantine")
 
 
 def bronze_append_batches(
@@ -42,9 +37,6 @@ def bronze_append_batches(
     """
     root = output_root(spark, output_dir)
     bronze = read_bronze(spark, data_dir)
-    batches = materialize(bronze.groupBy("batch_id").agg(F.max("ingested_at").alias("completed_at")))
-    for run_no, day in enumerate(earlier_runs_on, start=1):
-        complete = batches.where(F.col("completed_at") < midnight(day)).select("batch_id")
-        history.append_batches(lookup(bronze, complete, "batch_id", "semi").select(*bronze.columns), root, run_no)
-    history.append_batches(bronze, root, len(earlier_runs_on) + 1)
+    for run_no, offered in enumerate([*history.offers_on(bronze, earlier_runs_on), bronze], start=1):
+        history.append_batches(offered, root, run_no)
     return history.loaded_batches(spark, root)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_where
@@ -24,9 +24,14 @@ def predict_repeat_purchases(bronze: DataFrame, cutoff: date, horizon_days: int
 
     ``bought_again`` tells what then happened. Sales from the cutoff on affect nothing else.
     """
-    visits = materialize(customer_sales(bronze).groupBy("customer_id", "order_date").count())
-    training = materialize(_customers_as_of(visits, cutoff - timedelta(days=horizon_days), horizon_days))
-    customers = _customers_as_of(visits, cutoff, horizon_days)
+    visits = customer_sales(bronze).groupBy("customer_id", "order_date").count()
+    snapshots = materialize(
+        visits.groupBy("customer_id").agg(
+            _snapshot(cutoff - timedelta(days=horizon_days), horizon_days).alias("earlier"),
+            _snapshot(cutoff, horizon_days).alias("current"),
+        )
+    )
+    training, customers = (_described(snapshots.select("customer_id", f"{when}.*")) for when in ("earlier", "current"))
 
     examples, buyers = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < buyers < examples:
@@ -47,26 +52,28 @@ def held_out_quality(predictions: DataFrame) -> Row:
     labelled = predictions.withColumn("label", F.col("bought_again").cast("double"))
     predicted, actual = labelled.agg(F.avg("probability"), F.avg("label")).first()
     has_both_outcomes = actual is not None and 0 < actual < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if has_both_outcomes else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(labelled) if has_both_outcomes else None
     return Row(area_under_roc=area, predicted=predicted, actual=actual)
 
 
-def _customers_as_of(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """The customers known before ``day``, described by their past and labelled by the horizon that follows."""
+def _snapshot(day: date, horizon_days: int) -> Column:
+    """Aggregate over a customer's visits: their past before ``day``, and whether they came within the horizon."""
     age = F.datediff(F.lit(day), "order_date")
     is_past = age > 0
-    customers = (
-        visits.groupBy("customer_id")
-        .agg(
-            sum_where(is_past, F.col("count")).alias("prior_sales"),
-            F.count_if(is_past).alias("visits"),
-            F.min(F.when(is_past, age)).alias("recency"),
-            F.max(age).alias("tenure"),
-            *(F.count_if(age.between(1, period)).alias(f"visits_{period}d") for period in _RECENT_PERIODS_DAYS),
-            F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
-        )
-        .where(F.col("visits") > 0)
+    return F.struct(
+        sum_where(is_past, F.col("count")).alias("prior_sales"),
+        F.count_if(is_past).alias("visits"),
+        F.min(F.when(is_past, age)).alias("recency"),
+        F.max(age).alias("tenure"),
+        *(F.count_if(age.between(1, period)).alias(f"visits_{period}d") for period in _RECENT_PERIODS_DAYS),
+        F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
     )
+
+
+def _described(snapshots: DataFrame) -> DataFrame:
+    """The customers who were known at the time of their snapshot, with the ``features`` that the model sees."""
+    customers = snapshots.where(F.col("visits") > 0)
     visits_missed = F.col("recency") * F.col("visits") / F.col("tenure")
     measures = ["visits", "recency", "tenure", visits_missed, *(f"visits_{period}d" for period in _RECENT_PERIODS_DAYS)]
     features = F.array(*map(F.log1p, measures)).alias("features")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.reports.customers import with_recency
 from tillhouse.silver.cleaning import customer_sales
 
@@ -23,7 +24,7 @@ def segment_customers(bronze: DataFrame, segments: int = 5, seed: int = 0) -> Da
         .agg(
             F.max("order_date").alias("last_day"),
             F.count("*").alias("sale_count"),
-            F.sum("value").cast("double").alias("revenue"),
+            sales_revenue().cast("double").alias("revenue"),
         )
     )
     customers = with_recency(figures, "recency_days").select("customer_id", *_MEASURES)

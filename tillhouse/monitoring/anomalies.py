@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.operators.quantiles import with_median
 from tillhouse.silver.cleaning import dated_sales
 from tillhouse.sources.scratch import materialize
@@ -17,7 +18,8 @@ def product_mix_drift(bronze: DataFrame) -> DataFrame:
     months = F.broadcast(counts.groupBy("order_month").agg(F.sum("count").alias("month_count")))
     shares = counts.join(months, "order_month").withColumn("share", F.col("count") / F.col("month_count"))
     share, prior_share = F.col("share"), F.col("prior_share")
-    a_month_on = shares.select(F.add_months("order_month", 1).alias("order_month"), "product", share.alias("prior_share"))
+    next_month = F.add_months("order_month", 1)
+    a_month_on = shares.select(next_month.alias("order_month"), "product", share.alias("prior_share"))
     return (
         shares.unionByName(a_month_on, allowMissingColumns=True)
         .groupBy("order_month", "product")
@@ -65,7 +67,7 @@ def unusual_days(bronze: DataFrame, min_days: int = 8, max_spreads: int = 5) ->
         dated_sales(bronze)
         .where(F.col("city").isNotNull())
         .groupBy("city", "order_date")
-        .agg(F.sum("value").alias("revenue"))
+        .agg(sales_revenue().alias("revenue"))
         .withColumn("weekday", F.weekday("order_date"))
         .withColumn("days", F.count("*").over(Window.partitionBy(*weekday)))
     )

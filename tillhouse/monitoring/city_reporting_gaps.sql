@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT city, unnest((SELECT generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY) FROM dated_sales))::DATE AS d
+    SELECT city,
+           unnest((SELECT generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY) FROM dated_sales))::DATE AS d
     FROM known_cities
 ), silent AS (
     SELECT e.city, d, d - (row_number() OVER (PARTITION BY e.city ORDER BY d))::INTEGER AS stretch

@@ -4,9 +4,14 @@ WITH days AS (
 ), volumes AS (
     SELECT arrival_day, count(batch_id) AS row_count
     FROM days LEFT JOIN bronze ON ingested_at::DATE = arrival_day GROUP BY ALL
+), compared AS (
+    SELECT *, (SELECT median(row_count) FROM volumes earlier
+               WHERE volumes.arrival_day - earlier.arrival_day IN (7, 14, 21, 28) HAVING count(*) = 4) AS usual_rows
+    FROM volumes
 )
-SELECT *, (SELECT median(row_count) FROM volumes earlier
-           WHERE volumes.arrival_day - earlier.arrival_day IN (7, 14, 21, 28) HAVING count(*) = 4) AS usual_rows,
-       CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'no_history'
-            WHEN row_count < usual_rows / 2 THEN 'low' WHEN row_count > usual_rows * 2 THEN 'high' ELSE 'ok' END AS status
-FROM volumes
+SELECT *, CASE WHEN row_count = 0 THEN 'missing'
+               WHEN usual_rows IS NULL THEN 'no_history'
+               WHEN row_count < usual_rows / 2 THEN 'low'
+               WHEN row_count > usual_rows * 2 THEN 'high'
+               ELSE 'ok' END AS status
+FROM compared

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, finite, multiply_to_cents
+from tillhouse.functions.money import divide_to_cents, exact, finite, multiply_to_cents, sale_value
+from tillhouse.functions.planning import computed_once
 from tillhouse.operators.skew import lookup
 from tillhouse.silver.cleaning import clean_sales
 
@@ -14,9 +15,9 @@ def sales_with_price_band(bronze: DataFrame, known_products: DataFrame) -> DataF
     return lookup(clean_sales(bronze), bands, "product", "inner")
 
 
-def side_of_band() -> Column:
+def side_of_band(price: str = "amount") -> Column:
     """``low`` or ``high`` for a price outside its band, null for one inside it or on a bound."""
-    return F.when(F.col("amount") < F.col("min_price"), "low").when(F.col("amount") > F.col("max_price"), "high")
+    return F.when(F.col(price) < F.col("min_price"), "low").when(F.col(price) > F.col("max_price"), "high")
 
 
 def price_violations(bronze: DataFrame, known_products: DataFrame) -> DataFrame:
@@ -30,3 +31,21 @@ def price_violations(bronze: DataFrame, known_products: DataFrame) -> DataFrame:
         .select("order_id", "product", "amount", "quantity", "side", limit.alias("price_limit"))
         .withColumn("value_gap", gap.cast("double"))
     )
+
+
+def slipped_decimal_points(bronze: DataFrame, known_products: DataFrame) -> DataFrame:
+    """The sales outside their band that are inside it at ten times or a tenth of the price.
+
+    Each comes with that ``proposed_amount`` and the ``value_change`` that accepting it would make.
+    """
+    amount, quantity, proposed, ten = F.col("amount"), F.col("quantity"), F.col("proposed_amount"), F.lit(10)
+    shifted = F.when(F.col("side") == "low", sale_value(amount, ten)).otherwise(divide_to_cents(exact(amount), ten))
+    value_change = (sale_value(proposed, quantity) - sale_value(amount, quantity)).cast("double")
+    return (
+        sales_with_price_band(bronze, known_products)
+        .withColumn("side", side_of_band())
+        .where(F.col("side").isNotNull())
+        .withColumn("proposed_amount", computed_once(shifted.cast("double")))
+        .where((proposed > 0) & side_of_band("proposed_amount").isNull())
+        .select("order_id", "product", quantity, amount, proposed, value_change.alias("value_change"))
+    )

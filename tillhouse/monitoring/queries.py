@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.monitoring import anomalies, prices, reconciliation, timeliness
+from tillhouse.monitoring import anomalies, feeds, prices, reconciliation, timeliness
 from tillhouse.sources.tables import read_bronze, read_table
 
 
@@ -22,6 +22,21 @@ def price_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_violations(read_bronze(spark, data_dir), read_table(spark, data_dir, "known_products"))
 
 
+def price_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the right price for the sales in which the decimal point seems to have slipped by one place."""
+    return prices.slipped_decimal_points(read_bronze(spark, data_dir), read_table(spark, data_dir, "known_products"))
+
+
+def resend_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each city's monthly revenue in Silver is counted again because orders were resent."""
+    return feeds.overcounted_revenue(read_bronze(spark, data_dir))
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's changes that came twice, changed nothing, or concerned an unknown or deleted order."""
+    return feeds.change_findings(read_table(spark, data_dir, "sales_changes"), read_bronze(spark, data_dir))
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month how late rows arrive, which tells how far back an incremental load has to reach."""
     return timeliness.arrival_lags(read_bronze(spark, data_dir))

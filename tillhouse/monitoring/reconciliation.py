@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import real_date
-from tillhouse.functions.money import exact, or_zero, sum_where
-from tillhouse.functions.sales import exact_value, is_sale, with_finite_amount
+from tillhouse.functions.money import or_zero, sum_of_values
+from tillhouse.functions.sales import is_sale, revenue_where, with_finite_amount
 from tillhouse.operators.skew import lookup
 from tillhouse.schemas import ORDER_VALUES
 from tillhouse.silver.snapshots import within_period_of
@@ -25,18 +25,17 @@ def losses_by_layer(bronze: DataFrame) -> DataFrame:
     An inner join with all three dimensions loses the sales without a city, a product or a real date.
     """
     has_all_keys = F.col("city").isNotNull() & F.col("product").isNotNull() & real_date("order_date").isNotNull()
-    value = F.col("value")
-    in_silver, in_star = value.isNotNull(), value.isNotNull() & F.col("has_all_keys")
+    in_silver, in_star = F.col("is_sale"), F.col("is_sale") & F.col("has_all_keys")
     return (
-        bronze.withColumns({"value": F.when(is_sale(), exact_value()), "has_all_keys": has_all_keys})
+        bronze.withColumns({"is_sale": is_sale().eqNullSafe(True), "has_all_keys": has_all_keys})
         .groupBy(F.upper("city").alias("city"))
         .agg(
             F.count("*").alias("bronze_rows"),
             F.count_if(~in_silver).alias("dropped_rows"),
             F.count_if(in_silver).alias("silver_rows"),
-            sum_where(in_silver, value).cast("double").alias("silver_revenue"),
+            revenue_where(in_silver).cast("double").alias("silver_revenue"),
             F.count_if(in_star).alias("star_rows"),
-            sum_where(in_star, value).cast("double").alias("star_revenue"),
+            revenue_where(in_star).cast("double").alias("star_revenue"),
         )
     )
 
@@ -46,12 +45,12 @@ def star_against_totals(warehouse: Namespace, models: Namespace) -> DataFrame:
     facts = (
         models.table(FACT_TABLE)
         .groupBy("city_id")
-        .agg(F.count("*").alias("fact_rows"), F.sum(exact(F.col("total_value"))).cast("double").alias("fact_revenue"))
+        .agg(F.count("*").alias("fact_rows"), sum_of_values(F.col("total_value")).cast("double").alias("fact_revenue"))
     )
     totals = (
         warehouse.table(TOTALS_TABLE)
         .groupBy(F.col("city").alias("city_name"))
-        .agg(F.sum(exact(F.col("total_revenue"))).cast("double").alias("summary_revenue"))
+        .agg(sum_of_values(F.col("total_revenue")).cast("double").alias("summary_revenue"))
     )
     cities = models.table("dim_city").dropna().join(facts, "city_id", "left").join(totals, "city_name", "left")
     return cities.select("city_id", "city_name", "fact_rows", "fact_revenue", "summary_revenue")

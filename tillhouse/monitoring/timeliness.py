@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_start, real_date
 from tillhouse.functions.money import ratio, sum_where
-from tillhouse.functions.sales import arrival_day
+from tillhouse.functions.sales import arrival_day, revenue_where
 from tillhouse.operators.skew import lookup
-from tillhouse.silver.cleaning import dated_sales, valued_sales
+from tillhouse.silver.cleaning import dated_sales, typed_sales
 from tillhouse.silver.corrections import is_delete, latest_changes
 from tillhouse.sources.scratch import materialize
 
@@ -51,7 +51,8 @@ def daily_volumes(bronze: DataFrame, max_factor: int = 2) -> DataFrame:
     """
     day, rows, usual = F.col("arrival_day"), F.col("row_count"), F.col("usual_rows")
     arrivals = materialize(bronze.groupBy(arrival_day().alias("arrival_day")).agg(F.count("*").alias("row_count")))
-    calendar = arrivals.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("arrival_day"))
+    period = arrivals.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    calendar = period.select(F.explode("days").alias("arrival_day"))
     four_weeks = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-4, -1)
     earlier = F.sort_array(F.collect_list(rows).over(four_weeks))
     status = (
@@ -74,15 +75,16 @@ def restated_revenue(bronze: DataFrame) -> DataFrame:
 
     A month closes as the second day of the next one begins, once its last night has been delivered.
     """
-    month, value = month_start("order_date"), F.col("value")
-    is_late = arrival_day() >= F.date_add(F.add_months(month, 1), NORMAL_LAG_DAYS)
+    is_late = F.col("is_late")
+    closed, late = revenue_where(~is_late), revenue_where(is_late)
     return (
         dated_sales(bronze)
-        .groupBy("city", month.alias("order_month"))
+        .withColumn("is_late", days_between(F.last_day("order_date"), arrival_day()) > NORMAL_LAG_DAYS)
+        .groupBy("city", month_start("order_date").alias("order_month"))
         .agg(
-            sum_where(~is_late, value).cast("double").alias("closed_revenue"),
-            sum_where(is_late, value).cast("double").alias("late_revenue"),
-            F.sum(value).cast("double").alias("final_revenue"),
+            closed.cast("double").alias("closed_revenue"),
+            late.cast("double").alias("late_revenue"),
+            (closed + late).cast("double").alias("final_revenue"),
             F.count_if(is_late).alias("late_sales"),
         )
         .withColumn("late_share", ratio(F.col("late_revenue"), F.col("final_revenue")))
@@ -96,10 +98,10 @@ def corrected_revenue(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     city or month. Sales without a real date count under a null month.
     """
     deciding = materialize(latest_changes(changes))
-    originals = lookup(valued_sales(bronze), deciding.select("order_id", F.lit("removed").alias("fate")), "order_id")
-    replacements = valued_sales(deciding.where(~is_delete())).withColumn("fate", F.lit("added"))
+    originals = lookup(typed_sales(bronze), deciding.select("order_id", F.lit("removed").alias("fate")), "order_id")
+    replacements = typed_sales(deciding.where(~is_delete())).withColumn("fate", F.lit("added"))
     is_removed, is_added = (F.col("fate").eqNullSafe(fate) for fate in ("removed", "added"))
-    original, corrected = sum_where(~is_added, F.col("value")), sum_where(~is_removed, F.col("value"))
+    original, corrected = revenue_where(~is_added), revenue_where(~is_removed)
     return (
         originals.unionByName(replacements, allowMissingColumns=True)
         .groupBy("city", month_start("order_date").alias("order_month"))

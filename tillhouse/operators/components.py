@@ -2,7 +2,8 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need few passes even for long chains. Before each pass, every
-task merges the links that it happens to hold, so most small components are finished at once.
+task merges the links that it happens to hold, so most small components are finished at once. Leaves,
+which are most nodes when links point at a group's smallest member, take no part in the passes.
 """
 
 from collections.abc import Iterator
@@ -21,14 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
-    links = edges.toDF("node", "parent")
+    links = materialize(_merge_within_tasks(edges.toDF("node", "parent").distinct()))
+    junctions = materialize(_junctions(links))
+    if not junctions.isEmpty():
+        core = _collapse_into_stars(lookup(links, junctions, "node", "semi"))
+        leaves = lookup(lookup(links, junctions, "node", "anti"), core.toDF("parent", "root"), "parent")
+        links = materialize(core.union(leaves.select("node", F.coalesce("root", "parent"))))
+    roots = links.select("parent").distinct().withColumn("node", F.col("parent"))
+    return links.unionByName(roots).withColumnRenamed("parent", "component")
+
+
+def _collapse_into_stars(links: DataFrame) -> DataFrame:
+    """Rewire the links until every node but the smallest of its component has one, to that smallest."""
     while True:
         links = materialize(_merge_within_tasks(links.distinct()))
-        if _all_point_at_roots(links):
-            break
+        if _junctions(links).isEmpty():
+            return links
         links = _small_star(materialize(_large_star(links)))
-    roots = links.select("parent").distinct().withColumn("node", F.col("parent"))
-    return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
@@ -49,11 +59,11 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
     return links.mapInArrow(merge, "node bigint, parent bigint")
 
 
-def _all_point_at_roots(links: DataFrame) -> bool:
-    """True if no node has two parents, or both a parent and a child."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes that have two parents, or both a parent and a child."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    roles = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    return roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).select("node")
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:

@@ -5,56 +5,79 @@ ranges instead. Windows run inside each range, and a summary with one row per ra
 range needs to know about the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import MAX_PREC, Decimal, localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.skew import hot_key_condition
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
+Totals = dict[str, int | Decimal]
+
 _RANGE = "_range"
 _SUMMARY = "_summary"
 _CARRIED = "_carried"
 
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_SERIALS_PER_TASK = 2**33
+
 
 def _cut_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Tag each row with its range. The result is stored, so a retry cannot move the boundaries."""
     return materialize(rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
 
 
+def _range_starts(ranged: DataFrame, values: Mapping[str, Column]) -> tuple[dict[str, Column], Totals]:
+    """For each of ``values``: its sum over the ranges before a row's own, and its sum over all ranges."""
+    sums = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums_of_range = {row[_RANGE]: row for row in sums.collect()}
+    ranges = [sums_of_range.get(number) for number in range(max(sums_of_range, default=0) + 1)]
+
+    starts, totals = {}, {}
+    for name in values:
+        with localcontext(prec=MAX_PREC):
+            *before, totals[name] = accumulate((row[name] if row else 0 for row in ranges), initial=0)
+        # One text literal is one call into the JVM, whatever the number of ranges.
+        texts = F.split(F.lit(",".join(map(str, before))), ",")
+        starts[name] = texts.cast(ArrayType(sums.schema[name].dataType))[F.col(_RANGE)]
+    return starts, totals
+
+
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[Column | str], **values: Column
-) -> tuple[DataFrame, dict[str, int | Decimal]]:
+) -> tuple[DataFrame, Totals]:
     """Add the running total of each of ``values`` over the whole table, and return the grand totals too.
 
     ``order_by`` must tell all rows apart. The values are integers or decimals and never null.
     """
     ranged = _cut_into_ranges(rows, order_by)
-    sums = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    sums_of_range = {row[_RANGE]: row for row in sums.collect()}
-    ranges = [sums_of_range.get(number) for number in range(max(sums_of_range, default=0) + 1)]
+    starts, totals = _range_starts(ranged, values)
     so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-
-    running, totals = {}, {}
-    for name, value in values.items():
-        with localcontext(prec=MAX_PREC):
-            *starts, totals[name] = accumulate((row[name] if row else 0 for row in ranges), initial=0)
-        # One text literal is one call into the JVM, whatever the number of ranges.
-        start = F.split(F.lit(",".join(map(str, starts))), ",")
-        start = start.cast(f"array<{sums.schema[name].dataType.simpleString()}>")
-        running[name] = start[F.col(_RANGE)] + F.sum(value).over(so_far)
-    return ranged.withColumns(running).drop(_RANGE), totals
+    running = {name: starts[name] + F.sum(value).over(so_far) for name, value in values.items()}
+    # Hashing the ranges would give some tasks several and others none.
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+    return one_range_per_task.withColumns(running).drop(_RANGE), totals
 
 
 def with_dense_key(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 without gaps, in a new first column. ``order_by`` must tell all rows apart."""
-    numbered, _ = with_running_totals(rows, order_by, **{name: F.lit(1)})
-    return numbered.select(name, *rows.columns)
+    """Number the rows from 1 without gaps, in a new first column. ``order_by`` must tell all rows apart.
+
+    Each range is numbered as it is stored, so the rows are shuffled only once.
+    """
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    place_in_range = F.monotonically_increasing_id() % _SERIALS_PER_TASK + 1
+    ranged = materialize(in_order.withColumns({_RANGE: F.spark_partition_id(), name: place_in_range}))
+    if len(ranged.inputFiles()) > 1:
+        starts, _ = _range_starts(ranged, {name: F.lit(1)})
+        ranged = ranged.withColumn(name, starts[name] + F.col(name))
+    return ranged.select(name, *rows.columns)
 
 
 @dataclass(frozen=True)

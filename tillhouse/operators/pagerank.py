@@ -1,5 +1,7 @@
 """Weighted PageRank, iterated until it has converged. Every step is a join of the links with the scores."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import is_small, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import cached, materialize
 
+_LINKS_PER_TASK = 1_000_000
 _STEPS_REMEMBERED = 12
 
 
@@ -24,9 +27,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     if nodes.isEmpty():
         return nodes.select("node", F.lit(0.0).alias("score"))
     weighted = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, "node")
-    shares = materialize(weighted.select("node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")))
-    iterate = _with_broadcast_scores if is_small(nodes) else _with_stored_scores
-    return iterate(shares, nodes.select("node"), tolerance)
+    share = damping * F.col("weight") / F.col("outgoing")
+    shares = weighted.select("node", "target", share.alias("share"))
+    if not is_small(nodes):
+        return _with_stored_scores(materialize(shares), nodes.select("node"), tolerance)
+    # Held by target, the links are never shuffled again. No target has more of them than there are nodes.
+    with cached(shares.repartition(math.ceil(links.count() / _LINKS_PER_TASK), "target")) as by_target:
+        return _with_broadcast_scores(by_target, nodes.select("node"), tolerance)
 
 
 def _inflows(flows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that broadcast only what has been measured, and never send a hot key to one task."""
+"""Joins that broadcast only what is checked to be small, and never send a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.sizes import is_broadcast_by_spark
+
 BROADCAST_BYTES_SETTING = "spark.tillhouse.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 
@@ -33,11 +36,11 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     average shuffle partition by itself. So there are at most about two per partition. They are
     spotted in a sample, which only chooses how rows are routed and never which rows are kept.
     """
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     total = rows.count()
     threshold = max(
-        int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))),
-        total / (2 * int(settings.get("spark.sql.shuffle.partitions"))),
+        int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))),
+        total / (2 * shuffle_partitions(spark)),
     )
     if total <= threshold:
         return None
@@ -57,6 +60,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     should be cheap to scan, because they are read more than once.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if is_broadcast_by_spark(table):
+        return rows.join(table, keys, how)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     is_hot = None if rows.isStreaming else hot_key_condition(rows, keys)

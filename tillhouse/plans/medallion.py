@@ -162,10 +162,10 @@ def _stages(lake: Lakehouse, source: CsvExtract | DataFrame, known: KnownNames)
         return Step(name, partial(load.load_table, warehouse, table, dataset), warehouse.folder(table))
 
     def store_dimension(dimension: Dimension) -> int:
-        return star.store_dimension(staging.staged_sales(models), models, dimension)
+        return star.store_dimension(staging.staged_sales(models), models, dimension).count()
 
     def store_facts() -> int:
-        return star.store_facts(staging.staged_sales(models), models)
+        return star.store_facts(staging.staged_sales(models), models).count()
 
     def test_models() -> int:
         model_tests.enforce_tests(models, lake.test_report)

@@ -1,16 +1,19 @@
-"""Rehearsals of the two ways in which a run can be cut short, over a folder of source tables."""
+"""Runs over a folder of source tables: one that is halted, one that is restarted, and incremental ones."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.layout import Lakehouse
+from tillhouse.ingest import history
+from tillhouse.layout import Lakehouse, output_root
 from tillhouse.monitoring.reconciliation import CITY_REVENUE_SCHEMA, star_against_totals
+from tillhouse.plans import nightly
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.quality.checks import KnownNames
 from tillhouse.silver import transform
-from tillhouse.sources.tables import read_bronze, read_table, small_table
+from tillhouse.sources.tables import read_bronze, read_extract, small_table
 from tillhouse.warehouse import load
 
 
@@ -20,7 +23,7 @@ def medallion_run_halted(spark: SparkSession, data_dir: str, output_dir: str | N
     If the gate halts the second run, readers keep the extract's totals. ``gate_passed`` says which they are.
     """
     lake = Lakehouse.under(spark, output_dir)
-    transform.write_silver(read_table(spark, data_dir, "sales_extract"), lake.silver_clean, lake.silver_totals)
+    transform.write_silver(read_extract(spark, data_dir), lake.silver_clean, lake.silver_totals)
     load.load_warehouse(lake.warehouse, lake.silver_clean, lake.silver_totals)
 
     known = KnownNames.read(spark, data_dir)
@@ -34,9 +37,23 @@ def medallion_restart(spark: SparkSession, data_dir: str, output_dir: str | None
     There are no rows if bad data keeps the run from building the star.
     """
     lake = Lakehouse.under(spark, output_dir)
-    extract, known = read_table(spark, data_dir, "sales_extract"), KnownNames.read(spark, data_dir)
+    extract, known = read_extract(spark, data_dir), KnownNames.read(spark, data_dir)
     run_id = uuid.uuid4().hex
     run_medallion(lake, extract, known, run_id, last_step="warehouse_clean")
     if run_medallion(lake, extract, known, run_id).status("fact_sales") != "ok":
         return small_table(spark, [], CITY_REVENUE_SCHEMA)
     return star_against_totals(lake.warehouse, lake.models)
+
+
+def medallion_nightly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, earlier_runs_on: Sequence[str] = ("2025-07-01",)
+) -> DataFrame:
+    """Take only new deliveries through gate, Silver and star, and report what each such run added.
+
+    Each earlier run is offered every delivery that was complete by its day; the last is offered all.
+    """
+    root = output_root(spark, output_dir)
+    bronze, known = read_bronze(spark, data_dir), KnownNames.read(spark, data_dir)
+    for run_no, offered in enumerate([*history.offers_on(bronze, earlier_runs_on), bronze], start=1):
+        nightly.run_nightly(offered, known, root, run_no)
+    return nightly.run_history(spark, root)

@@ -1,8 +1,10 @@
 WITH names(column_name, place) AS (
-    SELECT unnest(['order_id', 'customer_id', 'amount', 'quantity', 'product', 'city', 'order_date']), unnest(range(1, 8))
+    SELECT unnest(['order_id', 'customer_id', 'amount', 'quantity', 'product', 'city', 'order_date']),
+           unnest(range(1, 8))
 ), cells AS (
     SELECT *, count(text) OVER (PARTITION BY place, text) AS copies
-    FROM (SELECT unnest(range(1, 8)) AS place,
+    FROM (SELECT
+           unnest(range(1, 8)) AS place,
                  unnest([order_id::VARCHAR, customer_id::VARCHAR, if(amount = 0, 0, amount)::VARCHAR,
                          quantity::VARCHAR, product, city, order_date]) AS text,
                  unnest([order_id, customer_id, amount, quantity]::DOUBLE[]) AS number

@@ -1,5 +1,6 @@
 WITH issues(issue) AS (
-    VALUES ('null_customer_id'), ('null_product'), ('null_city'), ('null_quantity'), ('null_order_date'), ('bad_order_date')
+    VALUES ('null_customer_id'), ('null_product'), ('null_city'), ('null_quantity'),
+           ('null_order_date'), ('bad_order_date')
 ), found AS (
     SELECT batch_id, failed, unnest([
         CASE WHEN customer_id IS NULL THEN 'null_customer_id' END,

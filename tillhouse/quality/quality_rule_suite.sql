@@ -1,13 +1,15 @@
 WITH cells AS (
     SELECT *, count(*) OVER (PARTITION BY column_name, text) AS copies
-    FROM (SELECT unnest(['order_id', 'customer_id', 'amount', 'quantity', 'product', 'city', 'order_date']) AS column_name,
+    FROM (SELECT unnest(['order_id', 'customer_id', 'amount', 'quantity', 'product', 'city', 'order_date'])
+                     AS column_name,
                  unnest([order_id::VARCHAR, customer_id::VARCHAR, if(amount = 0, 0, amount)::VARCHAR,
                          quantity::VARCHAR, product, city, order_date]) AS text,
                  unnest([order_id, customer_id, amount, quantity]::DOUBLE[]) AS number
           FROM bronze)
 ), valid_rules AS (
     SELECT * FROM quality_rules
-    WHERE rule_type IN ('not_null', 'unique', 'between') AND column_name IN ('order_id', 'customer_id', 'amount', 'quantity')
+    WHERE rule_type IN ('not_null', 'unique', 'between')
+          AND column_name IN ('order_id', 'customer_id', 'amount', 'quantity')
        OR rule_type IN ('not_null', 'unique', 'in_set') AND column_name IN ('product', 'city', 'order_date')
 ), counts AS (
     SELECT rule_id, if(rule_type = 'not_null', count(copies), count(text)) AS checked_count,

@@ -4,7 +4,8 @@ WITH active AS (
 ), active_before AS (
     SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, true AS was_active FROM active
 ), months AS (
-    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month FROM active
+    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month
+    FROM active
 )
 SELECT order_month, count(first_month) AS active_customers,
        count(*) FILTER (first_month = order_month) AS new_customers,

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_number, month_start
 from tillhouse.functions.money import MONEY, or_zero, ratio
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.quantiles import value_at, with_positions
-from tillhouse.silver.cleaning import customer_sales, valued_sales
+from tillhouse.silver.cleaning import clean_sales, customer_sales
 from tillhouse.sources.scratch import materialize
 
 _TOP_SCORE = 5
@@ -39,7 +40,7 @@ def rfm_scores(bronze: DataFrame) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_day"),
             F.count_distinct("order_date").alias("frequency"),
-            F.sum("value").alias("monetary"),
+            sales_revenue().alias("monetary"),
         )
     )
     customers = with_recency(figures, "recency_days")
@@ -50,7 +51,8 @@ def rfm_scores(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     fifths = (F.ceil(F.col("group_size") * fifth / _TOP_SCORE) for fifth in range(1, _TOP_SCORE))
-    cut_points = dict(with_positions(histogram, ["score"]).groupBy("score").agg(F.array(*map(value_at, fifths))).collect())
+    placed = with_positions(histogram, ["score"])
+    cut_points = dict(placed.groupBy("score").agg(F.array(*map(value_at, fifths))).collect())
 
     def scored(score: str) -> Column:
         beaten = ((merits[score] > F.lit(cut)).cast("long") for cut in cut_points.get(score, ()))
@@ -67,7 +69,7 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
     return (
         customer_sales(bronze)
         .groupBy("customer_id", month_start("order_date").alias("order_month"))
-        .agg(F.sum("value").alias("revenue"))
+        .agg(sales_revenue().alias("revenue"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast("double").alias("revenue"))
@@ -97,7 +99,7 @@ def monthly_lifecycle(bronze: DataFrame) -> DataFrame:
     calendar = period.withColumn(
         "months_in", F.explode(F.sequence(F.lit(0), month_number("last") - month_number("first")))
     ).select(F.add_months("first", F.col("months_in").cast("int")).alias("order_month"))
-    before = monthly.select(F.add_months(month, 1).alias("order_month"), F.col("active_customers").alias("active_before"))
+    before = monthly.select(F.add_months(month, 1), "active_customers").toDF("order_month", "active_before")
     return (
         calendar.join(monthly, "order_month", "left")
         .fillna(0)
@@ -131,8 +133,8 @@ def purchase_gaps(bronze: DataFrame) -> DataFrame:
 def revenue_deciles(bronze: DataFrame) -> DataFrame:
     """The customers in ten equal groups from the highest spending down, with each group's part of the revenue."""
     revenue = F.col("revenue")
-    sales = valued_sales(bronze).dropna(subset="customer_id")
-    customers = sales.groupBy("customer_id").agg(F.sum("value").alias("revenue"))
+    sales = clean_sales(bronze).dropna(subset="customer_id")
+    customers = sales.groupBy("customer_id").agg(sales_revenue().alias("revenue"))
     ranked, totals = with_running_totals(customers, [revenue.desc(), "customer_id"], place=F.lit(1), so_far=revenue)
     decile = 1 + F.floor(ratio(10 * (F.col("place") - 1), F.lit(totals["place"])))
     return ranked.groupBy(decile.alias("decile")).agg(

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER best_first AS revenue_rank, sum(cents) OVER best_first AS so_far, sum(cents) OVER () AS total
+    SELECT *, row_number() OVER best_first AS revenue_rank, sum(cents) OVER best_first AS so_far,
+           sum(cents) OVER () AS total
     FROM (SELECT product, sum(cents) AS cents FROM sales WHERE product IS NOT NULL GROUP BY product)
     WINDOW best_first AS (ORDER BY cents DESC, product)
 )

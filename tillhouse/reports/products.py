@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import divide_to_cents, ratio
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.quantiles import interpolated_quantile, with_positions
-from tillhouse.silver.cleaning import clean_sales, dated_sales, valued_sales
+from tillhouse.silver.cleaning import clean_sales, dated_sales
 
 CLASS_A_SHARE = Decimal("0.80")
 CLASS_B_SHARE = Decimal("0.95")
@@ -25,7 +26,7 @@ def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
         dated_sales(bronze)
         .dropna(subset=["city", "product"])
         .groupBy("city", F.trunc("order_date", "quarter").alias("quarter_start"), "product")
-        .agg(F.sum("value").alias("revenue"), F.sum("quantity").alias("units"))
+        .agg(sales_revenue().alias("revenue"), F.sum("quantity").alias("units"))
         .groupingSets([quarter, [*quarter, "product"]], *quarter, "product")
         .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     )
@@ -48,7 +49,7 @@ def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
 def abc_classes(bronze: DataFrame) -> DataFrame:
     """Products by descending revenue. Class A lasts until 80% of it is reached, B until 95%, and C is the rest."""
     revenue = F.col("revenue")
-    products = valued_sales(bronze).dropna(subset="product").groupBy("product").agg(F.sum("value").alias("revenue"))
+    products = clean_sales(bronze).dropna(subset="product").groupBy("product").agg(sales_revenue().alias("revenue"))
     ranked, totals = with_running_totals(products, [revenue.desc(), "product"], revenue_rank=F.lit(1), so_far=revenue)
     total, earlier = F.lit(totals["so_far"]), F.col("so_far") - revenue
     abc_class = F.when(earlier < total * CLASS_A_SHARE, "A").when(earlier < total * CLASS_B_SHARE, "B").otherwise("C")
@@ -94,7 +95,7 @@ def price_volume_bridge(bronze: DataFrame) -> DataFrame:
         dated_sales(bronze)
         .dropna(subset="product")
         .groupBy("product", F.year("order_date").cast("long").alias("year"))
-        .agg(F.sum("quantity").alias("units"), F.sum("value").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), sales_revenue().alias("revenue"))
         .withColumns({f"prior_{name}": F.lag(name).over(years) for name in ("year", "units", "revenue")})
         .where(F.col("prior_year") == F.col("year") - 1)
     )

@@ -4,14 +4,17 @@ Every window here runs over rows that were first reduced to one per day or month
 bounds its partitions, however much one city or customer sells.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import single_bit
 from tillhouse.functions.dates import day_name, month_number, month_start
 from tillhouse.functions.money import or_zero, ratio, sum_where
-from tillhouse.functions.sales import ORDER_SIZES
+from tillhouse.functions.sales import ORDER_SIZES, sales_revenue
 from tillhouse.operators.skew import lookup
-from tillhouse.silver.cleaning import dated_sales, valued_sales
+from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
 from tillhouse.sources.scratch import materialize
 
 _ACTIVE_DAYS = 28
@@ -21,21 +24,26 @@ def revenue_cube(bronze: DataFrame) -> DataFrame:
     """Totals for every subset of year, city and product, with exact numbers of customers.
 
     ``rollup_level`` adds 4, 2 and 1 for year, city and product being summed over, which tells a
-    subtotal from a group whose value is null. Sums add up from the finest cells. Customers do not, so
-    they are counted apart, where the cube multiplies only narrow rows without repeats.
+    subtotal from a group whose value is null. Sums add up from the finest cells. Customers do not,
+    so they are counted apart, as bits in words of 64 neighbouring ids: merging words counts each
+    customer once, and the subtotals shuffle a word where they would shuffle up to 64 ids.
     """
     cell = ["year", "city", "product"]
-    sales = valued_sales(bronze).withColumn("year", F.year("order_date").cast("long"))
-    level = F.grouping_id().alias("rollup_level")
+    sales = typed_sales(bronze).withColumn("year", F.year("order_date").cast("long"))
     sums = [F.sum(name).alias(name) for name in ("revenue", "units", "sale_count")]
     cells = sales.groupBy(*cell).agg(
-        F.sum("value").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count")
+        sales_revenue().alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count")
+    )
+    subsets = [[*kept, "word_no"] for size in range(len(cell) + 1) for kept in combinations(cell, size)]
+    customers = (
+        sales.dropna(subset="customer_id")
+        .select(*cell, F.shiftright("customer_id", 6).alias("word_no"), single_bit(F.col("customer_id")).alias("bit"))
+        .groupingSets(subsets, "word_no", *cell)
+        .agg(F.grouping_id().alias("rollup_level"), F.bit_count(F.bit_or("bit")).alias("customers"))
     )
-    buyers = sales.select(*cell, "customer_id").dropna(subset="customer_id").distinct()
-    customers = buyers.cube(*cell).agg(level, F.count_distinct("customer_id").alias("customers"))
     return (
         cells.cube(*cell)
-        .agg(level, *sums)
+        .agg(F.grouping_id().alias("rollup_level"), *sums)
         .unionByName(customers, allowMissingColumns=True)
         .groupBy("rollup_level", *cell)
         .agg(*sums, or_zero(F.sum("customers")).alias("customers"))
@@ -51,7 +59,7 @@ def monthly_growth(bronze: DataFrame) -> DataFrame:
     return (
         dated_sales(bronze)
         .groupBy("city", month_start("order_date").alias("order_month"))
-        .agg(F.sum("value").alias("revenue"))
+        .agg(sales_revenue().alias("revenue"))
         .select(
             "city",
             "order_month",
@@ -76,12 +84,13 @@ def moving_totals(bronze: DataFrame) -> DataFrame:
         dated_sales(bronze)
         .where(F.col("city").isNotNull())
         .groupBy("city", "customer_id", day)
-        .agg(F.sum("value").alias("revenue"))
+        .agg(sales_revenue().alias("revenue"))
         .withColumn("counts_until", F.least(next_visit, F.date_add(day, _ACTIVE_DAYS)))
     )
     customer = F.col("customer_id").isNotNull().cast("long")
     arrives = F.struct(day.alias("event_day"), "revenue", customer.alias("joined"))
-    leaves = F.struct(F.col("counts_until").alias("event_day"), F.lit(None).alias("revenue"), (-customer).alias("joined"))
+    no_revenue = F.lit(None).alias("revenue")
+    leaves = F.struct(F.col("counts_until").alias("event_day"), no_revenue, (-customer).alias("joined"))
     events = (
         visits.select("city", F.inline(F.array(arrives, leaves)))
         .groupBy("city", "event_day")
@@ -90,8 +99,9 @@ def moving_totals(bronze: DataFrame) -> DataFrame:
 
     city, event_day = Window.partitionBy("city"), F.col("event_day")
     last_sale = F.max(F.when(F.col("revenue").isNotNull(), event_day)).over(city)
+    next_event = F.lead(event_day).over(city.orderBy(event_day))
     calendar = (
-        events.withColumn("quiet_until", F.least(F.date_sub(F.lead(event_day).over(city.orderBy(event_day)), 1), last_sale))
+        events.withColumn("quiet_until", F.least(F.date_sub(next_event, 1), last_sale))
         .where(event_day <= F.col("quiet_until"))
         .withColumn("order_date", F.explode(F.sequence(event_day, "quiet_until")))
         .select("city", day, *(or_zero(F.when(day == event_day, F.col(n))).alias(n) for n in ("revenue", "joined")))
@@ -121,7 +131,7 @@ def weekday_size_mix(bronze: DataFrame) -> DataFrame:
     return (
         dated_sales(bronze)
         .groupBy("city", day_name("order_date").alias("day_of_week"), "order_size")
-        .agg(F.count("*").alias("sales"), F.sum("value").alias("revenue"))
+        .agg(F.count("*").alias("sales"), sales_revenue().alias("revenue"))
         .groupBy("city", "day_of_week")
         .agg(
             *(sum_where(is_it, F.col("sales")).alias(f"{size}_sales") for size, is_it in has_size.items()),
@@ -139,9 +149,9 @@ def category_mix_by_province(bronze: DataFrame, known_cities: DataFrame, known_p
     Sales of unknown cities or products count under a null province or category.
     """
     provinces = known_cities.groupBy(F.upper("city").alias("city")).agg(F.min("province").alias("province"))
-    sales = lookup(valued_sales(bronze), provinces, "city")
+    sales = lookup(clean_sales(bronze), provinces, "city")
     sales = lookup(sales, known_products.select("product", "category"), "product")
-    cells = materialize(sales.groupBy("province", "category").agg(F.sum("value").alias("revenue")))
+    cells = materialize(sales.groupBy("province", "category").agg(sales_revenue().alias("revenue")))
 
     revenue = F.col("revenue")
     total = F.lit(cells.agg(F.sum(revenue)).first()[0])

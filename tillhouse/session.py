@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, and a reused one is already compiled to machine code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -37,6 +39,11 @@ def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the earlier values back after it."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import real_date
-from tillhouse.functions.sales import exact_value
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.schemas import CLEAN_SALE
 from tillhouse.sources.datasets import read_dataset, require_finished, write_dataset
 
@@ -30,7 +30,7 @@ def day_summary(spark: SparkSession, path: str) -> DataFrame:
     return (
         read_dataset(spark, path, _SCHEMA)
         .groupBy(F.col(_DAY).alias("order_date"), "origin")
-        .agg(F.count("*").alias("row_count"), F.sum(exact_value()).cast("double").alias("revenue"))
+        .agg(F.count("*").alias("row_count"), sales_revenue().cast("double").alias("revenue"))
     )
 
 

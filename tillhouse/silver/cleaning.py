@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import real_date
 from tillhouse.functions.planning import computed_once
-from tillhouse.functions.sales import exact_value, is_sale, order_size
+from tillhouse.functions.sales import is_sale, order_size, total_value
 from tillhouse.schemas import CLEAN_SALE, SALE_COLUMNS
 
 
@@ -16,19 +16,19 @@ def clean_sales(rows: DataFrame) -> DataFrame:
     are kept and come last.
     """
     others = [name for name in rows.columns if name not in SALE_COLUMNS]
-    enriched = {"city": F.upper("city"), "total_value": exact_value().cast("double"), "order_size": order_size()}
+    enriched = {"city": F.upper("city"), "total_value": total_value(), "order_size": order_size()}
     return rows.where(is_sale()).withColumns(enriched).select(*CLEAN_SALE.names, *others)
 
 
-def valued_sales(rows: DataFrame) -> DataFrame:
-    """Clean sales with their exact decimal ``value``, and ``order_date`` as a date or null if it is none."""
-    dated = clean_sales(rows).withColumn("order_date", computed_once(real_date("order_date")))
-    return dated.withColumn("value", exact_value())
+def typed_sales(rows: DataFrame) -> DataFrame:
+    """Clean sales with ``order_date`` as a date, or null if it is none."""
+    return clean_sales(rows).withColumn("order_date", real_date("order_date"))
 
 
 def dated_sales(rows: DataFrame) -> DataFrame:
-    """The :func:`valued_sales` that have a real order date."""
-    return valued_sales(rows).where(F.col("order_date").isNotNull())
+    """The :func:`typed_sales` that have a real order date."""
+    day = F.col("order_date")
+    return typed_sales(rows).withColumn("order_date", computed_once(day)).where(day.isNotNull())
 
 
 def customer_sales(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Applying the order system's correction feed to stored sales and to stored totals.
 
 A change carries an order's whole new state, so only an order's latest change matters. Both stores
-remember it, deletes included. That lets the feed come in any number of portions, in any order and
-more than once, with the same outcome.
+keep a log of the changes that they applied, deletes included. That lets the feed come in any number
+of portions, in any order and more than once, with the same outcome.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,6 @@ from tillhouse.operators.skew import lookup
 from tillhouse.schemas import CLEAN_SALE, ORDER_VALUES, SOURCE_TABLES
 from tillhouse.silver import totals
 from tillhouse.silver.cleaning import clean_sales
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedStore
 
 CHANGE = SOURCE_TABLES["sales_changes"]
@@ -43,8 +42,9 @@ def entering_sales(changes: DataFrame) -> DataFrame:
 def store_sales(clean: DataFrame, root: str) -> None:
     """Start a correctable sales table at ``root``, or start it afresh."""
     silver = VersionedStore(clean.sparkSession, root)
-    silver.write(_SALES, clean.select(*CLEAN_SALE.names, F.lit(None).cast("long").alias("change_id")))
+    silver.forget(_SALES)
     silver.forget(_APPLIED)
+    silver.write_files(_SALES, clean.select(*CLEAN_SALE.names, F.lit(None).cast("long").alias("change_id")))
     silver.commit()
 
 
@@ -52,16 +52,17 @@ def merge_changes(changes: DataFrame, root: str) -> None:
     """Insert, update and delete orders in the sales table. Until that is done, readers see the earlier table.
 
     All rows of a changed order go. Its new row enters if it passes cleaning, with its ``change_id``.
+    Only the files that hold a changed order are rewritten; of the others just the order ids are read.
     """
     silver = VersionedStore(changes.sparkSession, root)
-    applied = silver.read_or_empty(_APPLIED, CHANGE)
-    fresh = _not_yet_applied(changes, applied)
+    fresh = _log_new_changes(changes, silver)
     if fresh.isEmpty():
         return
-    sales = silver.read(_SALES)
-    untouched = lookup(sales, fresh.select("order_id"), "order_id", "anti")
-    silver.write(_SALES, entering_sales(fresh).select(*sales.columns).unionByName(untouched))
-    silver.write(_APPLIED, latest_changes(applied.unionByName(fresh)))
+    changed_orders = fresh.select("order_id")
+    places = lookup(silver.read(_SALES).select("order_id", "_metadata.file_name"), changed_orders, "order_id", "semi")
+    files = {place.file_name for place in places.select("file_name").distinct().collect()}
+    kept = lookup(silver.read(_SALES, files), changed_orders, "order_id", "anti")
+    silver.write_files(_SALES, kept.unionByName(entering_sales(fresh).select(*kept.columns)), replacing=files)
     silver.commit()
 
 
@@ -86,15 +87,14 @@ def refresh_totals(changes: DataFrame, root: str) -> None:
     """
     summary = VersionedStore(changes.sparkSession, root)
     applied = summary.read_or_empty(_APPLIED, CHANGE)
-    fresh = _not_yet_applied(changes, applied)
+    fresh = _log_new_changes(changes, summary)
     if fresh.isEmpty():
         return
     originals = summary.read(_ORIGINAL_SALES)
     first_corrected = fresh.select("order_id").join(applied, "order_id", "anti")
-    corrected_again = entering_sales(applied.join(fresh, "order_id", "semi")).select(*originals.columns)
-    removed = lookup(originals, first_corrected, "order_id", "semi").unionByName(corrected_again)
+    superseded = entering_sales(latest_changes(applied.join(fresh, "order_id", "semi"))).select(*originals.columns)
+    removed = lookup(originals, first_corrected, "order_id", "semi").unionByName(superseded)
     summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), entering_sales(fresh), removed))
-    summary.write(_APPLIED, latest_changes(applied.unionByName(fresh)))
     summary.commit()
 
 
@@ -103,8 +103,12 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.present(VersionedStore(spark, root).read(_SUMS))
 
 
-def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each order's latest change, unless it or a later one has been applied."""
+def _log_new_changes(changes: DataFrame, store: VersionedStore) -> DataFrame:
+    """Log and return each order's latest change, unless it or a later one is in the log. The caller commits.
+
+    The log gains at most one row per order and portion, so no order is ever hot in it.
+    """
     moment = F.struct(*CHANGE_ORDER)
-    compared = latest_changes(changes).join(applied.select("order_id", moment.alias("applied")), "order_id", "left")
-    return materialize(compared.where(F.col("applied").isNull() | (moment > F.col("applied"))).drop("applied"))
+    applied = store.read_or_empty(_APPLIED, CHANGE).select("order_id", moment).toDF("applied_to", "applied_moment")
+    is_outdated = (F.col("order_id") == F.col("applied_to")) & (moment <= F.col("applied_moment"))
+    return store.append(_APPLIED, latest_changes(changes).join(applied, is_outdated, "anti"))

@@ -7,8 +7,8 @@ So the batch job, the incremental refresh and the stream share one definition an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import divide_to_cents, exact
-from tillhouse.functions.sales import exact_value
+from tillhouse.functions.money import divide_to_cents, sum_of_prices
+from tillhouse.functions.sales import sales_revenue
 
 _GROUP = ("city", "product")
 _SUMS = ("revenue", "price_sum", "total_quantity", "order_count", "sale_count")
@@ -17,19 +17,23 @@ _SUMS = ("revenue", "price_sum", "total_quantity", "order_count", "sale_count")
 def exact_sums(clean: DataFrame) -> DataFrame:
     """The additive figures of each city and product among clean sales. Null is a value of either."""
     return clean.groupBy(*_GROUP).agg(
-        F.sum(exact_value()).alias("revenue"),
-        F.sum(exact(F.col("amount"))).alias("price_sum"),
+        sales_revenue().alias("revenue"),
+        sum_of_prices(F.col("amount")).alias("price_sum"),
         F.sum("quantity").alias("total_quantity"),
         F.count("order_id").alias("order_count"),
         F.count("*").alias("sale_count"),
     )
 
 
+def combine_sums(sums: DataFrame) -> DataFrame:
+    """Add up rows of exact sums to one per city and product. Groups without a sale left disappear."""
+    return sums.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS)).where(F.col("sale_count") > 0)
+
+
 def adjust_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """``sums`` after some clean sales were added and others removed. Groups without a sale left disappear."""
+    """``sums`` after some clean sales were added and others removed."""
     taken_back = exact_sums(removed).select(*_GROUP, *((-F.col(name)).alias(name) for name in _SUMS))
-    combined = sums.unionByName(exact_sums(added)).unionByName(taken_back)
-    return combined.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS)).where(F.col("sale_count") > 0)
+    return combine_sums(sums.unionByName(exact_sums(added)).unionByName(taken_back))
 
 
 def present(sums: DataFrame) -> DataFrame:

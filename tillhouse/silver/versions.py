@@ -1,6 +1,6 @@
 """The history of each order as versions with periods of validity (a type 2 slowly changing table)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import with_finite_amount
@@ -9,6 +9,11 @@ from tillhouse.schemas import ORDER_VALUES
 from tillhouse.silver.corrections import CHANGE_ORDER, is_delete
 
 
+def order_state() -> Column:
+    """The values that a change gives its order, or null if it deletes it."""
+    return F.when(~is_delete(), F.struct(*ORDER_VALUES))
+
+
 def order_versions(changes: DataFrame) -> DataFrame:
     """One row per state that an order has been in, from ``valid_from`` until ``valid_to`` or still.
 
@@ -17,7 +22,7 @@ def order_versions(changes: DataFrame) -> DataFrame:
     version before it.
     """
     timeline = OrderedGroups(["order_id"], CHANGE_ORDER)
-    state = F.when(~is_delete(), F.struct(*ORDER_VALUES)).alias("state")
+    state = order_state().alias("state")
     states = timeline.split(with_finite_amount(changes).select("order_id", *CHANGE_ORDER, state))
 
     turns = timeline.with_previous(states, "state", "before").where(~F.col("state").eqNullSafe(F.col("before")))

@@ -33,7 +33,8 @@ def stratified_sample(bronze: DataFrame, size: int = 20, seed: int = 0) -> DataF
     distinct_sales = sales.groupBy(*_STRATUM, *_SHOWN).count().withColumn("content", content)
     # No copy of a sale can win unless its first ticket does.
     finalists = lowest(distinct_sales, gap_before(F.lit(1)))
-    finalists = finalists.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+    copies_that_can_win = F.least(copies, F.lit(size)).cast("int")
+    finalists = finalists.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies_that_can_win)))
     ticket = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda so_far, nth: so_far + gap_before(nth))
     drawn = lowest(finalists, ticket).withColumn("stratum", F.struct(*_STRATUM))
 

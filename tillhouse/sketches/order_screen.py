@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import single_bit
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.tables import small_table
@@ -45,6 +46,6 @@ def _word_no(word_count: int) -> Column:
 
 
 def _bits() -> Column:
-    """An id's bits within its word. A shift uses only the lowest six bits of its distance."""
-    places = (F.shiftright(F.xxhash64("order_id"), 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_ID))
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    """An id's bits within its word, each chosen by another six bits of its hash."""
+    places = (F.shiftright(F.xxhash64("order_id"), 6 * n) for n in range(_BITS_PER_ID))
+    return reduce(Column.bitwiseOR, map(single_bit, places))

@@ -42,12 +42,12 @@ class Namespace:
         """Where the files of ``table`` are."""
         return f"{self.location}/{table}"
 
-    def replace_table(self, table: str, rows: DataFrame) -> int:
-        """Replace the rows and the schema of ``table`` and return the number of rows that it then holds."""
+    def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace the rows and the schema of ``table`` and return it as stored."""
         self.create()
         require_replaceable(self.spark, self.folder(table))
         rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self.folder(table))
-        return self.spark.table(self.qualified(table)).count()
+        return self.spark.table(self.qualified(table))
 
     def replace_view(self, view: str, query: str) -> None:
         """Publish ``query`` as a view, which holds no copy of the data."""

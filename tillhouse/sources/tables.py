@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.sources.sizes import spread_over_cores
 
 FILES_PER_MICRO_BATCH = 10_000
 
@@ -22,6 +23,16 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_sales")
 
 
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the order system's dump, for a job that writes all of it out again."""
+    return spread_over_cores(read_table(spark, data_dir, "sales_extract"), "order_id")
+
+
+def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw exports as a table of lines."""
+    return read_table(spark, data_dir, "sales_csv_lines")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_MICRO_BATCH
 ) -> DataFrame:

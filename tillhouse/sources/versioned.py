@@ -47,7 +47,7 @@ class VersionedStore:
         self._tables = self._journal.entries
 
     def parts(self, table: str) -> dict[str, str]:
-        """The folder of each part of ``table``; empty if the table does not exist."""
+        """The path of each part of ``table``; empty if the table does not exist."""
         parts = self._tables[table]["parts"] if table in self._tables else {}
         return {part: f"{self._data}/{folder}" for part, folder in parts.items()}
 
@@ -71,6 +71,12 @@ class VersionedStore:
         rows.write.options(**options).parquet(f"{self._data}/{folder}", partitionBy=list(partition_by))
         self._register(table, rows.schema, {part: folder})
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table`` as a new part and return them as stored."""
+        part = uuid.uuid4().hex
+        self.write(table, rows, part)
+        return self.read(table, [part])
+
     def write_parts(self, table: str, rows: DataFrame, column: str) -> None:
         """Write one part for each value of the integer ``column``, named by that value, in a single job."""
         folder = uuid.uuid4().hex
@@ -79,6 +85,15 @@ class VersionedStore:
         parts = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in written}
         self._register(table, rows.drop(column).schema, parts)
 
+    def write_files(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Write ``rows`` in place of some parts. Each new file is a part, named like the file."""
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self._data}/{folder}")
+        written = Location(self._spark, f"{self._data}/{folder}").names("*.parquet")
+        self._register(table, rows.schema, {name: f"{folder}/{name}" for name in written})
+        for part in replacing:
+            del self._tables[table]["parts"][part]
+
     def forget(self, table: str) -> None:
         """Leave ``table`` out of the next version. Its files stay where they are."""
         self._tables.pop(table, None)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_where
-from tillhouse.functions.sales import arrival_day
+from tillhouse.functions.sales import arrival_day, revenue_where
 from tillhouse.quality.checks import SINGLE_ROW_CHECKS, KnownNames, fails_any, flag_failures
 from tillhouse.silver import totals
 from tillhouse.silver.cleaning import clean_sales, dated_sales
@@ -23,15 +22,15 @@ def keep_weekly_revenue(bronze: DataFrame, target: StreamTarget, days_to_close:
     by a watermark, so a replay gives the same figures.
     """
     sales = dated_sales(bronze).withColumn("week_start", F.trunc("order_date", "week"))
-    is_late, value = F.datediff(arrival_day(), "week_start") >= days_to_close, F.col("value")
+    is_late = F.datediff(arrival_day(), "week_start") >= days_to_close
     weeks = sales.groupBy("city", "week_start").agg(
         F.count_if(~is_late).alias("sale_count"),
-        sum_where(~is_late, value).cast("double").alias("revenue"),
+        revenue_where(~is_late).cast("double").alias("revenue"),
         F.count_if(is_late).alias("late_sales"),
-        sum_where(is_late, value).cast("double").alias("late_revenue"),
+        revenue_where(is_late).cast("double").alias("late_revenue"),
     )
     weekly = target.keep_current("weekly_revenue", weeks, lambda figures: figures)
-    late = target.append("late_sales", sales.where(is_late).drop("value"))
+    late = target.append("late_sales", sales.where(is_late))
     return StreamingJob([*weekly.queries, *late.queries], weekly.result)
 
 

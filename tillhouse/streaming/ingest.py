@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_fields import STANDARD_HEADER
+from tillhouse.functions.csv_fields import STANDARD_HEADER, is_plain_record
 from tillhouse.functions.money import or_zero
 from tillhouse.ingest.landing import export_id, export_name, place_in_file, scan_lines
 from tillhouse.ingest.lines import file_headers, file_records, parse_records
@@ -17,39 +17,44 @@ BRONZE_SCHEMA = StructType([*StructType().add("file_id", "long"), *SALE])
 QUARANTINE_SCHEMA = "file_id bigint, file string, reason string, line_text string"
 
 
-def ingest_landing_folder(landing: str, target: StreamTarget, files_per_batch: int = FILES_PER_MICRO_BATCH) -> StreamingJob:
+def ingest_landing_folder(
+    landing: str, target: StreamTarget, files_per_batch: int = FILES_PER_MICRO_BATCH
+) -> StreamingJob:
     """Append the sound records of new exports to ``bronze`` and the others, as text, to ``quarantine``.
 
     Files must appear whole, for example by a rename. All records under a non-standard header are
     quarantined. The job's result accounts for the records of every export.
     """
-    spark = target.spark
+    export = export_id(export_name(target.spark, landing, F.col("file_id")))
+    reason = F.when(F.col("header") != STANDARD_HEADER, "bad_header").otherwise(F.col("reason"))
+    is_sound = F.col("reason").isNull()
+    is_suspect = (F.col("header") != STANDARD_HEADER) | ~is_plain_record(F.col("line_text"))
+
+    def parse(records: DataFrame) -> DataFrame:
+        parsed = parse_records(records).withColumn("reason", reason)
+        return parsed.withColumnRenamed("file_id", "file").withColumnRenamed("export", "file_id")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         lines = batch.select(F.col("file").alias("file_id"), place_in_file().alias("line_no"), "line_text")
-        export = export_id(export_name(spark, landing, F.col("file_id")))
-        reason = F.when(F.col("header") != STANDARD_HEADER, "bad_header").otherwise(F.col("reason"))
         with cached(file_headers(lines).withColumn("export", export)) as headers:
-            records = parse_records(file_records(lines, headers)).withColumn("reason", reason)
-            records = records.withColumnRenamed("file_id", "file").withColumnRenamed("export", "file_id")
-            is_sound = F.col("reason").isNull()
-            target.write_batch("bronze", batch_no, records.where(is_sound).select("file_id", *SALE_COLUMNS))
-            target.write_batch(
-                "quarantine", batch_no, records.where(~is_sound).select("file_id", "file", "reason", "line_text")
-            )
-
-    def account() -> DataFrame:
-        loaded = target.read("bronze", BRONZE_SCHEMA).select("file_id", "quantity")
-        quarantined = target.read("quarantine", QUARANTINE_SCHEMA).select("file_id", "reason")
-        return (
-            loaded.unionByName(quarantined, allowMissingColumns=True)
-            .groupBy("file_id")
-            .agg(
-                F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
-                F.count("reason").alias("quarantined_rows"),
-                or_zero(F.sum("quantity")).alias("loaded_units"),
-            )
+            records = file_records(lines, headers)
+            sound, faulty = parse(records).where(is_sound), parse(records.where(is_suspect)).where(~is_sound)
+            target.write_batch("bronze", batch_no, sound.select("file_id", *SALE_COLUMNS))
+            target.write_batch("quarantine", batch_no, faulty.select("file_id", "file", "reason", "line_text"))
+
+    stream = scan_lines(target.spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
+    return StreamingJob([target.for_each_batch("bronze", stream, load)], lambda: _account_for_exports(target))
+
+
+def _account_for_exports(target: StreamTarget) -> DataFrame:
+    loaded = target.read("bronze", BRONZE_SCHEMA).select("file_id", "quantity")
+    quarantined = target.read("quarantine", QUARANTINE_SCHEMA).select("file_id", "reason")
+    return (
+        loaded.unionByName(quarantined, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
+            F.count("reason").alias("quarantined_rows"),
+            or_zero(F.sum("quantity")).alias("loaded_units"),
         )
-
-    stream = scan_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
-    return StreamingJob([target.for_each_batch("bronze", stream, load)], account)
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import with_finite_amount
 from tillhouse.schemas import FACT, SALE, SALE_COLUMNS
-from tillhouse.silver.cleaning import clean_sales, valued_sales
+from tillhouse.silver.cleaning import clean_sales, typed_sales
 from tillhouse.sources.versioned import VersionedStore
 from tillhouse.streaming.sinks import StreamingJob, StreamTarget
 from tillhouse.warehouse.star import FACT_TABLE, fact_rows
@@ -48,7 +48,7 @@ def append_facts(bronze: DataFrame, dimensions_root: str, target: StreamTarget)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         dimensions = VersionedStore(batch.sparkSession, dimensions_root)
-        target.write_batch(FACT_TABLE, batch_no, fact_rows(valued_sales(batch), dimensions.read))
+        target.write_batch(FACT_TABLE, batch_no, fact_rows(typed_sales(batch), dimensions.read))
 
     query = target.for_each_batch(FACT_TABLE, bronze.select(*SALE_COLUMNS), write)
     return StreamingJob([query], lambda: target.read(FACT_TABLE, FACT))

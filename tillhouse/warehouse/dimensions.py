@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name
-from tillhouse.functions.money import divide_to_cents, exact, or_zero
+from tillhouse.functions.money import divide_to_cents, or_zero, sum_of_prices
+from tillhouse.functions.sales import sales_revenue
 from tillhouse.operators.ordering import with_dense_key
 
 
@@ -23,7 +24,7 @@ def city_dimension(sales: DataFrame) -> DataFrame:
 
 def product_dimension(sales: DataFrame) -> DataFrame:
     """One row per product with a sale, with its mean price per transaction."""
-    avg_price = divide_to_cents(F.sum(exact(F.col("amount"))), F.count("*")).cast("double")
+    avg_price = divide_to_cents(sum_of_prices(F.col("amount")), F.count("*")).cast("double")
     products = sales.groupBy(F.col("product").alias("product_name")).agg(avg_price.alias("avg_price"))
     return with_dense_key(products, ["product_name"], "product_id")
 
@@ -39,12 +40,12 @@ def date_dimension(sales: DataFrame) -> DataFrame:
 
 
 def customer_dimension(sales: DataFrame) -> DataFrame:
-    """One row per customer among valued sales, and one for all guests, with their lifetime figures."""
+    """One row per customer among typed sales, and one for all guests, with their lifetime figures."""
     customers = sales.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("sale_count"),
-        F.sum("value").cast("double").alias("revenue"),
+        sales_revenue().cast("double").alias("revenue"),
     )
     return with_dense_key(customers, ["customer_id"], "customer_key")
 
@@ -76,7 +77,7 @@ def _as_longs(**columns: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class Dimension:
-    """How the facts refer to a dimension: the sales' ``source`` column matches its ``member`` and yields its ``key``."""
+    """How facts refer to a dimension: a sale's ``source`` column matches its ``member`` and yields its ``key``."""
 
     table: str
     key: str

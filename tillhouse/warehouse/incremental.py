@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.planning import computed_once
 from tillhouse.operators.ordering import with_dense_key
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.versioned import VersionedStore
@@ -17,30 +18,33 @@ def extend_dimensions(sales: DataFrame, star: VersionedStore) -> None:
     """
 
     def extend(dimension: Dimension) -> None:
-        members = sales.select(F.col(dimension.source).alias(dimension.member)).distinct().dropna()
-        earlier_parts, last_key = len(star.parts(dimension.table)), 0
-        if earlier_parts:
+        members = sales.select(computed_once(F.col(dimension.source)).alias(dimension.member)).dropna().distinct()
+        last_key = 0
+        if star.parts(dimension.table):
             stored = star.read(dimension.table)
             members, last_key = members.join(stored, dimension.member, "anti"), stored.count()
         numbered = with_dense_key(members, [dimension.member], dimension.key)
-        numbered = numbered.withColumn(dimension.key, F.col(dimension.key) + last_key)
-        star.write(dimension.table, numbered, part=str(earlier_parts + 1))
+        star.append(dimension.table, numbered.withColumn(dimension.key, F.col(dimension.key) + last_key))
 
     run_side_by_side(sales.sparkSession, extend, STAR_DIMENSIONS)
 
 
+def extend_star(sales: DataFrame, star: VersionedStore, run_no: int) -> None:
+    """Add the new members among ``sales`` to the dimensions, and the sales to the facts. The caller commits."""
+    extend_dimensions(sales, star)
+    facts = fact_rows(sales, star.read).withColumn("run_no", F.lit(run_no).cast("long"))
+    star.write(FACT_TABLE, facts, part=str(run_no))
+
+
 def append_sales(sales: DataFrame, root: str, run_no: int) -> None:
     """Add ``sales`` and their new members to the star at ``root``, unless that run is in it already.
 
     Dimensions and facts are committed together, so no fact can point at a member that is not there.
     """
     star = VersionedStore(sales.sparkSession, root)
-    if str(run_no) in star.parts(FACT_TABLE):
-        return
-    extend_dimensions(sales, star)
-    facts = fact_rows(sales, star.read).withColumn("run_no", F.lit(run_no).cast("long"))
-    star.write(FACT_TABLE, facts, part=str(run_no))
-    star.commit()
+    if str(run_no) not in star.parts(FACT_TABLE):
+        extend_star(sales, star, run_no)
+        star.commit()
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, multiply_to_cents, ratio
+from tillhouse.functions.money import exact, multiply_to_cents, ratio, sum_of_values
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.catalog import Namespace
 from tillhouse.warehouse.star import FACT_TABLE
@@ -28,7 +28,7 @@ def monthly_city_sales(models: Namespace) -> DataFrame:
         .agg(
             F.count("*").alias("sale_count"),
             F.sum("quantity").alias("units"),
-            F.sum(exact(F.col("total_value"))).alias("revenue"),
+            sum_of_values(F.col("total_value")).alias("revenue"),
         )
         .groupBy("year", "month", "city_name")
         .agg(

@@ -12,10 +12,13 @@ from tillhouse.errors import ModelTestError
 from tillhouse.quality.checks import repeated_values
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import store
+from tillhouse.sources.tables import small_table
 from tillhouse.warehouse.dimensions import STAR_DIMENSIONS
 
 logger = logging.getLogger(__name__)
 
+_LISTING_SCHEMA = "test_no bigint, model_name string, column_name string, test_name string"
+
 
 @dataclass(frozen=True)
 class ModelTest:
@@ -71,17 +74,13 @@ def run_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] =
 
     Each test reads one column, and a ``not_null`` test skips the row groups that Parquet knows to have no null.
     """
-    results = (
-        test.failures(models).agg(
-            F.lit(number).cast("long").alias("test_no"),
-            F.lit(test.model).alias("model_name"),
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.name).alias("test_name"),
-            F.count("*").alias("failures"),
-        )
-        for number, test in enumerate(tests, start=1)
-    )
-    report = store(reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0), report_path)
+    numbered = list(enumerate(tests, start=1))
+    listing = ((number, test.model, test.column, test.name) for number, test in numbered)
+    listed = small_table(models.spark, listing, _LISTING_SCHEMA)
+    failures = (test.failures(models).select(F.lit(number).cast("long").alias("test_no")) for number, test in numbered)
+    counts = reduce(DataFrame.unionByName, failures).groupBy("test_no").agg(F.count("*").alias("failures"))
+    results = listed.coalesce(1).join(counts, "test_no", "left").fillna(0)
+    report = store(results.withColumn("passed", F.col("failures") == 0), report_path)
     for result in sorted(report.collect()):
         tested = f"{result.test_name} {result.model_name}.{result.column_name}"
         if result.passed:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import midnight
 from tillhouse.layout import Lakehouse, output_root
 from tillhouse.silver import transform
-from tillhouse.silver.cleaning import clean_sales, dated_sales, valued_sales
-from tillhouse.sources.tables import read_bronze, read_table
-from tillhouse.warehouse import dimensions, incremental, load, marts, model_tests, staging, star
+from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
+from tillhouse.sources.tables import read_bronze, read_extract, read_table
+from tillhouse.warehouse import dimensions, incremental, key_map, load, marts, model_tests, price_history, staging, star
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,14 +36,14 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
 def star_model_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a star from Bronze without the gate, and show what the eight model tests make of it."""
     lake = Lakehouse.under(spark, output_dir)
-    star.store_star(valued_sales(read_bronze(spark, data_dir)), lake.models)
+    star.store_star(typed_sales(read_bronze(spark, data_dir)), lake.models)
     return model_tests.run_tests(lake.models, lake.test_report)
 
 
 def star_integrity_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a star from Bronze without the gate, and test that joining it loses and doubles no fact."""
     lake = Lakehouse.under(spark, output_dir)
-    star.store_star(valued_sales(read_bronze(spark, data_dir)), lake.models)
+    star.store_star(typed_sales(read_bronze(spark, data_dir)), lake.models)
     return model_tests.run_tests(lake.models, lake.test_report, model_tests.INTEGRITY_TESTS)
 
 
@@ -51,8 +51,7 @@ def star_monthly_city_sales(spark: SparkSession, data_dir: str, output_dir: str
     """Model the extract's sales and store a dashboard table of each city's monthly sales and price level."""
     lake = _warehouse_with_extract(spark, data_dir, output_dir)
     star.build_models(lake.warehouse, lake.models)
-    star.store_model(lake.models, marts.MONTHLY_CITY_TABLE, marts.monthly_city_sales(lake.models))
-    return lake.models.table(marts.MONTHLY_CITY_TABLE)
+    return star.store_model(lake.models, marts.MONTHLY_CITY_TABLE, marts.monthly_city_sales(lake.models))
 
 
 def fact_sales_with_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def fact_incremental_load(
 ) -> DataFrame:
     """Load Bronze into a star with stable keys in two runs, and return the facts of both."""
     root = output_root(spark, output_dir)
-    sales = valued_sales(read_bronze(spark, data_dir))
+    sales = typed_sales(read_bronze(spark, data_dir))
     is_early = F.col("ingested_at") < midnight(first_run_on)
     incremental.append_sales(sales.where(is_early), root, run_no=1)
     incremental.append_sales(sales.where(~is_early), root, run_no=2)
@@ -92,7 +91,7 @@ def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all customers under surrogate keys, with their first and last purchase and their spending."""
-    customers = dimensions.customer_dimension(valued_sales(read_bronze(spark, data_dir)))
+    customers = dimensions.customer_dimension(typed_sales(read_bronze(spark, data_dir)))
     return _stored("dim_customer", customers, output_dir)
 
 
@@ -101,13 +100,29 @@ def dim_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _stored("dim_calendar", dimensions.calendar_dimension(dated_sales(read_bronze(spark, data_dir))), output_dir)
 
 
+def dim_product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each known product's periods of steady prices as versions under surrogate keys."""
+    sales, catalogue = dated_sales(read_bronze(spark, data_dir)), read_table(spark, data_dir, "known_products")
+    return _stored("dim_product_price_history", price_history.price_versions(sales, catalogue), output_dir)
+
+
+def dimension_key_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_on: str = "2025-01-01"
+) -> DataFrame:
+    """Build the dimensions as of an earlier day and as of now, and map each old surrogate key to its new one."""
+    root = output_root(spark, output_dir)
+    old_models, new_models = (Lakehouse.under(spark, f"{root}/{build}").models for build in ("old", "new"))
+    sales = typed_sales(read_bronze(spark, data_dir))
+    star.store_dimensions(sales.where(F.col("ingested_at") < midnight(first_run_on)), old_models)
+    star.store_dimensions(sales, new_models)
+    return key_map.key_changes(old_models, new_models)
+
+
 def _warehouse_with_extract(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
     lake = Lakehouse.under(spark, output_dir)
-    lake.warehouse.replace_table(load.CLEAN_TABLE, clean_sales(read_table(spark, data_dir, "sales_extract")))
+    lake.warehouse.replace_table(load.CLEAN_TABLE, clean_sales(read_extract(spark, data_dir)))
     return lake
 
 
 def _stored(table: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    models = Lakehouse.under(rows.sparkSession, output_dir).models
-    star.store_model(models, table, rows)
-    return models.table(table)
+    return star.store_model(Lakehouse.under(rows.sparkSession, output_dir).models, table, rows)

@@ -32,26 +32,31 @@ def fact_rows(sales: DataFrame, read_dimension: Callable[[str], DataFrame]) -> D
     return sales.select(*FACT.names)
 
 
-def store_model(models: Namespace, table: str, rows: DataFrame) -> int:
-    """Replace one model table and return its number of rows."""
-    row_count = models.replace_table(table, rows)
-    logger.info("Built %s with %d rows", models.qualified(table), row_count)
-    return row_count
+def store_model(models: Namespace, table: str, rows: DataFrame) -> DataFrame:
+    """Replace one model table and return it as stored."""
+    stored = models.replace_table(table, rows)
+    logger.info("Built %s", models.qualified(table))
+    return stored
 
 
-def store_dimension(sales: DataFrame, models: Namespace, dimension: Dimension) -> int:
+def store_dimension(sales: DataFrame, models: Namespace, dimension: Dimension) -> DataFrame:
     """Replace a dimension with the members among the staged ``sales``."""
     return store_model(models, dimension.table, dimension.build(sales))
 
 
-def store_facts(sales: DataFrame, models: Namespace) -> int:
+def store_dimensions(sales: DataFrame, models: Namespace) -> None:
+    """Replace all three dimensions."""
+    run_side_by_side(models.spark, lambda dimension: store_dimension(sales, models, dimension), STAR_DIMENSIONS)
+
+
+def store_facts(sales: DataFrame, models: Namespace) -> DataFrame:
     """Replace the fact table. The keys come from the stored dimensions, so they cannot differ from them."""
     return store_model(models, FACT_TABLE, fact_rows(sales, models.table))
 
 
 def store_star(sales: DataFrame, models: Namespace) -> None:
     """Replace the three dimensions and then the fact table."""
-    run_side_by_side(models.spark, lambda dimension: store_dimension(sales, models, dimension), STAR_DIMENSIONS)
+    store_dimensions(sales, models)
     store_facts(sales, models)
 
 
