@@ -158,7 +158,8 @@ def _awkward_extract(chance: random.Random, bronze: list[dict]) -> list[dict]:
     orders = {order_id: _plain_sale(chance, order_id) for order_id in [5, *range(880, 900), *range(5000, 5020)]}
     for row in bronze:
         is_sound = all(row[name] in values for name, values in known.items()) and row["amount"] in (10.0, 50.0, 1.005)
-        if is_sound and row["order_id"] and row["quantity"] in (1, 2, 3) and row["order_date"] not in _ODD_VALUES["order_date"]:
+        is_dated = row["order_date"] not in _ODD_VALUES["order_date"]
+        if is_sound and is_dated and row["order_id"] and row["quantity"] in (1, 2, 3):
             orders.setdefault(row["order_id"], row)
     recent = [row for row in orders.values() if row["order_date"] >= "2025-06" or row["order_id"] == 5]
     nullable = ("customer_id", "product", "city", "quantity", "order_date")

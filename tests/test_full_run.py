@@ -51,7 +51,11 @@ def test_a_run_can_be_repeated_and_a_failed_gate_changes_nothing_after_it(spark,
 
 @pytest.mark.parametrize(
     "line, failing_step",
-    [("4,1,Mouse", "bronze"), ("4,1,Mouse,Medan,1.5,1,2026-02-30", "staging"), ("4,1,Mouse,,1.5,1,2026-01-01", "tests")],
+    [
+        ("4,1,Mouse", "bronze"),
+        ("4,1,Mouse,Medan,1.5,1,2026-02-30", "staging"),
+        ("4,1,Mouse,,1.5,1,2026-01-01", "tests"),
+    ],
 )
 def test_a_run_ends_at_the_step_that_meets_bad_data(spark, lake, tmp_path, line, failing_step):
     result = run_medallion(lake, extract(tmp_path, *GOOD, line), KnownNames.listed(spark))

@@ -4,16 +4,26 @@ import csv
 import random
 import re
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 from itertools import product
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tillhouse.functions.csv_fields import is_plain_record, split_fields, unescape
 from tillhouse.functions.dates import day_name, real_date
-from tillhouse.functions.money import divide_to_cents, exact, finite, sale_value
+from tillhouse.functions.money import (
+    divide_to_cents,
+    exact,
+    finite,
+    sale_value,
+    sale_value_as_double,
+    sum_of_prices,
+    sum_of_values,
+)
 from tillhouse.ingest.lines import parse_records
 from tillhouse.sources.tables import small_table
 
@@ -25,10 +35,32 @@ def test_a_sale_is_worth_its_printed_price_times_its_quantity(spark):
     prices = [0.001, 0.005, 1.005, 2.675, 0.1 + 0.2, 0.004999999999, 1e10 + 0.01, 9e12, 1e15, 123456.785]
     prices += [chance.randrange(1, 10**8) / 10**places for places in (2, 3, 5) for _ in range(100)]
     sales = small_table(spark, product(prices, [1, 3, 40, 10**9]), "price double, quantity bigint")
-    valued = sales.select("*", exact(F.col("price")), sale_value(F.col("price"), F.col("quantity")))
-    for price, quantity, exact_price, value in valued.collect():
+    factors = F.col("price"), F.col("quantity")
+    valued = sales.select("*", exact(F.col("price")), sale_value(*factors), sale_value_as_double(*factors))
+    for price, quantity, exact_price, value, double_value in valued.collect():
         assert exact_price == Decimal(repr(price))
         assert value == (Decimal(repr(price)) * quantity).quantize(CENT, ROUND_HALF_UP)
+        assert double_value == float(value)
+
+
+@pytest.mark.parametrize(
+    "prices",
+    [[0.1, 0.2, 9999.99, 10000.0], [0.001, 1.005, 0.1 + 0.2], [0.01, 2.675, 1e15], [9e12] * 20_000],
+    ids=["whole cents", "finer than cents", "mixed", "beyond 64 bits"],
+)
+def test_sums_of_money_are_exact(spark, prices):
+    rows = list(product(prices, [1, 7, 20_000]))
+    sales = small_table(spark, rows, "price double, quantity bigint").repartition(3)
+    values, amounts = sales.agg(sum_of_values(F.col("price"), F.col("quantity")), sum_of_prices(F.col("price"))).first()
+    with localcontext(prec=50, rounding=ROUND_HALF_UP):
+        assert values == sum((Decimal(repr(price)) * quantity).quantize(CENT) for price, quantity in rows)
+        assert amounts == sum(Decimal(repr(price)) for price, _ in rows)
+
+
+def test_a_value_too_large_to_sum_is_an_error(spark):
+    sales = small_table(spark, [(1e15, 10**9)], "price double, quantity bigint")
+    with pytest.raises(ArithmeticException):
+        sales.agg(sum_of_values(F.col("price"), F.col("quantity"))).first()
 
 
 def test_a_quotient_is_rounded_once_with_halves_away_from_zero(spark):

@@ -43,7 +43,8 @@ def test_the_forecast_reports_true_figures_and_ignores_later_sales(awkward_dir,
     forecast = demand.forecast_demand(bronze, known.products, CUTOFF)
     assert rows_of(forecast.drop("forecast_units")) == sql_rows(
         awkward_dir,
-        f"""SELECT product, DATE '{CUTOFF}' + ahead::INT AS day, coalesce(sum(quantity) FILTER (sold_on = day), 0)::BIGINT,
+        f"""SELECT product, DATE '{CUTOFF}' + ahead::INT AS day,
+                   coalesce(sum(quantity) FILTER (sold_on = day), 0)::BIGINT,
                    coalesce(sum(quantity) FILTER (DATE '{CUTOFF}' - sold_on BETWEEN 1 AND 28), 0) / 28
             FROM dated_sales SEMI JOIN known_products USING (product), range(28) days(ahead)
             GROUP BY product, ahead HAVING min(sold_on) < DATE '{CUTOFF}'""",
@@ -99,7 +100,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 def test_recommendations_equal_brute_force_in_any_number_of_passes(awkward_dir, bronze, known):
     buyers, owned = defaultdict(set), defaultdict(set)
-    purchases = f"SELECT customer_id, product FROM customer_sales SEMI JOIN known_products USING (product) WHERE sold_on < DATE '{CUTOFF}'"
+    purchases = f"""SELECT customer_id, product FROM customer_sales SEMI JOIN known_products USING (product)
+                    WHERE sold_on < DATE '{CUTOFF}'"""
     for customer, product in sql_rows(awkward_dir, purchases):
         buyers[product].add(customer)
         owned[customer].add(product)
@@ -126,13 +128,14 @@ def test_recommendations_equal_brute_force_in_any_number_of_passes(awkward_dir,
 def test_journey_rank_equals_brute_force(spark, awkward_dir):
     steps = sql_rows(
         awkward_dir,
-        """SELECT coalesce(lag(product) OVER (PARTITION BY customer_id ORDER BY sold_on, order_id, product), product), product
-           FROM customer_sales WHERE order_id IS NOT NULL AND product IS NOT NULL""",
+        """SELECT coalesce(lag(product) OVER journey, product), product
+           FROM customer_sales WHERE order_id IS NOT NULL AND product IS NOT NULL
+           WINDOW journey AS (PARTITION BY customer_id ORDER BY sold_on, order_id, product)""",
     )
     moves = [(source, target) for source, target in steps if source != target]
     outgoing, incoming = (Counter(ends) for ends in zip(*moves))
     scores = brute_force.pagerank([(source, target, int(source != target)) for source, target in steps])
-    expected = [(name, incoming[name], outgoing[name], pytest.approx(score, abs=1e-11)) for name, score in scores.items()]
+    expected = [(name, incoming[name], outgoing[name], pytest.approx(scores[name], abs=1e-11)) for name in scores]
     assert rows_of(queries.product_journey_rank(spark, awkward_dir)) == expected
 
 

@@ -83,7 +83,8 @@ def test_ordered_groups_equal_plain_windows(any_spark):
 def test_quantiles_are_exact(large_spark):
     chance = random.Random(0)
     histogram = [(key, float(number), chance.randint(1, 9)) for key, number in SKEWED]
-    placed = with_positions(small_table(large_spark, histogram, "key bigint, value double, occurrences bigint"), ["key"])
+    counted = small_table(large_spark, histogram, "key bigint, value double, occurrences bigint")
+    placed = with_positions(counted, ["key"])
     for key, quantile in placed.groupBy("key").agg(interpolated_quantile(0.3)).collect():
         values = [value for own_key, value, times in histogram if own_key == key for _ in range(times)]
         assert quantile == pytest.approx(np.quantile(values, 0.3))
@@ -106,7 +107,8 @@ def test_itemsets_do_not_depend_on_the_number_of_passes(spark, candidates_per_pa
     baskets = [sorted(chance.sample(items, chance.choice([0, 1, 2, 3, 5]))) for _ in range(150)] + [items] * 2
     stored = small_table(spark, zip(baskets), "items array<string>").repartition(2)
     found = frequent_itemsets(stored, 3, 4, candidates_per_pass).collect()
-    assert sorted((tuple(row["items"]), row.baskets) for row in found) == sorted(brute_force.itemsets(baskets, 3, 4).items())
+    expected = sorted(brute_force.itemsets(baskets, 3, 4).items())
+    assert sorted((tuple(row["items"]), row.baskets) for row in found) == expected
 
 
 def test_pagerank_with_cycles_dead_ends_and_a_lone_node(spark):

@@ -47,7 +47,8 @@ def test_learned_rules_pass_usual_deliveries_and_catch_unusual_ones(spark, known
     history = [row for batch_id in range(1, 11) for row in delivery(batch_id)]
     failing_the_gate = delivery(0, city="Nowhere", amount=1e6, customer_id=None)
     learned = learning.suggest_rules(frame(spark, history + failing_the_gate), known)
-    assert rows_of(learned.select("training_batches", "holdout_batches", "holdout_pass_rate").distinct()) == [(8, 2, 1.0)]
+    evidence = learned.select("training_batches", "holdout_batches", "holdout_pass_rate")
+    assert rows_of(evidence.distinct()) == [(8, 2, 1.0)]
 
     def failing_columns(rows: list[dict]) -> list[tuple]:
         failed = rules.evaluate_rules(frame(spark, rows), learned).where(F.col("status") != "pass")

@@ -58,6 +58,18 @@ def test_a_merge_that_stops_leaves_the_earlier_table(spark, tmp_path, stop_at):
     assert corrections.read_sales(spark, root).count() == 0
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_order(any_spark, tmp_path):
+    root = str(tmp_path)
+    bronze = frame(any_spark, [sale(order_id=number) for number in range(30)])
+    corrections.store_sales(clean_sales(bronze).repartitionByRange(3, "order_id"), root)
+    files_before = set(corrections.read_sales(any_spark, root).inputFiles())
+    corrections.merge_changes(frame(any_spark, [change(1, "update", 0, order_id=4, quantity=2)], "sales_changes"), root)
+
+    merged = corrections.read_sales(any_spark, root)
+    assert len(files_before & set(merged.inputFiles())) == 2
+    assert rows_of(merged.select("order_id", "quantity")) == [(n, 2 if n == 4 else 1) for n in range(30)]
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.glob("*.parquet")}
 

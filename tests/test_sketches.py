@@ -23,7 +23,8 @@ def test_distinct_customers(spark, data_dir):
         """SELECT city, order_month, count(*), count(DISTINCT customer_id) FROM customer_sales
            WHERE city IS NOT NULL GROUP BY CUBE (city, order_month) HAVING count(*) > 0""",
     )
-    for estimated, (*group, customers) in zip(rows_of(queries.approx_distinct_customers(spark, data_dir)), exact, strict=True):
+    estimates = rows_of(queries.approx_distinct_customers(spark, data_dir))
+    for estimated, (*group, customers) in zip(estimates, exact, strict=True):
         assert estimated == (*group, pytest.approx(customers, rel=0.05, abs=2))
 
 
@@ -52,7 +53,8 @@ def test_frequent_customers(spark, data_dir, one_in):
 
 
 def test_the_order_screen_misses_no_loaded_order(any_spark, data_dir):
-    truth = dict(sql_rows(data_dir, "SELECT order_id, coalesce(order_id IN (SELECT order_id FROM bronze), false) FROM sales_extract"))
+    is_loaded = "SELECT order_id, coalesce(order_id IN (SELECT order_id FROM bronze), false) FROM sales_extract"
+    truth = dict(sql_rows(data_dir, is_loaded))
     screened = rows_of(queries.approx_loaded_order_screen(any_spark, data_dir))
     assert [order_id for order_id, _ in screened] == list(truth)
     outcomes = Counter((truth[order_id], maybe_loaded) for order_id, maybe_loaded in screened)

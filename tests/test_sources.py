@@ -5,13 +5,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillhouse.errors import UnfinishedOutputError
 from tillhouse.layout import Lakehouse
+from tillhouse.session import temporary_settings
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import read_dataset, store, write_dataset
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import spread_over_cores
 from tillhouse.sources.versioned import VersionedStore
 
 
@@ -42,6 +45,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
+def test_only_a_scan_with_too_few_tasks_is_spread(spark, tmp_path):
+    noise = spark.range(100_000).select("id", F.xxhash64("id").alias("noise"))
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        one_file = store(noise.coalesce(1), str(tmp_path / "one"))
+        spread = spread_over_cores(one_file, "id")
+        assert spread.rdd.getNumPartitions() > 2
+        assert rows_of(spread) == rows_of(one_file)
+        many_files = store(noise, str(tmp_path / "many"))
+        assert spread_over_cores(many_files, "id") is many_files
+
+
 def test_a_table_is_found_again_by_a_catalog_that_forgot_it(spark, tmp_path):
     namespace = Namespace.private(spark, "test", str(tmp_path))
     namespace.replace_table("numbers", spark.range(2))

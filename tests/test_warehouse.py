@@ -1,5 +1,7 @@
 """Loading, staging and the growing star. All rows are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -8,10 +10,10 @@ from tests.made_up import frame, sale
 from tillhouse.errors import UnreadableDateError
 from tillhouse.layout import Lakehouse
 from tillhouse.silver import transform
-from tillhouse.silver.cleaning import clean_sales, valued_sales
+from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.warehouse import incremental, load, model_tests, staging, star
+from tillhouse.warehouse import incremental, key_map, load, model_tests, price_history, staging, star
 
 
 @pytest.fixture
@@ -72,8 +74,8 @@ def test_rejected_sales_keep_their_date_text_and_feed_no_dimension(spark, lake):
 
 
 def test_appending_keeps_keys_and_survives_a_stop_and_a_repeat(spark, tmp_path, stop_at):
-    root, later = str(tmp_path), valued_sales(frame(spark, [sale(order_id=2, city="Avon"), sale(order_id=3, city="Ey")]))
-    incremental.append_sales(valued_sales(frame(spark, [sale(city="Ey")])), root, run_no=1)
+    root, later = str(tmp_path), typed_sales(frame(spark, [sale(order_id=2, city="Avon"), sale(order_id=3, city="Ey")]))
+    incremental.append_sales(typed_sales(frame(spark, [sale(city="Ey")])), root, run_no=1)
     with stop_at(VersionedStore, "commit"):
         incremental.append_sales(later, root, run_no=2)
     for _ in range(2):
@@ -81,3 +83,24 @@ def test_appending_keeps_keys_and_survives_a_stop_and_a_repeat(spark, tmp_path,
     assert rows_of(VersionedStore(spark, root).read("dim_city")) == [(1, "EY"), (2, "AVON")]
     facts = incremental.read_facts(spark, root).select("order_id", "city_id", "run_no")
     assert rows_of(facts) == [(1, 1, 1), (2, 2, 2), (3, 1, 2)]
+
+
+def test_the_key_map_follows_members_from_one_rebuild_to_the_next(spark, tmp_path):
+    old, new = (Lakehouse.under(spark, str(tmp_path / build)).models for build in ("old", "new"))
+    for models, cities in [(old, [None, "Dun", "Ey"]), (new, [None, "Avon", "Dun"])]:
+        star.store_dimensions(typed_sales(frame(spark, [sale(city=city) for city in cities])), models)
+    assert rows_of(key_map.key_changes(old, new).where("dimension = 'dim_city'").drop("dimension")) == [
+        (None, 1, 1, "kept"),
+        ("AVON", None, 2, "added"),
+        ("DUN", 2, 3, "moved"),
+        ("EY", 3, None, "dropped"),
+    ]
+
+
+def test_a_price_cut_opens_a_version_and_a_typo_does_not(spark, known):
+    prices = {"2025-01-06": [10.0], "2025-02-06": [10.1, 10.2, 102.0], "2025-04-06": [9.0]}
+    bronze = frame(spark, [sale(order_date=day, amount=amount) for day in prices for amount in prices[day]])
+    assert rows_of(price_history.price_versions(dated_sales(bronze), known.products)) == [
+        (1, "Cable", 1, date(2025, 1, 1), date(2025, 4, 1), 10.0, 4),
+        (2, "Cable", 2, date(2025, 4, 1), None, 9.0, 1),
+    ]

@@ -43,7 +43,8 @@ def lake(spark, tmp_path_factory) -> Lakehouse:
 def test_the_gate_reports_all_checks_and_then_fails(spark, tmp_path):
     with pytest.raises(QualityGateError, match="7 of 7"):
         gate.enforce(small_table(spark, SALES, SALE), KnownNames.listed(spark), str(tmp_path))
-    assert [row.unexpected_count for row in sorted(spark.read.parquet(str(tmp_path)).collect())] == [1, 2, 1, 1, 1, 1, 1]
+    report = sorted(spark.read.parquet(str(tmp_path)).collect())
+    assert [row.unexpected_count for row in report] == [1, 2, 1, 1, 1, 1, 1]
 
 
 def test_totals(spark, lake):
