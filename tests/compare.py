@@ -15,7 +15,7 @@ from tillhouse.schemas import SOURCE_TABLES
 INEXACT_COLUMNS = {
     "cumulative_share", "drift", "elasticity", "intercept", "lift", "mean_gap", "mean_lag", "median_price",
     "mix_index", "month_growth", "province_share", "q1_price", "q3_price", "r_squared", "revenue_share",
-    "price_index", "score", "weighted_price", "year_growth",
+    "price_ceiling", "price_floor", "price_index", "score", "weighted_price", "year_growth",
 }
 
 

@@ -1,5 +1,6 @@
 """The full run and the command line, from made-up CSV files."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -94,5 +95,11 @@ def test_commands_exit_with_one_on_bad_data(spark, empty_dir, tmp_path, capsys):
 def test_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert set(registry.all_queries()) <= set(capsys.readouterr().out.split())
-    assert main(["query", "delivery_lateness", "--data-dir", awkward_dir, "--save", str(tmp_path)]) == 0
-    assert "p99_lag" in spark.read.parquet(str(tmp_path)).columns
+    result_path = str(tmp_path / "result")
+    assert main(["query", "delivery_lateness", "--data-dir", awkward_dir, "--save", result_path]) == 0
+    assert "p99_lag" in spark.read.parquet(result_path).columns
+
+
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(registry.all_queries())

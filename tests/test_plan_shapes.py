@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.layout import Lakehouse
+from tillhouse.operators.skew import rows_with_ids
 from tillhouse.quality import gate
 from tillhouse.reports import customers, products
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
@@ -50,6 +51,11 @@ def test_facts_find_their_keys_without_a_shuffle(spark, bronze, tmp_path):
     assert steps.count("BroadcastHashJoin") == 3 and "Exchange" not in steps
 
 
+def test_a_search_for_recent_deliveries_lets_the_scan_skip_older_ones(spark, bronze):
+    recent = rows_with_ids(bronze, spark.range(700, 705).toDF("batch_id"))
+    assert "GreaterThanOrEqual(batch_id,700), LessThanOrEqual(batch_id,704)" in plan_of(recent)
+
+
 def test_a_date_is_parsed_once_even_if_it_is_filtered_on(bronze):
     assert plan_of(dated_sales(bronze)).count("RLIKE") == 1
 

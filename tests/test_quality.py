@@ -1,4 +1,4 @@
-"""What the quality jobs store, and the rules they learn. All rows are made up."""
+"""What the quality jobs store, and the rules they learn. The rows written out here are made up."""
 
 from datetime import datetime, timedelta
 
@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import frame, sale
+from tillhouse.functions.dates import midnight
+from tillhouse.monitoring import prices
 from tillhouse.quality import gate, learning, rules
+from tillhouse.quality.checks import KnownNames
 from tillhouse.sources.tables import read_bronze
 
 
@@ -60,3 +63,17 @@ def test_learned_rules_pass_usual_deliveries_and_catch_unusual_ones(spark, known
 
 def test_nothing_is_learned_without_a_good_delivery(spark, known):
     assert learning.suggest_rules(frame(spark, delivery(1, amount=None)), known).isEmpty()
+
+
+def test_learned_price_bands_catch_later_typos_and_little_else(spark, scales):
+    data_dir = str(scales / "sf0.1")
+    bronze, known = read_bronze(spark, data_dir), KnownNames.read(spark, data_dir)
+    is_later = F.col("ingested_at") >= midnight("2025-10-01")
+    learned = learning.suggest_price_bands(bronze.where(~is_later), known)
+    bands = learned.toDF("product", "min_price", "max_price", "sale_count")
+
+    later = bronze.where(is_later).join(bands, "product", "semi")
+    flagged = set(rows_of(prices.price_violations(later, bands).select("order_id", "amount")))
+    typos = set(rows_of(prices.slipped_decimal_points(later, known.products).select("order_id", "amount")))
+    assert len(flagged & typos) >= 0.99 * len(typos) > 0
+    assert len(flagged - typos) <= 0.005 * later.count()

@@ -23,7 +23,7 @@ from tillhouse.quality.checks import KnownNames
 from tillhouse.schemas import SALE, SOURCE_TABLES
 from tillhouse.session import build_local_session, build_session
 from tillhouse.silver import transform
-from tillhouse.sources.datasets import read_dataset, store
+from tillhouse.sources.datasets import read_dataset
 from tillhouse.warehouse import load, model_tests, star
 
 logger = logging.getLogger(__name__)
@@ -105,7 +105,10 @@ def _query(args: argparse.Namespace) -> None:
     for name in options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}.")
     result = query(_session(args), args.data_dir, **options)
-    (store(result, args.save) if args.save else result).show(truncate=40)
+    if args.save:
+        result.write.parquet(args.save)
+        result = read_dataset(result.sparkSession, args.save)
+    result.show(truncate=40)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -179,6 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
     query.add_argument("--output-dir", help="where a job that stores tables keeps them; a stream resumes from there")
     query.add_argument("--cutoff", metavar="YYYY-MM-DD", help="the first day that a model must not learn from")
-    query.add_argument("--save", metavar="PATH", help="also write the whole result here as Parquet")
+    query.add_argument("--save", metavar="PATH", help="also write the whole result to this new folder, as Parquet")
     add(_list)
     return parser

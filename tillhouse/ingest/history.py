@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import rows_with_ids
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedStore
 
@@ -15,6 +15,11 @@ _LEDGER = "loaded_batches"
 _LEDGER_SCHEMA = "batch_id bigint, run_no bigint, row_count bigint, order_count bigint"
 
 
+def batches_not_in(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``batch_id`` of each offered delivery that ``ledger`` does not list. No other column is read."""
+    return materialize(offered.select("batch_id").distinct().join(ledger, "batch_id", "anti"))
+
+
 def append_batches(offered: DataFrame, root: str, run_no: int) -> None:
     """Store those of the ``offered`` batches that the history at ``root`` does not hold yet.
 
@@ -22,12 +27,11 @@ def append_batches(offered: DataFrame, root: str, run_no: int) -> None:
     nothing, and a run that is offered nothing new changes nothing.
     """
     history = VersionedStore(offered.sparkSession, root)
-    known = history.read_or_empty(_LEDGER, _LEDGER_SCHEMA).select("batch_id")
-    fresh = lookup(offered, known, "batch_id", "anti").select(*offered.columns)
-    if fresh.isEmpty():
+    new_batches = batches_not_in(offered, history.read_or_empty(_LEDGER, _LEDGER_SCHEMA))
+    if new_batches.isEmpty():
         return
     entries = (
-        history.append(_ROWS, fresh)
+        history.append(_ROWS, rows_with_ids(offered, new_batches))
         .groupBy("batch_id", F.lit(run_no).cast("long").alias("run_no"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count"))
     )
@@ -39,7 +43,7 @@ def offers_on(bronze: DataFrame, days: Sequence[str]) -> list[DataFrame]:
     """What a run on each of ``days`` would have been offered: the deliveries that were complete as the day began."""
     batches = materialize(bronze.groupBy("batch_id").agg(F.max("ingested_at").alias("completed_at")))
     complete = (batches.where(F.col("completed_at") < midnight(day)).select("batch_id") for day in days)
-    return [lookup(bronze, batch_ids, "batch_id", "semi").select(*bronze.columns) for batch_ids in complete]
+    return [rows_with_ids(bronze, batch_ids) for batch_ids in complete]
 
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,9 @@ basket. Each task treats its baskets as an incidence matrix and emits only total
 ``baskets`` is a stored table with one column, ``items``: a sorted array without repeats or nulls.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -58,21 +58,20 @@ def frequent_itemsets(
     """Return the sorted ``items`` of every set of 2 to ``max_size`` that enough ``baskets`` contain.
 
     Sets grow by one item at a time, as in Apriori (Agrawal and Srikant, 1994). Spark's FP-Growth
-    has no size limit and would list every subset of what a few very large baskets share. At most
-    ``candidates_per_pass`` candidates are broadcast at once; further passes count the rest.
+    has no size limit and would list every subset of what a few very large baskets share. About
+    ``candidates_per_pass`` candidates at most are broadcast at once; further passes count the rest.
     """
     is_frequent = F.col("baskets") >= min_baskets
     pairs = pair_counts(baskets).where(is_frequent).select(F.array("item_a", "item_b").alias("items"), "baskets")
     levels = [materialize(pairs)]
     for size in range(3, max_size + 1):
-        candidates = (row["items"] for row in _candidates(levels[-1], size).toLocalIterator())
-        counted = [
-            materialize(_support(baskets, group).where(is_frequent))
-            for group in batched(candidates, candidates_per_pass)
-        ]
-        if not counted:
+        candidates = materialize(_candidates(levels[-1], size))
+        passes = math.ceil(candidates.count() / candidates_per_pass)
+        if not passes:
             break
-        levels.append(reduce(DataFrame.unionByName, counted))
+        pass_no = F.pmod(F.xxhash64("items"), F.lit(passes))
+        supports = (_support(baskets, candidates.where(pass_no == number), size) for number in range(passes))
+        levels.append(reduce(DataFrame.unionByName, (materialize(each.where(is_frequent)) for each in supports)))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -86,13 +85,12 @@ def _candidates(smaller_sets: DataFrame, size: int) -> DataFrame:
     for left_out in range(1, size - 1):
         candidates = candidates.withColumn("subset", F.array_remove(items, items[left_out]))
         candidates = candidates.join(subsets, "subset", "semi")
-    return candidates.select(items).hint("rebalance")
+    return candidates.select(items)
 
 
-def _support(baskets: DataFrame, candidates: Sequence[Sequence]) -> DataFrame:
+def _support(baskets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """Count the baskets that contain each candidate, by intersecting one bitmap of baskets per item."""
-    size = len(candidates[0])
-    encoded = pa.array(candidates).flatten().dictionary_encode()
+    encoded = pc.list_flatten(candidates.toArrow()["items"]).combine_chunks().dictionary_encode()
     shared = baskets.sparkSession.sparkContext.broadcast(encoded)
     candidates_per_step = 2048
 

@@ -60,12 +60,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     should be cheap to scan, because they are read more than once.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_broadcast_by_spark(table):
-        return rows.join(table, keys, how)
-    if is_small(table):
+    if is_broadcast_by_spark(table) or is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     is_hot = None if rows.isStreaming else hot_key_condition(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of ``ids``, a stored table of one integer column without repeats.
+
+    The range of the ids reaches the scan as a filter. Ids tend to rise with time, so a search for
+    recent ones skips the older row groups unread.
+    """
+    [key] = ids.columns
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, ids, key, "semi").select(*rows.columns)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import real_date
 from tillhouse.functions.sales import sales_revenue
-from tillhouse.operators.skew import lookup
+from tillhouse.ingest.history import batches_not_in
+from tillhouse.operators.skew import rows_with_ids
 from tillhouse.quality.checks import KnownNames
 from tillhouse.quality.gate import batch_report
 from tillhouse.schemas import SALE_COLUMNS
@@ -33,17 +34,18 @@ def run_nightly(bronze: DataFrame, known: KnownNames, root: str, run_no: int) ->
     """Publish the deliveries in ``bronze`` that pass the gate and are not at ``root`` yet, unless that run is done.
 
     A delivery that fails is held back and judged again whenever it is offered, so it gets through
-    once its rows or the known names are mended.
+    once its rows or the known names are mended. Order ids have to be unique within a delivery only,
+    so an order that is resent in a later one counts again. An unreadable date gets a null key.
     """
     tables = VersionedStore(bronze.sparkSession, root)
     if str(run_no) in tables.parts(FACT_TABLE):
         return
     earlier = tables.read_or_empty(VERDICTS_TABLE, "batch_id bigint, passed boolean")
-    unpublished = lookup(bronze, earlier.where("passed").select("batch_id"), "batch_id", "anti")
+    unpublished = rows_with_ids(bronze, batches_not_in(bronze, earlier.where("passed")))
     report = batch_report(unpublished, known).withColumn("run_no", F.lit(run_no).cast("long"))
     verdicts = tables.append(VERDICTS_TABLE, report)
 
-    passing = lookup(bronze, verdicts.where("passed").select("batch_id"), "batch_id", "semi")
+    passing = rows_with_ids(bronze, verdicts.where("passed").select("batch_id"))
     clean = tables.append(CLEAN_TABLE, clean_sales(passing.select(*SALE_COLUMNS, "batch_id")))
     new_sums = totals.exact_sums(clean)
     tables.write(_SUMS, totals.combine_sums(tables.read_or_empty(_SUMS, new_sums.schema).unionByName(new_sums)))

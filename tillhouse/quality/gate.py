@@ -71,7 +71,7 @@ def quarantine_failing_rows(bronze: DataFrame, known: KnownNames, rows_path: str
     failures = (F.when(F.col(check.failure), check.failure) for check in CHECKS)
     judged = flag_failures(bronze, known).select(
         *bronze.columns,
-        F.array_compact(F.array(*failures)).alias("failed_checks"),
+        F.when(fails_any(), F.split(F.concat_ws(",", *failures), ",")).alias("failed_checks"),
         F.when(fails_any(), "quarantined").otherwise("accepted").alias("outcome"),
     )
     write_dataset(judged, rows_path, ["outcome"])

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio, sum_where
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, rows_with_ids
 from tillhouse.quality.checks import CHECKS, KnownNames
 from tillhouse.quality.gate import batch_report
 from tillhouse.quality.rules import rule_counts
+from tillhouse.reports.products import price_quartiles
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_TABLES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
@@ -15,6 +16,9 @@ from tillhouse.sources.tables import small_table
 _MEASURES = ("amount", "quantity")
 _USUAL_RANGE = [0.001, 0.999]
 
+# A product that has mostly sold at one price may still be a little dearer or cheaper.
+_NARROWEST_MARGIN = 1.25
+
 
 def suggest_rules(
     bronze: DataFrame, known: KnownNames, false_alarm_rate: float = 0.01, holdout_share: float = 0.2
@@ -58,6 +62,23 @@ def suggest_rules(
     return candidates.drop("mostly").join(evidence, "rule_id")
 
 
+def suggest_price_bands(bronze: DataFrame, known: KnownNames, reach: float = 3.0, min_sales: int = 30) -> DataFrame:
+    """Propose a ``price_floor`` and ``price_ceiling`` for each product with ``min_sales`` in good deliveries.
+
+    One range for all amounts cannot tell a dear product from a cheap one typed ten times too high.
+    A band extends ``reach`` times the distance between the quartiles beyond them, on a logarithmic
+    scale, so the mistyped prices that passed the gate do not widen it.
+    """
+    passed = materialize(batch_report(bronze, known).where("passed").select("batch_id"))
+    low, high = F.col("q1_price"), F.col("q3_price")
+    margin = F.greatest(F.pow(high / low, reach), F.lit(_NARROWEST_MARGIN))
+    return (
+        price_quartiles(rows_with_ids(bronze, passed).dropna(subset="product"))
+        .where(F.col("sale_count") >= min_sales)
+        .select("product", (low / margin).alias("price_floor"), (high * margin).alias("price_ceiling"), "sale_count")
+    )
+
+
 def _candidate_rules(training: DataFrame) -> DataFrame:
     guarded = {check.column for check in CHECKS if check.expectation == "not_null"}
     ranges = training.agg(*(F.percentile_approx(column, _USUAL_RANGE).alias(column) for column in _MEASURES)).first()

@@ -39,6 +39,11 @@ def quality_rule_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.suggest_rules(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir))
 
 
+def price_band_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each product's expected price range from past good deliveries, to fill or refresh the catalogue's."""
+    return learning.suggest_price_bands(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir))
+
+
 def gate_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values and bad dates that get past the gate and cause harm further on."""
     return diagnosis.blind_spots(read_bronze(spark, data_dir), KnownNames.read(spark, data_dir))

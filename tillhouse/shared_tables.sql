@@ -57,6 +57,11 @@ checked_rows AS NOT MATERIALIZED (
           FROM source_rows)
 ),
 checked_bronze AS (SELECT * FROM checked_rows WHERE origin = 'bronze'),
+deliveries AS (
+    SELECT batch_id, max(ingested_at) AS completed_at,
+           count(*) = count(DISTINCT order_id) AND bool_and(failed IN ([], ['duplicate_order_id'])) AS passed
+    FROM checked_bronze GROUP BY batch_id
+),
 known_names(column_name, name) AS (
     SELECT 'city', city FROM known_cities UNION ALL SELECT 'product', product FROM known_products
 ),

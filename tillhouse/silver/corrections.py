@@ -8,10 +8,11 @@ of portions, in any order and more than once, with the same outcome.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, rows_with_ids
 from tillhouse.schemas import CLEAN_SALE, ORDER_VALUES, SOURCE_TABLES
 from tillhouse.silver import totals
 from tillhouse.silver.cleaning import clean_sales
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedStore
 
 CHANGE = SOURCE_TABLES["sales_changes"]
@@ -52,14 +53,14 @@ def merge_changes(changes: DataFrame, root: str) -> None:
     """Insert, update and delete orders in the sales table. Until that is done, readers see the earlier table.
 
     All rows of a changed order go. Its new row enters if it passes cleaning, with its ``change_id``.
-    Only the files that hold a changed order are rewritten; of the others just the order ids are read.
+    Only the files that hold a changed order are rewritten; of the others at most the order ids are read.
     """
     silver = VersionedStore(changes.sparkSession, root)
     fresh = _log_new_changes(changes, silver)
     if fresh.isEmpty():
         return
     changed_orders = fresh.select("order_id")
-    places = lookup(silver.read(_SALES).select("order_id", "_metadata.file_name"), changed_orders, "order_id", "semi")
+    places = rows_with_ids(silver.read(_SALES).select("order_id", "_metadata.file_name"), changed_orders)
     files = {place.file_name for place in places.select("file_name").distinct().collect()}
     kept = lookup(silver.read(_SALES, files), changed_orders, "order_id", "anti")
     silver.write_files(_SALES, kept.unionByName(entering_sales(fresh).select(*kept.columns)), replacing=files)
@@ -91,9 +92,9 @@ def refresh_totals(changes: DataFrame, root: str) -> None:
     if fresh.isEmpty():
         return
     originals = summary.read(_ORIGINAL_SALES)
-    first_corrected = fresh.select("order_id").join(applied, "order_id", "anti")
+    first_corrected = materialize(fresh.select("order_id").join(applied, "order_id", "anti"))
     superseded = entering_sales(latest_changes(applied.join(fresh, "order_id", "semi"))).select(*originals.columns)
-    removed = lookup(originals, first_corrected, "order_id", "semi").unionByName(superseded)
+    removed = rows_with_ids(originals, first_corrected).unionByName(superseded)
     summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), entering_sales(fresh), removed))
     summary.commit()
 

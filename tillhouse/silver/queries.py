@@ -58,7 +58,7 @@ def summary_incremental_refresh(
 def order_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what each corrected order said at any time, as versions with periods of validity."""
     history = versions.order_versions(read_table(spark, data_dir, "sales_changes"))
-    return store(history, f"{output_root(spark, output_dir)}/order_versions")
+    return Lakehouse.under(spark, output_dir).warehouse.replace_table("order_versions", history)
 
 
 def silver_backfill_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
