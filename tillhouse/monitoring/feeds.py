@@ -30,6 +30,7 @@ def overcounted_revenue(bronze: DataFrame) -> DataFrame:
     sales = bronze.where(is_sale())
     repeated_ids = materialize(repeated_values(sales, "order_id").select("order_id"))
     copies = materialize(lookup(sales, repeated_ids, "order_id", "semi"))
+    # What is counted too often is all copies less the latest of each order.
     weight, revenue = F.col("weight"), F.col("revenue")
     reported, overcounted = sum_where(weight == 0, revenue), F.sum(weight * revenue)
     return (

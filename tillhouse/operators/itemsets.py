@@ -58,8 +58,8 @@ def frequent_itemsets(
     """Return the sorted ``items`` of every set of 2 to ``max_size`` that enough ``baskets`` contain.
 
     Sets grow by one item at a time, as in Apriori (Agrawal and Srikant, 1994). Spark's FP-Growth
-    has no size limit and would list every subset of what a few very large baskets share. About
-    ``candidates_per_pass`` candidates at most are broadcast at once; further passes count the rest.
+    has no size limit and would list every subset of what a few very large baskets share. The
+    candidates are counted first, and broadcast in as many passes of about ``candidates_per_pass`` as it takes.
     """
     is_frequent = F.col("baskets") >= min_baskets
     pairs = pair_counts(baskets).where(is_frequent).select(F.array("item_a", "item_b").alias("items"), "baskets")
