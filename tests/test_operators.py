@@ -15,7 +15,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.ordering import OrderedGroups, with_dense_key, with_running_totals
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.quantiles import interpolated_quantile, with_positions
-from tillhouse.operators.skew import BROADCAST_BYTES_SETTING, hot_key_condition, is_small, lookup
+from tillhouse.operators.skew import BROADCAST_BYTES_SETTING, hot_key_condition, is_small, lookup, salted_join
 from tillhouse.operators.spelling import join_within_edits
 from tillhouse.session import temporary_settings
 from tillhouse.sources.tables import small_table
@@ -52,6 +52,15 @@ def test_lookup_keeps_a_hot_key_spread_over_tasks(large_spark):
     assert hot_rows_per_task.agg(F.max("rows")).first()[0] < 200
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(large_spark):
+    rows = small_table(large_spark, SKEWED, "key bigint, number bigint")
+    partners = small_table(large_spark, zip([None, 1, 1, 2, HOT_KEY, HOT_KEY, 99]), "key bigint")
+    joined = salted_join(rows, partners, ["key"])
+    assert rows_of(joined) == rows_of(rows.join(partners, "key"))
+    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in placed if row.key == HOT_KEY}) > 2
+
+
 def test_dense_keys_put_null_first_and_text_in_code_point_order(any_spark):
     names = [None, "", " a", "B", "a", "É", "ｚ", "\U0001f3d9", *(f"\U0001f3da{number:03}" for number in range(200))]
     shuffled = small_table(any_spark, zip(random.Random(0).sample(names, len(names))), "name string").repartition(3)

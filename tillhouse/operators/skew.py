@@ -15,6 +15,7 @@ HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _ROW_OVERHEAD_BYTES = 32
+_SALTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -69,6 +70,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of ``rows``, however skewed, with ``partners`` of which a key may have any number.
+
+    The rows of a hot key are dealt out over all tasks, and its partners are repeated for each. They
+    are dealt by their content, so that a retry sends them the same way; exact copies need a column
+    that tells them apart.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return rows.join(partners, list(keys))
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` that have one of ``ids``, a stored table of one integer column without repeats.
 

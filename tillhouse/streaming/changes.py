@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import with_finite_amount
+from tillhouse.operators.skew import salted_join
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.silver.corrections import CHANGE, is_delete, latest_changes
 from tillhouse.sources.versioned import VersionedStore
@@ -54,7 +55,7 @@ def match_orders_with_changes(
     drops matches, or else keep both streams in its state for ever. So both sides are logged to a
     narrow table, of which a micro-batch reads only the stretch of time in which it can have partners.
     """
-    arrival = F.struct("order_id", "batch_id", "ingested_at", "quantity")
+    arrival = F.struct("order_id", "batch_id", "ingested_at", "quantity", F.lit(None).cast("long").alias("row_no"))
     change = F.struct("order_id", "change_id", "change_type", "changed_at", F.col("quantity").alias("new_quantity"))
     events = (
         bronze.where(F.col("order_id").isNotNull())
@@ -63,7 +64,8 @@ def match_orders_with_changes(
     )
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        target.write_batch(_EVENTS, batch_no, batch)
+        numbered = F.col("arrival").withField("row_no", F.monotonically_increasing_id())
+        target.write_batch(_EVENTS, batch_no, batch.withColumn("arrival", numbered))
         new_events = target.read(_EVENTS, events.schema, range(batch_no, batch_no + 1))
         arrived, changed = _sides(new_events)
         past_arrivals, past_changes = _sides(target.read(_EVENTS, events.schema, range(batch_no)))
@@ -92,20 +94,19 @@ def _time_spans(events: DataFrame) -> list[Column]:
 
 
 def _pairs(arrivals: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:
-    """Join on the order and on a slot of time as long as ``within``.
+    """Join on the order and on a slot of whole days that is longer than ``within``.
 
     A change can only match arrivals in its own slot or the one before. That spreads a busy order
-    over many keys, and adaptive execution splits a key that is still too large.
+    over many keys, and one that still has too many arrivals is salted.
     """
 
     def slot(moment: str) -> Column:
-        seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), F.col(moment))
-        return F.floor(seconds / within.total_seconds())
+        return F.floor(F.unix_date(F.col(moment).cast("date")) / (within.days + 1))
 
     own_slot = slot("changed_at")
+    changes = changes.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
     return (
-        arrivals.withColumn("slot", slot("ingested_at"))
-        .join(changes.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot))), ["order_id", "slot"])
+        salted_join(arrivals.withColumn("slot", slot("ingested_at")), changes, ["order_id", "slot"])
         .where(F.col("changed_at").between(F.col("ingested_at"), F.col("ingested_at") + within))
         .withColumn("quantity_delta", F.col("new_quantity") - F.col("quantity"))
         .select("order_id", "batch_id", "ingested_at", "change_id", "change_type", "changed_at", "quantity_delta")
