@@ -14,6 +14,7 @@ from tillhouse.layout import Lakehouse
 from tillhouse.plans.medallion import CsvExtract, read_run_report, run_medallion
 from tillhouse.quality.checks import KnownNames
 from tillhouse.sources.datasets import finished_at
+from tillhouse.sources.tables import small_table
 from tillhouse.warehouse import load, star
 
 GOOD = ["1,10,Laptop,Medan,900.50,2,2026-01-01", "2,NA,Mouse,Bandung,9.99,4,2026-01-02", "3,11,Mouse,Medan,9.99,,"]
@@ -30,6 +31,14 @@ def extract(folder: Path, *lines: str) -> CsvExtract:
     return CsvExtract(str(folder / "sales.csv"))
 
 
+def land_two_exports(folder: Path) -> str:
+    """The second has a deliberately broken line."""
+    (folder / "landing").mkdir()
+    (folder / "landing" / "sales_1.csv").write_text("\n".join([HEADER, GOOD[0]]))
+    (folder / "landing" / "sales_2.csv").write_text("\n".join([HEADER, GOOD[1], "3,11,Mouse"]))
+    return str(folder / "landing")
+
+
 def published(lake: Lakehouse) -> list[int | None]:
     """When each table after the gate was written."""
     tables = [lake.warehouse.folder(load.CLEAN_TABLE), lake.models.folder(star.FACT_TABLE)]
@@ -92,6 +101,27 @@ def test_commands_exit_with_one_on_bad_data(spark, empty_dir, tmp_path, capsys):
     assert main(["gate", *options]) == 1
 
 
+@pytest.mark.parametrize("on_fault, order_ids", [("refuse-export", [1]), ("quarantine-line", [1, 2])])
+def test_a_broken_line_costs_what_the_user_chooses(spark, lake, tmp_path, on_fault, order_ids):
+    landing = land_two_exports(tmp_path)
+    assert main(["ingest", "--csv", landing, "--root", str(tmp_path / "lake"), "--on-fault", on_fault]) == 0
+    assert rows_of(spark.read.parquet(lake.bronze).select("order_id")) == list(zip(order_ids))
+
+
+def test_watching_a_folder_twice_loads_its_exports_once(spark, tmp_path):
+    landing = land_two_exports(tmp_path)
+    assert [main(["watch", "--landing", landing, "--root", str(tmp_path / "lake")]) for _ in range(2)] == [0, 0]
+    assert rows_of(spark.read.parquet(str(tmp_path / "lake" / "bronze")).select("order_id")) == [(1,), (2,)]
+
+
+def test_a_name_that_is_listed_twice_doubles_no_row(spark, lake, tmp_path):
+    cities = str(tmp_path / "cities")
+    small_table(spark, zip(["Medan", "Medan", "Bandung"]), "city string").write.parquet(cities)
+    assert main(["ingest", "--csv", extract(tmp_path, *GOOD).path, "--root", str(tmp_path / "lake")]) == 0
+    assert main(["gate", "--root", str(tmp_path / "lake"), "--known-cities", cities]) == 0
+    assert spark.read.parquet(lake.gate_report).first().element_count == len(GOOD)
+
+
 def test_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert set(registry.all_queries()) <= set(capsys.readouterr().out.split())

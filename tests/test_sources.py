@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +14,7 @@ from tillhouse.layout import Lakehouse
 from tillhouse.session import temporary_settings
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import read_dataset, store, write_dataset
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.sizes import spread_over_cores
 from tillhouse.sources.versioned import VersionedStore
 
@@ -45,6 +46,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    session = Mock(conf={})
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session)
+
+
 def test_only_a_scan_with_too_few_tasks_is_spread(spark, tmp_path):
     noise = spark.range(100_000).select("id", F.xxhash64("id").alias("noise"))
     with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):

@@ -1,4 +1,4 @@
-"""The command line: the full run, each of its stages alone, the incremental run and the ready-made queries.
+"""The command line: the full run, each of its stages alone, the incremental loads and the ready-made queries.
 
 Bad data ends a command with exit code 1 and a one-line reason, so that a scheduler can chain them.
 """
@@ -24,6 +24,8 @@ from tillhouse.schemas import SALE, SOURCE_TABLES
 from tillhouse.session import build_local_session, build_session
 from tillhouse.silver import transform
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.streaming.ingest import ingest_landing_folder
+from tillhouse.streaming.sinks import StreamTarget
 from tillhouse.warehouse import load, model_tests, star
 
 logger = logging.getLogger(__name__)
@@ -98,6 +100,12 @@ def _nightly(args: argparse.Namespace) -> None:
     nightly.run_history(spark, args.root).where(F.col("run_no") == args.run_no).show()
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Append the CSV exports that have newly landed to a Bronze table, quarantining their broken lines."""
+    target = StreamTarget(_session(args), args.root, args.interval)
+    ingest_landing_folder(args.landing, target).finish().orderBy(F.desc("file_id")).show()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     query = registry.all_queries()[args.name]
@@ -133,8 +141,12 @@ def _bronze(lake: Lakehouse) -> DataFrame:
 
 
 def _known_names(spark: SparkSession, args: argparse.Namespace) -> KnownNames:
-    paths = {"cities": args.known_cities, "products": args.known_products}
-    return replace(KnownNames.listed(spark), **{name: spark.read.parquet(path) for name, path in paths.items() if path})
+    defaults = KnownNames.listed(spark)
+
+    def names(column: str, path: str | None) -> DataFrame:
+        return spark.read.parquet(path).select(column).distinct() if path else defaults.of(column)
+
+    return KnownNames(names("city", args.known_cities), names("product", args.known_products))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--bronze", required=True, help="Parquet table of all deliveries, with their batch_id")
     incremental.add_argument("--root", required=True, help="path or URI of the growing tables")
     incremental.add_argument("--run-no", required=True, type=int, help="a number that is used again does nothing")
+    watch = add(_watch, session)
+    watch.add_argument("--landing", required=True, help="the folder in which exports appear")
+    watch.add_argument("--root", required=True, help="path or URI of the job's tables and progress")
+    watch.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
     query = add(_query, session)
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
