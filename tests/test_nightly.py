@@ -15,13 +15,14 @@ FIRST_NIGHT = [sale(order_id=1, batch_id=1, city="Ey"), sale(order_id=2, batch_i
 SECOND_NIGHT = [sale(order_id=3, batch_id=3, city="Ey", amount=5.0), sale(order_id=4, batch_id=3, quantity=None)]
 
 
-def test_a_held_delivery_gets_through_once_its_city_is_known(spark, known, tmp_path):
+def test_a_held_delivery_gets_through_on_a_retry_once_its_city_is_known(spark, known, tmp_path):
     root, everything = str(tmp_path), frame(spark, FIRST_NIGHT + SECOND_NIGHT)
     nightly.run_nightly(frame(spark, FIRST_NIGHT), known, root, run_no=1)
     more_cities = replace(known, cities=small_table(spark, zip(["Avon", "Dun", "Ey"]), "city string"))
     nightly.run_nightly(everything, more_cities, root, run_no=2)
+    nightly.run_nightly(everything, more_cities, root, run_no=3, retry_held=True)
 
-    assert rows_of(nightly.run_history(spark, root)) == [(1, 1, 1, 1, 10.0), (2, 2, 0, 2, 15.0)]
+    assert rows_of(nightly.run_history(spark, root)) == [(1, 1, 1, 1, 10.0), (2, 1, 0, 1, 5.0), (3, 1, 0, 1, 10.0)]
     assert rows_of(nightly.read_totals(spark, root)) == rows_of(city_product_totals(clean_sales(everything)))
     assert rows_of(VersionedStore(spark, root).read("dim_city")) == [(1, "EY"), (2, "DUN")]
 

@@ -96,7 +96,7 @@ def _nightly(args: argparse.Namespace) -> None:
     """Add the new deliveries that pass the gate to Silver, the totals and the star."""
     spark = _session(args)
     bronze = spark.read.schema(SOURCE_TABLES["bronze_sales"]).parquet(args.bronze)
-    nightly.run_nightly(bronze, _known_names(spark, args), args.root, args.run_no)
+    nightly.run_nightly(bronze, _known_names(spark, args), args.root, args.run_no, args.retry_held)
     nightly.run_history(spark, args.root).where(F.col("run_no") == args.run_no).show()
 
 
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--bronze", required=True, help="Parquet table of all deliveries, with their batch_id")
     incremental.add_argument("--root", required=True, help="path or URI of the growing tables")
     incremental.add_argument("--run-no", required=True, type=int, help="a number that is used again does nothing")
+    incremental.add_argument("--retry-held", action="store_true", help="also judge the held deliveries again")
     watch = add(_watch, session)
     watch.add_argument("--landing", required=True, help="the folder in which exports appear")
     watch.add_argument("--root", required=True, help="path or URI of the job's tables and progress")

@@ -1,9 +1,4 @@
-"""The business rules for sales, as expressions over the sale columns.
-
-The larger ones take hundreds of calls into the JVM to build, so each is built only once.
-"""
-
-from functools import cache
+"""The business rules for sales, as expressions over the sale columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +10,6 @@ MEDIUM_FROM_QUANTITY = 2
 ORDER_SIZES = ("single", "medium", "bulk")
 
 
-@cache
 def is_sale() -> Column:
     """True for rows with a finite, positive price and a positive quantity.
 
@@ -25,13 +19,11 @@ def is_sale() -> Column:
     return (amount > 0) & (amount < float("inf")) & (F.col("quantity") > 0)
 
 
-@cache
 def total_value() -> Column:
     """A sale's unit price times its quantity, rounded half up to cents."""
     return sale_value_as_double(F.col("amount"), F.col("quantity"))
 
 
-@cache
 def sales_revenue() -> Column:
     """Aggregate: the sum of the sales' values as an exact decimal."""
     return sum_of_values(F.col("amount"), F.col("quantity"))
@@ -42,7 +34,6 @@ def revenue_where(condition: Column) -> Column:
     return or_zero(sum_of_values(F.when(condition, F.col("amount")), F.col("quantity")))
 
 
-@cache
 def order_size() -> Column:
     """``bulk``, ``medium`` or ``single``, by the number of units."""
     quantity = F.col("quantity")

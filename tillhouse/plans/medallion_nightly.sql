@@ -1,11 +1,9 @@
-WITH offered AS (
-    SELECT *, if(completed_at < '2025-07-01', 1, 2) AS first_run FROM deliveries
-), sold AS (
+WITH sold AS (
     SELECT batch_id, count(*) AS sale_count, sum(cents) AS cents FROM sales GROUP BY batch_id
 )
-SELECT run_no, count(*) FILTER (passed) AS published_batches, count(*) FILTER (NOT passed) AS held_batches,
+SELECT if(completed_at < '2025-07-01', 1, 2)::BIGINT AS run_no,
+       count(*) FILTER (passed) AS published_batches, count(*) FILTER (NOT passed) AS held_batches,
        coalesce(sum(sale_count) FILTER (passed), 0)::BIGINT AS fact_rows,
        coalesce(sum(cents) FILTER (passed), 0) / 100 AS revenue
-FROM offered LEFT JOIN sold USING (batch_id)
-JOIN range(1, 3) runs(run_no) ON run_no = first_run OR run_no > first_run AND NOT passed
+FROM deliveries LEFT JOIN sold USING (batch_id)
 GROUP BY run_no

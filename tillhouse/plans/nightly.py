@@ -30,19 +30,19 @@ VERDICTS_TABLE = "delivery_verdicts"
 _SUMS = "city_product_sums"
 
 
-def run_nightly(bronze: DataFrame, known: KnownNames, root: str, run_no: int) -> None:
-    """Publish the deliveries in ``bronze`` that pass the gate and are not at ``root`` yet, unless that run is done.
+def run_nightly(bronze: DataFrame, known: KnownNames, root: str, run_no: int, retry_held: bool = False) -> None:
+    """Publish the deliveries in ``bronze`` that are new to ``root`` and pass the gate, unless that run is done.
 
-    A delivery that fails is held back and judged again whenever it is offered, so it gets through
-    once its rows or the known names are mended. Order ids have to be unique within a delivery only,
-    so an order that is resent in a later one counts again. An unreadable date gets a null key.
+    A delivery that fails is held back. ``retry_held`` judges those again, for when their rows or the
+    known names have been mended. Order ids have to be unique within a delivery only, so an order that
+    is resent in a later one counts again. An unreadable date gets a null key.
     """
     tables = VersionedStore(bronze.sparkSession, root)
     if str(run_no) in tables.parts(FACT_TABLE):
         return
-    earlier = tables.read_or_empty(VERDICTS_TABLE, "batch_id bigint, passed boolean")
-    unpublished = rows_with_ids(bronze, batches_not_in(bronze, earlier.where("passed")))
-    report = batch_report(unpublished, known).withColumn("run_no", F.lit(run_no).cast("long"))
+    judged = tables.read_or_empty(VERDICTS_TABLE, "batch_id bigint, passed boolean")
+    pending = rows_with_ids(bronze, batches_not_in(bronze, judged.where("passed") if retry_held else judged))
+    report = batch_report(pending, known).withColumn("run_no", F.lit(run_no).cast("long"))
     verdicts = tables.append(VERDICTS_TABLE, report)
 
     passing = rows_with_ids(bronze, verdicts.where("passed").select("batch_id"))
@@ -60,7 +60,7 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """For each run that was offered something new: what it published, what it held back and what the facts gained."""
+    """For each run that judged a delivery: what it published, what it held back and what the facts gained."""
     tables = VersionedStore(spark, root)
     passed = F.col("passed")
     deliveries = (
