@@ -1,5 +1,7 @@
 """Expressions that steer the optimizer without changing any value."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     into every place that uses it. It cannot push past a generator, so this is one that yields one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often and however deep in lambdas ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.tasks import map_batches
+from tillhouse.sources.scratch import LoopTables, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,11 +35,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _collapse_into_stars(links: DataFrame) -> DataFrame:
     """Rewire the links until every node but the smallest of its component has one, to that smallest."""
+    tables = LoopTables()
     while True:
-        links = materialize(_merge_within_tasks(links.distinct()))
+        links = tables.materialize(_merge_within_tasks(links.distinct()))
+        tables.keep_only(links)
         if _junctions(links).isEmpty():
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(tables.materialize(_large_star(links, tables)), tables)
+
+
+def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what the given ones do: from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    has_parent = nodes != nodes[root]
+    return nodes[has_parent], nodes[root][has_parent]
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
@@ -46,17 +62,10 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, ends = np.unique(np.concatenate([end.to_numpy() for end in batch.columns]), return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            has_parent = nodes != nodes[root]
-            yield pa.record_batch({"node": nodes[has_parent], "parent": nodes[root][has_parent]})
+            node, parent = star_links(*(end.to_numpy() for end in batch.columns))
+            yield pa.record_batch({"node": node, "parent": parent})
 
-    return links.mapInArrow(merge, "node bigint, parent bigint")
+    return map_batches(links, merge, "node bigint, parent bigint")
 
 
 def _junctions(links: DataFrame) -> DataFrame:
@@ -67,17 +76,17 @@ def _junctions(links: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tables: LoopTables) -> DataFrame:
     """Hand the children of every node over to its smallest parent."""
-    grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
+    grandparents = tables.materialize(_smallest_parents(links)).withColumnRenamed("node", "parent")
     return lookup(links, grandparents, "parent").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tables: LoopTables) -> DataFrame:
     """Attach every node, and its other parents, to its smallest parent."""
-    smallest = _smallest_parents(links)
+    smallest = tables.materialize(_smallest_parents(links))
     others = lookup(links, smallest, "node", "inner").where(F.col("parent") != F.col("smallest"))
     return smallest.union(others.select("parent", "smallest")).toDF("node", "parent")

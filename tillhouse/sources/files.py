@@ -51,22 +51,34 @@ class Location:
             stream.close()
 
     def create_with_text(self, text: str) -> None:
+        self.create_with_bytes(text.encode())
+
+    def create_with_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def create_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. It must not exist yet."""
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+
+class TemporaryFolder(Location):
+    """A folder that is made here, under a new name inside ``parent``. No other location can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.uri())
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,8 +22,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Location(spark, shared_folder) / f"tillhouse-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
+    folder = TemporaryFolder(spark, shared_folder, "tillhouse-")
+    folder.remove_at_exit()
     return folder.uri()
 
 
@@ -38,10 +38,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives later steps column pruning and
     the table's true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _write_and_scan(rows, scratch_path(rows.sparkSession))
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopTables:
+    """The scratch tables of an iterative job, which gives their space back as it goes."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that lasts only as long as :meth:`keep_only` names it."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _own_folder(spark, _shared_folder(spark)))
+        table = _write_and_scan(rows, f"{folder.uri()}/rows")
+        self._written.append((table, folder))
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables that this object wrote, except for ``needed``."""
+        written, self._written = self._written, []
+        for table, folder in written:
+            if any(table is other for other in needed):
+                self._written.append((table, folder))
+            else:
+                folder.remove()
 
 
 @contextmanager
