@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.tasks import map_batches
-from tillhouse.sources.scratch import LoopTables, materialize
+from tillhouse.sources.scratch import ScratchTables, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _collapse_into_stars(links: DataFrame) -> DataFrame:
     """Rewire the links until every node but the smallest of its component has one, to that smallest."""
-    tables = LoopTables()
+    tables = ScratchTables()
     while True:
         links = tables.materialize(_merge_within_tasks(links.distinct()))
         tables.keep_only(links)
@@ -79,13 +79,13 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame, tables: LoopTables) -> DataFrame:
+def _large_star(links: DataFrame, tables: ScratchTables) -> DataFrame:
     """Hand the children of every node over to its smallest parent."""
     grandparents = tables.materialize(_smallest_parents(links)).withColumnRenamed("node", "parent")
     return lookup(links, grandparents, "parent").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, tables: LoopTables) -> DataFrame:
+def _small_star(links: DataFrame, tables: ScratchTables) -> DataFrame:
     """Attach every node, and its other parents, to its smallest parent."""
     smallest = tables.materialize(_smallest_parents(links))
     others = lookup(links, smallest, "node", "inner").where(F.col("parent") != F.col("smallest"))

@@ -3,22 +3,28 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import chain, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
+_PASSING = "_passing"
+
 _supplied: set[SparkContext] = set()
 
 
@@ -36,6 +42,50 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(typed, schema)
 
 
+def map_tiles(
+    held: DataFrame,
+    passing: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch, Batches], Batches],
+    schema: StructType | str,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Bring two tables together by integer ``keys``, and call ``function`` for each key that has ``held`` rows.
+
+    Unlike in a cogroup, only those rows are in memory, and the caller bounds them. The ``passing`` rows,
+    however many, stream by in the order of ``order_by``. Both come with the columns of both tables.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for tile in sorted_groups(batches, keys):
+            kept, first_passing = [], []
+            for batch in tile:
+                count = batch[_PASSING].false_count
+                kept += [batch[:count]] if count else []
+                if count < len(batch):
+                    first_passing.append(batch[count:])
+                    break
+            if kept:
+                yield from function(pa.concat_batches(kept), chain(first_passing, tile))
+
+    marked = held.withColumn(_PASSING, F.lit(False)), passing.withColumn(_PASSING, F.lit(True))
+    both = marked[0].unionByName(marked[1], allowMissingColumns=True)
+    dealt = both.repartition(shuffle_partitions(held.sparkSession), *keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, _PASSING, *order_by), run, schema)
+
+
+def sorted_groups(batches: Batches, keys: Sequence[str]) -> Iterator[Batches]:
+    """Stream the groups of a partition that is sorted by integer ``keys``, without holding any in memory."""
+
+    def runs() -> Batches:
+        for batch in filter(len, batches):
+            values = np.array([batch[key].to_numpy() for key in keys])
+            starts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *starts.tolist(), len(batch)]))
+
+    return (group for _, group in groupby(runs(), lambda run: [run[key][0].as_py() for key in keys]))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext not in _supplied:

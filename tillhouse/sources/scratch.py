@@ -46,12 +46,18 @@ def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class LoopTables:
-    """The scratch tables of an iterative job, which gives their space back as it goes."""
+class ScratchTables:
+    """Scratch tables whose space is given back as a job goes on, or at the end of a ``with`` block."""
 
     def __init__(self) -> None:
         self._written: list[tuple[DataFrame, TemporaryFolder]] = []
 
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.keep_only()
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that lasts only as long as :meth:`keep_only` names it."""
         spark = rows.sparkSession
