@@ -7,7 +7,7 @@ from tillhouse.llm.language_id import train_language_identifier
 from tillhouse.llm.quality_rules import STANDARD_POLICY, keep_passing
 from tillhouse.llm.queries import packing_manifest
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import LoopTables
+from tillhouse.sources.scratch import ScratchTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. Each result is stored as Parquet and read by the next stage."""
-    docs, tables = read_documents(spark, sf_dir), LoopTables()
+    docs, tables = read_documents(spark, sf_dir), ScratchTables()
     for _, stage in STAGES:
         docs = tables.materialize(stage(spark, docs, sf_dir))
         tables.keep_only(docs)
