@@ -9,7 +9,6 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -19,7 +18,7 @@ from tillhouse.functions.money import (
     divide_to_cents,
     exact,
     finite,
-    sale_value,
+    multiply_to_cents,
     sale_value_as_double,
     sum_of_prices,
     sum_of_values,
@@ -36,7 +35,8 @@ def test_a_sale_is_worth_its_printed_price_times_its_quantity(spark):
     prices += [chance.randrange(1, 10**8) / 10**places for places in (2, 3, 5) for _ in range(100)]
     sales = small_table(spark, product(prices, [1, 3, 40, 10**9]), "price double, quantity bigint")
     factors = F.col("price"), F.col("quantity")
-    valued = sales.select("*", exact(F.col("price")), sale_value(*factors), sale_value_as_double(*factors))
+    decimal = exact(F.col("price"))
+    valued = sales.select("*", decimal, multiply_to_cents(decimal, F.col("quantity")), sale_value_as_double(*factors))
     for price, quantity, exact_price, value, double_value in valued.collect():
         assert exact_price == Decimal(repr(price))
         assert value == (Decimal(repr(price)) * quantity).quantize(CENT, ROUND_HALF_UP)
@@ -51,16 +51,19 @@ def test_a_sale_is_worth_its_printed_price_times_its_quantity(spark):
 def test_sums_of_money_are_exact(spark, prices):
     rows = list(product(prices, [1, 7, 20_000]))
     sales = small_table(spark, rows, "price double, quantity bigint").repartition(3)
-    values, amounts = sales.agg(sum_of_values(F.col("price"), F.col("quantity")), sum_of_prices(F.col("price"))).first()
+    sums = sum_of_values(F.col("price"), F.col("quantity")).alias("a"), sum_of_prices(F.col("price")).alias("b")
+    values, amounts = sales.agg(*sums).first()
     with localcontext(prec=50, rounding=ROUND_HALF_UP):
-        assert values == sum((Decimal(repr(price)) * quantity).quantize(CENT) for price, quantity in rows)
-        assert amounts == sum(Decimal(repr(price)) for price, _ in rows)
+        assert values == (sum((Decimal(repr(price)) * quantity).quantize(CENT) for price, quantity in rows), 0)
+        assert amounts == (sum(Decimal(repr(price)) for price, _ in rows), 0)
 
 
-def test_a_value_too_large_to_sum_is_an_error(spark):
-    sales = small_table(spark, [(1e15, 10**9)], "price double, quantity bigint")
-    with pytest.raises(ArithmeticException):
-        sales.agg(sum_of_values(F.col("price"), F.col("quantity"))).first()
+@pytest.mark.parametrize("price, quantity", [(1e15, 10**9), (9.9e18, 1000), (1e19, 1), (0.5, 2**63 - 1), (1e300, 40)])
+def test_no_finite_price_is_too_large_to_sum(spark, price, quantity):
+    sales = small_table(spark, [(price, quantity)] * 5000, "price double, quantity bigint")
+    mean_price = sum_of_prices(F.col("price")).divided_by(F.count("*")).double()
+    found = sales.agg(sum_of_values(F.col("price"), F.col("quantity")).double(), mean_price).first()
+    assert tuple(found) == pytest.approx((5000 * price * quantity, price), rel=1e-12)
 
 
 def test_a_quotient_is_rounded_once_with_halves_away_from_zero(spark):

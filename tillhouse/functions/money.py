@@ -5,12 +5,15 @@ partitioning and round ties the wrong way, so only a final figure is ever turned
 
 Nearly all prices are whole cents, and those are multiplied and summed as 64-bit integers, which costs
 less than half of what 38-digit decimals do. Any other price takes a slower way through decimals, to
-18 places. Prices must be below 10^19 and the value of a sale below 10^22.
+18 places. A price of 10^19 or more, or a sale worth 10^22 or more, has no cents that a double could
+show, and is carried as a double in a term of its own. So every finite price is accepted.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
@@ -18,12 +21,76 @@ _PRICE = "decimal(37,18)"
 _ANY_LONG = "decimal(19,0)"
 _CENT = Decimal("0.01")
 _TENTH_OF_A_CENT = Decimal("0.001")
-_MILLION = 1_000_000
+_MILLION, _BILLION = 10**6, 10**9
+_HUGE_PRICE, _HUGE_VALUE = 1e19, 1e22
 
 # Below this, a double holds every whole number of cents exactly and no two of them print alike.
 _EXACT_AS_DOUBLE = 1e15
 
 
+@dataclass(frozen=True)
+class Money:
+    """An amount as an ``exact`` decimal plus a ``huge`` double, which is zero unless an absurd price went into it.
+
+    In a table it is a struct of the two: write it with :meth:`alias` and read it with :meth:`of`.
+    """
+
+    exact: Column
+    huge: Column
+
+    @classmethod
+    def of(cls, name: str) -> "Money":
+        return cls(F.col(name)["exact"], F.col(name)["huge"])
+
+    @classmethod
+    def from_terms(cls, exact: Column | Decimal | int, huge: float = 0.0) -> "Money":
+        return cls(F.lit(exact).cast(MONEY), F.lit(huge).cast("double"))
+
+    def alias(self, name: str) -> Column:
+        return F.struct(self.exact.alias("exact"), self.huge.alias("huge")).alias(name)
+
+    def double(self) -> Column:
+        return self.exact.cast("double") + self.huge
+
+    def sort_key(self) -> Column:
+        """A value that orders amounts, even those that differ by less than doubles do."""
+        return F.struct(self.double().alias("rounded"), self.exact.alias("exact"))
+
+    def each(self, function: Callable[[Column], Column]) -> "Money":
+        """Apply to both terms something that leaves their sum meaningful, such as ``lag`` or ``avg``."""
+        return Money(function(self.exact), function(self.huge))
+
+    def when(self, condition: Column) -> "Money":
+        return self.each(lambda term: F.when(condition, term))
+
+    def sum(self, over: WindowSpec | None = None) -> "Money":
+        """Aggregate or window function: the sum, zero if there is nothing to sum."""
+        return self.each(lambda term: or_zero(F.sum(term) if over is None else F.sum(term).over(over)))
+
+    def divided_by(self, count: Column) -> "Money":
+        """The amount over a positive integer, rounded to cents."""
+        return Money(divide_to_cents(self.exact, count), self.huge / count)
+
+    def share_of(self, whole: "Money") -> Column:
+        """A double, null where ``whole`` is zero."""
+        return ratio(self.double(), whole.double())
+
+    def __add__(self, other: "Money") -> "Money":
+        return Money(self.exact + other.exact, self.huge + other.huge)
+
+    def __sub__(self, other: "Money") -> "Money":
+        return Money(self.exact - other.exact, self.huge - other.huge)
+
+    def __mul__(self, integer: Column | int) -> "Money":
+        return self.each(lambda term: term * integer)
+
+    def __lt__(self, other: "Money") -> Column:
+        return (self - other).double() < 0
+
+    def __abs__(self) -> "Money":
+        return self.each(lambda term: F.when(self.double() < 0, -term).otherwise(term))
+
+
 def finite(number: Column) -> Column:
     """``number``, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), number)
@@ -55,29 +122,45 @@ def divide_to_cents(total: Column, count: Column) -> Column:
     return F.round((total - remainder) / count, 2).cast(MONEY)
 
 
-def sale_value(price: Column, quantity: Column) -> Column:
-    """A positive double ``price`` times ``quantity`` as a decimal, rounded half up to cents."""
-    return multiply_to_cents(exact(price), quantity)
+def sale_value(price: Column, quantity: Column) -> Money:
+    """A positive double ``price`` times ``quantity``, rounded half up to cents."""
+    return _value(price, quantity).each(or_zero)
 
 
 def sale_value_as_double(price: Column, quantity: Column) -> Column:
     """The double that is nearest to :func:`sale_value`."""
-    cents = _whole_cents(price) * quantity.cast("double")
-    return F.when(cents < _EXACT_AS_DOUBLE, cents / 100).otherwise(sale_value(price, quantity).cast("double"))
+    cents, value = _whole_cents(price) * quantity.cast("double"), _value(price, quantity)
+    return F.coalesce(F.when(cents < _EXACT_AS_DOUBLE, cents / 100), value.exact.cast("double"), value.huge)
 
 
-def sum_of_values(price: Column, quantity: Column | int = 1) -> Column:
-    """Aggregate: the exact sum of :func:`sale_value`, null if there is nothing to sum."""
+def value_of_difference(price: Column, other: Column, quantity: Column) -> Column:
+    """The distance between two finite doubles times ``quantity``, rounded half up to cents, as a double."""
+    in_cents = multiply_to_cents(F.abs(exact(price) - exact(other)), quantity).cast("double")
+    return F.when(is_huge(F.abs(price) + F.abs(other), quantity), F.abs(price - other) * quantity).otherwise(in_cents)
+
+
+def is_huge(price: Column, quantity: Column) -> Column:
+    """Whether the value of a sale is carried as a double."""
+    return (price >= _HUGE_PRICE) | (price * quantity >= _HUGE_VALUE)
+
+
+def sum_of_values(price: Column, quantity: Column | int = 1) -> Money:
+    """Aggregate: the sum of :func:`sale_value`, zero if there is nothing to sum."""
     quantity = F.lit(quantity)
-    any_cents = (sale_value(price, quantity) * 100).cast("decimal(24,0)")
-    return _sum_of_cents(F.try_multiply(_whole_cents(price), quantity), any_cents)
+    value = _value(price, quantity)
+    total = _sum_of_cents(F.try_multiply(_whole_cents(price), quantity), (value.exact * 100).cast("decimal(25,0)"))
+    return Money(total, F.sum(value.huge)).each(or_zero)
 
 
-def sum_of_prices(price: Column) -> Column:
+def sum_of_prices(price: Column) -> Money:
     """Aggregate: the sum of the unrounded decimals that the prices print as, zero if there are none."""
     cents = _whole_cents(price)
-    others = F.sum(F.when(cents.isNull(), exact(price)))
-    return or_zero(_sum_of_cents(cents)).cast(_PRICE) + or_zero(others).cast(_PRICE)
+    other = F.when(cents.isNull() & (price < _HUGE_PRICE), exact(price))
+    whole = or_zero(_sum_of_cents(cents, F.floor(other) * 100))
+    fractions = or_zero(F.sum(other % 1)).cast(_PRICE)
+    fitting = whole.try_cast(_PRICE)
+    huge = or_zero(F.sum(F.when(price >= _HUGE_PRICE, price))) + or_zero(F.when(fitting.isNull(), whole.cast("double")))
+    return Money(or_zero(fitting) + fractions, huge)
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -95,6 +178,12 @@ def sum_where(condition: Column, value: Column) -> Column:
     return or_zero(F.sum(F.when(condition, value)))
 
 
+def _value(price: Column, quantity: Column) -> Money:
+    """The value of a sale in one of the two terms, and null in the other."""
+    too_large = is_huge(price, quantity)
+    return Money(F.when(~too_large, multiply_to_cents(exact(price), quantity)), F.when(too_large, price * quantity))
+
+
 def _whole_cents(price: Column) -> Column:
     """``price`` as an integer number of cents, or null if it has finer digits or is too large to tell."""
     cents = F.rint(price * 100)
@@ -104,8 +193,9 @@ def _whole_cents(price: Column) -> Column:
 def _sum_of_cents(*candidates: Column) -> Column:
     """Aggregate: the sum, as money, of each row's first non-null candidate.
 
-    The millions of cents are summed apart from the rest, so the total may be far beyond 64 bits.
+    Three groups of digits are summed apart, so the total may be far beyond 64 bits.
     """
     millions = F.coalesce(*(F.call_function("div", cents, F.lit(_MILLION)) for cents in candidates))
     rest = F.coalesce(*((cents % _MILLION).cast("long") for cents in candidates))
-    return ((F.sum(millions).cast(_ANY_LONG) * _MILLION + F.sum(rest)) * _CENT).cast(MONEY)
+    upper, middle = F.sum(F.call_function("div", millions, F.lit(_BILLION))), F.sum(millions % _BILLION)
+    return (((upper.cast(_ANY_LONG) * _BILLION + middle) * _MILLION + F.sum(rest)) * _CENT).cast(MONEY)

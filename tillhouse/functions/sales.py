@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import finite, or_zero, sale_value_as_double, sum_of_values
+from tillhouse.functions.money import Money, finite, sale_value_as_double, sum_of_values
 
 BULK_FROM_QUANTITY = 4
 MEDIUM_FROM_QUANTITY = 2
@@ -24,14 +24,14 @@ def total_value() -> Column:
     return sale_value_as_double(F.col("amount"), F.col("quantity"))
 
 
-def sales_revenue() -> Column:
-    """Aggregate: the sum of the sales' values as an exact decimal."""
+def sales_revenue() -> Money:
+    """Aggregate: the sum of the sales' values."""
     return sum_of_values(F.col("amount"), F.col("quantity"))
 
 
-def revenue_where(condition: Column) -> Column:
+def revenue_where(condition: Column) -> Money:
     """Aggregate: the :func:`sales_revenue` of the sales that meet ``condition``, zero if there are none."""
-    return or_zero(sum_of_values(F.when(condition, F.col("amount")), F.col("quantity")))
+    return sum_of_values(F.when(condition, F.col("amount")), F.col("quantity"))
 
 
 def order_size() -> Column:

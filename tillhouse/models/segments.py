@@ -24,7 +24,7 @@ def segment_customers(bronze: DataFrame, segments: int = 5, seed: int = 0) -> Da
         .agg(
             F.max("order_date").alias("last_day"),
             F.count("*").alias("sale_count"),
-            sales_revenue().cast("double").alias("revenue"),
+            sales_revenue().double().alias("revenue"),
         )
     )
     customers = with_recency(figures, "recency_days").select("customer_id", *_MEASURES)

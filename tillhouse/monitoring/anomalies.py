@@ -1,12 +1,11 @@
 """Signs that something changed or broke upstream although every single row looks fine."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.money import Money, or_zero
 from tillhouse.functions.sales import sales_revenue
-from tillhouse.operators.quantiles import with_median
 from tillhouse.silver.cleaning import dated_sales
 from tillhouse.sources.scratch import materialize
 
@@ -62,24 +61,32 @@ def unusual_days(bronze: DataFrame, min_days: int = 8, max_spreads: int = 5) ->
     Usual is the median and a spread the median absolute deviation, so the outliers do not hide
     themselves. A weekday with fewer than ``min_days`` or no spread says too little to flag anything.
     """
-    weekday = ["city", "weekday"]
+    weekday = Window.partitionBy("city", "weekday")
     daily = (
         dated_sales(bronze)
         .where(F.col("city").isNotNull())
         .groupBy("city", "order_date")
         .agg(sales_revenue().alias("revenue"))
         .withColumn("weekday", F.weekday("order_date"))
-        .withColumn("days", F.count("*").over(Window.partitionBy(*weekday)))
+        .withColumn("days", F.count("*").over(weekday))
     )
-    excess, spread = F.col("revenue") - F.col("usual_revenue"), F.col("spread")
-    daily = with_median(daily, weekday, "revenue", "usual_revenue").withColumn("deviation", F.abs(excess))
+    excess, spread = Money.of("revenue") - Money.of("usual_revenue"), Money.of("spread")
+    daily = _with_median(daily, weekday, "revenue", "usual_revenue").select("*", abs(excess).alias("deviation"))
     return (
-        with_median(daily, weekday, "deviation", "spread")
-        .where((F.col("days") >= min_days) & (spread > 0) & (F.col("deviation") > max_spreads * spread))
+        _with_median(daily, weekday, "deviation", "spread")
+        .where((F.col("days") >= min_days) & (spread.double() > 0) & (spread * max_spreads < Money.of("deviation")))
         .select(
             "city",
             "order_date",
-            *(F.col(name).cast("double") for name in ("revenue", "usual_revenue", "spread")),
-            ratio(excess, spread).alias("score"),
+            *(Money.of(name).double().alias(name) for name in ("revenue", "usual_revenue", "spread")),
+            excess.share_of(spread).alias("score"),
         )
     )
+
+
+def _with_median(rows: DataFrame, group: WindowSpec, column: str, name: str) -> DataFrame:
+    """Add the exact median of the money in ``column`` to each row of a group, which the calendar bounds."""
+    amount = Money.of(column)
+    from_middle = 2 * F.row_number().over(group.orderBy(amount.sort_key())) - F.count("*").over(group) - 1
+    median = amount.when(F.abs("from_middle") <= 1).each(lambda term: F.avg(term).over(group))
+    return rows.withColumn("from_middle", from_middle).select(*rows.columns, median.alias(name))

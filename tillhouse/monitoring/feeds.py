@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import ratio, sum_where
+from tillhouse.functions.money import Money
 from tillhouse.functions.sales import is_sale, sales_revenue, with_finite_amount
 from tillhouse.operators.ordering import OrderedGroups
 from tillhouse.operators.skew import lookup
@@ -31,18 +31,18 @@ def overcounted_revenue(bronze: DataFrame) -> DataFrame:
     repeated_ids = materialize(repeated_values(sales, "order_id").select("order_id"))
     copies = materialize(lookup(sales, repeated_ids, "order_id", "semi"))
     # What is counted too often is all copies less the latest of each order.
-    weight, revenue = F.col("weight"), F.col("revenue")
-    reported, overcounted = sum_where(weight == 0, revenue), F.sum(weight * revenue)
+    weight, revenue = F.col("weight"), Money.of("revenue")
+    reported, overcounted = revenue.when(weight == 0).sum(), (revenue.when(weight != 0) * weight).sum()
     return (
         by_month(sales, weight=0)
         .unionByName(by_month(copies, weight=1))
         .unionByName(by_month(latest_rows(copies), weight=-1))
         .groupBy("city", "order_month")
         .agg(
-            reported.cast("double").alias("reported_revenue"),
+            reported.double().alias("reported_revenue"),
             F.sum(weight * F.col("sales")).alias("superseded_sales"),
-            overcounted.cast("double").alias("overcounted_revenue"),
-            ratio(overcounted, reported).alias("overcounted_share"),
+            overcounted.double().alias("overcounted_revenue"),
+            overcounted.share_of(reported).alias("overcounted_share"),
         )
     )
 

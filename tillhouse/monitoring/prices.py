@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import divide_to_cents, exact, finite, multiply_to_cents, sale_value
+from tillhouse.functions.money import divide_to_cents, exact, finite, is_huge, sale_value, value_of_difference
 from tillhouse.functions.planning import computed_once
 from tillhouse.operators.skew import lookup
 from tillhouse.silver.cleaning import clean_sales
@@ -23,13 +23,12 @@ def side_of_band(price: str = "amount") -> Column:
 def price_violations(bronze: DataFrame, known_products: DataFrame) -> DataFrame:
     """The sales outside their band, with the ``price_limit`` they break and the ``value_gap`` that makes."""
     limit = F.when(F.col("side") == "low", F.col("min_price")).otherwise(F.col("max_price"))
-    gap = multiply_to_cents(F.abs(exact(F.col("amount")) - exact(F.col("price_limit"))), F.col("quantity"))
     return (
         sales_with_price_band(bronze, known_products)
         .withColumn("side", side_of_band())
         .where(F.col("side").isNotNull())
         .select("order_id", "product", "amount", "quantity", "side", limit.alias("price_limit"))
-        .withColumn("value_gap", gap.cast("double"))
+        .withColumn("value_gap", value_of_difference(F.col("amount"), F.col("price_limit"), F.col("quantity")))
     )
 
 
@@ -39,13 +38,14 @@ def slipped_decimal_points(bronze: DataFrame, known_products: DataFrame) -> Data
     Each comes with that ``proposed_amount`` and the ``value_change`` that accepting it would make.
     """
     amount, quantity, proposed, ten = F.col("amount"), F.col("quantity"), F.col("proposed_amount"), F.lit(10)
-    shifted = F.when(F.col("side") == "low", sale_value(amount, ten)).otherwise(divide_to_cents(exact(amount), ten))
-    value_change = (sale_value(proposed, quantity) - sale_value(amount, quantity)).cast("double")
+    tenth = F.when(is_huge(amount, ten), amount / 10).otherwise(divide_to_cents(exact(amount), ten).cast("double"))
+    shifted = F.when(F.col("side") == "low", sale_value(amount, ten).double()).otherwise(tenth)
+    value_change = (sale_value(proposed, quantity) - sale_value(amount, quantity)).double()
     return (
         sales_with_price_band(bronze, known_products)
         .withColumn("side", side_of_band())
         .where(F.col("side").isNotNull())
-        .withColumn("proposed_amount", computed_once(shifted.cast("double")))
+        .withColumn("proposed_amount", computed_once(shifted))
         .where((proposed > 0) & side_of_band("proposed_amount").isNull())
         .select("order_id", "product", quantity, amount, proposed, value_change.alias("value_change"))
     )

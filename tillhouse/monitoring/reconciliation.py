@@ -33,9 +33,9 @@ def losses_by_layer(bronze: DataFrame) -> DataFrame:
             F.count("*").alias("bronze_rows"),
             F.count_if(~in_silver).alias("dropped_rows"),
             F.count_if(in_silver).alias("silver_rows"),
-            revenue_where(in_silver).cast("double").alias("silver_revenue"),
+            revenue_where(in_silver).double().alias("silver_revenue"),
             F.count_if(in_star).alias("star_rows"),
-            revenue_where(in_star).cast("double").alias("star_revenue"),
+            revenue_where(in_star).double().alias("star_revenue"),
         )
     )
 
@@ -45,12 +45,12 @@ def star_against_totals(warehouse: Namespace, models: Namespace) -> DataFrame:
     facts = (
         models.table(FACT_TABLE)
         .groupBy("city_id")
-        .agg(F.count("*").alias("fact_rows"), sum_of_values(F.col("total_value")).cast("double").alias("fact_revenue"))
+        .agg(F.count("*").alias("fact_rows"), sum_of_values(F.col("total_value")).double().alias("fact_revenue"))
     )
     totals = (
         warehouse.table(TOTALS_TABLE)
         .groupBy(F.col("city").alias("city_name"))
-        .agg(sum_of_values(F.col("total_revenue")).cast("double").alias("summary_revenue"))
+        .agg(sum_of_values(F.col("total_revenue")).double().alias("summary_revenue"))
     )
     cities = models.table("dim_city").dropna().join(facts, "city_id", "left").join(totals, "city_name", "left")
     return cities.select("city_id", "city_name", "fact_rows", "fact_revenue", "summary_revenue")

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import Money, or_zero
 from tillhouse.operators.skew import hot_key_condition
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-Totals = dict[str, int | Decimal]
+Totals = dict[str, int | float | Decimal]
 
 _RANGE = "_range"
+_SERIAL = "_serial"
 _SUMMARY = "_summary"
 _CARRIED = "_carried"
 
@@ -55,7 +56,7 @@ def with_running_totals(
 ) -> tuple[DataFrame, Totals]:
     """Add the running total of each of ``values`` over the whole table, and return the grand totals too.
 
-    ``order_by`` must tell all rows apart. The values are integers or decimals and never null.
+    ``order_by`` must tell all rows apart. The values are numbers and never null.
     """
     ranged = _cut_into_ranges(rows, order_by)
     starts, totals = _range_starts(ranged, values)
@@ -66,6 +67,17 @@ def with_running_totals(
     return one_range_per_task.withColumns(running).drop(_RANGE), totals
 
 
+def ranked_by_money(rows: DataFrame, column: str, tie_breaker: str) -> tuple[DataFrame, int, Money]:
+    """Add each row's ``place`` from the largest amount down and the money ``so_far``. Also return their last values."""
+    amount = Money.of(column)
+    ranked, totals = with_running_totals(
+        rows, [amount.sort_key().desc(), tie_breaker], place=F.lit(1), exact=amount.exact, huge=amount.huge
+    )
+    so_far = Money(F.col("exact"), F.col("huge")).alias("so_far")
+    total = Money.from_terms(totals["exact"], totals["huge"])
+    return ranked.select(*rows.columns, "place", so_far), totals["place"], total
+
+
 def with_dense_key(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 without gaps, in a new first column. ``order_by`` must tell all rows apart.
 
@@ -94,14 +106,15 @@ class OrderedGroups:
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut the hot groups into ranges.
 
-        Rows that tie in the order must be exact copies, and copies must not matter to the caller:
-        no range can divide them, so in hot groups they are collapsed into one.
+        All rows are kept. Those that tie in the order must be exact copies; a serial number lets the
+        ranges divide even them.
         """
         ordinary = rows.withColumn(_RANGE, F.lit(None).cast("int"))
         is_hot = hot_key_condition(rows, self.group_by)
         if is_hot is None:
             return ordinary
-        hot = _cut_into_ranges(rows.where(is_hot).distinct(), [*self.group_by, *self.order_by])
+        numbered = materialize(rows.where(is_hot).withColumn(_SERIAL, F.monotonically_increasing_id()))
+        hot = _cut_into_ranges(numbered, [*self.group_by, *self.order_by, _SERIAL]).drop(_SERIAL)
         return ordinary.where(~is_hot).unionByName(hot)
 
     def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, month_number, month_start
-from tillhouse.functions.money import MONEY, or_zero, ratio
+from tillhouse.functions.money import Money, or_zero, ratio
 from tillhouse.functions.sales import sales_revenue
-from tillhouse.operators.ordering import with_running_totals
+from tillhouse.operators.ordering import ranked_by_money
 from tillhouse.operators.quantiles import value_at, with_positions
 from tillhouse.silver.cleaning import clean_sales, customer_sales
 from tillhouse.sources.scratch import materialize
@@ -44,9 +44,14 @@ def rfm_scores(bronze: DataFrame) -> DataFrame:
         )
     )
     customers = with_recency(figures, "recency_days")
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    monetary = Money.of("monetary")
+    merits = {
+        "r_score": Money.from_terms(-F.col("recency_days")).sort_key(),
+        "f_score": Money.from_terms(F.col("frequency")).sort_key(),
+        "m_score": monetary.sort_key(),
+    }
     histogram = (
-        customers.unpivot([], [merit.cast(MONEY).alias(score) for score, merit in merits.items()], "score", "value")
+        customers.unpivot([], [merit.alias(score) for score, merit in merits.items()], "score", "value")
         .groupBy("score", "value")
         .agg(F.count("*").alias("occurrences"))
     )
@@ -55,11 +60,12 @@ def rfm_scores(bronze: DataFrame) -> DataFrame:
     cut_points = dict(placed.groupBy("score").agg(F.array(*map(value_at, fifths))).collect())
 
     def scored(score: str) -> Column:
-        beaten = ((merits[score] > F.lit(cut)).cast("long") for cut in cut_points.get(score, ()))
-        return reduce(add, beaten, F.lit(1).cast("long")).alias(score)
+        key_type = histogram.schema["value"].dataType
+        cuts = (F.struct(*map(F.lit, cut)).cast(key_type) for cut in cut_points.get(score, ()))
+        return reduce(add, ((merits[score] > cut).cast("long") for cut in cuts), F.lit(1).cast("long")).alias(score)
 
-    monetary = F.col("monetary").cast("double")
-    return customers.select("customer_id", "recency_days", "frequency", monetary, *map(scored, merits))
+    spending = monetary.double().alias("monetary")
+    return customers.select("customer_id", "recency_days", "frequency", spending, *map(scored, merits))
 
 
 def cohort_retention(bronze: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
         .agg(sales_revenue().alias("revenue"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast("double").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), Money.of("revenue").sum().double().alias("revenue"))
         .withColumn("cohort_size", F.first("active_customers").over(first_month))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "revenue")
@@ -132,15 +138,15 @@ def purchase_gaps(bronze: DataFrame) -> DataFrame:
 
 def revenue_deciles(bronze: DataFrame) -> DataFrame:
     """The customers in ten equal groups from the highest spending down, with each group's part of the revenue."""
-    revenue = F.col("revenue")
+    revenue = Money.of("revenue")
     sales = clean_sales(bronze).dropna(subset="customer_id")
     customers = sales.groupBy("customer_id").agg(sales_revenue().alias("revenue"))
-    ranked, totals = with_running_totals(customers, [revenue.desc(), "customer_id"], place=F.lit(1), so_far=revenue)
-    decile = 1 + F.floor(ratio(10 * (F.col("place") - 1), F.lit(totals["place"])))
+    ranked, count, total = ranked_by_money(customers, "revenue", "customer_id")
+    decile = 1 + F.floor(ratio(10 * (F.col("place") - 1), F.lit(count)))
     return ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("customers"),
-        F.sum(revenue).cast("double").alias("revenue"),
-        F.min(revenue).cast("double").alias("min_revenue"),
-        F.max(revenue).cast("double").alias("max_revenue"),
-        ratio(F.max("so_far"), F.lit(totals["so_far"])).alias("cumulative_share"),
+        revenue.sum().double().alias("revenue"),
+        F.min(revenue.double()).alias("min_revenue"),
+        F.max(revenue.double()).alias("max_revenue"),
+        F.max(Money.of("so_far").share_of(total)).alias("cumulative_share"),
     )

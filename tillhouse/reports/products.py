@@ -1,18 +1,16 @@
 """How products sell and at what prices."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import divide_to_cents, ratio
+from tillhouse.functions.money import Money, ratio
 from tillhouse.functions.sales import sales_revenue
-from tillhouse.operators.ordering import with_running_totals
+from tillhouse.operators.ordering import ranked_by_money
 from tillhouse.operators.quantiles import interpolated_quantile, with_positions
 from tillhouse.silver.cleaning import clean_sales, dated_sales
 
-CLASS_A_SHARE = Decimal("0.80")
-CLASS_B_SHARE = Decimal("0.95")
+CLASS_A_PERCENT = 80
+CLASS_B_PERCENT = 95
 
 
 def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
@@ -21,16 +19,17 @@ def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
     The quarter's total rides along as an extra first row. That way Spark can drop all but the first
     few rows of each group before the shuffle, which a window sum over all products would prevent.
     """
-    quarter = ["city", "quarter_start"]
+    quarter, revenue = ["city", "quarter_start"], Money.of("revenue")
     products = (
         dated_sales(bronze)
         .dropna(subset=["city", "product"])
         .groupBy("city", F.trunc("order_date", "quarter").alias("quarter_start"), "product")
         .agg(sales_revenue().alias("revenue"), F.sum("quantity").alias("units"))
         .groupingSets([quarter, [*quarter, "product"]], *quarter, "product")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+        .agg(revenue.sum().alias("revenue"), F.sum("units").alias("units"))
     )
-    total_then_best = Window.partitionBy(*quarter).orderBy(F.desc("revenue"), F.asc_nulls_first("product"))
+    total_then_best = Window.partitionBy(*quarter).orderBy(revenue.sort_key().desc(), F.asc_nulls_first("product"))
+    total = revenue.each(lambda term: F.first(term).over(total_then_best))
     return (
         products.withColumn("place", F.row_number().over(total_then_best))
         .where(F.col("place") <= top + 1)
@@ -38,9 +37,9 @@ def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
             *quarter,
             (F.col("place") - 1).cast("long").alias("product_rank"),
             "product",
-            F.col("revenue").cast("double"),
+            revenue.double().alias("revenue"),
             "units",
-            ratio(F.col("revenue"), F.first("revenue").over(total_then_best)).alias("revenue_share"),
+            revenue.share_of(total).alias("revenue_share"),
         )
         .where(F.col("product_rank") > 0)
     )
@@ -48,17 +47,16 @@ def best_sellers(bronze: DataFrame, top: int = 3) -> DataFrame:
 
 def abc_classes(bronze: DataFrame) -> DataFrame:
     """Products by descending revenue. Class A lasts until 80% of it is reached, B until 95%, and C is the rest."""
-    revenue = F.col("revenue")
+    revenue, so_far = Money.of("revenue"), Money.of("so_far")
     products = clean_sales(bronze).dropna(subset="product").groupBy("product").agg(sales_revenue().alias("revenue"))
-    ranked, totals = with_running_totals(products, [revenue.desc(), "product"], revenue_rank=F.lit(1), so_far=revenue)
-    total, earlier = F.lit(totals["so_far"]), F.col("so_far") - revenue
-    abc_class = F.when(earlier < total * CLASS_A_SHARE, "A").when(earlier < total * CLASS_B_SHARE, "B").otherwise("C")
+    ranked, _, total = ranked_by_money(products, "revenue", "product")
+    is_a, is_b = ((so_far - revenue) * 100 < total * percent for percent in (CLASS_A_PERCENT, CLASS_B_PERCENT))
     return ranked.select(
         "product",
-        revenue.cast("double"),
-        "revenue_rank",
-        ratio(F.col("so_far"), total).alias("cumulative_share"),
-        abc_class.alias("abc_class"),
+        revenue.double().alias("revenue"),
+        F.col("place").alias("revenue_rank"),
+        so_far.share_of(total).alias("cumulative_share"),
+        F.when(is_a, "A").when(is_b, "B").otherwise("C").alias("abc_class"),
     )
 
 
@@ -99,15 +97,15 @@ def price_volume_bridge(bronze: DataFrame) -> DataFrame:
         .withColumns({f"prior_{name}": F.lag(name).over(years) for name in ("year", "units", "revenue")})
         .where(F.col("prior_year") == F.col("year") - 1)
     )
-    revenue, prior_revenue, prior_units = F.col("revenue"), F.col("prior_revenue"), F.col("prior_units")
-    volume_effect = divide_to_cents((F.col("units") - prior_units) * prior_revenue, prior_units)
+    revenue, prior_revenue, prior_units = Money.of("revenue"), Money.of("prior_revenue"), F.col("prior_units")
+    volume_effect = (prior_revenue * (F.col("units") - prior_units)).divided_by(prior_units)
     return compared.select(
         "product",
         "year",
         prior_units,
         "units",
-        prior_revenue.cast("double"),
-        revenue.cast("double"),
-        volume_effect.cast("double").alias("volume_effect"),
-        (revenue - prior_revenue - volume_effect).cast("double").alias("price_effect"),
+        prior_revenue.double().alias("prior_revenue"),
+        revenue.double().alias("revenue"),
+        volume_effect.double().alias("volume_effect"),
+        (revenue - prior_revenue - volume_effect).double().alias("price_effect"),
     )

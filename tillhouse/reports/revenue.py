@@ -6,12 +6,12 @@ bounds its partitions, however much one city or customer sells.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bits import single_bit
 from tillhouse.functions.dates import day_name, month_number, month_start
-from tillhouse.functions.money import or_zero, ratio, sum_where
+from tillhouse.functions.money import Money, or_zero, ratio, sum_where
 from tillhouse.functions.sales import ORDER_SIZES, sales_revenue
 from tillhouse.operators.skew import lookup
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
@@ -25,37 +25,43 @@ def revenue_cube(bronze: DataFrame) -> DataFrame:
 
     ``rollup_level`` adds 4, 2 and 1 for year, city and product being summed over, which tells a
     subtotal from a group whose value is null. Sums add up from the finest cells. Customers do not,
-    so they are counted apart, as bits in words of 64 neighbouring ids: merging words counts each
-    customer once, and the subtotals shuffle a word where they would shuffle up to 64 ids.
+    so they are counted as bits in words of 64 neighbouring ids: merging words counts each customer
+    once. The sales are read and aggregated once, by cell and word, and only that is expanded.
     """
     cell = ["year", "city", "product"]
-    sales = typed_sales(bronze).withColumn("year", F.year("order_date").cast("long"))
-    sums = [F.sum(name).alias(name) for name in ("revenue", "units", "sale_count")]
-    cells = sales.groupBy(*cell).agg(
-        sales_revenue().alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count")
+    words = materialize(
+        typed_sales(bronze)
+        .withColumn("year", F.year("order_date").cast("long"))
+        .groupBy(*cell, F.shiftright("customer_id", 6).alias("word_no"))
+        .agg(
+            sales_revenue().alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count("*").alias("sale_count"),
+            F.bit_or(single_bit(F.col("customer_id"))).alias("word"),
+        )
     )
+    sums = [Money.of("revenue").sum().alias("revenue"), *(F.sum(name).alias(name) for name in ("units", "sale_count"))]
     subsets = [[*kept, "word_no"] for size in range(len(cell) + 1) for kept in combinations(cell, size)]
-    customers = (
-        sales.dropna(subset="customer_id")
-        .select(*cell, F.shiftright("customer_id", 6).alias("word_no"), single_bit(F.col("customer_id")).alias("bit"))
-        .groupingSets(subsets, "word_no", *cell)
-        .agg(F.grouping_id().alias("rollup_level"), F.bit_count(F.bit_or("bit")).alias("customers"))
+    customers = words.groupingSets(subsets, "word_no", *cell).agg(
+        F.grouping_id().alias("rollup_level"), F.bit_count(F.bit_or("word")).alias("customers")
     )
     return (
-        cells.cube(*cell)
+        words.groupBy(*cell)
+        .agg(*sums)
+        .cube(*cell)
         .agg(F.grouping_id().alias("rollup_level"), *sums)
         .unionByName(customers, allowMissingColumns=True)
         .groupBy("rollup_level", *cell)
         .agg(*sums, or_zero(F.sum("customers")).alias("customers"))
-        .withColumn("revenue", F.col("revenue").cast("double"))
+        .withColumn("revenue", Money.of("revenue").double())
     )
 
 
 def monthly_growth(bronze: DataFrame) -> DataFrame:
     """Each city's monthly revenue beside that of one and twelve calendar months earlier, zero if there was none."""
     months = Window.partitionBy("city").orderBy(month_number("order_month"))
-    revenue = F.col("revenue")
-    prior_month, prior_year = (or_zero(F.sum(revenue).over(months.rangeBetween(-back, -back))) for back in (1, 12))
+    revenue = Money.of("revenue")
+    prior_month, prior_year = (revenue.sum(over=months.rangeBetween(-back, -back)) for back in (1, 12))
     return (
         dated_sales(bronze)
         .groupBy("city", month_start("order_date").alias("order_month"))
@@ -63,11 +69,11 @@ def monthly_growth(bronze: DataFrame) -> DataFrame:
         .select(
             "city",
             "order_month",
-            revenue.cast("double"),
-            prior_month.cast("double").alias("prior_month_revenue"),
-            prior_year.cast("double").alias("prior_year_revenue"),
-            ratio(revenue - prior_month, prior_month).alias("month_growth"),
-            ratio(revenue - prior_year, prior_year).alias("year_growth"),
+            revenue.double().alias("revenue"),
+            prior_month.double().alias("prior_month_revenue"),
+            prior_year.double().alias("prior_year_revenue"),
+            (revenue - prior_month).share_of(prior_month).alias("month_growth"),
+            (revenue - prior_year).share_of(prior_year).alias("year_growth"),
         )
     )
 
@@ -78,7 +84,7 @@ def moving_totals(bronze: DataFrame) -> DataFrame:
     Customers are not copied into 28 windows each. A purchase adds one to a running count, and takes
     it off again 28 days later or at the customer's next purchase, whichever comes first.
     """
-    day = F.col("order_date")
+    day, revenue = F.col("order_date"), Money.of("revenue")
     next_visit = F.lead(day).over(Window.partitionBy("city", "customer_id").orderBy(day))
     visits = (
         dated_sales(bronze)
@@ -94,34 +100,27 @@ def moving_totals(bronze: DataFrame) -> DataFrame:
     events = (
         visits.select("city", F.inline(F.array(arrives, leaves)))
         .groupBy("city", "event_day")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("joined").alias("joined"))
+        .agg(revenue.each(F.sum).alias("revenue"), F.sum("joined").alias("joined"))
     )
 
     city, event_day = Window.partitionBy("city"), F.col("event_day")
-    last_sale = F.max(F.when(F.col("revenue").isNotNull(), event_day)).over(city)
+    last_sale = F.max(F.when(revenue.exact.isNotNull(), event_day)).over(city)
     next_event = F.lead(event_day).over(city.orderBy(event_day))
     calendar = (
         events.withColumn("quiet_until", F.least(F.date_sub(next_event, 1), last_sale))
         .where(event_day <= F.col("quiet_until"))
         .withColumn("order_date", F.explode(F.sequence(event_day, "quiet_until")))
-        .select("city", day, *(or_zero(F.when(day == event_day, F.col(n))).alias(n) for n in ("revenue", "joined")))
+        .select("city", day, *(F.when(day == event_day, F.col(name)).alias(name) for name in ("revenue", "joined")))
     )
     days = city.orderBy(day)
-    to_date = calendar.withColumns(
-        {"to_date": F.sum("revenue").over(days), "customers_28d": F.sum("joined").over(days)}
-    )
-
-    def since(days_back: int) -> Column:
-        return (F.col("to_date") - or_zero(F.lag("to_date", days_back).over(days))).cast("double")
-
-    return to_date.select(
+    return calendar.select(
         "city",
         day,
-        F.col("revenue").cast("double"),
-        since(7).alias("revenue_7d"),
-        since(28).alias("revenue_28d"),
-        F.sum("revenue").over(Window.partitionBy("city", F.year(day)).orderBy(day)).cast("double").alias("revenue_ytd"),
-        "customers_28d",
+        or_zero(revenue.double()).alias("revenue"),
+        revenue.sum(over=days.rowsBetween(-6, 0)).double().alias("revenue_7d"),
+        revenue.sum(over=days.rowsBetween(-27, 0)).double().alias("revenue_28d"),
+        revenue.sum(over=Window.partitionBy("city", F.year(day)).orderBy(day)).double().alias("revenue_ytd"),
+        F.sum("joined").over(days).alias("customers_28d"),
     )
 
 
@@ -136,7 +135,7 @@ def weekday_size_mix(bronze: DataFrame) -> DataFrame:
         .agg(
             *(sum_where(is_it, F.col("sales")).alias(f"{size}_sales") for size, is_it in has_size.items()),
             *(
-                sum_where(is_it, F.col("revenue")).cast("double").alias(f"{size}_revenue")
+                Money.of("revenue").when(is_it).sum().double().alias(f"{size}_revenue")
                 for size, is_it in has_size.items()
             ),
         )
@@ -153,14 +152,14 @@ def category_mix_by_province(bronze: DataFrame, known_cities: DataFrame, known_p
     sales = lookup(sales, known_products.select("product", "category"), "product")
     cells = materialize(sales.groupBy("province", "category").agg(sales_revenue().alias("revenue")))
 
-    revenue = F.col("revenue")
-    total = F.lit(cells.agg(F.sum(revenue)).first()[0])
-    province_share = ratio(revenue, F.sum(revenue).over(Window.partitionBy("province")))
-    category_share = ratio(F.sum(revenue).over(Window.partitionBy("category")), total)
+    revenue = Money.of("revenue")
+    total = Money.from_terms(*cells.agg(revenue.sum().alias("total")).first().total)
+    province_share = revenue.share_of(revenue.sum(over=Window.partitionBy("province")))
+    category_share = revenue.sum(over=Window.partitionBy("category")).share_of(total)
     return cells.select(
         "province",
         "category",
-        revenue.cast("double"),
+        revenue.double().alias("revenue"),
         province_share.alias("province_share"),
         ratio(province_share, category_share).alias("mix_index"),
     )

@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
+    # An overflow must be an error and never a silent null.
+    "spark.sql.ansi.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates several hundred classes, and a reused one is already compiled to machine code.

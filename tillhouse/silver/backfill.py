@@ -30,7 +30,7 @@ def day_summary(spark: SparkSession, path: str) -> DataFrame:
     return (
         read_dataset(spark, path, _SCHEMA)
         .groupBy(F.col(_DAY).alias("order_date"), "origin")
-        .agg(F.count("*").alias("row_count"), sales_revenue().cast("double").alias("revenue"))
+        .agg(F.count("*").alias("row_count"), sales_revenue().double().alias("revenue"))
     )
 
 

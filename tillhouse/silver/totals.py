@@ -4,19 +4,20 @@ They are kept as exact sums that can be added and subtracted, and are only round
 So the batch job, the incremental refresh and the stream share one definition and agree to the cent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import divide_to_cents, sum_of_prices
+from tillhouse.functions.money import Money, is_huge, sum_of_prices
 from tillhouse.functions.sales import sales_revenue
 
 _GROUP = ("city", "product")
-_SUMS = ("revenue", "price_sum", "total_quantity", "order_count", "sale_count")
+_AMOUNTS = ("revenue", "price_sum")
+_COUNTS = ("total_quantity", "order_count", "sale_count")
 
 
-def exact_sums(clean: DataFrame) -> DataFrame:
+def exact_sums(clean: DataFrame, *more_keys: Column) -> DataFrame:
     """The additive figures of each city and product among clean sales. Null is a value of either."""
-    return clean.groupBy(*_GROUP).agg(
+    return clean.groupBy(*_GROUP, *more_keys).agg(
         sales_revenue().alias("revenue"),
         sum_of_prices(F.col("amount")).alias("price_sum"),
         F.sum("quantity").alias("total_quantity"),
@@ -25,28 +26,47 @@ def exact_sums(clean: DataFrame) -> DataFrame:
     )
 
 
-def combine_sums(sums: DataFrame) -> DataFrame:
-    """Add up rows of exact sums to one per city and product. Groups without a sale left disappear."""
-    return sums.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS)).where(F.col("sale_count") > 0)
+def adjustable_sums(clean: DataFrame) -> DataFrame:
+    """Exact sums in which each absurdly large sale has a row of its own, so that taking it back leaves no trace."""
+    amount, quantity = F.col("amount"), F.col("quantity")
+    return exact_sums(clean, F.when(is_huge(amount, quantity), F.concat_ws(" x ", amount, quantity)).alias("huge_sale"))
 
 
 def adjust_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """``sums`` after some clean sales were added and others removed."""
-    taken_back = exact_sums(removed).select(*_GROUP, *((-F.col(name)).alias(name) for name in _SUMS))
-    return combine_sums(sums.unionByName(exact_sums(added)).unionByName(taken_back))
+    """Adjustable ``sums`` after some clean sales were added and others removed."""
+    taken_back = adjustable_sums(removed).withColumns(
+        {name: Money.of(name).each(F.negative).alias(name) for name in _AMOUNTS}
+        | {name: F.negative(name) for name in _COUNTS}
+    )
+    return _combined(sums.unionByName(adjustable_sums(added)).unionByName(taken_back), *_GROUP, "huge_sale")
 
 
 def present(sums: DataFrame) -> DataFrame:
     """The published totals. ``avg_price`` is the mean price per transaction, not revenue over units."""
-    return sums.select(
-        *_GROUP,
-        F.col("revenue").cast("double").alias("total_revenue"),
-        divide_to_cents(F.col("price_sum"), F.col("sale_count")).cast("double").alias("avg_price"),
-        "total_quantity",
-        "order_count",
-    )
+    revenue = Money.of("revenue").double().alias("total_revenue")
+    return sums.select(*_GROUP, revenue, _average_price(), "total_quantity", "order_count")
+
+
+def present_adjustable(sums: DataFrame) -> DataFrame:
+    return present(_combined(sums, *_GROUP))
+
+
+def average_prices(sums: DataFrame) -> DataFrame:
+    """Each ``product`` with its ``avg_price`` over all cities."""
+    return _combined(sums, "product").select("product", _average_price())
 
 
 def city_product_totals(clean: DataFrame) -> DataFrame:
     """Revenue, average price, units and orders per city and product. A sale without an id is no order."""
     return present(exact_sums(clean))
+
+
+def _average_price() -> Column:
+    return Money.of("price_sum").divided_by(F.col("sale_count")).double().alias("avg_price")
+
+
+def _combined(sums: DataFrame, *keys: str) -> DataFrame:
+    """Add up rows of exact sums. Groups without a sale left disappear."""
+    amounts = (Money.of(name).sum().alias(name) for name in _AMOUNTS)
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return sums.groupBy(*keys).agg(*amounts, *counts).where(F.col("sale_count") > 0)

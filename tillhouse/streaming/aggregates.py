@@ -25,9 +25,9 @@ def keep_weekly_revenue(bronze: DataFrame, target: StreamTarget, days_to_close:
     is_late = F.datediff(arrival_day(), "week_start") >= days_to_close
     weeks = sales.groupBy("city", "week_start").agg(
         F.count_if(~is_late).alias("sale_count"),
-        revenue_where(~is_late).cast("double").alias("revenue"),
+        revenue_where(~is_late).double().alias("revenue"),
         F.count_if(is_late).alias("late_sales"),
-        revenue_where(is_late).cast("double").alias("late_revenue"),
+        revenue_where(is_late).double().alias("late_revenue"),
     )
     weekly = target.keep_current("weekly_revenue", weeks, lambda figures: figures)
     late = target.append("late_sales", sales.where(is_late))

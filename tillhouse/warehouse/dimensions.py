@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name
-from tillhouse.functions.money import divide_to_cents, or_zero, sum_of_prices
+from tillhouse.functions.money import or_zero, sum_of_prices
 from tillhouse.functions.sales import sales_revenue
 from tillhouse.operators.ordering import with_dense_key
+from tillhouse.silver.totals import average_prices
 
 
 def city_dimension(sales: DataFrame) -> DataFrame:
@@ -24,15 +25,27 @@ def city_dimension(sales: DataFrame) -> DataFrame:
 
 def product_dimension(sales: DataFrame) -> DataFrame:
     """One row per product with a sale, with its mean price per transaction."""
-    avg_price = divide_to_cents(sum_of_prices(F.col("amount")), F.count("*")).cast("double")
+    avg_price = sum_of_prices(F.col("amount")).divided_by(F.count("*")).double()
     products = sales.groupBy(F.col("product").alias("product_name")).agg(avg_price.alias("avg_price"))
     return with_dense_key(products, ["product_name"], "product_id")
 
 
 def date_dimension(sales: DataFrame) -> DataFrame:
     """One row per day with a sale. ``order_date`` must be a date already."""
+    return with_date_parts(with_dense_key(sales.select("order_date").distinct(), ["order_date"], "date_id"))
+
+
+def with_average_prices(products: DataFrame, sums: DataFrame) -> DataFrame:
+    """The product dimension with the ``avg_price`` that some exact sums give, null where no sale is left."""
+    prices = average_prices(sums)
+    keys = products.select("product_id", "product_name")
+    return keys.join(prices, keys.product_name.eqNullSafe(prices.product), "left").drop("product")
+
+
+def with_date_parts(days: DataFrame) -> DataFrame:
+    """Add the year, month, day and weekday of ``order_date``."""
     day = F.col("order_date")
-    return with_dense_key(sales.select(day).distinct(), ["order_date"], "date_id").select(
+    return days.select(
         "*",
         *_as_longs(year=F.year(day), month=F.month(day), day=F.dayofmonth(day)),
         day_name(day).alias("day_of_week"),
@@ -45,7 +58,7 @@ def customer_dimension(sales: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("sale_count"),
-        sales_revenue().cast("double").alias("revenue"),
+        sales_revenue().double().alias("revenue"),
     )
     return with_dense_key(customers, ["customer_id"], "customer_key")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, multiply_to_cents, ratio, sum_of_values
+from tillhouse.functions.money import Money, sale_value, sum_of_values
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.catalog import Namespace
 from tillhouse.warehouse.star import FACT_TABLE
@@ -21,8 +21,8 @@ def monthly_city_sales(models: Namespace) -> DataFrame:
     facts = lookup(models.table(FACT_TABLE), models.table("dim_date").select("date_id", "year", "month"), "date_id")
     facts = lookup(facts, models.table("dim_product").select("product_id", "avg_price"), "product_id")
     facts = lookup(facts, models.table("dim_city"), "city_id")
-    revenue, has_product = F.col("revenue"), F.col("avg_price").isNotNull()
-    at_average_price = multiply_to_cents(exact(F.col("avg_price")), F.col("units"))
+    revenue, has_product = Money.of("revenue"), F.col("avg_price").isNotNull()
+    at_average_price = sale_value(F.col("avg_price"), F.col("units"))
     return (
         facts.groupBy("year", "month", "city_name", "avg_price")
         .agg(
@@ -34,7 +34,7 @@ def monthly_city_sales(models: Namespace) -> DataFrame:
         .agg(
             F.sum("sale_count").alias("sale_count"),
             F.sum("units").alias("units"),
-            F.sum(revenue).cast("double").alias("revenue"),
-            ratio(F.sum(F.when(has_product, revenue)), F.sum(at_average_price)).alias("price_index"),
+            revenue.sum().double().alias("revenue"),
+            revenue.when(has_product).sum().share_of(at_average_price.sum()).alias("price_index"),
         )
     )
