@@ -46,7 +46,7 @@ _ODD_VALUES = {
     ],
 }
 
-_ODD_LINES = [
+ODD_LINES = [
     None, "", " ", "\t", HEADER, ",,,,,,", '"","","","","","",""', "1,2,3", "1,2,a,b,1.5,1,2025-01-01,extra",
     '1,2,"open,b,1.5,1,2025-01-01', '1,2,str"ay,b,1.5,1,2025-01-01', '1,2,"a"x,b,1.5,1,2025-01-01',
     '1,2, "a",b,1.5,1,2025-01-01', "1,2,a,b,1.5,2.0,2025-01-01", "9223372036854775808,2,a,b,1.5,1,x",
@@ -84,6 +84,12 @@ def change(change_id: int, change_type: str, hour: int, **overrides) -> dict:
     return sale(change_id=change_id, change_type=change_type, changed_at=moment, **overrides)
 
 
+def request(request_id: int, customer_id: int | None) -> dict:
+    """A request for erasure. Those from number 5 on are made in 2026."""
+    moment = datetime(2025, 12, 27) + timedelta(days=request_id)
+    return {"request_id": request_id, "customer_id": customer_id, "requested_at": moment}
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[table]))
 
@@ -118,6 +124,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "sales_changes": _awkward_changes(chance, bronze),
         "sales_csv_lines": _awkward_lines(chance),
         "quality_rules": _awkward_rules(),
+        "erasure_requests": [request(*each) for each in enumerate([11, 12, 12, None, 999, 2**62, 7, 11, 40])],
     }
 
 
@@ -186,7 +193,7 @@ def _awkward_changes(chance: random.Random, bronze: list[dict]) -> list[dict]:
 def _awkward_lines(chance: random.Random) -> list[dict]:
     files = [
         [HEADER, *SOUND_LINES * 20, "", None, ",,,,,,"],
-        [HEADER, *SOUND_LINES, *_ODD_LINES],
+        [HEADER, *SOUND_LINES, *ODD_LINES],
         [HEADER],
         [HEADER, SOUND_LINES[0], " "],
         [HEADER, SOUND_LINES[0], HEADER],
@@ -197,6 +204,8 @@ def _awkward_lines(chance: random.Random) -> list[dict]:
         ['" Quantity ",till,order_id,ORDER_ID,,city', "2,x,7,y,,Avon", "2.5,x,8,9,,Avon", "2,x,7", "NA,,9,,,"],
         ["product,amount", "Cable,1.5", "Cable,2"],
         ["order_id", "7", " ", '""'],
+        [f"\ufeff{HEADER}", SOUND_LINES[0]],
+        [HEADER, '1,2,"carriage\rreturn",Avon,1.5,1,2025-01-01'],
     ]
     lines = [
         {"file_id": file_id, "line_no": file_id + 2 * place, "line_text": text}

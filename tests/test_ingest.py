@@ -4,15 +4,18 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
-from tests.made_up import HEADER, SOUND_LINES, frame, sale
+from tests.made_up import HEADER, ODD_LINES, SOUND_LINES, frame, sale
 from tillhouse.errors import MalformedExtractError
 from tillhouse.functions.csv_fields import NULL_MARKERS
 from tillhouse.ingest import exports, history, landing, lines
-from tillhouse.session import temporary_settings
+from tillhouse.session import run_side_by_side, temporary_settings
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.versioned import VersionedStore
+from tillhouse.streaming.ingest import ingest_landing_folder
+from tillhouse.streaming.sinks import StreamTarget
 
 SOUND_SALES = [
     (1, 2, "Cable", "Avon", 1.5, 1, "2025-01-01"),
@@ -38,10 +41,54 @@ def test_an_extract_is_typed_and_otherwise_unchanged(spark, tmp_path, line_end):
     assert rows_of(read_dataset(spark, str(tmp_path / "bronze"))) == in_order(SOUND_SALES + [[None] * 7] * len(markers))
 
 
-def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
-    extract = write_csv(tmp_path / "sales.csv", HEADER, '1,2,"two\nlines",Avon,1.5,1,2025-01-01')
-    exports.ingest_extract(spark, extract, str(tmp_path / "bronze"), multiline=True)
-    assert read_dataset(spark, str(tmp_path / "bronze")).first()["product"] == "two\nlines"
+def test_quoted_line_breaks_can_be_allowed_even_across_splits(spark, tmp_path):
+    products = ["two\nlines", f'\r\n\n{SOUND_LINES[0]}\n""', "one line"] * 30
+    records = (f'{number},2,"{product}",Avon,1.5,1,2025-01-01' for number, product in enumerate(products))
+    extract, bronze = write_csv(tmp_path / "sales.csv", HEADER, *records, line_end="\r\n"), str(tmp_path / "bronze")
+    with pytest.raises(MalformedExtractError):
+        exports.ingest_extract(spark, extract, bronze)
+    with temporary_settings(spark, SMALL_SPLITS):
+        exports.ingest_extract(spark, extract, bronze, multiline=True)
+    expected = [(number, product.replace('""', '"')) for number, product in enumerate(products)]
+    assert rows_of(read_dataset(spark, bronze).select("order_id", "product")) == expected
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, multiline):
+    extract, bronze = write_csv(tmp_path / "sales.csv", HEADER, *SOUND_LINES * 40), str(tmp_path / "bronze")
+    with temporary_settings(spark, SMALL_SPLITS):
+        assert exports.ingest_extract(spark, extract, bronze, multiline) == 200
+    assert len(read_dataset(spark, bronze).inputFiles()) > 4
+
+
+def test_all_ingests_agree_on_which_files_are_sound(spark, tmp_path):
+    rare_lines = ['2,2,a,b,1.5,,"2025-01-01', '1,2,"carriage\rreturn",b,1.5,1,x', "," * 1_200_000]
+    files = [[HEADER, SOUND_LINES[0], line or ""] for line in ODD_LINES + rare_lines]
+    files += [[header, SOUND_LINES[0]] for header in (HEADER.upper(), f"\ufeff{HEADER}", f'"{HEADER}"', "")]
+    folder = tmp_path / "landing"
+    paths = [write_csv(folder / f"sales_{number}.csv", *texts) for number, texts in enumerate(files)]
+    as_table = (
+        {"file_id": file_id, "line_no": line_no, "line_text": text}
+        for file_id, texts in enumerate(files)
+        for line_no, text in enumerate(texts)
+    )
+    faulty = {row.file_id for row in lines.malformed_lines(frame(spark, as_table, "sales_csv_lines")).collect()}
+    assert len(faulty) == len(files) - 5
+
+    def is_refused(number: int) -> bool:
+        try:
+            exports.ingest_extract(spark, paths[number], str(tmp_path / f"bronze_{number}"), multiline=number % 2 == 0)
+        except MalformedExtractError:
+            return True
+        return False
+
+    assert run_side_by_side(spark, is_refused, range(len(files))) == [number in faulty for number in range(len(files))]
+    loaded = exports.ingest_exports(spark, str(folder), str(tmp_path / "bronze"), str(tmp_path / "refused"))
+    assert {row.file_id for row in loaded.collect()} == set(range(len(files))) - faulty
+    streamed = ingest_landing_folder(str(folder), StreamTarget(spark, str(tmp_path / "stream"))).finish()
+    assert [row[2] for row in rows_of(streamed)] == [int(number in faulty) for number in range(len(files))]
+    reported = lines.malformed_lines(landing.read_numbered_lines(spark, str(folder)))
+    assert {row[0] for row in reported.select(landing.export_id(F.col("file_id"))).collect()} == faulty
 
 
 def test_a_faulty_extract_leaves_bronze_as_it_was(spark, tmp_path):

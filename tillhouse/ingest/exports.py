@@ -2,65 +2,38 @@
 
 import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MalformedExtractError
-from tillhouse.functions.csv_fields import STANDARD_HEADER, has_bad_number, is_plain_record, typed_sale
-from tillhouse.ingest.landing import export_id, export_name, place_in_file, scan_csv, scan_lines
-from tillhouse.ingest.lines import parse_records
+from tillhouse.ingest.landing import export_id, export_name, join_quoted_lines, place_in_file, quote_count, scan_lines
+from tillhouse.ingest.parsing import parse_files
 from tillhouse.operators.skew import lookup
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.datasets import store
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import ScratchTables
 
 logger = logging.getLogger(__name__)
 
-# How Spark's CSV reader words a wrong header, a wrong field count and broken quoting.
-_CSV_COMPLAINTS = ("CSV header", "MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD", "TextParsingException")
-
-# Refused files are scanned along with the others, and a line of garbage in one must not stop the job.
-_MAX_FIELDS_IN_A_LINE = 1_000_000
-
-
-def vet_files(spark: SparkSession, landing: str) -> DataFrame:
-    """For each ``file`` in ``landing``: its ``export``, whether it has a ``bad_header``, its ``malformed_lines``."""
-    text = F.col("line_text")
-    lines = scan_lines(spark.read, landing).withColumn("place", place_in_file())
-    suspects = parse_records(lines.withColumn("line_text", F.when(~is_plain_record(text), text)))
-    in_first_split = F.when(F.col("place.split_start") == 0, F.col("place.serial"))
-    files = suspects.groupBy("file").agg(
-        F.min_by(~text.eqNullSafe(STANDARD_HEADER), in_first_split).alias("bad_header"),
-        F.count_if((text != "") & F.col("reason").isNotNull()).alias("unparsed_lines"),
-    )
-    # The header is the one line of a sound file that does not parse as a record.
-    malformed = F.when(~F.col("bad_header"), F.col("unparsed_lines") - 1).otherwise(0)
-    export = export_name(spark, landing, F.col("file"))
-    return files.select("file", export.alias("export"), "bad_header", malformed.alias("malformed_lines"))
+_LOGGED_REFUSALS = 1000
 
 
 def ingest_exports(spark: SparkSession, landing: str, bronze_path: str, refusals_path: str) -> DataFrame:
     """Replace Bronze with the exports in ``landing``, each whole or not at all, and return it as stored.
 
     An export with another header than the standard one, or with any malformed record, is refused.
-    Refusals are logged and stored at ``refusals_path``.
+    All refusals are stored at ``refusals_path``, and the first thousand are also logged.
     """
-    files = materialize(vet_files(spark, landing))
-    faulty = files.where(F.col("bad_header") | (F.col("malformed_lines") > 0)).groupBy("export")
-    refusals = store(
-        faulty.agg(F.bool_or("bad_header").alias("bad_header"), F.sum("malformed_lines").alias("malformed_lines")),
-        refusals_path,
-    )
-    for refusal in refusals.toLocalIterator():
-        fault = "a bad header" if refusal.bad_header else f"{refusal.malformed_lines} malformed line(s)"
-        logger.warning("Refused %s: it has %s", refusal.export, fault)
-
-    accepted = files.join(refusals, "export", "anti").select("file", export_id(F.col("export")).alias("file_id"))
-    records = scan_csv(spark, landing, maxColumns=_MAX_FIELDS_IN_A_LINE)
-    records = lookup(records.withColumn("file", F.col("_metadata.file_path")), accepted, "file", "inner")
-    bronze = store(records.select("file_id", *typed_sale()), bronze_path)
+    with ScratchTables() as scratch:
+        parsed = parse_files(_placed_lines(spark, landing), scratch)
+        files = parsed.files.withColumn("export", export_name(spark, landing, F.col("file")))
+        faults = F.bool_or("bad_header").alias("bad_header"), F.sum("malformed_lines").alias("malformed_lines")
+        refusals = store(files.where(_is_faulty()).groupBy("export").agg(*faults), refusals_path)
+        for refusal in refusals.take(_LOGGED_REFUSALS):
+            logger.warning("Refused %s: it has %s", refusal.export, _fault_of(refusal))
+
+        accepted = files.join(refusals, "export", "anti").select("file", export_id(F.col("export")).alias("file_id"))
+        bronze = store(lookup(parsed.sales, accepted, "file", "inner").select("file_id", *SALE_COLUMNS), bronze_path)
     _report_load(bronze, bronze_path)
     return bronze
 
@@ -69,23 +42,39 @@ def ingest_extract(spark: SparkSession, csv_path: str, bronze_path: str, multili
     """Replace Bronze with one extract, in one file or many, and return its number of rows.
 
     A partial extract would pass for the whole, so any fault raises :class:`MalformedExtractError`
-    and leaves Bronze as it was. ``multiline`` allows line breaks in quoted text, at the price of
-    reading each file in one task.
+    and leaves Bronze as it was. ``multiline`` allows line breaks in quoted text; an extract that
+    really has some takes longer, because its lines must be joined first.
     """
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
-    records = scan_csv(spark, csv_path, multiLine=multiline, **strict)
-    typed = records.select("*", *typed_sale())
-    # Counting every field makes the reader parse whole records, which it needs to check their width.
-    census = typed.agg(F.count_if(has_bad_number()), *map(F.count, records.columns))
-    try:
-        bad_numbers = census.first()[0]
-    except (Py4JJavaError, PySparkException) as error:
-        if any(complaint in str(error) for complaint in _CSV_COMPLAINTS):
-            raise MalformedExtractError(f"{csv_path} has a wrong header, field count or quoting.") from error
-        raise
-    if bad_numbers:
-        raise MalformedExtractError(f"{csv_path} has {bad_numbers} record(s) with an unreadable number.")
-    return _report_load(store(typed.select(*SALE_COLUMNS), bronze_path), bronze_path)
+    with ScratchTables() as scratch:
+        lines = _placed_lines(spark, csv_path)
+        parsed = parse_files(lines, scratch)
+        faulty = parsed.files.where(_is_faulty()).first()
+        if faulty and faulty.bad_quoting and multiline:
+            lines = scratch.materialize(lines)
+            _require_closed_quotes(lines)
+            parsed = parse_files(join_quoted_lines(lines), scratch)
+            faulty = parsed.files.where(_is_faulty()).first()
+        if faulty:
+            raise MalformedExtractError(f"{faulty.file} has {_fault_of(faulty)}.")
+        return _report_load(store(parsed.sales.select(*SALE_COLUMNS), bronze_path), bronze_path)
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    return scan_lines(spark.read, path).withColumn("place", place_in_file())
+
+
+def _is_faulty() -> Column:
+    return F.col("bad_header") | (F.col("malformed_lines") > 0)
+
+
+def _fault_of(verdict: Row) -> str:
+    return "a bad header" if verdict.bad_header else f"{verdict.malformed_lines} malformed line(s)"
+
+
+def _require_closed_quotes(lines: DataFrame) -> None:
+    unclosed = lines.groupBy("file").agg(F.sum(quote_count()).alias("quotes")).where(F.col("quotes") % 2 == 1).first()
+    if unclosed:
+        raise MalformedExtractError(f"{unclosed.file} has a quote that is never closed.")
 
 
 def _report_load(bronze: DataFrame, path: str) -> int:

@@ -10,34 +10,72 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.csv_fields import text_of
+from tillhouse.functions.planning import computed_once
+from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.skew import lookup
-from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
 
-_SALE_AS_TEXT = ", ".join(f"{name} string" for name in SALE_COLUMNS)
+BYTE_ORDER_MARK = "\ufeff"
 
-
-def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of the RFC 4180 files at or below ``path``, as the text of the seven sale columns."""
-    reader = spark.read.schema(_SALE_AS_TEXT).options(header=True, escape='"', recursiveFileLookup=True)
-    return reader.options(**options).csv(path).toDF(*map(text_of, SALE_COLUMNS))
+_COMPRESSED_FILE = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every ``line_text`` at or below ``path``, with its ``file`` and the ``split_start`` of the task that read it."""
-    return (
-        reader.option("recursiveFileLookup", True)
-        .text(path)
-        .select(
+    """Every line at or below ``path``, with its ``file`` and the ``split_start`` of the task that read it.
+
+    Only a line feed ends a line. ``raw_text`` is all that stands before it, and ``line_text`` is the same
+    without one final carriage return.
+    """
+    lines = reader.options(recursiveFileLookup=True, lineSep="\n").text(path)
+    return _with_line_text(
+        lines.select(
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
+            F.col("value").alias("raw_text"),
         )
     )
 
 
+def line_bytes() -> Column:
+    return F.octet_length("raw_text") + 1
+
+
+def lost_byte_order_mark(bytes_read: Column) -> Column:
+    """Whether a file begins with a byte-order mark, given the sum of its :func:`line_bytes`.
+
+    Spark's reader drops the mark, so it only shows as bytes that no line accounts for. In a compressed
+    file it does not show at all.
+    """
+    return (F.col("file_bytes") > bytes_read) & ~F.col("file").rlike(_COMPRESSED_FILE)
+
+
+def quote_count() -> Column:
+    return F.regexp_count("raw_text", F.lit('"'))
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Append each line that begins inside quotes to the one before. Every file's quotes must be even in number.
+
+    ``lines`` is a stored table with a ``place``. Running totals do the work, so even this is done in parallel.
+    """
+    counted, _ = with_running_totals(lines, ["file", "place"], quotes=quote_count())
+    is_outside = ((F.col("quotes") - quote_count()) % 2 == 0).cast("int")
+    numbered, _ = with_running_totals(counted, ["file", "place"], record_no=is_outside)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "raw_text")))
+    records = numbered.groupBy("file", "file_bytes", "record_no").agg(
+        F.min("place").alias("place"), F.array_join(in_order["raw_text"], "\n").alias("raw_text")
+    )
+    return _with_line_text(records)
+
+
+def _with_line_text(lines: DataFrame) -> DataFrame:
+    raw = F.col("raw_text")
+    stripped = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    return lines.withColumn("line_text", computed_once(stripped))
+
+
 def place_in_file() -> Column:
     """A value that orders the lines of a file. Use it straight on :func:`scan_lines`, before any shuffle.
 
@@ -67,10 +105,18 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split, and each split is then told how many lines come before it.
     """
     split = ["file", "split_start"]
-    lines = materialize(scan_lines(spark.read, path).withColumn("serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
-    shifts = materialize(splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = scan_lines(spark.read, path).select(*split, serial, "file_bytes", line_bytes().alias("bytes"), "line_text")
+    lines = materialize(lines)
+    splits = lines.groupBy(*split, "file_bytes").agg(
+        F.count("*").alias("lines"), F.sum("bytes").alias("bytes"), F.max("serial").alias("last_serial")
+    )
+    file = Window.partitionBy("file")
+    shift = F.sum("lines").over(file.orderBy("split_start")) - F.col("last_serial")
+    has_mark = lost_byte_order_mark(F.sum("bytes").over(file))
+    shifts = materialize(splits.select(*split, shift.alias("shift"), has_mark.alias("has_mark")))
+    line_no = F.col("serial") + F.col("shift")
+    mark = F.when(F.col("has_mark") & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
     return lookup(lines, shifts, split).select(
-        F.col("file").alias("file_id"), (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        F.col("file").alias("file_id"), line_no.alias("line_no"), F.concat(mark, "line_text").alias("line_text")
     )

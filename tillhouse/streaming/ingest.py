@@ -1,48 +1,52 @@
 """Ingesting CSV exports as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_fields import STANDARD_HEADER, is_plain_record
+from tillhouse.functions.csv_fields import is_plain_record
 from tillhouse.functions.money import or_zero
 from tillhouse.ingest.landing import export_id, export_name, place_in_file, scan_lines
-from tillhouse.ingest.lines import file_headers, file_records, parse_records
-from tillhouse.schemas import SALE, SALE_COLUMNS
+from tillhouse.ingest.lines import parse_records
+from tillhouse.ingest.parsing import judge_headers
+from tillhouse.operators.skew import lookup
+from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import FILES_PER_MICRO_BATCH
 from tillhouse.streaming.sinks import StreamingJob, StreamTarget
 
-BRONZE_SCHEMA = StructType([*StructType().add("file_id", "long"), *SALE])
+BRONZE_SCHEMA = StructType([*StructType().add("file_id", "long"), *SOURCE_TABLES["bronze_sales"]])
 QUARANTINE_SCHEMA = "file_id bigint, file string, reason string, line_text string"
 
 
-def ingest_landing_folder(
-    landing: str, target: StreamTarget, files_per_batch: int = FILES_PER_MICRO_BATCH
-) -> StreamingJob:
+def ingest_landing_folder(landing: str, target: StreamTarget) -> StreamingJob:
     """Append the sound records of new exports to ``bronze`` and the others, as text, to ``quarantine``.
 
     Files must appear whole, for example by a rename. All records under a non-standard header are
-    quarantined. The job's result accounts for the records of every export.
+    quarantined. The files of an export that land together are one delivery, with a ``batch_id`` above
+    all earlier ones, so the nightly run can read this table. The job's result accounts for every export.
     """
-    export = export_id(export_name(target.spark, landing, F.col("file_id")))
-    reason = F.when(F.col("header") != STANDARD_HEADER, "bad_header").otherwise(F.col("reason"))
+    export = export_name(target.spark, landing, F.col("file"))
+    is_suspect = F.col("bad_header") | ~is_plain_record(F.col("line_text"))
     is_sound = F.col("reason").isNull()
-    is_suspect = (F.col("header") != STANDARD_HEADER) | ~is_plain_record(F.col("line_text"))
 
     def parse(records: DataFrame) -> DataFrame:
-        parsed = parse_records(records).withColumn("reason", reason)
-        return parsed.withColumnRenamed("file_id", "file").withColumnRenamed("export", "file_id")
+        reason = F.when(F.col("bad_header"), "bad_header").otherwise(F.col("reason"))
+        return parse_records(records).withColumn("reason", reason)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        lines = batch.select(F.col("file").alias("file_id"), place_in_file().alias("line_no"), "line_text")
-        with cached(file_headers(lines).withColumn("export", export)) as headers:
-            records = file_records(lines, headers)
+        lines = batch.withColumn("place", place_in_file())
+        # A micro-batch has a bounded number of files, and this window has one row for each.
+        export_no = F.dense_rank().over(Window.orderBy(export_id(export), export)).cast("long")
+        ids = {"file_id": export_id(export), "batch_id": batch_no * FILES_PER_MICRO_BATCH + export_no}
+        with cached(judge_headers(lines).withColumns(ids)) as files:
+            placed = lookup(lines.where(F.col("line_text") != ""), files, "file", "inner")
+            records = placed.where("place != header_place").withColumn("ingested_at", F.localtimestamp())
             sound, faulty = parse(records).where(is_sound), parse(records.where(is_suspect)).where(~is_sound)
-            target.write_batch("bronze", batch_no, sound.select("file_id", *SALE_COLUMNS))
+            target.write_batch("bronze", batch_no, sound.select(*BRONZE_SCHEMA.names))
             target.write_batch("quarantine", batch_no, faulty.select("file_id", "file", "reason", "line_text"))
 
-    stream = scan_lines(target.spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
+    stream = scan_lines(target.spark.readStream.option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH), landing)
     return StreamingJob([target.for_each_batch("bronze", stream, load)], lambda: _account_for_exports(target))
 
 
