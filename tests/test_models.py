@@ -98,7 +98,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert model.hits >= 1.2 * baseline.hits > 0
 
 
-def test_recommendations_equal_brute_force_in_any_number_of_passes(awkward_dir, bronze, known):
+def test_recommendations_equal_brute_force_in_any_number_of_slices(awkward_dir, bronze, known):
     buyers, owned = defaultdict(set), defaultdict(set)
     purchases = f"""SELECT customer_id, product FROM customer_sales SEMI JOIN known_products USING (product)
                     WHERE sold_on < DATE '{CUTOFF}'"""
@@ -121,7 +121,7 @@ def test_recommendations_equal_brute_force_in_any_number_of_passes(awkward_dir,
 
     recommender = Recommender(bronze, known.products, CUTOFF)
     assert rows_of(recommender.recommend(2)) == best(similarity)
-    assert rows_of(recommender.recommend(2, similarities_per_pass=21)) == best(similarity)
+    assert rows_of(recommender.recommend(2, slice_items=3)) == best(similarity)
     assert rows_of(recommender.most_popular(2)) == best(lambda product, products: 0.0)
 
 

@@ -6,12 +6,13 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import in_order, rows_of
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.itemsets import frequent_itemsets, pair_counts
 from tillhouse.operators.ordering import OrderedGroups, with_dense_key, with_running_totals
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.quantiles import interpolated_quantile, with_positions
@@ -89,6 +90,13 @@ def test_ordered_groups_equal_plain_windows(any_spark):
     assert rows_of(rows.select("key", "number", "before", "after", "so_far", "total")) == expected
 
 
+def test_copies_are_kept_whether_their_group_is_hot_or_not(any_spark):
+    groups = OrderedGroups(["key"], ["number"])
+    rows = groups.split(small_table(any_spark, [(HOT_KEY, 1)] * 200 + [(8, 1)] * 2, "key bigint, number bigint"))
+    found = rows_of(groups.with_running_total(rows, "number", "so_far").select("key", "so_far"))
+    assert found == [*((HOT_KEY, total) for total in range(1, 201)), (8, 1), (8, 2)]
+
+
 def test_quantiles_are_exact(large_spark):
     chance = random.Random(0)
     histogram = [(key, float(number), chance.randint(1, 9)) for key, number in SKEWED]
@@ -110,16 +118,29 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(any_spark):
     assert found == sorted(brute_force.components(edges).items())
 
 
-@pytest.mark.parametrize("candidates_per_pass", [10_000, 150])
-def test_itemsets_do_not_depend_on_the_number_of_passes(spark, candidates_per_pass):
+def made_up_baskets(spark) -> tuple[list[list[str]], DataFrame]:
     chance, items = random.Random(0), [*"abcdefghij", "É"]
-    baskets = [sorted(chance.sample(items, chance.choice([0, 1, 2, 3, 5]))) for _ in range(150)] + [items] * 2
-    stored = small_table(spark, zip(baskets), "items array<string>").repartition(2)
-    found = frequent_itemsets(stored, 3, 4, candidates_per_pass).collect()
+    baskets = [sorted(chance.sample(items, chance.choice([0, 1, 2, 3, 5]))) for _ in range(150)]
+    baskets += [items, [*items, "Ω"]]
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return baskets, small_table(spark, entries, "basket int, item string")
+
+
+@pytest.mark.parametrize("session, part_baskets", [("spark", 10_000), ("large_spark", 7)])
+def test_itemsets_do_not_depend_on_how_baskets_are_dealt(request, session, part_baskets):
+    baskets, entries = made_up_baskets(request.getfixturevalue(session))
+    found = frequent_itemsets(entries, 3, 4, part_baskets).collect()
     expected = sorted(brute_force.itemsets(baskets, 3, 4).items())
     assert sorted((tuple(row["items"]), row.baskets) for row in found) == expected
 
 
+@pytest.mark.parametrize("block_items", [1, 4, 100])
+def test_pairs_are_counted_once_however_baskets_are_cut(spark, block_items):
+    baskets, entries = made_up_baskets(spark)
+    expected = sorted((*pair, count) for pair, count in brute_force.itemsets(baskets, 1, 2).items())
+    assert rows_of(pair_counts(entries, block_items)) == expected
+
+
 def test_pagerank_with_cycles_dead_ends_and_a_lone_node(spark):
     chance = random.Random(0)
     ring = [(f"ring {number}", f"ring {(number + 1) % 5}", 1) for number in range(5)]

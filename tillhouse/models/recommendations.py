@@ -4,9 +4,7 @@ Two products are as similar as the cosine of their sets of buyers, and a product
 customer is its summed similarity to all that they own.
 """
 
-from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.itemsets import pair_counts
 from tillhouse.operators.ordering import with_running_totals
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.tasks import Batches, map_tiles, sorted_groups
 from tillhouse.silver.cleaning import customer_sales
 from tillhouse.sources.scratch import materialize
 
-# The most similarities that are broadcast at once: 32 MB, which is all of them for up to 2,000 products.
-SIMILARITIES_PER_PASS = 4_000_000
+_PURCHASES_PER_GROUP = 2**15
 
 
 class Recommender:
@@ -36,9 +34,10 @@ class Recommender:
         is_early = F.min("order_date") < cutoff
         purchases = materialize(sales.groupBy("customer_id", "product").agg(is_early.alias("early")))
         buyers = purchases.where("early").groupBy("product").agg(F.count("*").alias("buyers"))
-        ranked, totals = with_running_totals(buyers, [F.desc("buyers"), "product"], place=F.lit(1))
+        by_popularity = [F.desc("buyers"), "product"]
+        ranked, totals = with_running_totals(buyers, by_popularity, place=F.lit(1), sold=F.col("buyers"))
         self._products = materialize(ranked.select((F.col("place") - 1).alias("item"), "product", "buyers"))
-        self._product_count = totals["place"]
+        self._product_count, self._purchase_count = totals["place"], totals["sold"]
         self._later_purchases = purchases.where(~F.col("early")).drop("early")
         # A customer owns each known product once at most, so the catalogue bounds these arrays.
         self._owned = materialize(
@@ -47,29 +46,31 @@ class Recommender:
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
 
-    def recommend(self, count: int = 5, similarities_per_pass: int = SIMILARITIES_PER_PASS) -> DataFrame:
+    def recommend(self, count: int = 5, slice_items: int = 128) -> DataFrame:
         """The ``count`` best products that each customer does not own yet, with ``rec_rank`` and ``score``.
 
-        A catalogue too large for one pass is scored a slice at a time. The best of all are among
-        the best of the slices, so the number of passes does not change the result.
+        Customers are dealt into groups, and a join brings each group the similarities of just the products that
+        it owns, ``slice_items`` candidates at a time. Whoever is left short gets best sellers, with the score 0.
         """
-        similarities = materialize(self._similarities())
-        items = range(self._product_count)
-        width = max(1, similarities_per_pass // max(len(items), 1))
-        slices = [items[start : start + width] for start in items[::width]] or [items]
-        best = [self._best_unowned(similarities, candidates, count) for candidates in slices]
-        if len(best) == 1:
-            return self._named(best[0])
-        by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
-        ranked = reduce(DataFrame.unionByName, best).withColumn("rec_rank", F.row_number().over(by_score))
-        return self._named(ranked.where(F.col("rec_rank") <= count))
+        group = F.pmod(F.xxhash64("customer_id"), F.lit(self._purchase_count // _PURCHASES_PER_GROUP + 1))
+        customers = self._owned.withColumn("group", group)
+        slices = self._similarities().groupBy("item", F.floor(F.col("candidate") / slice_items).alias("slice"))
+        rows = materialize(slices.agg(F.collect_list(F.struct("candidate", "similarity")).alias("similar")))
+        wanted = materialize(customers.select("group", F.explode("items").alias("item")).distinct())
+
+        def rank(held: pa.RecordBatch, passing: Batches) -> Batches:
+            yield _best_unowned(held, passing, count, slice_items)
+
+        schema = "customer_id bigint, item bigint, score double"
+        similar = map_tiles(customers, salted_join(wanted, rows, ["item"]), ["group"], rank, schema, order_by=["slice"])
+        picks = similar.unionByName(self._best_sellers(count).drop("rec_rank")).repartition("customer_id")
+        scored = picks.groupBy("customer_id", "item").agg(F.max("score").alias("score"))
+        rec_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+        return self._named(scored.withColumn("rec_rank", rec_rank).where(F.col("rec_rank") <= count))
 
     def most_popular(self, count: int = 5) -> DataFrame:
         """The baseline: the ``count`` products with the most buyers that each customer does not own yet."""
-        last_needed = F.least(F.size("items") + count, F.lit(self._product_count)).cast("long") - 1
-        unowned = F.slice(F.array_except(F.sequence(F.lit(0), last_needed), "items"), 1, count)
-        picks = self._owned.select("customer_id", F.posexplode(unowned).alias("place", "item"))
-        return self._named(picks.withColumns({"rec_rank": F.col("place") + 1, "score": F.lit(0.0)}))
+        return self._named(self._best_sellers(count))
 
     def hit_rate(self, recommendations: DataFrame) -> Row:
         """The ``customers`` who later bought something new to them, and the ``hits`` who bought a recommendation."""
@@ -81,7 +82,7 @@ class Recommender:
 
     def _similarities(self) -> DataFrame:
         """The ``similarity`` of each ``item`` to each ``candidate`` that it shares a buyer with."""
-        pairs = pair_counts(self._owned)
+        pairs = pair_counts(self._owned.select(F.col("customer_id").alias("basket"), F.explode("items").alias("item")))
         for side in ("a", "b"):
             buyers = self._products.select("item", "buyers").toDF(f"item_{side}", f"buyers_{side}")
             pairs = pairs.join(buyers, f"item_{side}")
@@ -89,38 +90,36 @@ class Recommender:
         either_way = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
         return pairs.select(either_way, cosine).toDF("item", "candidate", "similarity")
 
-    def _best_unowned(self, similarities: DataFrame, candidates: range, count: int) -> DataFrame:
-        """Each customer's ``count`` best among a slice of the items."""
-        first, width = candidates.start, len(candidates)
-        entries = similarities.where(F.col("candidate").between(first, first + width - 1)).toArrow()
-        matrix = np.zeros((self._product_count, width))
-        matrix[entries["item"].to_numpy(), entries["candidate"].to_numpy() - first] = entries["similarity"].to_numpy()
-        shared = similarities.sparkSession.sparkContext.broadcast(matrix)
-        customers_per_step = 256
-
-        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, customers_per_step):
-                    customers = batch.slice(start, customers_per_step)
-                    item = customers["items"].flatten().to_numpy()
-                    sizes = pc.list_value_length(customers["items"]).to_numpy()
-                    scores = np.add.reduceat(shared.value[item], np.cumsum(sizes) - sizes)
-
-                    in_slice = (item >= first) & (item < first + width)
-                    scores[np.repeat(np.arange(len(sizes)), sizes)[in_slice], item[in_slice] - first] = -np.inf
-                    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                    row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-                    yield pa.record_batch(
-                        {
-                            "customer_id": customers["customer_id"].take(row),
-                            "rec_rank": place + 1,
-                            "item": first + best[row, place],
-                            "score": scores[row, best[row, place]],
-                        }
-                    )
-
-        return self._owned.mapInArrow(rank, "customer_id bigint, rec_rank bigint, item bigint, score double")
+    def _best_sellers(self, count: int) -> DataFrame:
+        last_needed = F.least(F.size("items") + count, F.lit(self._product_count)).cast("long") - 1
+        unowned = F.slice(F.array_except(F.sequence(F.lit(0), last_needed), "items"), 1, count)
+        picks = self._owned.select("customer_id", F.posexplode(unowned).alias("place", "item"))
+        return picks.select("customer_id", "item", (F.col("place") + 1).alias("rec_rank"), F.lit(0.0).alias("score"))
 
     def _named(self, picks: DataFrame) -> DataFrame:
         named = lookup(picks, self._products.select("item", "product"), "item")
         return named.select("customer_id", F.col("rec_rank").cast("long"), "product", "score")
+
+
+def _best_unowned(customers: pa.RecordBatch, similarities: Batches, count: int, slice_items: int) -> pa.RecordBatch:
+    """Each customer's ``count`` best items with a positive score. Slices come in order, so earlier items win ties."""
+    owned, sizes = customers["items"].flatten().to_numpy(), pc.list_value_length(customers["items"]).to_numpy()
+    owner, (distinct, rows) = np.repeat(np.arange(len(sizes)), sizes), np.unique(owned, return_inverse=True)
+    best_scores, best_items = np.zeros((len(sizes), count)), np.zeros((len(sizes), count), np.int64)
+    for batches in sorted_groups(similarities, ["slice"]):
+        sparse = pa.concat_batches(list(batches))
+        first_item, matrix = sparse["slice"][0].as_py() * slice_items, np.zeros((len(distinct), slice_items))
+        candidates, values = (column.to_numpy() for column in sparse["similar"].flatten().flatten())
+        row = np.searchsorted(distinct, sparse["item"].take(pc.list_parent_indices(sparse["similar"])))
+        matrix[row, candidates - first_item] = values
+
+        scores = np.add.reduceat(matrix[rows], np.cumsum(sizes) - sizes)
+        in_slice = (owned >= first_item) & (owned < first_item + slice_items)
+        scores[owner[in_slice], owned[in_slice] - first_item] = 0
+        scores = np.hstack([best_scores, scores])
+        items = np.hstack([best_items, np.tile(first_item + np.arange(slice_items), (len(sizes), 1))])
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        best_scores, best_items = np.take_along_axis(scores, best, axis=1), np.take_along_axis(items, best, axis=1)
+    found = best_scores > 0
+    customer_ids = customers["customer_id"].take(found.nonzero()[0])
+    return pa.record_batch({"customer_id": customer_ids, "item": best_items[found], "score": best_scores[found]})

@@ -1,78 +1,88 @@
 """Exact counts of the items that occur together in baskets.
 
-A basket of n items holds n^2/2 pairs and n^4/24 sets of four, so they are never listed basket by
-basket. Each task treats its baskets as an incidence matrix and emits only totals, which Spark adds up.
-``baskets`` is a stored table with one column, ``items``: a sorted array without repeats or nulls.
+``entries`` is a stored table with one row for each ``basket`` and ``item`` in it, without repeats or nulls.
+No basket is too large and no item too common: both are cut into parts that go to different tasks.
 """
 
-import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import with_dense_key
+from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.tasks import Batches, map_tiles
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-CANDIDATES_PER_PASS = 500_000
-
-
-def pair_counts(baskets: DataFrame) -> DataFrame:
-    """Return ``item_a`` < ``item_b`` and the number of ``baskets`` that hold both, for pairs that occur."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The upper triangle of the sparse product of the incidence matrix with itself, one row at a time."""
-        for batch in batches:
-            entries = batch["items"].flatten().dictionary_encode()
-            item = entries.indices.to_numpy()
-            sizes = pc.list_value_length(batch["items"]).to_numpy()
-            basket_end = np.repeat(np.cumsum(sizes), sizes)
-            partners, counts = [], []
-            for places in np.split(np.argsort(item, kind="stable"), np.cumsum(np.bincount(item))[:-1]):
-                tails = basket_end[places] - places - 1
-                later = np.arange(tails.sum()) + np.repeat(basket_end[places] - np.cumsum(tails), tails)
-                partner, count = np.unique(item[later], return_counts=True)
-                partners.append(partner)
-                counts.append(count)
-            leaders = np.repeat(np.arange(len(partners)), [len(partner) for partner in partners])
-            yield pa.record_batch(
-                {
-                    "item_a": entries.dictionary.take(leaders),
-                    "item_b": entries.dictionary.take(np.concatenate(partners)),
-                    "baskets": np.concatenate(counts),
-                }
-            )
-
-    item_type = baskets.schema["items"].dataType.elementType.simpleString()
-    schema = f"item_a {item_type}, item_b {item_type}, baskets bigint"
-    partial = baskets.where(F.size("items") >= 2).mapInArrow(multiply, schema)
-    return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-
-
-def frequent_itemsets(
-    baskets: DataFrame, min_baskets: int, max_size: int, candidates_per_pass: int = CANDIDATES_PER_PASS
-) -> DataFrame:
+_CANDIDATES_PER_STEP = 1024
+
+
+def pair_counts(entries: DataFrame, block_items: int = 512) -> DataFrame:
+    """Return ``item_a`` < ``item_b`` and the number of ``baskets`` that hold both, for pairs that occur.
+
+    A large basket is cut into blocks of about ``block_items``, and each two blocks meet in a row of their own.
+    Pairs are counted as they are generated, so a task never holds a basket's pairs.
+    """
+    sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    large = materialize(sizes.where(F.col("blocks") > 1))
+    blocks = (
+        lookup(entries, large, "basket")
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    leaders = blocks.select("items", F.posexplode("items").alias("place", "item_a"))
+    pairs = leaders.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    if not large.isEmpty():
+        pairs = pairs.union(_pairs_across_blocks(materialize(blocks.where(F.col("blocks").isNotNull()))))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+
+
+def _pairs_across_blocks(blocks: DataFrame) -> DataFrame:
+    def side(is_it: Column) -> Column:
+        """Null, and so without pairs, if no item fell into that block."""
+        return F.first(F.when(is_it, F.col("items")), ignorenulls=True)
+
+    block, other = F.col("block"), F.col("other")
+    meetings = (
+        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where(block != other)
+        .withColumn("meeting", F.struct("basket", F.least(block, other), F.greatest(block, other)))
+        .repartition(shuffle_partitions(blocks.sparkSession), "meeting")
+        .groupBy("meeting")
+        .agg(side(block < other).alias("left"), side(block > other).alias("right"))
+    )
+    met = meetings.select(F.explode("left").alias("left"), "right").select("left", F.explode("right").alias("right"))
+    return met.select(F.least("left", "right"), F.greatest("left", "right"))
+
+
+def frequent_itemsets(entries: DataFrame, min_baskets: int, max_size: int, part_baskets: int = 16384) -> DataFrame:
     """Return the sorted ``items`` of every set of 2 to ``max_size`` that enough ``baskets`` contain.
 
-    Sets grow by one item at a time, as in Apriori (Agrawal and Srikant, 1994). Spark's FP-Growth
-    has no size limit and would list every subset of what a few very large baskets share. The
-    candidates are counted first, and broadcast in as many passes of about ``candidates_per_pass`` as it takes.
+    Items that are too rare by themselves are dropped first. Sets then grow by one item at a time, as in
+    Apriori (Agrawal and Srikant, 1994); Spark's FP-Growth has no size limit and would list every subset of
+    what a few very large baskets share. A candidate is counted only among the baskets that hold its first
+    item, which are dealt into parts of about ``part_baskets``.
     """
     is_frequent = F.col("baskets") >= min_baskets
-    pairs = pair_counts(baskets).where(is_frequent).select(F.array("item_a", "item_b").alias("items"), "baskets")
+    counted = entries.groupBy(F.col("item").alias("name")).agg(F.count("*").alias("baskets"))
+    items = with_dense_key(counted.where(is_frequent), ["name"], "item")
+    numbered = lookup(entries.withColumnRenamed("item", "name"), items.drop("baskets"), "name", "inner")
+    numbered = materialize(numbered.drop("name"))
+
+    pairs = pair_counts(numbered).where(is_frequent).select(F.array("item_a", "item_b").alias("items"), "baskets")
     levels = [materialize(pairs)]
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], size))
-        passes = math.ceil(candidates.count() / candidates_per_pass)
-        if not passes:
+        if candidates.isEmpty():
             break
-        pass_no = F.pmod(F.xxhash64("items"), F.lit(passes))
-        supports = (_support(baskets, candidates.where(pass_no == number), size) for number in range(passes))
-        levels.append(reduce(DataFrame.unionByName, (materialize(each.where(is_frequent)) for each in supports)))
-    return reduce(DataFrame.unionByName, levels)
+        leaders = items.join(candidates.select(F.col("items")[0].alias("item")).distinct(), "item")
+        parts = materialize(leaders.select("item", F.ceil(F.col("baskets") / part_baskets).alias("parts")))
+        levels.append(materialize(_support(numbered, candidates, parts, size).where(is_frequent)))
+    return reduce(DataFrame.unionByName, (_named(level, items, size) for size, level in enumerate(levels, start=2)))
 
 
 def _candidates(smaller_sets: DataFrame, size: int) -> DataFrame:
@@ -80,7 +90,7 @@ def _candidates(smaller_sets: DataFrame, size: int) -> DataFrame:
     items = F.col("items")
     heads = smaller_sets.select(F.slice(items, 2, size - 2).alias("middle"), F.slice(items, 1, 1).alias("first"))
     tails = smaller_sets.select(F.slice(items, 1, size - 2).alias("middle"), items)
-    candidates = heads.join(tails, "middle").select(F.concat("first", items).alias("items"))
+    candidates = salted_join(heads, tails, ["middle"]).select(F.concat("first", items).alias("items"))
     subsets = smaller_sets.select(items.alias("subset"))
     for left_out in range(1, size - 1):
         candidates = candidates.withColumn("subset", F.array_remove(items, items[left_out]))
@@ -88,31 +98,40 @@ def _candidates(smaller_sets: DataFrame, size: int) -> DataFrame:
     return candidates.select(items)
 
 
-def _support(baskets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+def _support(entries: DataFrame, candidates: DataFrame, parts: DataFrame, size: int) -> DataFrame:
     """Count the baskets that contain each candidate, by intersecting one bitmap of baskets per item."""
-    encoded = pc.list_flatten(candidates.toArrow()["items"]).combine_chunks().dictionary_encode()
-    shared = baskets.sparkSession.sparkContext.broadcast(encoded)
-    candidates_per_step = 2048
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value.dictionary
-        members = shared.value.indices.to_numpy().reshape(-1, size)
-        support = np.zeros(len(members), np.int64)
-        for batch in batches:
-            # Items that are in no candidate go to a spare last row, which is never read.
-            item = pc.index_in(batch["items"].flatten(), vocabulary).fill_null(-1).to_numpy()
-            basket = pc.list_parent_indices(batch["items"]).to_numpy()
-            bitmaps = np.zeros((len(vocabulary) + 1, batch.num_rows // 64 + 1), np.uint64)
-            np.bitwise_or.at(bitmaps, (item, basket // 64), np.uint64(1) << (basket % 64).astype(np.uint64))
-            for start in range(0, len(members), candidates_per_step):
-                step = slice(start, start + candidates_per_step)
-                common = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
-                support[step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-        found = np.flatnonzero(support)
-        offsets = np.arange(len(found) + 1, dtype=np.int32) * size
-        items = pa.ListArray.from_arrays(offsets, vocabulary.take(members[found].ravel()))
-        yield pa.record_batch({"items": items, "baskets": support[found]})
-
-    schema = f"items {baskets.schema['items'].dataType.simpleString()}, baskets bigint"
-    partial = baskets.where(F.size("items") >= size).mapInArrow(count, schema)
+    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = materialize(baskets.where(F.size("items") >= size))
+    starts = baskets.select("*", F.posexplode("items").alias("place", "item"))
+    tails = lookup(starts.where(F.size("items") - F.col("place") >= size), parts, "item", "inner").select(
+        "item",
+        F.pmod(F.xxhash64("basket"), "parts").alias("part"),
+        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+    )
+    led = lookup(candidates.withColumn("item", F.col("items")[0]), parts, "item")
+    visitors = led.select("item", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "items")
+
+    def count(held: pa.RecordBatch, passing: Batches) -> Batches:
+        held_items = held["items"].flatten().dictionary_encode()
+        basket = pc.list_parent_indices(held["items"]).to_numpy()
+        # The spare last row stands for the items that none of these baskets holds.
+        bitmaps = np.zeros((len(held_items.dictionary) + 1, len(held) // 64 + 1), np.int64)
+        np.bitwise_or.at(bitmaps, (held_items.indices.to_numpy(), basket // 64), 1 << basket % 64)
+        for batch in passing:
+            for start in range(0, len(batch), _CANDIDATES_PER_STEP):
+                sets = batch["items"].slice(start, _CANDIDATES_PER_STEP)
+                rows = pc.index_in(sets.flatten(), held_items.dictionary).fill_null(-1).to_numpy().reshape(-1, size)
+                common = np.bitwise_and.reduce(bitmaps[rows[:, 1:]], axis=1).view(np.uint64)
+                support = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+                yield pa.record_batch({"items": sets, "baskets": support}).filter(support > 0)
+
+    partial = map_tiles(tails, visitors, ["item", "part"], count, "items array<bigint>, baskets bigint")
     return partial.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+
+
+def _named(sets: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    names = [f"name_{place}" for place in range(size)]
+    for place, name in enumerate(names):
+        naming = items.select("item", F.col("name").alias(name))
+        sets = lookup(sets.withColumn("item", F.col("items")[place]), naming, "item")
+    return sets.select(F.array(*names).alias("items"), "baskets")

@@ -1,17 +1,14 @@
-"""Weighted PageRank, iterated until it has converged. Every step is a join of the links with the scores."""
-
-import math
+"""Weighted PageRank, iterated until it has converged. Links and scores are distributed tables at every size."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import is_small, lookup
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.operators.skew import lookup
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import ScratchTables, cached, materialize
 
-_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_PART = 100_000
 _STEPS_REMEMBERED = 12
 
 
@@ -19,58 +16,68 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     """Return the ``node`` and ``score`` of every node in ``links`` (``source``, ``target``, ``weight``).
 
     A link of weight 0 only declares its nodes. Random jumps, and the score of nodes without outgoing
-    weight, spread evenly over all nodes, so the scores add up to 1. Iteration stops when a step
-    changes them by less than ``tolerance`` in total. ``links`` should be a stored table.
+    weight, spread evenly over all nodes. That only scales the scores, so every node is given 1 per step
+    and the result is scaled to add up to 1. Iteration stops when a step changes it by less than
+    ``tolerance`` in total. ``links`` should be a stored table.
+
+    The links are partitioned once, by source, and those of a hub are dealt into several parts. Each step
+    starts from the mix of the latest ones that leaves the least change (Anderson, 1965), which needs far
+    fewer steps; Spark sums the few dot products that the mix is solved from.
     """
     ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    parts = (F.floor(F.count_if(F.col("weight") > 0) / _LINKS_PER_PART) + 1).alias("parts")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), parts))
     if nodes.isEmpty():
         return nodes.select("node", F.lit(0.0).alias("score"))
-    weighted = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, "node")
-    share = damping * F.col("weight") / F.col("outgoing")
-    shares = weighted.select("node", "target", share.alias("share"))
-    if not is_small(nodes):
-        return _with_stored_scores(materialize(shares), nodes.select("node"), tolerance)
-    # Held by target, the links are never shuffled again. No target has more of them than there are nodes.
-    with cached(shares.repartition(math.ceil(links.count() / _LINKS_PER_TASK), "target")) as by_target:
-        return _with_broadcast_scores(by_target, nodes.select("node"), tolerance)
-
-
-def _inflows(flows: DataFrame) -> DataFrame:
-    """What each node receives over links, from shares that were joined with the scores of their sources."""
-    return flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-
-
-def _with_broadcast_scores(shares: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
-    """For scores that are measured to be small, however many the links are.
-
-    Each step starts from the mix of the latest ones that leaves the least change (Anderson, 1965),
-    which takes about half as many passes over the links.
-    """
-    names = nodes.toArrow()["node"].combine_chunks()
-
-    def as_table(scores: np.ndarray) -> DataFrame:
-        return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
-
-    scores, outcomes, changes = np.full(len(names), 1 / len(names)), [], []
-    while True:
-        inflows = _inflows(shares.join(F.broadcast(as_table(scores)), "node")).toArrow()
-        updated = np.full(len(names), (1 - inflows["inflow"].to_numpy().sum()) / len(names))
-        updated[pc.index_in(inflows["node"], names).to_numpy()] += inflows["inflow"].to_numpy()
-        if np.abs(updated - scores).sum() < tolerance:
-            return as_table(updated)
-        outcomes, changes = [*outcomes[-_STEPS_REMEMBERED:], updated], [*changes[-_STEPS_REMEMBERED:], updated - scores]
-        mix = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1])[0]
-        scores = updated - mix @ np.diff(outcomes, axis=0)
-
-
-def _with_stored_scores(shares: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
-    """For any number of nodes. The scores are stored after every step."""
-    size = nodes.count()
-    scores, change = nodes.withColumn("score", F.lit(1 / size)), float("inf")
-    while change >= tolerance:
-        totals = materialize(scores.join(_inflows(lookup(shares, scores, "node")), "node", "left").fillna(0, "inflow"))
-        updated = F.col("inflow") + (1 - totals.agg(F.sum("inflow")).first()[0]) / size
-        change = totals.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
-        scores = totals.select("node", updated.alias("score"))
-    return scores
+    shares = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+
+    nothing_yet = F.array().cast("array<double>")
+    state = nodes.select("node", "parts", nothing_yet.alias("outcomes"), nothing_yet.alias("changes"))
+    tables, score, products = ScratchTables(), F.lit(1.0), np.zeros((0, 0))
+    with cached(shares.repartition(shuffle_partitions(links.sparkSession), "node", "part")) as by_source:
+        while True:
+            state = tables.materialize(_step(by_source, state.withColumn("score", score)))
+            tables.keep_only(state)
+            total, change, products = _measure(state, products)
+            if change < tolerance * total:
+                return state.select("node", (F.col("outcomes")[0] / total).alias("score"))
+            score = _best_mix(products)
+
+
+def _step(shares: DataFrame, state: DataFrame) -> DataFrame:
+    """Pass ``score`` along the links, and put the outcome and the change in front of the remembered ones."""
+    sent = state.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
+    flows = shares.join(sent, ["node", "part"]).groupBy(F.col("target").alias("node"))
+    inflows = flows.agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+    outcome = 1 + F.coalesce("inflow", F.lit(0.0))
+    return state.join(inflows, "node", "left").select(
+        "node",
+        "parts",
+        F.slice(F.array_prepend("outcomes", outcome), 1, _STEPS_REMEMBERED).alias("outcomes"),
+        F.slice(F.array_prepend("changes", outcome - F.col("score")), 1, _STEPS_REMEMBERED).alias("changes"),
+    )
+
+
+def _measure(state: DataFrame, earlier: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """The sum of the latest outcome, the size of the latest change, and the dot products of all remembered changes."""
+    size, changes = min(len(earlier) + 1, _STEPS_REMEMBERED), F.col("changes")
+    with_latest = (F.sum(changes[0] * changes[step]) for step in range(size))
+    total, change, *latest = state.agg(F.sum(F.col("outcomes")[0]), F.sum(F.abs(changes[0])), *with_latest).first()
+    products = np.empty((size, size))
+    products[1:, 1:] = earlier[: size - 1, : size - 1]
+    products[0] = products[:, 0] = latest
+    return total, change, products
+
+
+def _best_mix(products: np.ndarray) -> Column:
+    """The remembered outcomes under the weights, adding up to 1, that make their changes cancel best."""
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(len(products))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    terms = F.zip_with("outcomes", F.lit(weights / weights.sum()), lambda outcome, weight: outcome * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -15,27 +15,20 @@ from tillhouse.sources.scratch import materialize
 MIN_BASKETS = 3
 
 
-def stored_baskets(bronze: DataFrame, min_baskets: int) -> DataFrame:
-    """One row per basket with the sorted ``items`` that could be in ``min_baskets`` or more.
-
-    Rarer names cannot be part of any result. Leaving them out keeps one-off typos and garbage,
-    which grow with the data, from swelling a large account's basket. The basket itself still counts.
-    """
-    common = bronze.groupBy("product").count().where(F.col("count") >= min_baskets)
-    common = materialize(common.select("product", F.col("product").alias("item")))
-    return materialize(
-        lookup(customer_sales(bronze).dropna(subset="product"), common, "product")
-        .groupBy("customer_id", "order_date")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .select("items")
-    )
+def basket_entries(bronze: DataFrame) -> tuple[DataFrame, int]:
+    """A stored table with one row for each ``basket`` and ``item`` in it, and the number of baskets."""
+    sales = customer_sales(bronze).dropna(subset="product").select("customer_id", "order_date", "product").distinct()
+    basket = F.struct("customer_id", "order_date").alias("basket")
+    entries = materialize(sales.select(basket, F.col("product").alias("item")))
+    return entries, entries.select("basket.*").distinct().count()
 
 
 def pair_affinity(bronze: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """The pairs of products that share at least ``min_baskets``, with the confidence either way and the lift."""
-    baskets = stored_baskets(bronze, min_baskets)
-    holding = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").count())
-    pairs = materialize(pair_counts(baskets).where(F.col("baskets") >= min_baskets))
+    entries, total = basket_entries(bronze)
+    holding = materialize(entries.groupBy("item").count().where(F.col("count") >= min_baskets))
+    common = lookup(entries, holding.select("item"), "item", "semi")
+    pairs = materialize(pair_counts(common).where(F.col("baskets") >= min_baskets))
     for side in ("a", "b"):
         pairs = lookup(pairs, holding.toDF(f"item_{side}", f"holding_{side}"), f"item_{side}")
     together = F.col("baskets")
@@ -45,7 +38,7 @@ def pair_affinity(bronze: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFram
         together.alias("pair_baskets"),
         (together / F.col("holding_a")).alias("confidence_a_to_b"),
         (together / F.col("holding_b")).alias("confidence_b_to_a"),
-        (together.cast("double") * baskets.count() / F.col("holding_a") / F.col("holding_b")).alias("lift"),
+        (together.cast("double") * total / F.col("holding_a") / F.col("holding_b")).alias("lift"),
     )
 
 
@@ -53,9 +46,8 @@ def bundles(
     bronze: DataFrame, max_size: int = 4, min_support: Fraction = Fraction(1, 1000), min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` products that are in ``min_baskets`` and in the share ``min_support`` of all."""
-    baskets = stored_baskets(bronze, min_baskets)
-    total = baskets.count()
-    return frequent_itemsets(baskets, max(min_baskets, math.ceil(total * min_support)), max_size).select(
+    entries, total = basket_entries(bronze)
+    return frequent_itemsets(entries, max(min_baskets, math.ceil(total * min_support)), max_size).select(
         F.col("items").alias("products"),
         F.size("items").cast("long").alias("set_size"),
         "baskets",
