@@ -13,11 +13,13 @@ from tests import made_up
 from tillhouse.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tillhouse.quality.checks import KnownNames
 from tillhouse.session import build_local_session
+from tillhouse.sources.ranged import RANGE_ROWS_SETTING
 
 # With these, a few hundred rows take the routes that are meant for tables too large to broadcast.
 AS_IF_LARGE = {
     BROADCAST_BYTES_SETTING: "0",
     HOT_KEY_ROWS_SETTING: "20",
+    RANGE_ROWS_SETTING: "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -56,6 +58,8 @@ def any_spark(request) -> SparkSession:
 @pytest.fixture(scope="session")
 def scales() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

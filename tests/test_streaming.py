@@ -14,6 +14,7 @@ from tests.compare import assert_same_result, rows_of, run_statement
 from tests.made_up import HEADER, SOUND_LINES, sale
 from tillhouse import registry
 from tillhouse.sources.tables import stream_table
+from tillhouse.sources.versioned import VersionedStore
 from tillhouse.streaming import changes, ingest, queries
 from tillhouse.streaming.sinks import StreamTarget
 
@@ -81,6 +82,34 @@ def test_a_running_job_takes_in_changes_as_they_come(spark, tmp_path):
         query.stop()
 
 
+def test_a_small_batch_adds_a_delta_and_merging_rewrites_only_its_range(large_spark, tmp_path):
+    data_dir, target = made_up.write_tables(tmp_path / "data"), StreamTarget(large_spark, str(tmp_path / "output"))
+    portions = [
+        [made_up.change(number, "insert", 5, order_id=number) for number in range(1000)],
+        [made_up.change(1000, "delete", 6, order_id=0)],
+        [made_up.change(1001, "update", 4, order_id=0), made_up.change(1002, "update", 7, order_id=1)],
+        [made_up.change(1003, "update", 4, order_id=2)],
+    ]
+    ranges, results = [], []
+    for portion in portions:
+        made_up.deliver(tmp_path / "data", "sales_changes", portion)
+        job = changes.upsert_orders(stream_table(large_spark, data_dir, "sales_changes"), target, max_deltas=2)
+        results.append(rows_of(job.finish().select("order_id", "change_id")))
+        ranges.append(VersionedStore(large_spark, target.folder("orders")).parts("orders"))
+    assert results[2] == results[3] == [(1, 1002), *((number, number) for number in range(2, 1000))]
+    assert len(ranges[1]) > 3 and ranges[1] == ranges[2] and len(ranges[2].items() - ranges[3].items()) == 1
+
+
+def test_matching_never_opens_the_log_of_distant_times(spark, tmp_path):
+    arrivals = [sale(ingested_at=datetime(2024, 1, 1)), sale()]
+    data_dir, output = made_up.write_tables(tmp_path / "data", bronze_sales=arrivals), tmp_path / "output"
+    queries.stream_order_change_match(spark, data_dir, str(output))
+    for file in min((output / "events").glob("slot=*")).rglob("*.parquet"):
+        file.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    made_up.deliver(tmp_path / "data", "sales_changes", [made_up.change(1, "update", hour=171, quantity=4)])
+    assert rows_of(queries.stream_order_change_match(spark, data_dir, str(output)).select("quantity_delta")) == [(3,)]
+
+
 def test_exports_are_ingested_once_as_they_land(spark, tmp_path):
     landing, target = tmp_path / "landing", StreamTarget(spark, str(tmp_path / "output"))
     landing.mkdir()

@@ -1,18 +1,20 @@
 """Applying the order system's correction feed to stored sales and to stored totals.
 
 A change carries an order's whole new state, so only an order's latest change matters. Both stores
-keep a log of the changes that they applied, deletes included. That lets the feed come in any number
-of portions, in any order and more than once, with the same outcome.
+keep the latest change that they applied to each order, deletes included. That lets the feed come in
+any number of portions, in any order and more than once, with the same outcome. Everything is stored by
+ranges of order ids, and a portion reads and rewrites only the ranges that hold its orders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.skew import lookup, rows_with_ids
 from tillhouse.schemas import CLEAN_SALE, ORDER_VALUES, SOURCE_TABLES
 from tillhouse.silver import totals
 from tillhouse.silver.cleaning import clean_sales
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.ranged import RangedTable
+from tillhouse.sources.scratch import ScratchTables
 from tillhouse.sources.versioned import VersionedStore
 
 CHANGE = SOURCE_TABLES["sales_changes"]
@@ -20,8 +22,13 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 _SALES = "sales"
 _ORIGINAL_SALES = "original_sales"
-_SUMS = "city_product_sums"
 _APPLIED = "applied_changes"
+_SUMS = "city_product_sums"
+_SCHEMAS = {
+    _SALES: StructType([*CLEAN_SALE, CHANGE["change_id"]]),
+    _ORIGINAL_SALES: StructType([CLEAN_SALE[name] for name in ("order_id", "city", "product", "amount", "quantity")]),
+    _APPLIED: CHANGE,
+}
 
 
 def is_delete() -> Column:
@@ -43,9 +50,8 @@ def entering_sales(changes: DataFrame) -> DataFrame:
 def store_sales(clean: DataFrame, root: str) -> None:
     """Start a correctable sales table at ``root``, or start it afresh."""
     silver = VersionedStore(clean.sparkSession, root)
-    silver.forget(_SALES)
     silver.forget(_APPLIED)
-    silver.write_files(_SALES, clean.select(*CLEAN_SALE.names, F.lit(None).cast("long").alias("change_id")))
+    _table(silver, _SALES).overwrite(clean.withColumn("change_id", F.lit(None).cast("long")))
     silver.commit()
 
 
@@ -53,18 +59,13 @@ def merge_changes(changes: DataFrame, root: str) -> None:
     """Insert, update and delete orders in the sales table. Until that is done, readers see the earlier table.
 
     All rows of a changed order go. Its new row enters if it passes cleaning, with its ``change_id``.
-    Only the files that hold a changed order are rewritten; of the others at most the order ids are read.
     """
     silver = VersionedStore(changes.sparkSession, root)
-    fresh = _log_new_changes(changes, silver)
-    if fresh.isEmpty():
-        return
-    changed_orders = fresh.select("order_id")
-    places = rows_with_ids(silver.read(_SALES).select("order_id", "_metadata.file_name"), changed_orders)
-    files = {place.file_name for place in places.select("file_name").distinct().collect()}
-    kept = lookup(silver.read(_SALES, files), changed_orders, "order_id", "anti")
-    silver.write_files(_SALES, kept.unionByName(entering_sales(fresh).select(*kept.columns)), replacing=files)
-    silver.commit()
+    with ScratchTables() as scratch:
+        fresh, _ = _log_new_changes(changes, silver, scratch)
+        if not fresh.isEmpty():
+            _table(silver, _SALES).replace(fresh.select("order_id"), entering_sales(fresh))
+            silver.commit()
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +76,8 @@ def read_sales(spark: SparkSession, root: str) -> DataFrame:
 def store_totals(clean: DataFrame, root: str) -> None:
     """Start correctable totals at ``root``, with what it takes to subtract any of the sales again."""
     summary = VersionedStore(clean.sparkSession, root)
-    summary.write(_ORIGINAL_SALES, clean.select("order_id", "city", "product", "amount", "quantity"))
-    summary.write(_SUMS, totals.exact_sums(summary.read(_ORIGINAL_SALES)))
+    _table(summary, _ORIGINAL_SALES).overwrite(clean)
+    summary.write(_SUMS, totals.adjustable_sums(summary.read(_ORIGINAL_SALES)))
     summary.forget(_APPLIED)
     summary.commit()
 
@@ -87,29 +88,33 @@ def refresh_totals(changes: DataFrame, root: str) -> None:
     Only those orders are aggregated, and no sale is rewritten.
     """
     summary = VersionedStore(changes.sparkSession, root)
-    applied = summary.read_or_empty(_APPLIED, CHANGE)
-    fresh = _log_new_changes(changes, summary)
-    if fresh.isEmpty():
-        return
-    originals = summary.read(_ORIGINAL_SALES)
-    first_corrected = materialize(fresh.select("order_id").join(applied, "order_id", "anti"))
-    superseded = entering_sales(latest_changes(applied.join(fresh, "order_id", "semi"))).select(*originals.columns)
-    removed = rows_with_ids(originals, first_corrected).unionByName(superseded)
-    summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), entering_sales(fresh), removed))
-    summary.commit()
+    with ScratchTables() as scratch:
+        fresh, superseded = _log_new_changes(changes, summary, scratch)
+        if fresh.isEmpty():
+            return
+        first_corrected = scratch.materialize(fresh.select("order_id").join(superseded, "order_id", "anti"))
+        originals = _table(summary, _ORIGINAL_SALES).rows_with(first_corrected)
+        removed = originals.unionByName(entering_sales(superseded).select(*originals.columns))
+        summary.write(_SUMS, totals.adjust_sums(summary.read(_SUMS), entering_sales(fresh), removed))
+        summary.commit()
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals as stored."""
-    return totals.present(VersionedStore(spark, root).read(_SUMS))
+    return totals.present_adjustable(VersionedStore(spark, root).read(_SUMS))
 
 
-def _log_new_changes(changes: DataFrame, store: VersionedStore) -> DataFrame:
-    """Log and return each order's latest change, unless it or a later one is in the log. The caller commits.
+def _table(store: VersionedStore, name: str) -> RangedTable:
+    return RangedTable(store, name, "order_id", _SCHEMAS[name])
 
-    The log gains at most one row per order and portion, so no order is ever hot in it.
-    """
-    moment = F.struct(*CHANGE_ORDER)
-    applied = store.read_or_empty(_APPLIED, CHANGE).select("order_id", moment).toDF("applied_to", "applied_moment")
+
+def _log_new_changes(changes: DataFrame, store: VersionedStore, scratch: ScratchTables) -> tuple[DataFrame, DataFrame]:
+    """Log each order's latest change, unless it or a later one is logged. Return those and the ones they supersede."""
+    log, moment = _table(store, _APPLIED), F.struct(*CHANGE_ORDER)
+    offered = scratch.materialize(latest_changes(changes))
+    logged = log.rows_with(offered.select("order_id"))
     is_outdated = (F.col("order_id") == F.col("applied_to")) & (moment <= F.col("applied_moment"))
-    return store.append(_APPLIED, latest_changes(changes).join(applied, is_outdated, "anti"))
+    applied = logged.select("order_id", moment).toDF("applied_to", "applied_moment")
+    fresh = scratch.materialize(offered.join(applied, is_outdated, "anti"))
+    log.replace(fresh.select("order_id"), fresh)
+    return fresh, logged.join(fresh, "order_id", "semi")

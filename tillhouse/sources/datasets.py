@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import UnfinishedOutputError
 from tillhouse.sources.files import Location
 
+MICRO_BATCH = "micro_batch"
+
 _FINISHED_MARKER = "_SUCCESS"
 _TRACES_OF_A_WRITE = "{_SUCCESS,_temporary,part-*.parquet}"
 
@@ -47,6 +49,17 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def read_finished_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """What a streaming job has completely written to ``path`` so far, or None if no such job writes there."""
+    table = Location(spark, path)
+    latest = max((int(name.removeprefix(f"{MICRO_BATCH}=")) for name in table.names(f"{MICRO_BATCH}=*")), default=None)
+    if latest is None:
+        return None
+    is_finished = finished_at(spark, f"{path}/{MICRO_BATCH}={latest}") is not None
+    rows = spark.read.schema(StructType([*schema]).add(MICRO_BATCH, "long")).parquet(path)
+    return rows.where(rows[MICRO_BATCH] < latest + is_finished).drop(MICRO_BATCH)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at ``path`` with ``rows`` and return them as stored."""
     write_dataset(rows, path)

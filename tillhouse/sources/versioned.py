@@ -77,23 +77,16 @@ class VersionedStore:
         self.write(table, rows, part)
         return self.read(table, [part])
 
-    def write_parts(self, table: str, rows: DataFrame, column: str) -> None:
-        """Write one part for each value of the integer ``column``, named by that value, in a single job."""
+    def write_parts(self, table: str, rows: DataFrame, column: str, replacing: Collection[str] = ()) -> None:
+        """Write one part for each value of ``column``, named by that value, in a single job and in place of others."""
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=column)
         written = Location(self._spark, f"{self._data}/{folder}").names(f"{column}=*")
+        for part in self.parts(table).keys() & replacing:
+            del self._tables[table]["parts"][part]
         parts = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in written}
         self._register(table, rows.drop(column).schema, parts)
 
-    def write_files(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Write ``rows`` in place of some parts. Each new file is a part, named like the file."""
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self._data}/{folder}")
-        written = Location(self._spark, f"{self._data}/{folder}").names("*.parquet")
-        self._register(table, rows.schema, {name: f"{folder}/{name}" for name in written})
-        for part in replacing:
-            del self._tables[table]["parts"][part]
-
     def forget(self, table: str) -> None:
         """Leave ``table`` out of the next version. Its files stay where they are."""
         self._tables.pop(table, None)

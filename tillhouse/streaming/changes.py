@@ -1,20 +1,27 @@
 """Streams of the correction feed. Their history lives in Parquet tables and not in a state store."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.sales import with_finite_amount
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.silver.corrections import CHANGE, is_delete, latest_changes
+from tillhouse.sources.datasets import MICRO_BATCH
+from tillhouse.sources.files import Location
+from tillhouse.sources.ranged import RangedTable
+from tillhouse.sources.scratch import ScratchTables
+from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
 from tillhouse.streaming.sinks import StreamingJob, StreamTarget
 
 _ORDERS = "orders"
-_EVENTS = "events"
-_NEIGHBOURING_ID_BITS = 20
+_DELTAS = "deltas"
 
 MATCH_SCHEMA = (
     "order_id bigint, batch_id bigint, ingested_at timestamp_ntz, "
@@ -22,30 +29,40 @@ MATCH_SCHEMA = (
 )
 
 
-def upsert_orders(changes: DataFrame, target: StreamTarget, buckets: int = 1024) -> StreamingJob:
+def upsert_orders(changes: DataFrame, target: StreamTarget, max_deltas: int = 16) -> StreamingJob:
     """Keep the table ``orders`` at the latest change of each order.
 
-    A delete stays as a hidden tombstone, so that an older change that arrives after it cannot revive
-    the order. The table is divided into ``buckets``, a number that must never change, and a
-    micro-batch rewrites only those that it touches. Neighbouring ids share a bucket, because most
-    changes concern recent orders.
+    A micro-batch only writes its own changes, as a delta, and readers resolve the deltas. Once there are
+    ``max_deltas`` they are merged into the ranges of order ids that they touch. A delete stays as a hidden
+    tombstone, so that an older change that arrives after it cannot revive the order.
     """
-    bucket = F.pmod(F.xxhash64(F.shiftright("order_id", _NEIGHBOURING_ID_BITS)), F.lit(buckets))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         tables = VersionedStore(batch.sparkSession, target.folder(_ORDERS))
-        touched = {str(row[0]) for row in batch.select(bucket).distinct().collect()}
-        merged = latest_changes(tables.read_or_empty(_ORDERS, CHANGE, touched).unionByName(batch))
-        tables.write_parts(_ORDERS, merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket")
+        tables.write(_DELTAS, latest_changes(batch), part=str(batch_no))
+        if len(tables.parts(_DELTAS)) >= max_deltas:
+            _merge_deltas(tables)
         tables.commit()
 
     def current_orders() -> DataFrame:
-        stored = VersionedStore(target.spark, target.folder(_ORDERS)).read_or_empty(_ORDERS, CHANGE)
-        return stored.where(~is_delete()).select(*SALE_COLUMNS, "change_id", "changed_at")
+        tables = VersionedStore(target.spark, target.folder(_ORDERS))
+        merged, deltas = tables.read_or_empty(_ORDERS, CHANGE), tables.read_or_empty(_DELTAS, CHANGE)
+        changed = deltas.select("order_id").distinct()
+        resolved = latest_changes(lookup(merged, changed, "order_id", "semi").unionByName(deltas))
+        latest = lookup(merged, changed, "order_id", "anti").unionByName(resolved)
+        return latest.where(~is_delete()).select(*SALE_COLUMNS, "change_id", "changed_at")
 
     return StreamingJob([target.for_each_batch(_ORDERS, with_finite_amount(changes), upsert)], current_orders)
 
 
+def _merge_deltas(tables: VersionedStore) -> None:
+    orders, deltas = RangedTable(tables, _ORDERS, "order_id", CHANGE), tables.read(_DELTAS)
+    with ScratchTables() as scratch:
+        changed = scratch.materialize(deltas.select("order_id").distinct())
+        orders.replace(changed, scratch.materialize(latest_changes(orders.rows_with(changed).unionByName(deltas))))
+    tables.forget(_DELTAS)
+
+
 def match_orders_with_changes(
     bronze: DataFrame, changes: DataFrame, target: StreamTarget, within: timedelta = timedelta(days=7)
 ) -> StreamingJob:
@@ -53,7 +70,7 @@ def match_orders_with_changes(
 
     Either side may come first, by any margin. A stream-to-stream join would need a watermark, which
     drops matches, or else keep both streams in its state for ever. So both sides are logged to a
-    narrow table, of which a micro-batch reads only the stretch of time in which it can have partners.
+    narrow table by slots of time, and a micro-batch lists and reads only the slots that can hold its partners.
     """
     arrival = F.struct("order_id", "batch_id", "ingested_at", "quantity", F.lit(None).cast("long").alias("row_no"))
     change = F.struct("order_id", "change_id", "change_type", "changed_at", F.col("quantity").alias("new_quantity"))
@@ -62,51 +79,67 @@ def match_orders_with_changes(
         .select(arrival.alias("arrival"))
         .unionByName(changes.select(change.alias("change")), allowMissingColumns=True)
     )
+    log = _EventLog(target.folder("events"), events.schema)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        numbered = F.col("arrival").withField("row_no", F.monotonically_increasing_id())
-        target.write_batch(_EVENTS, batch_no, batch.withColumn("arrival", numbered))
-        new_events = target.read(_EVENTS, events.schema, range(batch_no, batch_no + 1))
-        arrived, changed = _sides(new_events)
-        past_arrivals, past_changes = _sides(target.read(_EVENTS, events.schema, range(batch_no)))
-        first_arrival, last_arrival, first_change, last_change = _time_spans(new_events)
-        changed_at = F.col("changed_at")
-
-        seen = past_changes.where(changed_at.between(first_change, last_change))
+        spark, numbered = batch.sparkSession, F.col("arrival").withField("row_no", F.monotonically_increasing_id())
+        slotted = batch.withColumn("slot", _slot(F.coalesce("arrival.ingested_at", "change.changed_at"), within))
+        slots_of_sides = (F.collect_set(F.when(F.isnotnull(side), F.col("slot"))) for side in ("arrival", "change"))
+        arrival_slots, change_slots = slotted.agg(*slots_of_sides).first()
+        log.write(slotted.withColumn("arrival", numbered), batch_no)
+
+        is_new, is_past = F.col(MICRO_BATCH) == batch_no, F.col(MICRO_BATCH) < batch_no
+        arrived, changed = _sides(log.read(spark, {*arrival_slots, *change_slots}).where(is_new))
+        _, seen = _sides(log.read(spark, change_slots).where(is_past))
+        _, waiting_changes = _sides(log.read(spark, _with_neighbours(arrival_slots, +1)).where(is_past))
+        waiting_arrivals, _ = _sides(log.read(spark, _with_neighbours(change_slots, -1)).where(is_past))
+
         fresh = changed.distinct().join(seen, "change_id", "anti")
-        waiting_changes = past_changes.where(changed_at.between(first_arrival, last_arrival + within)).distinct()
-        waiting_arrivals = past_arrivals.where(F.col("ingested_at").between(first_change - within, last_change))
-        matches = _pairs(arrived, fresh.unionByName(waiting_changes), within)
+        matches = _pairs(arrived, fresh.unionByName(waiting_changes.distinct()), within)
         target.write_batch("matches", batch_no, matches.unionByName(_pairs(waiting_arrivals, fresh, within)))
 
     return StreamingJob([target.for_each_batch("matches", events, match)], lambda: target.read("matches", MATCH_SCHEMA))
 
 
-def _sides(events: DataFrame) -> list[DataFrame]:
-    """The arrivals and the changes among logged events."""
-    return [events.select(f"{side}.*").where(F.col("order_id").isNotNull()) for side in ("arrival", "change")]
+@dataclass(frozen=True)
+class _EventLog:
+    """One folder per slot, and in it one for each micro-batch that had events there. A replay replaces its own."""
 
+    path: str
+    schema: StructType
 
-def _time_spans(events: DataFrame) -> list[Column]:
-    """The first and last arrival and the first and last change, as literals that Parquet can skip files by."""
-    ends = (end(time).cast("string") for time in ("arrival.ingested_at", "change.changed_at") for end in (F.min, F.max))
-    return [F.lit(moment).cast("timestamp_ntz") for moment in events.agg(*ends).first()]
+    def write(self, events: DataFrame, batch_no: int) -> None:
+        writer = events.hint("rebalance", "slot").withColumn(MICRO_BATCH, F.lit(batch_no)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["slot", MICRO_BATCH])
 
+    def read(self, spark: SparkSession, slots: Collection[int]) -> DataFrame:
+        schema = StructType([*self.schema]).add(MICRO_BATCH, "long")
+        folders = [folder for slot in slots if Location(spark, folder := f"{self.path}/slot={slot}").exists()]
+        if not folders:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-def _pairs(arrivals: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:
-    """Join on the order and on a slot of whole days that is longer than ``within``.
 
-    A change can only match arrivals in its own slot or the one before. That spreads a busy order
-    over many keys, and one that still has too many arrivals is salted.
-    """
+def _slot(moment: Column, within: timedelta) -> Column:
+    """A slot is longer than ``within``, so a change can only match arrivals in its own slot or the one before."""
+    return F.floor(F.unix_date(moment.cast("date")) / (within.days + 1))
 
-    def slot(moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / (within.days + 1))
 
-    own_slot = slot("changed_at")
+def _with_neighbours(slots: Collection[int], step: int) -> set[int]:
+    return {*slots, *(slot + step for slot in slots)}
+
+
+def _sides(events: DataFrame) -> list[DataFrame]:
+    """The arrivals and the changes among logged events."""
+    return [events.select(f"{side}.*").where(F.col("order_id").isNotNull()) for side in ("arrival", "change")]
+
+
+def _pairs(arrivals: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:
+    """Join on the order and the slot, which spreads a busy order. One that still has too many arrivals is salted."""
+    own_slot = _slot(F.col("changed_at"), within)
     changes = changes.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
     return (
-        salted_join(arrivals.withColumn("slot", slot("ingested_at")), changes, ["order_id", "slot"])
+        salted_join(arrivals.withColumn("slot", _slot(F.col("ingested_at"), within)), changes, ["order_id", "slot"])
         .where(F.col("changed_at").between(F.col("ingested_at"), F.col("ingested_at") + within))
         .withColumn("quantity_delta", F.col("new_quantity") - F.col("quantity"))
         .select("order_id", "batch_id", "ingested_at", "change_id", "change_type", "changed_at", "quantity_delta")

@@ -8,18 +8,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import temporary_settings
-from tillhouse.sources.datasets import finished_at
+from tillhouse.sources.datasets import MICRO_BATCH, finished_at
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
 
-_BATCH = "micro_batch"
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,17 +91,16 @@ class StreamTarget:
 
     def write_batch(self, table: str, batch_no: int, rows: DataFrame) -> None:
         """Store a micro-batch's share of ``table`` in a folder of its own, unless an earlier attempt has."""
-        path = f"{self.folder(table)}/{_BATCH}={batch_no}"
+        path = f"{self.folder(table)}/{MICRO_BATCH}={batch_no}"
         # A stateful batch has to run to its end even if its output is there, or its state is not saved.
         already_stored = finished_at(self.spark, path) is not None
         rows.write.save(path, "noop" if already_stored else "parquet", "overwrite")
 
-    def read(self, table: str, schema: StructType | str, batches: range | None = None) -> DataFrame:
-        """Read a table that was appended to, or only what a range of micro-batches wrote to it."""
-        if batches == range(0) or not Location(self.spark, self.folder(table)).last_name("[^_.]*"):
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
+        """Read a table that was appended to."""
+        if not Location(self.spark, self.folder(table)).last_name("[^_.]*"):
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.folder(table))
-        return (rows.where(F.col(_BATCH).between(batches[0], batches[-1])) if batches else rows).drop(_BATCH)
+        return self.spark.read.schema(schema).parquet(self.folder(table)).drop(MICRO_BATCH)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
