@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from tillhouse.layout import Lakehouse
 from tillhouse.operators.skew import rows_with_ids
 from tillhouse.quality import gate
-from tillhouse.reports import customers, products
+from tillhouse.reports import customers, products, revenue
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
 from tillhouse.silver.totals import city_product_totals
+from tillhouse.sketches import audit_sample
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_bronze
 from tillhouse.warehouse import dimensions, star
 
@@ -65,3 +67,24 @@ def test_no_ranking_gathers_a_table_in_one_task(large_spark, sample_dir):
     keyed = dimensions.customer_dimension(typed_sales(bronze))
     for ranked in (keyed, customers.revenue_deciles(bronze), products.abc_classes(bronze)):
         assert "SinglePartition" not in plan_of(ranked)
+
+
+def plans_that_read_bronze(module, job, bronze: DataFrame, monkeypatch) -> list[list[str]]:
+    """The operators of each plan that scans Bronze, among those that ``job`` stores and the one it returns."""
+    frames = []
+    monkeypatch.setattr(module, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+    frames.append(job(bronze))
+    return [operators(plan) for plan in map(plan_of, frames) if "GreaterThan(amount,0.0)" in plan]
+
+
+def test_the_cube_reads_the_sales_once_and_never_expands_them(bronze, monkeypatch):
+    [steps] = plans_that_read_bronze(revenue, revenue.revenue_cube, bronze, monkeypatch)
+    assert steps.count("Scan") == 1 and "Expand" not in steps
+
+
+def test_the_audit_sample_shuffles_counts_and_then_only_finalists(bronze, monkeypatch):
+    counting, _ = plans_that_read_bronze(audit_sample, audit_sample.stratified_sample, bronze, monkeypatch)
+    assert [step for step in counting if step != "Project"][:4] == ["Scan", "Filter", "HashAggregate", "Exchange"]
+    tree = plan_of(audit_sample.stratified_sample(bronze)).split("\n\n")[0]
+    below_the_join = tree.split("BroadcastHashJoin LeftSemi")[1].split("Scan")[0]
+    assert "Exchange" not in below_the_join

@@ -70,6 +70,7 @@ def test_the_audit_sample_is_complete_real_and_repeatable(spark, data_dir):
     assert [row[:4] for row in drawn] == draws
     assert Counter(row[:2] + row[4:] for row in drawn) <= sales
     assert rows_of(audit_sample.stratified_sample(read_bronze(spark, data_dir).repartition(5))) == drawn
+    assert rows_of(audit_sample.stratified_sample(read_bronze(spark, data_dir), cell_rows=1)) == drawn
 
 
 def test_identical_sales_are_drawn_as_often_as_different_ones(spark):

@@ -3,40 +3,65 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import lookup
 from tillhouse.silver.cleaning import clean_sales
+from tillhouse.sources.scratch import materialize
 
 _STRATUM = ("city", "order_size")
 _SHOWN = ("order_id", "product", "amount", "quantity")
+_BITS_PER_PASS = 8
 
 
-def stratified_sample(bronze: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def stratified_sample(bronze: DataFrame, size: int = 20, seed: int = 0, cell_rows: int = 10_000) -> DataFrame:
     """Draw ``size`` sales from each city and order size, or all if it has fewer, each with the same chance.
 
-    Every sale gets an exponentially distributed ticket from a hash of its content, and the lowest
-    tickets win. Identical sales need different tickets, but at most ``size`` of them can win. So only
-    their lowest tickets are made, directly: after each, the next of n left follows at 1/n of a fresh
-    draw (Rényi's representation of order statistics).
+    A stratum's sales are thought of as lined up by a hash of their content, and places in that line are drawn,
+    so identical sales have a chance each. The line is never formed. Counts by the hash's first bits tell in
+    which cell each place lies, further bits narrow that down to about ``cell_rows``, and only the sales in
+    those cells are ever shuffled.
     """
-    sales = clean_sales(bronze)
-    copies = F.col("count")
-
-    def gap_before(copy_no: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content", copy_no), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - copy_no + 1)
-
-    def lowest(rows: DataFrame, ticket: Column) -> DataFrame:
-        draw_no = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy(ticket, *_SHOWN))
-        return rows.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)
-
-    # Spark's hash skips nulls, so it is also told where they are.
-    content = F.xxhash64(*_STRATUM, *_SHOWN, *(F.isnull(name) for name in (*_STRATUM, *_SHOWN)))
-    distinct_sales = sales.groupBy(*_STRATUM, *_SHOWN).count().withColumn("content", content)
-    # No copy of a sale can win unless its first ticket does.
-    finalists = lowest(distinct_sales, gap_before(F.lit(1)))
-    copies_that_can_win = F.least(copies, F.lit(size)).cast("int")
-    finalists = finalists.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies_that_can_win)))
-    ticket = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda so_far, nth: so_far + gap_before(nth))
-    drawn = lowest(finalists, ticket).withColumn("stratum", F.struct(*_STRATUM))
-
-    strata = sales.groupBy(*_STRATUM).count().select(F.struct(*_STRATUM).alias("stratum"), copies.alias("stratum_rows"))
-    return drawn.join(strata, "stratum").select(*_STRATUM, F.col("draw_no").cast("long"), "stratum_rows", *_SHOWN)
+    sale = F.struct(*_SHOWN)
+    sales = clean_sales(bronze).select(F.struct(*_STRATUM).alias("stratum"), sale.alias("sale"))
+    ticket = F.xxhash64(F.lit(seed), "sale")
+
+    def first_bits(bits: int) -> Column:
+        return F.shiftright(ticket, 64 - bits) if bits else F.lit(0).cast("long")
+
+    def count_by(part: Column, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("stratum", "cell", part.alias("part")).agg(
+            F.count("*").alias("rows"), (F.min(ticket) != F.max(ticket)).alias("is_mixed")
+        )
+
+    parts = materialize(count_by(first_bits(_BITS_PER_PASS), sales.withColumn("cell", first_bits(0))))
+    strata = parts.groupBy("stratum", "cell").agg(F.sum("rows").alias("stratum_rows"))
+    draws = strata.select("*", F.posexplode(_distinct_places(size, seed)).alias("draw", "place"))
+    for bits in range(_BITS_PER_PASS, 65, _BITS_PER_PASS):
+        draws = materialize(_narrow(draws, parts))
+        cells = draws.select("stratum", "cell").distinct()
+        finalists = lookup(sales.withColumn("cell", first_bits(bits)), cells, cells.columns, "semi")
+        if draws.where(F.col("is_mixed") & (F.col("rows") > cell_rows)).isEmpty():
+            break
+        parts = count_by(first_bits(bits + _BITS_PER_PASS), finalists)
+    drawn = _narrow(draws, count_by(F.struct(ticket.alias("ticket"), "sale"), finalists))
+    return drawn.select("stratum.*", (F.col("draw") + 1).cast("long").alias("draw_no"), "stratum_rows", "cell.sale.*")
+
+
+def _distinct_places(size: int, seed: int) -> Column:
+    """Up to ``size`` different numbers below ``stratum_rows``, every such set equally likely (Floyd's algorithm)."""
+
+    def draw(so_far: Column, last: Column) -> Column:
+        place = F.pmod(F.xxhash64(F.lit(seed), "stratum", last), last + 1)
+        return F.array_append(so_far, F.when(F.array_contains(so_far, place), last).otherwise(place))
+
+    rows = F.col("stratum_rows")
+    return F.aggregate(F.sequence(F.greatest(rows - size, F.lit(0)), rows - 1), F.array().cast("array<bigint>"), draw)
+
+
+def _narrow(draws: DataFrame, parts: DataFrame) -> DataFrame:
+    """Make the part of its cell that holds each draw its new cell, and count its place from the start of that."""
+    start = F.sum("rows").over(Window.partitionBy("stratum", "cell").orderBy("part")) - F.col("rows")
+    place = F.col("place") - F.col("start")
+    located = draws.drop("rows", "is_mixed").join(parts.withColumn("start", start), ["stratum", "cell"])
+    return located.where((place >= 0) & (place < F.col("rows"))).select(
+        "stratum", F.col("part").alias("cell"), "stratum_rows", "draw", place.alias("place"), "rows", "is_mixed"
+    )
