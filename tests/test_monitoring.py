@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from tests.compare import rows_of
 from tests.made_up import change, frame, sale
-from tillhouse.monitoring import feeds, prices, timeliness
+from tillhouse.monitoring import anomalies, feeds, prices, timeliness
 
 JANUARY = date(2025, 1, 1)
 
@@ -46,3 +46,39 @@ def test_a_night_is_compared_with_the_same_weekday_before(spark):
     nights = (datetime(2025, 1, 1) + timedelta(day) for day, size in enumerate(sizes) for _ in range(size))
     days = rows_of(timeliness.daily_volumes(frame(spark, [sale(ingested_at=night) for night in nights])))
     assert [day[-1] for day in days] == ["no_history"] * 28 + ["ok", "low", "missing", "high"]
+
+
+def test_an_outage_up_to_today_shows_as_missing(spark):
+    days = timeliness.daily_volumes(frame(spark, [sale()]), as_of=date(2025, 1, 9))
+    assert [day[-1] for day in rows_of(days)] == ["no_history", "missing", "missing"]
+
+
+def test_a_price_on_a_bound_is_inside_and_an_absurd_one_is_listed(spark):
+    band = {"product": "Cable", "category": "Parts", "min_price": 8.0, "max_price": 12.0}
+    bronze = [sale(order_id=n, amount=amount, quantity=2) for n, amount in enumerate([8.0, 12.0, 7.99, 1e19, 1e300])]
+    found = prices.price_violations(frame(spark, bronze), frame(spark, [band], "known_products"))
+    gaps = rows_of(found.select("order_id", "side", "value_gap"))
+    assert gaps == [(2, "low", 0.02), (3, "high", 2e19), (4, "high", 2e300)]
+
+
+def test_exactly_five_spreads_are_no_anomaly(spark):
+    # The median is 100 and the median deviation 1.
+    amounts = [94.99, 95.0, 99.0, 100.0, 100.0, 100.0, 101.0, 101.0, 105.0]
+    mondays = [sale(order_date=str(date(2025, 1, 6) + timedelta(7 * n)), amount=a) for n, a in enumerate(amounts)]
+    assert rows_of(anomalies.unusual_days(frame(spark, mondays))) == [("AVON", date(2025, 1, 6), 94.99, 100, 1, -5.01)]
+    assert rows_of(anomalies.unusual_days(frame(spark, mondays[:1] + mondays[2:8]))) == []
+
+
+def test_a_month_closes_as_the_second_day_of_the_next_begins(spark):
+    closing = datetime(2025, 2, 2)
+    bronze = [sale(ingested_at=closing - timedelta(microseconds=1), quantity=3), sale(ingested_at=closing)]
+    assert rows_of(timeliness.restated_revenue(frame(spark, bronze))) == [("AVON", JANUARY, 30.0, 10.0, 40.0, 1, 0.25)]
+
+
+def test_a_correction_moves_all_sales_of_its_order(spark):
+    bronze = frame(spark, [sale(), sale(), sale(order_id=2), sale(order_id=3)])
+    changes = [change(1, "update", 0, city="Ey", quantity=4), change(2, "delete", 0, order_id=2)]
+    assert rows_of(timeliness.corrected_revenue(bronze, frame(spark, changes, "sales_changes"))) == [
+        ("AVON", JANUARY, 3, 0, 40.0, 10.0, -30.0),
+        ("EY", JANUARY, 0, 1, 0.0, 40.0, 40.0),
+    ]

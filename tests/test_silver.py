@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_result, rows_of, run_statement
-from tests.made_up import change, frame, sale
+from tests.made_up import change, frame, sale, write_tables
 from tillhouse import registry
 from tillhouse.errors import RewriteMismatchError
 from tillhouse.silver import backfill, compaction, corrections, latest, queries, totals, transform
@@ -58,16 +59,52 @@ def test_a_merge_that_stops_leaves_the_earlier_table(spark, tmp_path, stop_at):
     assert corrections.read_sales(spark, root).count() == 0
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_changed_order(any_spark, tmp_path):
+def test_a_merge_reads_and_rewrites_only_the_ranges_of_its_orders(large_spark, tmp_path):
+    def updates(*order_ids: int, hour: int) -> DataFrame:
+        rows = (change(number + 1000 * hour, "update", hour, order_id=number, quantity=hour) for number in order_ids)
+        return frame(large_spark, rows, "sales_changes")
+
     root = str(tmp_path)
-    bronze = frame(any_spark, [sale(order_id=number) for number in range(30)])
-    corrections.store_sales(clean_sales(bronze).repartitionByRange(3, "order_id"), root)
-    files_before = set(corrections.read_sales(any_spark, root).inputFiles())
-    corrections.merge_changes(frame(any_spark, [change(1, "update", 0, order_id=4, quantity=2)], "sales_changes"), root)
-
-    merged = corrections.read_sales(any_spark, root)
-    assert len(files_before & set(merged.inputFiles())) == 2
-    assert rows_of(merged.select("order_id", "quantity")) == [(n, 2 if n == 4 else 1) for n in range(30)]
+    corrections.store_sales(clean_sales(frame(large_spark, [sale(order_id=number) for number in range(1000)])), root)
+    corrections.merge_changes(updates(*range(1000), hour=1), root)
+    before = {table: VersionedStore(large_spark, root).parts(table) for table in ("sales", "applied_changes")}
+    others = [Path(folder) for parts in before.values() for name, folder in parts.items() if int(name) > 4]
+    contents = {file: file.read_bytes() for folder in others for file in folder.glob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    corrections.merge_changes(updates(4, hour=2), root)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    for table, parts in before.items():
+        assert len(parts) > 3 and len(parts.items() - VersionedStore(large_spark, root).parts(table).items()) == 1
+    merged = corrections.read_sales(large_spark, root)
+    assert rows_of(merged.select("order_id", "quantity")) == [(n, 2 if n == 4 else 1) for n in range(1000)]
+
+
+def test_correcting_absurd_prices_leaves_no_trace_in_the_totals(spark, tmp_path):
+    bronze = [sale(order_id=number, amount=amount) for number, amount in enumerate([0.1, 1e300, 3e22])]
+    corrections.store_totals(clean_sales(frame(spark, bronze)), str(tmp_path))
+    for order_id, revenue in [(1, 3e22), (2, 20.1)]:
+        mended = frame(spark, [change(order_id, "update", 0, order_id=order_id)], "sales_changes")
+        corrections.refresh_totals(mended, str(tmp_path))
+        assert corrections.read_totals(spark, str(tmp_path)).first().total_revenue == revenue
+
+
+def test_merging_the_changes_of_an_extract_makes_silver_agree_with_it(spark, tmp_path):
+    bronze = [*(sale(order_id=number) for number in (1, 2, 3)), sale(order_id=9, order_date="2024-01-01")]
+    extract = [sale(order_id=1), sale(order_id=2, quantity=5), sale(order_id=4)]
+    feed = [change(70, "update", hour=100, order_id=2, quantity=3)]
+    data_dir = write_tables(tmp_path / "data", bronze_sales=bronze, sales_extract=extract, sales_changes=feed)
+    changes, moment = queries.extract_change_feed(spark, data_dir), feed[0]["changed_at"]
+    expected = [(71, "update", moment, 2), (72, "delete", moment, 3), (73, "insert", moment, 4)]
+    assert [row[:4] for row in rows_of(changes)] == expected
+
+    root = str(tmp_path / "silver")
+    queries.silver_merge_changes(spark, data_dir, root)
+    corrections.merge_changes(changes, root)
+    merged = corrections.read_sales(spark, root)
+    assert rows_of(merged.select("order_id", "quantity")) == [(1, 1), (2, 5), (4, 1), (9, 1)]
 
 
 def files_in(folder: Path) -> dict[Path, int]:

@@ -1,6 +1,8 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(ingested_at)::DATE, max(ingested_at)::DATE, INTERVAL 1 DAY))::DATE AS arrival_day
-    FROM bronze
+    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS arrival_day
+    FROM (SELECT min(ingested_at)::DATE AS first_day,
+                 greatest(max(ingested_at), (SELECT max(changed_at) FROM changes))::DATE AS last_day
+          FROM bronze)
 ), volumes AS (
     SELECT arrival_day, count(batch_id) AS row_count
     FROM days LEFT JOIN bronze ON ingested_at::DATE = arrival_day GROUP BY ALL

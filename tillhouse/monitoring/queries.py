@@ -1,6 +1,9 @@
 """The monitoring reports over a folder of source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.monitoring import anomalies, feeds, prices, reconciliation, timeliness
 from tillhouse.sources.tables import read_bronze, read_table
@@ -42,9 +45,15 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.arrival_lags(read_bronze(spark, data_dir))
 
 
-def delivery_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notice the nights on which no delivery came, or one of unusual size, which no check on rows can."""
-    return timeliness.daily_volumes(read_bronze(spark, data_dir))
+def delivery_volume_watch(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Notice the nights on which no delivery came, or one of unusual size, which no check on rows can.
+
+    Deliveries are expected up to the day ``as_of``. By default that is the last day on which the order
+    system showed a sign of life in its correction feed.
+    """
+    changes = read_table(spark, data_dir, "sales_changes")
+    last_day = date.fromisoformat(as_of) if as_of else changes.agg(F.max("changed_at").cast("date")).first()[0]
+    return timeliness.daily_volumes(read_bronze(spark, data_dir), last_day)
 
 
 def correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How late sales arrive, and what that does to figures that were already published."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +44,8 @@ def arrival_lags(bronze: DataFrame) -> DataFrame:
     )
 
 
-def daily_volumes(bronze: DataFrame, max_factor: int = 2) -> DataFrame:
-    """Every day from the first delivery to the last, with its rows and a ``status``.
+def daily_volumes(bronze: DataFrame, as_of: date | None = None, max_factor: int = 2) -> DataFrame:
+    """Every day from the first delivery to the last, or to ``as_of`` if that is later, with its rows and a ``status``.
 
     ``usual_rows`` is the median of the same weekday in the four weeks before. A day is ``missing``
     without any row, has ``no_history`` in the first four weeks, is ``low`` or ``high`` if it is off
@@ -51,7 +53,7 @@ def daily_volumes(bronze: DataFrame, max_factor: int = 2) -> DataFrame:
     """
     day, rows, usual = F.col("arrival_day"), F.col("row_count"), F.col("usual_rows")
     arrivals = materialize(bronze.groupBy(arrival_day().alias("arrival_day")).agg(F.count("*").alias("row_count")))
-    period = arrivals.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    period = arrivals.agg(F.sequence(F.min(day), F.greatest(F.max(day), F.lit(as_of))).alias("days"))
     calendar = period.select(F.explode("days").alias("arrival_day"))
     four_weeks = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-4, -1)
     earlier = F.sort_array(F.collect_list(rows).over(four_weeks))
@@ -82,9 +84,9 @@ def restated_revenue(bronze: DataFrame) -> DataFrame:
         .withColumn("is_late", days_between(F.last_day("order_date"), arrival_day()) > NORMAL_LAG_DAYS)
         .groupBy("city", month_start("order_date").alias("order_month"))
         .agg(
-            closed.cast("double").alias("closed_revenue"),
-            late.cast("double").alias("late_revenue"),
-            (closed + late).cast("double").alias("final_revenue"),
+            closed.double().alias("closed_revenue"),
+            late.double().alias("late_revenue"),
+            (closed + late).double().alias("final_revenue"),
             F.count_if(is_late).alias("late_sales"),
         )
         .withColumn("late_share", ratio(F.col("late_revenue"), F.col("final_revenue")))
@@ -101,15 +103,15 @@ def corrected_revenue(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     originals = lookup(typed_sales(bronze), deciding.select("order_id", F.lit("removed").alias("fate")), "order_id")
     replacements = typed_sales(deciding.where(~is_delete())).withColumn("fate", F.lit("added"))
     is_removed, is_added = (F.col("fate").eqNullSafe(fate) for fate in ("removed", "added"))
-    original, corrected = revenue_where(~is_added), revenue_where(~is_removed)
+    kept, removed, added = map(revenue_where, (F.isnull("fate"), is_removed, is_added))
     return (
         originals.unionByName(replacements, allowMissingColumns=True)
         .groupBy("city", month_start("order_date").alias("order_month"))
         .agg(
             F.count_if(is_removed).alias("removed_sales"),
             F.count_if(is_added).alias("added_sales"),
-            original.cast("double").alias("original_revenue"),
-            corrected.cast("double").alias("corrected_revenue"),
-            (corrected - original).cast("double").alias("revenue_change"),
+            (kept + removed).double().alias("original_revenue"),
+            (kept + added).double().alias("corrected_revenue"),
+            (added - removed).double().alias("revenue_change"),
         )
     )

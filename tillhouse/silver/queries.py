@@ -38,8 +38,9 @@ def silver_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def extract_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the order system's dump into the inserts, updates and deletes that Bronze has not heard of."""
-    changes = snapshots.changes_from_extract(read_bronze(spark, data_dir), read_table(spark, data_dir, "sales_extract"))
-    return store(changes, f"{output_root(spark, output_dir)}/changes")
+    bronze, feed = read_bronze(spark, data_dir), read_table(spark, data_dir, "sales_changes")
+    changes = snapshots.changes_from_extract(bronze, read_table(spark, data_dir, "sales_extract"))
+    return store(snapshots.continue_feed(changes, feed, bronze), f"{output_root(spark, output_dir)}/changes")
 
 
 def summary_incremental_refresh(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import real_date
 from tillhouse.functions.sales import with_finite_amount
+from tillhouse.operators.ordering import with_dense_key
 from tillhouse.schemas import ORDER_VALUES
 from tillhouse.silver.latest import latest_rows
+from tillhouse.sources.scratch import materialize
 
 
 def within_period_of(extract: DataFrame) -> Column:
@@ -36,3 +38,16 @@ def changes_from_extract(bronze: DataFrame, extract: DataFrame) -> DataFrame:
         .select(change_type.alias("change_type"), "order_id", "current.*")
         .where(F.col("change_type").isNotNull())
     )
+
+
+def continue_feed(changes: DataFrame, feed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Give the result of :func:`changes_from_extract` a ``change_id`` and ``changed_at``, so that it can be merged.
+
+    The ids go on after the last of ``feed``, in the order of the order ids. The time is the latest in the feed
+    or in Bronze, so the extract outranks all that is known and yields to whatever comes later.
+    """
+    known = feed.select("change_id", "changed_at").union(bronze.select(F.lit(None), "ingested_at"))
+    last_id, last_moment = known.agg(F.max("change_id"), F.max("changed_at").cast("string")).first()
+    changed_at = F.lit(last_moment or "1970-01-01").cast("timestamp_ntz")
+    stamps = {"change_id": F.col("change_id") + (last_id or 0), "changed_at": changed_at}
+    return with_dense_key(materialize(changes), ["order_id"], "change_id").withColumns(stamps).select(*feed.columns)

@@ -1,9 +1,10 @@
 """The product dimension over time (a type 2 dimension), for questions that one average price cannot answer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.ordering import with_dense_key
 from tillhouse.operators.quantiles import value_at, with_positions
 from tillhouse.operators.skew import lookup
@@ -13,8 +14,8 @@ def price_versions(sales: DataFrame, known_products: DataFrame, min_step: float
     """One row per known product and period of steady prices among the dated ``sales``.
 
     A month's price is its lower median, which a mistyped price does not move. A version begins where
-    that differs by more than ``min_step`` from the last month with sales, and is valid until the next
-    version begins. ``opening_price`` is the price of its first month.
+    that differs by more than ``min_step`` from the ``opening_price`` of the running version, so a slow
+    slide opens versions too. It is valid until the next one begins.
     """
     month = ["product", "order_month"]
     histogram = (
@@ -28,12 +29,20 @@ def price_versions(sales: DataFrame, known_products: DataFrame, min_step: float
         .agg(value_at(F.ceil(F.col("group_size") / 2)).alias("price"), F.sum("occurrences").alias("sale_count"))
     )
 
+    def follow(openings: Column, each: Column) -> Column:
+        opening = F.try_element_at(openings, F.lit(-1))
+        is_steady = F.abs(each.price - opening.price) <= min_step * opening.price
+        next_version = F.struct((or_zero(opening.version_no) + 1).alias("version_no"), each.price.alias("price"))
+        return F.array_append(openings, F.when(is_steady, opening).otherwise(next_version))
+
     # From here on a product has one row per month at most.
-    history = Window.partitionBy("product").orderBy("order_month")
-    price_before = F.lag("price").over(history)
-    is_step = price_before.isNull() | (F.abs(F.col("price") - price_before) > min_step * price_before)
+    history = F.sort_array(F.collect_list(F.struct("order_month", "price", "sale_count"))).alias("history")
+    openings = F.aggregate("history", F.array().cast("array<struct<version_no: bigint, price: double>>"), follow)
     versions = (
-        months.withColumn("version_no", F.count_if(is_step).over(history))
+        months.groupBy("product")
+        .agg(history)
+        .select("product", F.inline(F.arrays_zip("history", openings.alias("opening"))))
+        .select("product", "history.*", "opening.version_no")
         .groupBy("product", "version_no")
         .agg(
             F.min("order_month").alias("valid_from"),
