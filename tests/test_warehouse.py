@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import rows_of
-from tests.made_up import frame, sale
+from tests.made_up import frame, sale, write_tables
 from tillhouse.errors import UnreadableDateError
 from tillhouse.layout import Lakehouse
 from tillhouse.silver import transform
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.warehouse import incremental, key_map, load, model_tests, price_history, staging, star
+from tillhouse.warehouse import incremental, key_map, load, marts, model_tests, price_history, queries, staging, star
+from tillhouse.warehouse.dictionary import data_dictionary
 
 
 @pytest.fixture
@@ -81,6 +82,7 @@ def test_appending_keeps_keys_and_survives_a_stop_and_a_repeat(spark, tmp_path,
     for _ in range(2):
         incremental.append_sales(later, root, run_no=2)
     assert rows_of(VersionedStore(spark, root).read("dim_city")) == [(1, "EY"), (2, "AVON")]
+    assert rows_of(VersionedStore(spark, root).read("dim_product")) == [(1, "Cable", 10.0)]
     facts = incremental.read_facts(spark, root).select("order_id", "city_id", "run_no")
     assert rows_of(facts) == [(1, 1, 1), (2, 2, 2), (3, 1, 2)]
 
@@ -104,3 +106,38 @@ def test_a_price_cut_opens_a_version_and_a_typo_does_not(spark, known):
         (1, "Cable", 1, date(2025, 1, 1), date(2025, 4, 1), 10.0, 4),
         (2, "Cable", 2, date(2025, 4, 1), None, 9.0, 1),
     ]
+
+
+def test_a_slow_slide_in_price_opens_versions(spark, known):
+    months = [sale(order_date=f"2025-{month + 1:02}-10", amount=round(100 * 0.96**month, 2)) for month in range(12)]
+    versions = price_history.price_versions(dated_sales(frame(spark, months)), known.products)
+    assert [row[-2:] for row in rows_of(versions)] == [(price, 2) for price in (100, 92.16, 84.93, 78.28, 72.14, 66.48)]
+
+
+def test_the_price_index_compares_with_each_products_average(lake):
+    load_sales(lake, sale(amount=8.0, quantity=3), sale(city="Ey", amount=12.0), sale(city="Ey", product=None))
+    star.build_models(lake.warehouse, lake.models)
+    assert rows_of(marts.monthly_city_sales(lake.models)) == [
+        (2025, 1, "AVON", 1, 3, 24.0, 0.8),
+        (2025, 1, "EY", 2, 2, 22.0, 1.2),
+    ]
+
+
+def test_a_catalog_that_forgot_everything_finds_tables_view_and_descriptions(spark, lake, tmp_path):
+    extract = [sale(), sale(order_id=2, city=None, customer_id=None), sale(order_id=3, quantity=None)]
+    data_dir = write_tables(tmp_path / "data", sales_extract=extract)
+    published = rows_of(queries.warehouse_catalog(spark, data_dir, str(tmp_path)))
+    entries = {row[:2]: row[2:6] for row in published}
+    assert len(entries) == 44 and all(all(row[6:]) for row in published)
+    assert entries["stg_sales", "order_date"] == ("view", "date", 2, 0)
+    assert entries["sales_clean", "order_date"] == ("table", "string", 2, 0)
+    assert entries["fact_sales", "city_id"] == ("table", "bigint", 2, 1)
+    assert entries["dim_product", "avg_price"] == ("table", "double", 1, 0)
+
+    spark.sql(f"DROP VIEW {lake.models.qualified(staging.STAGING_VIEW)}")
+    for namespace in (lake.warehouse, lake.models):
+        for table in spark.catalog.listTables(namespace.name):
+            spark.sql(f"DROP TABLE {namespace.qualified(table.name)}")
+    assert rows_of(data_dictionary(lake.warehouse, lake.models)) == published
+    load_sales(lake, sale(order_id=8))
+    assert rows_of(staging.staged_sales(lake.models).select("order_id")) == [(8,)]

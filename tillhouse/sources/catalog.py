@@ -2,19 +2,33 @@
 
 import hashlib
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import UnfinishedOutputError
 from tillhouse.sources.datasets import require_finished, require_replaceable
+from tillhouse.sources.files import Location
+from tillhouse.sources.versioned import Journal
+
+_DESCRIPTION_FILE = "_description.txt"
+
+
+@dataclass(frozen=True)
+class Description:
+    """What a table or view holds, and what those of its ``columns`` mean that are listed."""
+
+    text: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Namespace:
     """A catalog database whose tables keep their files in ``<location>/<table>``.
 
-    The files are the truth. A catalog that forgets its tables with the session, like Spark's
-    default one, learns them again on first use, so stages can run as separate applications.
+    The files are the truth. A catalog that forgets with the session, like Spark's default one, learns
+    tables, views and descriptions again on first use, so stages can run as separate applications.
     """
 
     spark: SparkSession
@@ -42,17 +56,27 @@ class Namespace:
         """Where the files of ``table`` are."""
         return f"{self.location}/{table}"
 
-    def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the rows and the schema of ``table`` and return it as stored."""
+    def replace_table(self, table: str, rows: DataFrame, description: Description = Description()) -> DataFrame:
+        """Replace the rows, the schema and the description of ``table`` and return it as stored."""
         self.create()
         require_replaceable(self.spark, self.folder(table))
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self.folder(table))
+        comments = {name: {"comment": text} for name, text in description.columns.items()}
+        commented = rows.select(*(rows[name].alias(name, metadata=comments.get(name)) for name in rows.columns))
+        commented.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self.folder(table))
+        if description.text:
+            self._description_file(table).create_with_text(description.text)
+            self._comment_on(table, description.text)
         return self.spark.table(self.qualified(table))
 
-    def replace_view(self, view: str, query: str) -> None:
-        """Publish ``query`` as a view, which holds no copy of the data."""
-        self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+    def replace_view(
+        self, view: str, columns: Sequence[str], source: "Namespace", table: str, description: Description
+    ) -> None:
+        """Publish SQL expressions over a table as a view. Only this definition is stored, and no copy of the data."""
+        definition = Journal(self.spark, self.folder(view))
+        definition.entries = {"columns": columns, "source": [source.name, source.location], "table": table}
+        definition.entries["description"] = asdict(description)
+        self._create_view(view, **definition.entries)
+        definition.save()
 
     def table(self, table: str) -> DataFrame:
         """Read ``table``, provided that the job that wrote it finished."""
@@ -60,4 +84,36 @@ class Namespace:
         if not self.spark.catalog.tableExists(self.qualified(table)):
             self.create()
             self.spark.catalog.createTable(self.qualified(table), self.folder(table), "parquet")
+            if self._description_file(table).exists():
+                self._comment_on(table, self._description_file(table).read_text())
         return self.spark.table(self.qualified(table))
+
+    def view(self, view: str) -> DataFrame:
+        """Read ``view``, provided that it was published."""
+        if not self.spark.catalog.tableExists(self.qualified(view)):
+            definition = Journal(self.spark, self.folder(view)).entries
+            if not definition:
+                raise UnfinishedOutputError(f"{self.folder(view)} holds no view; run the step that publishes it.")
+            self._create_view(view, **definition)
+        return self.spark.table(self.qualified(view))
+
+    def _create_view(self, view: str, columns: Sequence[str], source: list[str], table: str, description: dict) -> None:
+        origin = Namespace(self.spark, *source)
+        names = origin.table(table).selectExpr(*columns).columns
+        commented = ", ".join(f"`{name}` COMMENT {_quoted(description['columns'].get(name, ''))}" for name in names)
+        self.create()
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(view)} ({commented}) COMMENT {_quoted(description['text'] or '')} "
+            f"AS SELECT {', '.join(columns)} FROM {origin.qualified(table)}"
+        )
+
+    def _comment_on(self, table: str, text: str) -> None:
+        self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS {_quoted(text)}")
+
+    def _description_file(self, table: str) -> Location:
+        return Location(self.spark, f"{self.folder(table)}/{_DESCRIPTION_FILE}")
+
+
+def _quoted(text: str) -> str:
+    """``text`` as an SQL string literal."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

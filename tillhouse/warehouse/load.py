@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, sum_of_values
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.warehouse.descriptions import description_of
 
 logger = logging.getLogger(__name__)
 
@@ -17,7 +18,8 @@ TOTALS_TABLE = "sales_aggregated"
 
 def load_table(warehouse: Namespace, table: str, dataset_path: str) -> int:
     """Copy a dataset into ``table``, replacing its rows and its schema, and return the number of rows."""
-    row_count = warehouse.replace_table(table, read_dataset(warehouse.spark, dataset_path)).count()
+    rows = read_dataset(warehouse.spark, dataset_path)
+    row_count = warehouse.replace_table(table, rows, description_of(table)).count()
     logger.info("Loaded %d rows into %s", row_count, warehouse.qualified(table))
     return row_count
 
@@ -41,5 +43,5 @@ def _describe(warehouse: Namespace, table: str, units: str, revenue: str) -> Dat
         F.count("*").alias("row_count"),
         F.lit(len(rows.columns)).cast("long").alias("column_count"),
         or_zero(F.sum(units)).alias("total_quantity"),
-        or_zero(sum_of_values(F.col(revenue))).cast("double").alias("total_revenue"),
+        sum_of_values(F.col(revenue)).double().alias("total_revenue"),
     )

@@ -1,5 +1,7 @@
 """The warehouse jobs over a folder of source tables. Each runs the earlier stages that it needs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from tillhouse.functions.dates import midnight
 from tillhouse.layout import Lakehouse, output_root
 from tillhouse.silver import transform
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
+from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.tables import read_bronze, read_extract, read_table
 from tillhouse.warehouse import dimensions, incremental, key_map, load, marts, model_tests, price_history, staging, star
+from tillhouse.warehouse.descriptions import description_of
+from tillhouse.warehouse.dictionary import data_dictionary
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,9 +123,21 @@ def dimension_key_map(
     return key_map.key_changes(old_models, new_models)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the extract as described tables, view and star, and list their columns as a later session finds them."""
+    lake = Lakehouse.under(spark, output_dir)
+    transform.write_silver(read_extract(spark, data_dir), lake.silver_clean, lake.silver_totals)
+    load.load_warehouse(lake.warehouse, lake.silver_clean, lake.silver_totals)
+    star.build_models(lake.warehouse, lake.models)
+    # The catalog has never heard of these names, so all that it learns comes from storage.
+    prefix = f"reopened_{uuid.uuid4().hex[:8]}"
+    return data_dictionary(*(Namespace.private(spark, prefix, each.location) for each in (lake.warehouse, lake.models)))
+
+
 def _warehouse_with_extract(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
     lake = Lakehouse.under(spark, output_dir)
-    lake.warehouse.replace_table(load.CLEAN_TABLE, clean_sales(read_extract(spark, data_dir)))
+    clean = clean_sales(read_extract(spark, data_dir))
+    lake.warehouse.replace_table(load.CLEAN_TABLE, clean, description_of(load.CLEAN_TABLE))
     return lake
 
 

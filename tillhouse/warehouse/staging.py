@@ -7,6 +7,7 @@ from tillhouse.errors import UnreadableDateError
 from tillhouse.functions.dates import is_unreadable_date, strict_date_sql
 from tillhouse.schemas import CLEAN_SALE
 from tillhouse.sources.catalog import Namespace
+from tillhouse.warehouse.descriptions import description_of
 from tillhouse.warehouse.load import CLEAN_TABLE
 
 STAGING_VIEW = "stg_sales"
@@ -38,10 +39,10 @@ def publish_staging(warehouse: Namespace, models: Namespace) -> int:
     The dates are checked first, so that a bad one stops the build before any model is replaced.
     """
     row_count = require_readable_dates(warehouse.table(CLEAN_TABLE))
-    models.replace_view(STAGING_VIEW, f"SELECT {', '.join(_COLUMNS)} FROM {warehouse.qualified(CLEAN_TABLE)}")
+    models.replace_view(STAGING_VIEW, _COLUMNS, warehouse, CLEAN_TABLE, description_of(STAGING_VIEW))
     return row_count
 
 
 def staged_sales(models: Namespace) -> DataFrame:
     """Read the published staging view."""
-    return models.spark.table(models.qualified(STAGING_VIEW))
+    return models.view(STAGING_VIEW)

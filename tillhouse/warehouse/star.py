@@ -1,7 +1,7 @@
 """The star schema: three dimensions and the sales fact, rebuilt in full."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.schemas import FACT
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.catalog import Namespace
+from tillhouse.warehouse.descriptions import description_of
 from tillhouse.warehouse.dimensions import STAR_DIMENSIONS, Dimension
 from tillhouse.warehouse.staging import publish_staging, stage, staged_sales
 
@@ -20,21 +21,29 @@ FACT_TABLE = "fact_sales"
 REJECTS_TABLE = "rejected_sales"
 
 
-def fact_rows(sales: DataFrame, read_dimension: Callable[[str], DataFrame]) -> DataFrame:
+def fact_rows(sales: DataFrame, read_dimension: Callable[[str], DataFrame], also: Sequence[str] = ()) -> DataFrame:
     """One fact per sale, with surrogate keys in place of its city, product and date.
 
     A value that is not in its dimension gets a null key. So does a null, even though the dimension
-    has a row for it: that is how the model tests notice missing values.
+    has a row for it: that is how the model tests notice missing values. ``also`` names columns to carry along.
     """
     for dimension in STAR_DIMENSIONS:
         keys = read_dimension(dimension.table).select(F.col(dimension.member).alias(dimension.source), dimension.key)
         sales = lookup(sales, keys, dimension.source)
-    return sales.select(*FACT.names)
+    return sales.select(*FACT.names, *also)
+
+
+def with_members(facts: DataFrame, read_dimension: Callable[[str], DataFrame]) -> DataFrame:
+    """Add the ``city``, ``product`` and ``order_date`` that each fact's keys stand for."""
+    for dimension in STAR_DIMENSIONS:
+        members = read_dimension(dimension.table).select(dimension.key, F.col(dimension.member).alias(dimension.source))
+        facts = lookup(facts, members, dimension.key)
+    return facts
 
 
 def store_model(models: Namespace, table: str, rows: DataFrame) -> DataFrame:
     """Replace one model table and return it as stored."""
-    stored = models.replace_table(table, rows)
+    stored = models.replace_table(table, rows, description_of(table))
     logger.info("Built %s", models.qualified(table))
     return stored
 
