@@ -1,6 +1,6 @@
 """What the quality jobs store, and the rules they learn. The rows written out here are made up."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -8,7 +8,7 @@ from tests.compare import rows_of
 from tests.made_up import frame, sale
 from tillhouse.functions.dates import midnight
 from tillhouse.monitoring import prices
-from tillhouse.quality import gate, learning, rules
+from tillhouse.quality import gate, learning, repair, rules
 from tillhouse.quality.checks import KnownNames
 from tillhouse.sources.tables import read_bronze
 
@@ -77,3 +77,23 @@ def test_learned_price_bands_catch_later_typos_and_little_else(spark, scales):
     typos = set(rows_of(prices.slipped_decimal_points(later, known.products).select("order_id", "amount")))
     assert len(flagged & typos) >= 0.99 * len(typos) > 0
     assert len(flagged - typos) <= 0.005 * later.count()
+
+
+def test_only_a_row_with_one_obvious_spelling_and_no_other_fault_is_released(spark, known):
+    rows = [{"product": "Cabel"}, {"city": "Avo"}, {"product": "Cabel", "amount": 0.0}, {"city": "E"}, {}]
+    released = repair.respelt_rows(frame(spark, [sale(order_id=at, **row) for at, row in enumerate(rows)]), known)
+    names = released.select("order_id", "product", "misspelt_product", "misspelt_city")
+    assert rows_of(names) == [(0, "Cable", "Cabel", None)]
+
+
+def test_a_date_is_repaired_from_the_first_source_that_is_not_after_its_arrival(spark):
+    dated = {10: "2025-01-02", 500: "2025-01-02", 600: "2025-01-08", 700: "2025-01-02", 900: "2025-01-03"}
+    undated = {None: "07.01.2025", 10: "20250101", 20: None, 30: "soon", 600: "", 800: "05/01/2025", 801: "08/01/2025"}
+    bronze = frame(spark, [sale(order_id=at, order_date=text) for at, text in [*dated.items(), *undated.items()]])
+    assert rows_of(repair.proposed_dates(bronze).select("order_id", "repaired_date", "basis")) == [
+        (None, date(2025, 1, 7), "text"),
+        (10, date(2025, 1, 2), "same_order"),
+        *((number, date(2025, 1, 2), "neighbours") for number in (20, 30, 600)),
+        (800, date(2025, 1, 5), "text"),
+        (801, None, "none"),
+    ]

@@ -78,3 +78,8 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
 def missing_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the city of each sale that has none from where its customer usually buys."""
     return repair.proposed_cities(read_bronze(spark, data_dir))
+
+
+def order_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the true day of each sale whose order date is missing or would stop staging."""
+    return repair.proposed_dates(read_bronze(spark, data_dir))

@@ -1,9 +1,12 @@
 """Proposals for mending faulty rows. Bronze is never changed; someone has to accept them first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import real_date
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.sales import arrival_day, is_sale
+from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.skew import lookup
 from tillhouse.quality.checks import CHECKS, KnownNames, fails_any, flag_failures
 from tillhouse.quality.diagnosis import name_suggestions
@@ -55,3 +58,45 @@ def respelt_rows(bronze: DataFrame, known: KnownNames) -> DataFrame:
         rows = lookup(rows, of_column.select(F.col("raw_value").alias(check.column), right_name), check.column)
         rows = rows.withColumns(mended).drop("suggestion")
     return rows.where(~fails_any()).select(*bronze.columns, "misspelt_product", "misspelt_city")
+
+
+def proposed_dates(bronze: DataFrame) -> DataFrame:
+    """For each sale without a real order date: a ``repaired_date`` that is not after its arrival, and its ``basis``.
+
+    The first to fit of these is taken: the earliest date on any row of the ``same_order``; the day on which the
+    nearest dated order ids below and above, its ``neighbours``, agree; the day that its ``text`` spells in another
+    common form. Otherwise the basis is ``none``.
+    """
+    undated = bronze.where(is_sale() & real_date("order_date").isNull())
+    candidates = {"same_order": F.col("day"), "neighbours": F.col("day_of_neighbours"), "text": _respelt_date()}
+    fitting = (
+        F.when(day <= arrival_day(), F.struct(day.alias("repaired_date"), F.lit(basis).alias("basis")))
+        for basis, day in candidates.items()
+    )
+    chosen = lookup(undated, _days_around(bronze), "order_id").withColumn("choice", F.coalesce(*fitting))
+    return chosen.select("order_id", "batch_id", "order_date", "choice.*").fillna("none", "basis")
+
+
+def _days_around(bronze: DataFrame) -> DataFrame:
+    """For each order with an undated row: its own ``day`` and the ``day_of_neighbours``, where there are such.
+
+    Dated orders are numbered in the order of their ids, so neighbours are found by number however far off they are.
+    """
+    day, number, is_dated = F.col("day"), F.col("number"), F.isnotnull("day").cast("int")
+    rows = bronze.dropna(subset="order_id").select("order_id", real_date("order_date").alias("day"))
+    orders = rows.groupBy("order_id").agg(F.min(day).alias("day"), F.bool_or(day.isNull()).alias("is_wanted"))
+    numbered = materialize(with_running_totals(orders, ["order_id"], number=is_dated)[0])
+    days = numbered.dropna(subset="day").select(number, day)
+    wanted = numbered.where("is_wanted").withColumns({"below": number - is_dated, "above": number + 1})
+    for side in ("below", "above"):
+        wanted = materialize(lookup(wanted, days.toDF(side, f"day_{side}"), side))
+    agreed = F.when(F.col("day_below") == F.col("day_above"), F.col("day_below"))
+    return wanted.select("order_id", day, agreed.alias("day_of_neighbours"))
+
+
+def _respelt_date() -> Column:
+    """The day that ``order_date`` spells exactly as dd/MM/yyyy, dd.MM.yyyy or yyyyMMdd."""
+    text = F.col("order_date")
+    forms = {r"\A(\d\d)([/.])(\d\d)\2(?!0000)(\d{4})\z": "$4-$3-$1", r"\A(?!0000)(\d{4})(\d\d)(\d\d)\z": "$1-$2-$3"}
+    standard = (F.when(text.rlike(form), F.regexp_replace(text, form, order)) for form, order in forms.items())
+    return F.coalesce(*standard).try_cast("date")
