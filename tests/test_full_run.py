@@ -86,12 +86,14 @@ def test_a_restart_keeps_finished_steps_and_redoes_a_half_written_one(spark, lak
     assert rows_of(lake.models.table(star.FACT_TABLE)) == FACTS
 
 
-def test_each_stage_is_a_command_that_needs_the_one_before(spark, tmp_path):
+def test_each_stage_is_a_command_that_needs_the_one_before(spark, tmp_path, capsys):
     places = ["--root", str(tmp_path / "lake"), "--namespace", "stages"]
     assert main(["load", *places]) == 1
     assert main(["ingest", "--csv", extract(tmp_path, *GOOD).path, *places]) == 0
     assert [main([stage, *places]) for stage in ("gate", "transform", "load", "models")] == [0] * 4
     assert rows_of(spark.table("stages_models.fact_sales")) == FACTS
+    assert main(["catalog", *places]) == 0
+    assert "The price of one unit." in capsys.readouterr().out
 
 
 def test_commands_exit_with_one_on_bad_data(spark, empty_dir, tmp_path, capsys):
@@ -101,6 +103,24 @@ def test_commands_exit_with_one_on_bad_data(spark, empty_dir, tmp_path, capsys):
     assert main(["gate", *options]) == 1
 
 
+@pytest.mark.parametrize("options", [[], ["--multiline"]])
+def test_an_unclosed_quote_stops_the_run_and_leaves_bronze_alone(spark, lake, tmp_path, options):
+    root = ["--root", str(tmp_path / "lake")]
+    assert main(["ingest", "--csv", extract(tmp_path, *GOOD).path, *root]) == 0
+    written_at = finished_at(spark, lake.bronze)
+    broken = extract(tmp_path, GOOD[0], '2,2,Mouse,Medan,1.5,,"2025-01-01', *GOOD[1:])
+    assert main(["run", "--csv", broken.path, *root, *options]) == 1
+    assert finished_at(spark, lake.bronze) == written_at
+
+
+def test_absurd_prices_get_through_the_whole_run(spark, lake, tmp_path):
+    source = extract(tmp_path, "1,1,Laptop,Medan,1e19,2,2026-01-01", "2,1,Mouse,Medan,1e300,2,2026-01-01")
+    run_medallion(lake, source, KnownNames.listed(spark)).raise_for_failure()
+    assert rows_of(lake.models.table(star.FACT_TABLE).select("total_value")) == [(2e19,), (2e300,)]
+    assert rows_of(lake.models.table("dim_product")) == [(1, "Laptop", 1e19), (2, "Mouse", 1e300)]
+    assert [row[2:4] for row in rows_of(lake.warehouse.table(load.TOTALS_TABLE))] == [(2e19, 1e19), (2e300, 1e300)]
+
+
 @pytest.mark.parametrize("on_fault, order_ids", [("refuse-export", [1]), ("quarantine-line", [1, 2])])
 def test_a_broken_line_costs_what_the_user_chooses(spark, lake, tmp_path, on_fault, order_ids):
     landing = land_two_exports(tmp_path)

@@ -1,15 +1,17 @@
-"""The incremental run. All rows are made up."""
+"""The incremental run and the withdrawal of deliveries. All rows are made up."""
 
 from dataclasses import replace
+from datetime import date
 
 from tests.compare import rows_of
-from tests.made_up import frame, sale, write_tables
+from tests.made_up import HEADER, frame, sale, write_tables
 from tillhouse.cli import main
-from tillhouse.plans import nightly
+from tillhouse.plans import nightly, rollback
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.silver.totals import city_product_totals
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
+from tillhouse.warehouse import model_tests
 
 FIRST_NIGHT = [sale(order_id=1, batch_id=1, city="Ey"), sale(order_id=2, batch_id=2, city="Dun")]
 SECOND_NIGHT = [sale(order_id=3, batch_id=3, city="Ey", amount=5.0), sale(order_id=4, batch_id=3, quantity=None)]
@@ -22,14 +24,15 @@ def test_a_held_delivery_gets_through_on_a_retry_once_its_city_is_known(spark, k
     nightly.run_nightly(everything, more_cities, root, run_no=2)
     nightly.run_nightly(everything, more_cities, root, run_no=3, retry_held=True)
 
-    assert rows_of(nightly.run_history(spark, root)) == [(1, 1, 1, 1, 10.0), (2, 1, 0, 1, 5.0), (3, 1, 0, 1, 10.0)]
+    history = [(1, 1, 1, 1, 0, 10.0, 0), (2, 1, 0, 1, 0, 15.0, 0), (3, 1, 0, 1, 0, 25.0, 0)]
+    assert rows_of(nightly.run_history(spark, root)) == history
     assert rows_of(nightly.read_totals(spark, root)) == rows_of(city_product_totals(clean_sales(everything)))
     assert rows_of(VersionedStore(spark, root).read("dim_city")) == [(1, "EY"), (2, "DUN")]
 
 
 def test_a_run_that_stops_or_is_repeated_adds_nothing_twice(spark, known, tmp_path, stop_at):
     root, bronze = str(tmp_path), frame(spark, FIRST_NIGHT)
-    with stop_at(nightly, "extend_star"):
+    with stop_at(model_tests, "evaluate"):
         nightly.run_nightly(bronze, known, root, run_no=1)
     assert VersionedStore(spark, root).parts(nightly.VERDICTS_TABLE) == {}
 
@@ -38,8 +41,60 @@ def test_a_run_that_stops_or_is_repeated_adds_nothing_twice(spark, known, tmp_pa
     assert rows_of(nightly.read_totals(spark, root)) == [("EY", "Cable", 10.0, 10.0, 1, 1)]
 
 
-def test_the_command_reports_its_run(spark, tmp_path, capsys):
-    data_dir = write_tables(tmp_path / "data", bronze_sales=[sale(city="Medan", product="Mouse"), sale(batch_id=2)])
+def test_the_command_reports_its_run_and_fails_with_its_tests(spark, tmp_path, capsys, caplog):
+    data_dir = write_tables(tmp_path / "data", bronze_sales=[sale(city=None, product="Mouse"), sale(batch_id=2)])
     places = ["--bronze", f"{data_dir}/bronze_sales.parquet", "--root", str(tmp_path / "lake")]
-    assert main(["nightly", *places, "--run-no", "7"]) == 0
-    assert "|7|1|1|1|10.0|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["nightly", *places, "--run-no", "7"]) == 1
+    assert "|7|1|1|1|0|10.0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert caplog.text.count("PASS") == 7 and "FAIL not_null fact_sales.city_id" in caplog.text
+
+
+def test_bronze_without_batch_ids_is_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", sales_extract=[sale()])
+    places = ["--bronze", f"{data_dir}/sales_extract.parquet", "--root", str(tmp_path / "lake")]
+    assert main(["nightly", *places, "--run-no", "1"]) == 1
+
+
+def test_landed_exports_reach_the_facts_and_a_resend_can_be_withdrawn(spark, tmp_path):
+    landing, root, bronze = tmp_path / "landing", str(tmp_path / "lake"), str(tmp_path / "landed" / "bronze")
+    landing.mkdir()
+    nights = [
+        ["1,1,Mouse,Medan,10,1,2026-01-01", "2,1,Mouse,Medan,20,1,2026-01-01"],
+        ["2,1,Mouse,Bandung,40,3,2026-01-01"],
+    ]
+    for number, records in enumerate(nights, start=1):
+        (landing / f"sales_{number}.csv").write_text("\n".join([HEADER, *records]))
+        assert main(["watch", "--landing", str(landing), "--root", str(tmp_path / "landed")]) == 0
+        assert main(["gate", "--bronze", bronze, "--root", str(tmp_path / "gate")]) == number - 1
+        assert main(["nightly", "--bronze", bronze, "--root", root, "--run-no", str(number)]) == 0
+
+    def stored(table: str, *columns: str) -> list[tuple]:
+        return rows_of(VersionedStore(spark, root).read(table).select(*columns or "*"))
+
+    assert stored("fact_sales", "order_id", "city_id", "total_value") == [(1, 1, 10.0), (2, 2, 120.0)]
+    assert stored("dim_product") == [(1, "Mouse", 25.0)]
+    assert stored("dim_date") == [(1, date(2026, 1, 1), 2026, 1, 1, "Thursday")]
+    assert [row[-1] for row in rows_of(nightly.test_report(spark, root, 2))] == [True] * 8
+
+    assert main(["withdraw", "--bronze", bronze, "--root", root, str(max(stored("fact_sales", "batch_id"))[0])]) == 0
+    assert stored("fact_sales", "order_id", "city_id", "total_value") == [(1, 1, 10.0), (2, 1, 20.0)]
+    assert stored("dim_product") == [(1, "Mouse", 15.0)]
+    assert rows_of(nightly.read_totals(spark, root)) == [("MEDAN", "Mouse", 30.0, 15.0, 2, 2)]
+
+
+def test_a_withdrawal_is_whole_and_once_and_never_restores_an_earlier_one(spark, tmp_path, stop_at):
+    root, bronze = str(tmp_path), frame(spark, [sale(batch_id=number, quantity=number) for number in (1, 2, 3)])
+    rollback.load_everything(bronze, root)
+
+    def withdraw(batch_id: int) -> None:
+        rollback.withdraw_deliveries(small_table(spark, [(batch_id,)], "batch_id bigint"), bronze, root)
+
+    withdraw(2)
+    with stop_at(VersionedStore, "commit"):
+        withdraw(3)
+    assert rows_of(rollback.read_star_sales(spark, root).select("batch_id", "restored")) == [(3, False)]
+    withdraw(3)
+    version = rows_of(rollback.read_star_sales(spark, root)), VersionedStore(spark, root).parts("fact_sales")
+    withdraw(3)
+    assert (rows_of(rollback.read_star_sales(spark, root)), VersionedStore(spark, root).parts("fact_sales")) == version
+    assert [(row[1], row[-1]) for row in version[0]] == [(1, True)]

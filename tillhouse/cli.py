@@ -16,17 +16,18 @@ from tillhouse import registry
 from tillhouse.errors import DataError
 from tillhouse.ingest import exports, landing, lines
 from tillhouse.layout import Lakehouse
-from tillhouse.plans import nightly
+from tillhouse.plans import nightly, rollback
 from tillhouse.plans.medallion import CsvExtract, run_medallion
 from tillhouse.quality import gate
 from tillhouse.quality.checks import KnownNames
 from tillhouse.schemas import SALE, SOURCE_TABLES
 from tillhouse.session import build_local_session, build_session
 from tillhouse.silver import transform
-from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.datasets import read_dataset, read_finished_batches
+from tillhouse.sources.tables import small_table
 from tillhouse.streaming.ingest import ingest_landing_folder
 from tillhouse.streaming.sinks import StreamTarget
-from tillhouse.warehouse import load, model_tests, star
+from tillhouse.warehouse import dictionary, load, model_tests, star
 
 logger = logging.getLogger(__name__)
 
@@ -92,12 +93,25 @@ def _models(args: argparse.Namespace) -> None:
     model_tests.enforce_tests(lake.models, lake.test_report, tests)
 
 
+def _catalog(args: argparse.Namespace) -> None:
+    """List the columns of a stored warehouse with their types, counts and descriptions."""
+    lake = _lakehouse(args)
+    dictionary.data_dictionary(lake.warehouse, lake.models).show(1000, truncate=False)
+
+
 def _nightly(args: argparse.Namespace) -> None:
-    """Add the new deliveries that pass the gate to Silver, the totals and the star."""
+    """Take the new deliveries that pass the gate to Silver, the totals and the star, then test it."""
     spark = _session(args)
-    bronze = spark.read.schema(SOURCE_TABLES["bronze_sales"]).parquet(args.bronze)
-    nightly.run_nightly(bronze, _known_names(spark, args), args.root, args.run_no, args.retry_held)
+    nightly.run_nightly(_deliveries(spark, args), _known_names(spark, args), args.root, args.run_no, args.retry_held)
     nightly.run_history(spark, args.root).where(F.col("run_no") == args.run_no).show()
+    model_tests.require_passed(nightly.test_report(spark, args.root, args.run_no))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take deliveries that nightly runs have published back out, restoring the sales that they had replaced."""
+    spark = _session(args)
+    batch_ids = small_table(spark, zip(args.batch_ids), "batch_id bigint")
+    rollback.withdraw_deliveries(batch_ids, nightly.published_rows(_deliveries(spark, args), args.root), args.root)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -109,7 +123,7 @@ def _watch(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     query = registry.all_queries()[args.name]
-    options = {name: value for name in ("output_dir", "cutoff") if (value := getattr(args, name))}
+    options = {name: value for name in ("output_dir", "cutoff", "as_of") if (value := getattr(args, name))}
     for name in options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}.")
     result = query(_session(args), args.data_dir, **options)
@@ -137,7 +151,12 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
 
 
 def _bronze(lake: Lakehouse) -> DataFrame:
-    return read_dataset(lake.spark, lake.bronze, SALE)
+    return read_finished_batches(lake.spark, lake.bronze, SALE) or read_dataset(lake.spark, lake.bronze, SALE)
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    schema = SOURCE_TABLES["bronze_sales"]
+    return read_finished_batches(spark, args.bronze, schema) or spark.read.schema(schema).parquet(args.bronze)
 
 
 def _known_names(spark: SparkSession, args: argparse.Namespace) -> KnownNames:
@@ -158,9 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("--bronze", help="location of Bronze, if not <root>/bronze/sales")
     places.add_argument("--namespace", default="retail", help="database of the loaded tables (default: %(default)s)")
 
+    growing = argparse.ArgumentParser(add_help=False, parents=[session])
+    growing.add_argument("--bronze", required=True, help="Parquet table of all deliveries, with their batch_id")
+    growing.add_argument("--root", required=True, help="path or URI of the growing tables")
+
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
-    csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text; files are not split")
+    csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text")
 
     names = argparse.ArgumentParser(add_help=False)
     names.add_argument("--known-cities", metavar="PARQUET", help="accepted cities, in a column 'city'")
@@ -185,11 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_transform, places)
     add(_load, places)
     add(_models, places).add_argument("--integrity", action="store_true", help="also test dates and foreign keys")
-    incremental = add(_nightly, session, names)
-    incremental.add_argument("--bronze", required=True, help="Parquet table of all deliveries, with their batch_id")
-    incremental.add_argument("--root", required=True, help="path or URI of the growing tables")
+    add(_catalog, places)
+    incremental = add(_nightly, growing, names)
     incremental.add_argument("--run-no", required=True, type=int, help="a number that is used again does nothing")
     incremental.add_argument("--retry-held", action="store_true", help="also judge the held deliveries again")
+    add(_withdraw, growing).add_argument("batch_ids", type=int, nargs="+", metavar="BATCH_ID")
     watch = add(_watch, session)
     watch.add_argument("--landing", required=True, help="the folder in which exports appear")
     watch.add_argument("--root", required=True, help="path or URI of the job's tables and progress")
@@ -199,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
     query.add_argument("--output-dir", help="where a job that stores tables keeps them; a stream resumes from there")
     query.add_argument("--cutoff", metavar="YYYY-MM-DD", help="the first day that a model must not learn from")
+    query.add_argument("--as-of", metavar="YYYY-MM-DD", help="the last day on which a delivery is expected")
     query.add_argument("--save", metavar="PATH", help="also write the whole result to this new folder, as Parquet")
     add(_list)
     return parser

@@ -9,6 +9,10 @@ class MalformedExtractError(DataError):
     """A CSV extract has a wrong header or a record that cannot be read."""
 
 
+class UnidentifiedDeliveryError(DataError):
+    """Bronze rows do not say which delivery brought them."""
+
+
 class QualityGateError(DataError):
     """Bronze fails at least one quality check."""
 

@@ -1,7 +1,7 @@
 """The incremental run, for a history too large to rebuild: only new deliveries go through the layers.
 
-Each delivery is gated alone. Those that pass are added to Silver, the totals and the star in one
-commit, so the layers always agree with each other and a run that stops has changed nothing.
+Each delivery is gated alone. Those that pass reach Silver, the totals and the star in one commit, so the
+layers always agree with each other and a run that stops has changed nothing.
 """
 
 import logging
@@ -9,68 +9,90 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import real_date
-from tillhouse.functions.sales import sales_revenue
+from tillhouse.errors import UnidentifiedDeliveryError
+from tillhouse.functions.money import Money
+from tillhouse.functions.sales import is_sale
 from tillhouse.ingest.history import batches_not_in
 from tillhouse.operators.skew import rows_with_ids
 from tillhouse.quality.checks import KnownNames
 from tillhouse.quality.gate import batch_report
-from tillhouse.schemas import SALE_COLUMNS
-from tillhouse.silver import totals
-from tillhouse.silver.cleaning import clean_sales
+from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.sources.scratch import ScratchTables
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.warehouse.incremental import extend_star
-from tillhouse.warehouse.load import CLEAN_TABLE
+from tillhouse.warehouse import model_tests
+from tillhouse.warehouse.current import CurrentOrders, current_sales
+from tillhouse.warehouse.incremental import SUMS_TABLE
 from tillhouse.warehouse.star import FACT_TABLE
 
 logger = logging.getLogger(__name__)
 
 VERDICTS_TABLE = "delivery_verdicts"
 
-_SUMS = "city_product_sums"
+_RUNS = "runs"
+_TESTS = "model_tests"
 
 
 def run_nightly(bronze: DataFrame, known: KnownNames, root: str, run_no: int, retry_held: bool = False) -> None:
     """Publish the deliveries in ``bronze`` that are new to ``root`` and pass the gate, unless that run is done.
 
     A delivery that fails is held back. ``retry_held`` judges those again, for when their rows or the
-    known names have been mended. Order ids have to be unique within a delivery only, so an order that
-    is resent in a later one counts again. An unreadable date gets a null key.
+    known names have been mended. Of an order that is sent more than once, the sale that arrived last
+    counts. An unreadable date gets a null key. The model tests are run on the dimensions and on the stored
+    facts of all orders that the run touched; see :func:`test_report`. A row without a ``batch_id`` is an error.
     """
-    tables = VersionedStore(bronze.sparkSession, root)
-    if str(run_no) in tables.parts(FACT_TABLE):
+    tables, number = VersionedStore(bronze.sparkSession, root), F.lit(run_no).cast("long").alias("run_no")
+    if str(run_no) in tables.parts(_RUNS):
         return
     judged = tables.read_or_empty(VERDICTS_TABLE, "batch_id bigint, passed boolean")
-    pending = rows_with_ids(bronze, batches_not_in(bronze, judged.where("passed") if retry_held else judged))
-    report = batch_report(pending, known).withColumn("run_no", F.lit(run_no).cast("long"))
-    verdicts = tables.append(VERDICTS_TABLE, report)
-
-    passing = rows_with_ids(bronze, verdicts.where("passed").select("batch_id"))
-    clean = tables.append(CLEAN_TABLE, clean_sales(passing.select(*SALE_COLUMNS, "batch_id")))
-    new_sums = totals.exact_sums(clean)
-    tables.write(_SUMS, totals.combine_sums(tables.read_or_empty(_SUMS, new_sums.schema).unionByName(new_sums)))
-    extend_star(clean.withColumn("order_date", real_date("order_date")), tables, run_no)
+    pending = batches_not_in(bronze, judged.where("passed") if retry_held else judged)
+    if not pending.where(F.col("batch_id").isNull()).isEmpty():
+        raise UnidentifiedDeliveryError("Bronze has rows without a batch_id, so its deliveries cannot be told apart.")
+    verdicts = tables.append(VERDICTS_TABLE, batch_report(rows_with_ids(bronze, pending), known).select("*", number))
+
+    passing = rows_with_ids(bronze, verdicts.where("passed").select("batch_id")).where(is_sale())
+    with ScratchTables() as scratch:
+        order_counts = _publish(passing.select(*SOURCE_TABLES["bronze_sales"].names), tables, run_no, scratch)
+    published, held = verdicts.agg(F.count_if("passed"), F.count_if(~F.col("passed"))).first()
+    counts = {"published_batches": published, "held_batches": held, **order_counts}
+    figures = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+    revenue = Money.of("revenue").sum().double().alias("total_revenue")
+    tables.write(_RUNS, tables.read(SUMS_TABLE).agg(number, *figures, revenue), part=str(run_no))
     tables.commit()
     logger.info("Committed run %d to %s", run_no, root)
 
 
+def _publish(passing: DataFrame, tables: VersionedStore, run_no: int, scratch: ScratchTables) -> dict[str, int]:
+    """Write and test the layers. Returns how many of the orders are new and how many were there before."""
+    orders = CurrentOrders(tables)
+    order_ids = scratch.materialize(passing.select("order_id").distinct())
+    earlier = orders.sales.rows_with(order_ids).select(*passing.columns)
+    orders.replace(order_ids, scratch.materialize(current_sales(passing.unionByName(earlier))))
+
+    facts = orders.facts.rows_with(order_ids)
+    results = model_tests.evaluate(facts.sparkSession, lambda name: facts if name == FACT_TABLE else tables.read(name))
+    tables.write(_TESTS, results.withColumn("run_no", F.lit(run_no).cast("long")), part=str(run_no))
+    resent = earlier.count()
+    return {"new_orders": order_ids.count() - resent, "resent_orders": resent}
+
+
+def published_rows(bronze: DataFrame, root: str) -> DataFrame:
+    """The rows of the deliveries that have passed the gate."""
+    verdicts = VersionedStore(bronze.sparkSession, root).read(VERDICTS_TABLE)
+    return rows_with_ids(bronze, verdicts.where("passed").select("batch_id"))
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """The city and product totals of everything that is published."""
-    return totals.present(VersionedStore(spark, root).read(_SUMS))
+    return CurrentOrders(VersionedStore(spark, root)).totals()
+
+
+def test_report(spark: SparkSession, root: str, run_no: int) -> DataFrame:
+    """The outcome of each model test in one run."""
+    return VersionedStore(spark, root).read(_TESTS, [str(run_no)]).drop("run_no")
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """For each run that judged a delivery: what it published, what it held back and what the facts gained."""
+    """For each run: the deliveries and orders that it saw, the revenue published after it, and its failed tests."""
     tables = VersionedStore(spark, root)
-    passed = F.col("passed")
-    deliveries = (
-        tables.read(VERDICTS_TABLE)
-        .groupBy("run_no")
-        .agg(F.count_if(passed).alias("published_batches"), F.count_if(~passed).alias("held_batches"))
-    )
-    facts = (
-        tables.read(FACT_TABLE)
-        .groupBy("run_no")
-        .agg(F.count("*").alias("fact_rows"), sales_revenue().cast("double").alias("revenue"))
-    )
-    return deliveries.join(facts, "run_no", "left").fillna(0)
+    failed = tables.read(_TESTS).groupBy("run_no").agg(F.count_if(~F.col("passed")).alias("failed_tests"))
+    return tables.read(_RUNS).join(failed, "run_no")

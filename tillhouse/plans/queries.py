@@ -1,4 +1,4 @@
-"""Runs over a folder of source tables: one that is halted, one that is restarted, and incremental ones."""
+"""Runs over a folder of source tables: halted, restarted and incremental ones, and those that take sales back."""
 
 import uuid
 from collections.abc import Sequence
@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import midnight
 from tillhouse.ingest import history
 from tillhouse.layout import Lakehouse, output_root
 from tillhouse.monitoring.reconciliation import CITY_REVENUE_SCHEMA, star_against_totals
-from tillhouse.plans import nightly
+from tillhouse.plans import nightly, rollback
+from tillhouse.plans.erasure import ErasableLayers
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.quality.checks import KnownNames
 from tillhouse.silver import transform
-from tillhouse.sources.tables import read_bronze, read_extract, small_table
+from tillhouse.silver.cleaning import clean_sales
+from tillhouse.sources.tables import read_bronze, read_extract, read_table, small_table
 from tillhouse.warehouse import load
 
 
@@ -48,7 +51,7 @@ def medallion_restart(spark: SparkSession, data_dir: str, output_dir: str | None
 def medallion_nightly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, earlier_runs_on: Sequence[str] = ("2025-07-01",)
 ) -> DataFrame:
-    """Take only new deliveries through gate, Silver and star, and report what each such run added.
+    """Take only new deliveries through gate, Silver, star and model tests, and report on each such run.
 
     Each earlier run is offered every delivery that was complete by its day; the last is offered all.
     """
@@ -57,3 +60,29 @@ def medallion_nightly(
     for run_no, offered in enumerate([*history.offers_on(bronze, earlier_runs_on), bronze], start=1):
         nightly.run_nightly(offered, known, root, run_no)
     return nightly.run_history(spark, root)
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: tuple[str, str] = ("2025-11-01", "2025-11-30"),
+) -> DataFrame:
+    """Load all deliveries, withdraw those that were completed in a period, and return the star's remaining sales."""
+    root, bronze = output_root(spark, output_dir), read_bronze(spark, data_dir)
+    rollback.load_everything(bronze, root)
+    deliveries = bronze.groupBy("batch_id").agg(F.max("ingested_at").cast("date").alias("completed_on"))
+    rollback.withdraw_deliveries(deliveries.where(F.col("completed_on").between(*period)), bronze, root)
+    return rollback.read_star_sales(spark, root)
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_on: str = "2026-01-01"
+) -> DataFrame:
+    """Store Silver and the star, erase the customers who asked for it in two runs, and return what both still hold."""
+    layers = ErasableLayers(spark, output_root(spark, output_dir))
+    requests = read_table(spark, data_dir, "erasure_requests")
+    layers.build(clean_sales(read_bronze(spark, data_dir)))
+    layers.erase(requests.where(F.col("requested_at") < midnight(first_run_on)))
+    layers.erase(requests)
+    return layers.sales_by_layer()

@@ -56,6 +56,9 @@ SOURCE_TABLES = {
     "sales_changes": StructType(
         _fields(change_id=LongType(), change_type=StringType(), changed_at=TimestampNTZType()) + SALE.fields
     ),
+    "erasure_requests": StructType(
+        _fields(request_id=LongType(), customer_id=LongType(), requested_at=TimestampNTZType())
+    ),
     "known_cities": StructType(_fields(city=StringType(), province=StringType())),
     "known_products": StructType(
         _fields(product=StringType(), category=StringType(), min_price=DoubleType(), max_price=DoubleType())

@@ -1,5 +1,7 @@
 """Resolving resent and amended orders to one current row each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,18 @@ from tillhouse.sources.datasets import store, write_dataset
 _PRECEDENCE = ("ingested_at", "batch_id", "amount", "quantity", "order_date", "customer_id", "product", "city")
 
 
-def latest_rows(bronze: DataFrame) -> DataFrame:
+def latest_rows(bronze: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The sale columns of each order's latest row, with the number of ``superseded_rows`` that it replaces.
 
     The winner is an aggregate and not a window's first row, so an order that was sent a billion
-    times is reduced before the shuffle.
+    times is reduced before the shuffle. ``also`` may name ``batch_id`` and ``ingested_at``.
     """
     winners = (
         bronze.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), (F.count("*") - 1).alias("superseded_rows"))
     )
-    return winners.select("order_id", *(f"winner.{name}" for name in ORDER_VALUES), "superseded_rows")
+    return winners.select("order_id", *(f"winner.{name}" for name in (*ORDER_VALUES, *also)), "superseded_rows")
 
 
 def latest_orders(bronze: DataFrame) -> DataFrame:

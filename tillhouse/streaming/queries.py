@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.layout import output_root
 from tillhouse.quality.checks import KnownNames
 from tillhouse.silver.cleaning import typed_sales
+from tillhouse.silver.totals import exact_sums
 from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.sources.versioned import VersionedStore
 from tillhouse.streaming import aggregates, changes, sales
@@ -30,7 +31,8 @@ def stream_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish dimensions from the extract, then feed the fact table from Bronze against them."""
     target = _target(spark, output_dir)
     dimensions = VersionedStore(spark, target.folder("dimensions"))
-    extend_dimensions(typed_sales(read_table(spark, data_dir, "sales_extract")), dimensions)
+    extract = typed_sales(read_table(spark, data_dir, "sales_extract"))
+    extend_dimensions(extract, dimensions, exact_sums(extract))
     dimensions.commit()
     return sales.append_facts(_bronze(spark, data_dir), target.folder("dimensions"), target).finish()
 

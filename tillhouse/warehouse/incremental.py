@@ -6,15 +6,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.planning import computed_once
 from tillhouse.operators.ordering import with_dense_key
 from tillhouse.session import run_side_by_side
+from tillhouse.silver import totals
 from tillhouse.sources.versioned import VersionedStore
-from tillhouse.warehouse.dimensions import STAR_DIMENSIONS, Dimension
+from tillhouse.warehouse.dimensions import STAR_DIMENSIONS, Dimension, with_average_prices, with_date_parts
 from tillhouse.warehouse.star import FACT_TABLE, fact_rows
 
+SUMS_TABLE = "city_product_sums"
 
-def extend_dimensions(sales: DataFrame, star: VersionedStore) -> None:
+
+def update_sums(star: VersionedStore, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Adjust the stored sums by city and product, and return them. The caller commits."""
+    earlier = star.read_or_empty(SUMS_TABLE, totals.adjustable_sums(added).schema)
+    star.write(SUMS_TABLE, totals.adjust_sums(earlier, added, removed))
+    return star.read(SUMS_TABLE)
+
+
+def extend_dimensions(sales: DataFrame, star: VersionedStore, sums: DataFrame) -> None:
     """Give the non-null members that are new to each dimension the next keys, in ascending order.
 
-    The caller commits. ``order_date`` must be a date already.
+    Days get their parts, and all products the average price that the exact ``sums`` give. The caller
+    commits. ``order_date`` must be a date already.
     """
 
     def extend(dimension: Dimension) -> None:
@@ -24,14 +35,19 @@ def extend_dimensions(sales: DataFrame, star: VersionedStore) -> None:
             stored = star.read(dimension.table)
             members, last_key = members.join(stored, dimension.member, "anti"), stored.count()
         numbered = with_dense_key(members, [dimension.member], dimension.key)
-        star.append(dimension.table, numbered.withColumn(dimension.key, F.col(dimension.key) + last_key))
+        new = numbered.withColumn(dimension.key, F.col(dimension.key) + last_key)
+        if dimension.table == "dim_product":
+            earlier = star.read_or_empty(dimension.table, new.schema).select(*new.columns)
+            star.write(dimension.table, with_average_prices(earlier.unionByName(new), sums))
+        else:
+            star.append(dimension.table, with_date_parts(new) if dimension.table == "dim_date" else new)
 
     run_side_by_side(sales.sparkSession, extend, STAR_DIMENSIONS)
 
 
 def extend_star(sales: DataFrame, star: VersionedStore, run_no: int) -> None:
     """Add the new members among ``sales`` to the dimensions, and the sales to the facts. The caller commits."""
-    extend_dimensions(sales, star)
+    extend_dimensions(sales, star, update_sums(star, added=sales, removed=sales.limit(0)))
     facts = fact_rows(sales, star.read).withColumn("run_no", F.lit(run_no).cast("long"))
     star.write(FACT_TABLE, facts, part=str(run_no))
 

@@ -1,11 +1,11 @@
 """Tests of the stored star schema."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ModelTestError
@@ -17,7 +17,7 @@ from tillhouse.warehouse.dimensions import STAR_DIMENSIONS
 
 logger = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "test_no bigint, model_name string, column_name string, test_name string"
+_LISTING = "test_no bigint, model_name string, column_name string, test_name string"
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,9 @@ class ModelTest:
     name: str
     parent: str | None = None
 
-    def failures(self, models: Namespace) -> DataFrame:
+    def failures(self, read_model: Callable[[str], DataFrame]) -> DataFrame:
         """One row for each failure."""
-        rows = models.table(self.model)
+        rows = read_model(self.model)
         match self.name:
             case "unique":
                 return repeated_values(rows, self.column)
@@ -43,7 +43,7 @@ class ModelTest:
                 return rows.where(F.col(self.column).isNull())
             case "relationship":
                 used = rows.select(self.column).dropna().distinct()
-                return used.join(models.table(self.parent), self.column, "anti")
+                return used.join(read_model(self.parent), self.column, "anti")
             case other:
                 raise ValueError(f"Unknown model test {other!r}.")
 
@@ -69,30 +69,46 @@ INTEGRITY_TESTS = (
 )
 
 
-def run_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> DataFrame:
-    """Run all tests in one query, log each outcome, and return the report as stored at ``report_path``.
+def evaluate(
+    spark: SparkSession, read_model: Callable[[str], DataFrame], tests: Sequence[ModelTest] = MODEL_TESTS
+) -> DataFrame:
+    """All tests as one query, with a row for each.
 
     Each test reads one column, and a ``not_null`` test skips the row groups that Parquet knows to have no null.
     """
     numbered = list(enumerate(tests, start=1))
-    listing = ((number, test.model, test.column, test.name) for number, test in numbered)
-    listed = small_table(models.spark, listing, _LISTING_SCHEMA)
-    failures = (test.failures(models).select(F.lit(number).cast("long").alias("test_no")) for number, test in numbered)
+    listed = small_table(spark, ((number, test.model, test.column, test.name) for number, test in numbered), _LISTING)
+    failures = (test.failures(read_model).select(F.lit(at).cast("long").alias("test_no")) for at, test in numbered)
     counts = reduce(DataFrame.unionByName, failures).groupBy("test_no").agg(F.count("*").alias("failures"))
-    results = listed.coalesce(1).join(counts, "test_no", "left").fillna(0)
-    report = store(results.withColumn("passed", F.col("failures") == 0), report_path)
+    return listed.coalesce(1).join(counts, "test_no", "left").fillna(0).withColumn("passed", F.col("failures") == 0)
+
+
+def run_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> DataFrame:
+    """Run all tests, log each outcome, and return the report as stored at ``report_path``."""
+    report = store(evaluate(models.spark, models.table, tests), report_path)
+    _log_outcomes(report)
+    return report
+
+
+def enforce_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> None:
+    """Like :func:`run_tests`, but raise :class:`ModelTestError` on failure. The tables stay for inspection."""
+    require_passed(store(evaluate(models.spark, models.table, tests), report_path))
+
+
+def require_passed(report: DataFrame) -> None:
+    """Log each outcome in a stored report, and raise :class:`ModelTestError` if a test failed."""
+    if failed := _log_outcomes(report):
+        raise ModelTestError(f"{len(failed)} of {report.count()} model tests fail: {', '.join(failed)}.")
+
+
+def _log_outcomes(report: DataFrame) -> list[str]:
+    """Returns what the failed tests are called."""
+    failed = []
     for result in sorted(report.collect()):
         tested = f"{result.test_name} {result.model_name}.{result.column_name}"
         if result.passed:
             logger.info("PASS %s", tested)
         else:
             logger.warning("FAIL %s: %d failures", tested, result.failures)
-    return report
-
-
-def enforce_tests(models: Namespace, report_path: str, tests: Sequence[ModelTest] = MODEL_TESTS) -> None:
-    """Like :func:`run_tests`, but raise :class:`ModelTestError` on failure. The tables stay for inspection."""
-    failed = sorted(run_tests(models, report_path, tests).where(~F.col("passed")).collect())
-    if failed:
-        names = ", ".join(f"{test.test_name} {test.model_name}.{test.column_name}" for test in failed)
-        raise ModelTestError(f"{len(failed)} of {len(tests)} model tests fail: {names}.")
+            failed.append(tested)
+    return failed
