@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.made_up import INFINITY, NAN
 from tillhouse.sources.tables import small_table
 
 SYLLABLES = {
@@ -71,7 +72,7 @@ def odd_embeddings() -> list[tuple]:
     rng = random.Random(0)
     ordinary = [(number, [rng.gauss(0, 0.3) for _ in range(6)]) for number in range(1, 200)]
     copies = [(number, ordinary[49][1]) for number in range(1000, 1101)]
-    unusable = [(250, None), (300, [1.0, None]), (350, [float("nan")] * 6), (351, [float("inf")] * 6), (None, [9.0] * 6)]
+    unusable = [(250, None), (300, [1.0, None]), (350, [NAN] * 6), (351, [INFINITY] * 6), (None, [9.0] * 6)]
     unusual = [(0, [0.0] * 6), (-50, [-0.001] * 6), (400, []), (450, [0.5, 0.5]), (500, [3e5] * 7)]
     return [*ordinary, *copies, *unusable, *unusual, ordinary[99], ordinary[10]]
 

@@ -29,7 +29,8 @@ def test_digests_equal_the_library(corpus, word_tokenizer):
     for doc in made_up.stored_documents(corpus[1]):
         ids = brute_force.token_ids(word_tokenizer, doc.text)
         decoded = word_tokenizer.library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc.doc_id, len(ids), sha256(brute_force.id_bytes(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        digests = (sha256(content).hexdigest() for content in (brute_force.id_bytes(ids), decoded))
+        expected.append((doc.doc_id, len(ids), *digests))
     assert rows_of(queries.bpe_round_trip(*corpus).drop("n_chunks", "n_reused")) == in_order(expected)
 
 

@@ -69,7 +69,8 @@ def test_scores_equal_brute_force_with_emissions_that_sum_to_one(spark, model):
         total, previous = 0.0, END
         for word in [*text.lower().split(), ""]:
             own = class_of(model, word)
-            total += log10(smoothed[previous, own] / smoothed[previous].sum() * weights.get(word, weights["?"]) / sizes[own])
+            total += log10(smoothed[previous, own] / smoothed[previous].sum())
+            total += log10(weights.get(word, weights["?"]) / sizes[own])
             previous = own
         return total
 

@@ -21,7 +21,7 @@ def identifier(spark) -> LanguageIdentifier:
 
 def test_every_row_gets_a_defined_answer_and_held_out_ones_are_right(corpus):
     docs, rows = made_up.stored_documents(corpus[1]), queries.language_predictions(*corpus).collect()
-    expected = [(doc.doc_id, brute_force.in_fold(doc.doc_id, 1, 3), not regex.search(r"\pL", doc.text or "")) for doc in docs]
+    expected = [(at, brute_force.in_fold(at, 1, 3), not regex.search(r"\pL", text or "")) for at, text, _ in docs]
     assert in_order((row.doc_id, row.held_out, row.lang_pred == "und") for row in rows) == in_order(expected)
     assert all(0 <= row.score <= 1 and (row.rejected or row.lang_pred != "und") for row in rows)
     accepted = {(row.doc_id, row.lang_pred) for row in rows if not row.rejected}
@@ -36,7 +36,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_scores_of_single_words_match_how_often_they_are_right(spark, identifier):
-    docs = [Doc(seed, made_up.prose(seed + 500, 1, lang), lang) for seed, lang in enumerate(list(made_up.SYLLABLES) * 400)]
+    languages = list(made_up.SYLLABLES) * 400
+    docs = [Doc(seed, made_up.prose(seed + 500, 1, lang), lang) for seed, lang in enumerate(languages)]
     _, predicted, scores, rejected = map(np.array, zip(*rows_of(identifier.identify(made_up.documents(spark, docs)))))
     right = predicted == [doc.lang for doc in docs]
     assert right.mean() < 0.99 and abs(scores.mean() - right.mean()) < 0.04

@@ -9,6 +9,7 @@ import pytest
 from tests.compare import in_order, rows_of
 from tests.llm import made_up
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.alignment import banded_alignment
 from tillhouse.llm.license_templates import MIT_TEXT, STANDARD_TEMPLATES, Template
 from tillhouse.llm.licenses import Match, TemplateIndex, scan_licenses
@@ -30,7 +31,8 @@ def scan(text: str) -> list[Match]:
 def test_findings_equal_a_plain_search_for_the_notices(corpus):
     expected = []
     for doc in made_up.stored_documents(corpus[1]):
-        found = [(doc.text.index(notice), name, notice) for notice, name in NOTICES.items() if notice in (doc.text or "")]
+        text = doc.text or ""
+        found = [(text.index(notice), name, notice) for notice, name in NOTICES.items() if notice in text]
         expected.append((doc.doc_id, sorted(found), min(found, default=(None, None))[1]))
     findings = (
         (row.doc_id, [(each["start"], each["license"], each["text"]) for each in json.loads(row.matches)], row.license)
@@ -39,6 +41,11 @@ def test_findings_equal_a_plain_search_for_the_notices(corpus):
     assert in_order(findings) == in_order(expected)
 
 
+def test_the_command_stores_a_row_for_each_document(spark, sample_dir, tmp_path):
+    main(["license_findings", "--data-dir", sample_dir, "--save", str(tmp_path / "findings")])
+    assert spark.read.parquet(str(tmp_path / "findings")).count() == len(made_up.stored_documents(sample_dir))
+
+
 def test_every_template_is_told_from_all_others():
     for number, template in enumerate(STANDARD_TEMPLATES):
         text = f"{made_up.prose(number, 30, 'su')}\n{template.text}\n{made_up.prose(number, 30)}"

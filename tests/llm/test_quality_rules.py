@@ -6,7 +6,14 @@ from tests.compare import in_order, rows_of
 from tests.llm import brute_force, made_up
 from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_documents
-from tillhouse.llm.quality_rules import BASE_POLICY, STANDARD_POLICY, ablations, apply_policy, build_ledger, keep_passing
+from tillhouse.llm.quality_rules import (
+    BASE_POLICY,
+    STANDARD_POLICY,
+    ablations,
+    apply_policy,
+    build_ledger,
+    keep_passing,
+)
 
 CLEAN = made_up.prose(0, 120)
 WORDS = CLEAN.split()

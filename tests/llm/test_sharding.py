@@ -25,7 +25,8 @@ def test_every_row_gets_one_slot(corpus):
     assert in_order(row[:3] for row in rows) == in_order((at, len(text) + 1, zlib.crc32(text)) for at, text in texts)
     assert all((row.law, row.grown_shard) == ("bytes", None) and 0 <= row.shard < 16 for row in rows)
     counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    gapless = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == gapless
 
 
 def test_copies_share_a_shard_and_sizes_are_level(spark, scales):

@@ -69,4 +69,5 @@ def test_exactly_the_first_row_of_each_group_stays(any_spark, odd_corpus):
         ids_by_group.setdefault(group, set()).add(doc.doc_id)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert rows_of(kept.select("doc_id")) == in_order([min(ids - {None}, default=None)] for ids in ids_by_group.values())
+    firsts = (min(ids - {None}, default=None) for ids in ids_by_group.values())
+    assert rows_of(kept.select("doc_id")) == in_order(zip(firsts))

@@ -52,7 +52,8 @@ def test_a_tokenizer_that_looks_across_white_space_gets_whole_texts(byte_tokeniz
     file["pre_tokenizer"]["add_prefix_space"] = True
     tokenizer, texts = BpeTokenizer(json.dumps(file)), ["two\nlines", "", " and more"]
     assert not tokenizer.splits_into_spans
-    assert as_lists(*tokenizer.encode(pa.array(texts))).to_pylist() == [brute_force.token_ids(tokenizer, t) for t in texts]
+    encoded = as_lists(*tokenizer.encode(pa.array(texts))).to_pylist()
+    assert encoded == [brute_force.token_ids(tokenizer, text) for text in texts]
 
 
 def test_a_full_memo_forgets_late_spans_and_stays_right():

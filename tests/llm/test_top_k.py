@@ -18,7 +18,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def best_by_brute_force(matrix: np.ndarray, step: int, k: int) -> list[tuple]:
     rows = []
     for query in range(0, len(matrix), step):
-        ranked = sorted((-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query)
+        scores = enumerate((matrix @ matrix[query]).tolist())
+        ranked = sorted((-score, other) for other, score in scores if other != query)
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1)]
     return rows
 
@@ -56,11 +57,17 @@ def test_many_ties_and_huge_scores_stay_exact(spark, largest):
 
 
 def test_fewer_candidates_than_asked_for_are_all_returned(spark):
-    vectors = small_table(spark, [(1, [1, 0]), (2, [-3, 4]), (3, [2**31, 0])], VECTORS)
+    vectors = small_table(spark, [(1, [1, 0]), (2, [-3, 4]), (3, [1, None])], VECTORS)
     assert rows_of(top_inner_products(vectors, F.lit(True), k=5)) == [(1, 1, 2, -3), (2, 1, 1, -3)]
     assert rows_of(top_inner_products(vectors.where("vec_id = 1"), F.lit(True), k=5)) == []
 
 
+def test_only_a_score_beyond_64_bits_is_not_exact(spark):
+    vectors = small_table(spark, [(1, [2**40 + 1]), (2, [2**22 + 1]), (3, [2**40]), (4, [-(2**40)])], VECTORS)
+    found = rows_of(top_inner_products(vectors, F.col("vec_id") == 1, k=3))
+    assert found == [(1, 1, 3, 2**63 - 2), (1, 2, 2, (2**40 + 1) * (2**22 + 1)), (1, 3, 4, 2 - 2**63)]
+
+
 def test_quantizing_rounds_down(spark):
     components = F.lit([0.5, -0.001, 0.0039, float("nan"), float("-inf"), 1e30]).cast("array<float>")
     assert spark.range(1).select(quantize(components, 256)).first()[0] == [128, -1, 0, None, None, None]

@@ -109,7 +109,8 @@ def _sharers_with_ids(texts: DataFrame, encoder: Broadcast) -> DataFrame:
     sharers = map_batches(texts, find_sharers, schema).select(row, "text", "chunks")
     uses = materialize(sharers.select("row", F.inline("chunks")))
     encodings = materialize(map_batches(uses.select("key", "text").distinct(), encode_chunks, "key binary, ids binary"))
-    deliveries = lookup(uses.select("row", "key"), encodings, "key").select("row", F.struct("key", "ids").alias("chunk"))
+    chunk = F.struct("key", "ids").alias("chunk")
+    deliveries = lookup(uses.select("row", "key"), encodings, "key").select("row", chunk)
     gathered = sharers.select("row", "text").unionByName(deliveries, allowMissingColumns=True).groupBy("row").agg(
         F.first("text", ignorenulls=True).alias("text"),
         F.count("text").alias("copies"),

@@ -105,12 +105,13 @@ class ClassBigramModel:
                 tokens, offsets = _tokens(batch["text"])
                 places = common.places(tokens)
                 classes = logs.classes[places]
+                transitions = logs.transition[np.roll(classes, 1), classes]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(offsets),
                         "n_known": row_sums(logs.known[places], offsets, np.int64),
-                        "score": row_sums(logs.transition[np.roll(classes, 1), classes] + logs.emission[places], offsets),
+                        "score": row_sums(transitions + logs.emission[places], offsets),
                         "unigram_score": row_sums(logs.unigram[places], offsets),
                         "others": as_lists(tokens.filter(places < 0), offsets_of(places < 0)[offsets]),
                     }
@@ -166,7 +167,7 @@ class _Probabilities:
 
     @classmethod
     def of(cls, model: ClassBigramModel) -> "_Probabilities":
-        """Transitions are smoothed towards the classes' sizes. Each rare word gives up a discount to the unknown word."""
+        """Transitions are smoothed towards the classes' sizes. Each rare word gives a discount to the unknown word."""
         common = model.common
         counts = np.append(common.counts, 0)
         classes = model.classes[common.numbers(np.append(np.arange(len(common.words)), -1))]

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, offsets_of, ranges, run_offsets, sorted_groups
+from tillhouse.llm.arrays import as_lists, offsets_of, ranges, run_offsets
 from tillhouse.operators.components import star_links
-from tillhouse.operators.tasks import Batches, map_batches
+from tillhouse.operators.tasks import Batches, map_batches, map_tiles
 
 _FRONTIER = 2**16
 _SAMPLES_PER_CELL = 32
@@ -90,6 +90,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2
     ``fingerprints`` is a stored table of distinct bigints in the column ``fingerprint``. A crowded region of
     ranks gets narrower cells, so none holds much more than ``cell_size``. Visitors stream past a cell.
     """
+    fingerprints = fingerprints.select("fingerprint")
     context, count = fingerprints.sparkSession.sparkContext, fingerprints.count()
     if not count:
         return fingerprints.select(F.col("fingerprint").alias("left"), F.col("fingerprint").alias("right"))
@@ -103,30 +104,35 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2
         for batch in batches:
             yield batch.append_column("cell", pa.array(cells_of(_unsigned(batch["fingerprint"]))))
 
-    homes = map_batches(fingerprints.select("fingerprint"), with_cells, "fingerprint bigint, cell int")
+    homes = map_batches(fingerprints, with_cells, "fingerprint bigint, cell int")
     summaries = homes.groupBy("cell").agg(
         F.min("fingerprint"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     )
     cells, examples, varying = summaries.toArrow().columns
     upper_tree = context.broadcast((GrayTree.build(_unsigned(examples), _unsigned(varying)), cells.to_numpy()))
 
-    def route(batches: Batches) -> Batches:
+    def send_home(batches: Batches) -> Batches:
+        for codes in (_unsigned(batch["fingerprint"]) for batch in batches):
+            yield _by_cell(codes, cells_of(codes))
+
+    def send_visiting(batches: Batches) -> Batches:
         tree, cell_of_entry = upper_tree.value
         for batch in batches:
-            reached = tree.search(_unsigned(batch["fingerprint"]), max_distance)
-            codes, entries = map(np.concatenate, zip(*reached))
-            cell, home = cell_of_entry[entries], cells_of(codes)
+            codes, entries = map(np.concatenate, zip(*tree.search(_unsigned(batch["fingerprint"]), max_distance)))
             # A pair is looked for in the earlier of its two cells only.
-            yield _by_cell(codes[cell == home], cell[cell == home], visiting=False)
-            yield _by_cell(codes[cell < home], cell[cell < home], visiting=True)
+            is_earlier = cell_of_entry[entries] < cells_of(codes)
+            yield _by_cell(codes[is_earlier], cell_of_entry[entries[is_earlier]])
 
-    def search_cells(batches: Batches) -> Batches:
-        for cell in sorted_groups(batches, "cell"):
-            yield from _links_into_cell(cell, max_distance)
+    def search_cell(residents: pa.RecordBatch, visitors: Batches) -> Batches:
+        members = _unsigned(residents["codes"].flatten())
+        tree = GrayTree.build(members)
+        for batch in chain([residents], visitors):
+            for found, entries in tree.search(_unsigned(batch["codes"].flatten()), max_distance):
+                left, right = star_links(found.view(np.int64), members[entries].view(np.int64))
+                yield pa.record_batch({"left": left, "right": right})
 
-    routed = map_batches(fingerprints.select("fingerprint"), route, "cell int, visiting boolean, codes array<bigint>")
-    arrivals = routed.repartition("cell").sortWithinPartitions("cell", "visiting")
-    return map_batches(arrivals, search_cells, "left bigint, right bigint")
+    sides = (map_batches(fingerprints, send, "cell int, codes array<bigint>") for send in (send_home, send_visiting))
+    return map_tiles(*sides, ["cell"], search_cell, "left bigint, right bigint")
 
 
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -144,7 +150,7 @@ def _roundest_above(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 def _cell_starts(fingerprints: DataFrame, cell_size: int) -> np.ndarray:
     """The first rank of each cell. Ranges are split at a bit of the rank until a sample shows them to be small."""
     rate = min(1.0, _SAMPLES_PER_CELL / cell_size)
-    ranks = np.sort(gray_ranks(_unsigned(fingerprints.select("fingerprint").sample(rate, seed=0).toArrow()[0])))
+    ranks = np.sort(gray_ranks(_unsigned(fingerprints.sample(rate, seed=0).toArrow()[0])))
     starts, start, end = [np.zeros(1, np.uint64)], np.array([0]), np.array([len(ranks)])
     while (crowded := end - start > rate * cell_size).any():
         start, end = start[crowded], end[crowded]
@@ -154,31 +160,9 @@ def _cell_starts(fingerprints: DataFrame, cell_size: int) -> np.ndarray:
     return np.sort(np.concatenate(starts))
 
 
-def _by_cell(codes: np.ndarray, cells: np.ndarray, visiting: bool) -> pa.RecordBatch:
+def _by_cell(codes: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """One row per cell with all its ``codes``, which is a fraction of the size of one row per code."""
     order = np.argsort(cells)
     offsets = run_offsets(cells[order])
-    return pa.record_batch(
-        {
-            "cell": cells[order[offsets[:-1]]],
-            "visiting": np.full(len(offsets) - 1, visiting),
-            "codes": as_lists(codes[order].view(np.int64), offsets),
-        }
-    )
-
-
-def _links_into_cell(batches: Batches, max_distance: int) -> Batches:
-    """Index a cell's own fingerprints, which come first, and search it for them and then for its visitors."""
-    own, first_visitors = [], None
-    for batch in batches:
-        residents = batch["visiting"].false_count
-        own.append(_unsigned(batch["codes"][:residents].flatten()))
-        if len(first_visitors := batch["codes"][residents:]):
-            break
-    members = np.concatenate(own)
-    tree = GrayTree.build(members)
-    visitors = chain([first_visitors], (batch["codes"] for batch in batches))
-    for queries in chain([members], (_unsigned(codes.flatten()) for codes in visitors)):
-        for found, entries in tree.search(queries, max_distance):
-            differ = found != members[entries]
-            left, right = star_links(found[differ].view(np.int64), members[entries[differ]].view(np.int64))
-            yield pa.record_batch({"left": left, "right": right})
+    lists = as_lists(codes[order].view(np.int64), offsets)
+    return pa.record_batch({"cell": cells[order[offsets[:-1]]], "codes": lists})

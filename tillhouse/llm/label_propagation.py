@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import LoopTables, materialize
+from tillhouse.sources.scratch import ScratchTables, materialize
 from tillhouse.sources.tables import small_table
 
 _REQUEST_BUCKETS = 16384
@@ -54,7 +54,7 @@ def balanced_shards(
     ends = edges.select("node", F.lit(True).alias("linked")).distinct()
     marked = materialize(nodes.select("node", "size").join(ends, "node", "left"))
 
-    tables, loads = LoopTables(), np.zeros(shard_count, np.int64)
+    tables, loads = ScratchTables(), np.zeros(shard_count, np.int64)
     placed = tables.materialize(_deal(marked.where("linked"), loads))
     total = marked.agg(F.sum("size")).first()[0] or 0
     quotas = _Quotas((1 - tolerance) * total / shard_count, (1 + tolerance) * total / shard_count, total - loads.sum())
@@ -99,7 +99,7 @@ def _requests(edges: DataFrame, placed: DataFrame, iteration: int, buckets: int)
     Two neighbours must not swap places, so nodes take turns at following only smaller and only larger ids.
     """
     is_leader = F.col("neighbour") > F.col("node") if iteration % 2 else F.col("neighbour") < F.col("node")
-    located = lookup(edges, placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
+    located = lookup(edges, placed.select("node", "shard").toDF("neighbour", "target"), "neighbour")
     votes = located.groupBy("node", "target").agg(F.count("*").alias("votes"), F.max(is_leader).alias("may_move"))
     choices = votes.where(F.col("target").isNotNull()).join(placed, "node").groupBy("node", "size", "shard").agg(
         F.max(F.struct("votes", "may_move", F.xxhash64("node", "target", F.lit(iteration)), "target")).alias("best"),

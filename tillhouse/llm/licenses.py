@@ -33,7 +33,7 @@ _CANDIDATE_SHARE = 0.25
 _WIDEST_BAND = 24
 _FILTER_BITS = 18
 
-_FOLDED = np.array([byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)], np.uint8)
+_FOLDED = np.array([*(ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(128)), *range(128, 256)], np.uint8)
 
 
 def scan_licenses(

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LARGEST_COMPLEMENT = 3
+_SHARES_KEPT = (1, 0.9, 0.7, 0.5, 0.25)
 
 
 class Pattern(NamedTuple):
@@ -24,15 +25,36 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Cover all pieces with patterns: exactly full ones for the longest pieces first, then best fit for the rest."""
-    stock = _LengthSums(histogram, capacity)
-    patterns, residue = [], {}
+    """Cover all pieces with patterns: exactly full ones for the longest pieces first, then best fit for the rest.
+
+    The last exact patterns use up the short pieces that the rest may need. So if the plan has more sequences
+    than the tokens demand, it is also tried with those patterns given back to the rest.
+    """
+    exact = _exact_patterns(histogram, capacity)
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = []
+    for share in _SHARES_KEPT:
+        kept, rest = exact[: round(share * len(exact))], Counter(histogram)
+        for pieces, sequences in kept:
+            rest.subtract({length: copies * sequences for length, copies in pieces.items()})
+        plans.append(kept + _best_fit(rest, capacity))
+        if _sequences(plans[-1]) == fewest_possible:
+            break
+    return min(plans, key=_sequences)
+
+
+def _sequences(patterns: list[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
+
+
+def _exact_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    stock, patterns = _LengthSums(histogram, capacity), []
     for length in sorted(histogram, reverse=True):
         while stock.counts[length] and (pieces := stock.full_sequence_with(length)):
             patterns.append(Pattern(pieces, stock.consume(pieces)))
         if stock.counts[length]:
-            residue[length] = stock.consume(Counter([length]))
-    return patterns + _best_fit(residue, capacity)
+            stock.consume(Counter([length]))
+    return patterns
 
 
 class _LengthSums:
@@ -75,7 +97,7 @@ class _LengthSums:
         return min(self.counts[length] // copies for length, copies in pieces.items())
 
     def _complements(self, gap: int, size: int) -> Iterator[tuple[int, ...]]:
-        """``size`` lengths that add up to ``gap``. The most even come first, which saves short pieces for small gaps."""
+        """``size`` lengths that add up to ``gap``. The most even come first, to save short pieces for small gaps."""
         if not self._ways[size, gap]:
             return
         if size == 0:

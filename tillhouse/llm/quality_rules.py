@@ -94,9 +94,9 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 def apply_policy(ledger: DataFrame, policy: Policy) -> DataFrame:
     """Add ``policy_version``, ``kept``, and the names of the policy's rules that each row fails."""
     violations = policy.violations(F.col("failure_bits"))
-    names = [F.when(violations.bitwiseAND(mask) != 0, name) for name, mask in RULE_MASKS.items()]
+    names = F.array(*(F.when(violations.bitwiseAND(mask) != 0, name) for name, mask in RULE_MASKS.items()))
     return ledger.withColumns(
-        {"policy_version": F.lit(policy.version), "kept": violations == 0, "failed_rules": F.array_compact(F.array(names))}
+        {"policy_version": F.lit(policy.version), "kept": violations == 0, "failed_rules": F.array_compact(names)}
     )
 
 

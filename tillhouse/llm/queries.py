@@ -1,5 +1,6 @@
 """Each corpus operator applied to its whole table with production settings."""
 
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,3 +135,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         best["end"].alias("span_end"),
         F.to_json("matches").alias("matches"),
     )
+
+
+QUERIES: tuple[Callable[[SparkSession, str], DataFrame], ...] = (
+    language_predictions,
+    quality_verdicts,
+    class_lm_scores,
+    license_findings,
+    simhash_groups,
+    nearest_embeddings,
+    token_counts,
+    bpe_round_trip,
+    packed_sequences,
+    document_shards,
+)

@@ -101,7 +101,7 @@ class SubwordClassifier:
         self.weights[:] -= rate * _WEIGHT_RATE * np.outer(mean, error)
 
     def _calibrated(self, examples: Iterator[tuple[np.ndarray, int]]) -> "SubwordClassifier":
-        """Temperature scaling by length. As in Platt's method the targets are smoothed, lest no error mean certainty."""
+        """Temperature scaling by length. Targets are smoothed as in Platt's method, so few errors are no certainty."""
         judged = [(self.embeddings[buckets].mean(axis=0), [len(buckets)], label) for buckets, label in examples]
         if not judged:
             return self

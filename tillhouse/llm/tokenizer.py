@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -64,7 +65,7 @@ class BpeTokenizer:
         return (
             any(_is_one_of(step, _SPLITTING_STEPS) for step in steps)
             and all(_is_one_of(step, _LOCAL_STEPS) for step in steps)
-            and all(not each["rstrip"] and each["content"].split() == [each["content"]] for each in file["added_tokens"])
+            and all(not each["rstrip"] and not re.search(r"\s", each["content"]) for each in file["added_tokens"])
         )
 
     def independent_parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

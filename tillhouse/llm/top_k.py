@@ -11,7 +11,6 @@ A crowded cell is spread over several groups, and candidates are dealt into bloc
 pile up in one task. Only pivots and summaries are collected; their size follows ``pivot_count`` and ``k``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,17 +19,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_lists, offsets_of, sorted_groups
+from tillhouse.llm.arrays import flat_lists, offsets_of
 from tillhouse.llm.voronoi import QueryCells, choose_pivots, distances, lift_candidates, lift_queries
-from tillhouse.operators.tasks import Batches, map_batches
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.tasks import Batches, map_batches, map_tiles
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import small_table
 
 _VECTOR = "row bigint, vec_id bigint, vector array<bigint>"
 _SAMPLES_PER_PIVOT = 16
 _ROWS_AT_ONCE = 1024
 _CANDIDATES_PER_BLOCK = 2**20
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_HIGHEST_SCORE = 2**63 - 2
+_NO_SCORE = -_HIGHEST_SCORE - 1
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -45,8 +45,8 @@ def top_inner_products(
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers, and ``is_query`` picks the queries among
     its rows. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. A row takes
-    no part if its id, its vector or a component is null, or if its length is 2^31 or more, so that every score
-    fits a bigint. Shorter vectors are padded with zeros. Each copy of a repeated row is a query and a candidate
+    no part if its id, its vector or a component is null. A score too large for a bigint counts as 2^63 - 2, with
+    its sign. Shorter vectors are padded with zeros. Each copy of a repeated row is a query and a candidate
     of its own, other columns are ignored, and an empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -55,7 +55,7 @@ def top_inner_products(
         F.count("*"), F.count_if("is_query"), F.max(F.size("vector")), F.max("length")
     ).first()
     if not queries:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+        return small_table(spark, [], "query_id bigint, rank int, vec_id bigint, score bigint")
 
     space = _Space(width, longest)
     sample = rows.orderBy(F.xxhash64("row")).limit(_SAMPLES_PER_PIVOT * pivot_count).select("vector").toArrow()
@@ -66,13 +66,7 @@ def top_inner_products(
     groups = -(-queries // queries_per_group)
     blocks = max(-(-count // _CANDIDATES_PER_BLOCK), spark.sparkContext.defaultParallelism // groups)
     candidates = _replicate(rows, space, spark.sparkContext.broadcast(cells), groups)
-    winners = _solve(
-        grouped.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        candidates.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))),
-        space,
-        blocks,
-        k,
-    )
+    winners = _solve(grouped, candidates, space, blocks, k)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -94,20 +88,22 @@ class _Space:
         return lift_candidates(self.matrix(vectors), self.longest)
 
     def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Exact inner products. Doubles are much faster, and exact too while every partial sum is below 2^53."""
-        kind = np.float64 if self.longest < 2**26 else np.int64
-        return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+        """Doubles are fast, and exact while all partial sums are below 2^53. Integers are exact if the result fits."""
+        rounded = left.astype(float) @ right.astype(float).T
+        if self.longest < 2**26:
+            return rounded.astype(np.int64)
+        return np.select([rounded >= 2.0**63, rounded <= -(2.0**63)], [_HIGHEST_SCORE, -_HIGHEST_SCORE], left @ right.T)
 
     @property
     def narrowest_type(self) -> str:
-        return "array<smallint>" if self.longest < 2**15 else "array<int>"
+        return "array<smallint>" if self.longest < 2**15 else "array<bigint>"
 
 
 def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     described = vectors.select(F.col("vec_id").cast("long"), "vector", is_query.eqNullSafe(True).alias("is_query"))
     measured = described.withColumns({"length": length, "row": F.monotonically_increasing_id()})
-    return materialize(measured.where(F.col("vec_id").isNotNull() & (F.col("length") < 2**31)))
+    return materialize(measured.dropna(subset=["vec_id", "length"]))
 
 
 def _in_steps(batches: Batches) -> Batches:
@@ -176,32 +172,19 @@ def _replicate(rows: DataFrame, space: _Space, cells: Broadcast, groups: int) ->
 
 def _solve(queries: DataFrame, candidates: DataFrame, space: _Space, blocks: int, k: int) -> DataFrame:
     """The ``k`` best of each query in each block. A task holds one group's queries, and the candidates stream past."""
-    task = (F.col("group") * blocks + F.col("block")).alias("task")
-    columns = task, "row", "vec_id", F.col("vector").cast(space.narrowest_type)
-    both = queries.select(*columns, F.lit(True).alias("is_query")).union(candidates.select(*columns, F.lit(False)))
-
-    def solve(batches: Batches) -> Batches:
-        for rows in sorted_groups(batches, "task"):
-            yield from _best_of_task(rows, space, k)
-
-    partitions = shuffle_partitions(queries.sparkSession)
-    dealt = both.repartitionById(partitions, (F.col("task") % partitions).cast("int"))
-    in_order = dealt.sortWithinPartitions("task", F.desc("is_query"), "vec_id")
-    return map_batches(in_order, solve, "row bigint, query_id bigint, vec_id bigint, score bigint")
-
-
-def _best_of_task(batches: Batches, space: _Space, k: int) -> Iterator[pa.RecordBatch]:
-    asked, leaders = [], None
-    for batch in _in_steps(batches):
-        queries = batch["is_query"].true_count
-        if queries:
-            asked.append(batch[:queries])
-        if asked and queries < len(batch):
-            leaders = leaders or _Leaders(pa.concat_batches(asked), space, k)
-            leaders.offer(batch[queries:])
-    if leaders:
+    columns = "group", "row", "vec_id", F.col("vector").cast(space.narrowest_type)
+    held = queries.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    passing = candidates.select(*columns, F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"))
+
+    def solve(group: pa.RecordBatch, block: Batches) -> Batches:
+        leaders = _Leaders(group, space, k)
+        for batch in _in_steps(block):
+            leaders.offer(batch)
         yield leaders.as_batch()
 
+    schema = "row bigint, query_id bigint, vec_id bigint, score bigint"
+    return map_tiles(held, passing, ["group", "block"], solve, schema, order_by=["vec_id"])
+
 
 class _Leaders:
     """The best candidates so far of some queries. Candidates come in order of id, so the earlier wins a tie."""

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import run_offsets, slice_bounds, sorted_groups
-from tillhouse.operators.tasks import Batches, map_batches
+from tillhouse.llm.arrays import run_offsets, slice_bounds
+from tillhouse.operators.tasks import Batches, map_batches, sorted_groups
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -91,7 +91,7 @@ def gather_bigrams(packed: DataFrame) -> DataFrame:
     """Add up what :func:`pack_bigrams` gave, and store it in rows that each hold all counts of some words."""
 
     def merge_blocks(batches: Batches) -> Batches:
-        for block in sorted_groups(batches, "block"):
+        for block in sorted_groups(batches, ["block"]):
             counts = _merged(BigramCounts.unpack(part.as_py()) for batch in block for part in batch["counts"])
             offsets = run_offsets(counts.words)
             rows = slice_bounds(np.diff(offsets), _STORED_ENTRIES)
