@@ -30,6 +30,7 @@ _SHARPNESS_CHOICES = np.geomspace(0.1, 30, 30)
 _HALF_EVIDENCE_CHOICES = (1, 8, 32, 128, 512)
 _MEMO_BYTES = 24 * 1024 * 1024
 _HASHED_BYTES = 64 * 1024
+_GATHERED_SUBWORDS = 2**18
 
 
 def subwords(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +83,12 @@ class SubwordClassifier:
 
         def totals(spans: pa.Array) -> pa.Array:
             buckets, offsets = subwords(spans)
-            rows = np.column_stack([row_sums(embeddings[buckets], offsets), np.diff(offsets).astype(np.float32)])
+            rows = np.zeros((len(spans), DIMENSIONS + 1), np.float32)
+            rows[:, -1] = np.diff(offsets)
+            # A text without spaces is one span, however long.
+            for start in range(0, len(buckets), _GATHERED_SUBWORDS):
+                part = embeddings[buckets[start : start + _GATHERED_SUBWORDS]]
+                rows[:, :-1] += row_sums(part, np.clip(offsets - start, 0, len(part)))
             return pa.FixedSizeListArray.from_arrays(rows.ravel(), DIMENSIONS + 1)
 
         return SpanMemo(totals, _MEMO_BYTES)
