@@ -17,7 +17,7 @@ UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
 _MOST_LANGUAGES = 1000
-_STEPS_PER_TEXT, _FEWEST_STEPS = 4, 4000
+_STEPS_PER_TEXT, _FEWEST_STEPS = 8, 8000
 _OVERSAMPLING = 4
 _TICKETS = 2**48
 

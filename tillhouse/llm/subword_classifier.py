@@ -24,6 +24,7 @@ SUBWORD_BYTES = range(2, 6)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_EXCERPT_WORDS = 256
 _EMBEDDING_RATE, _WEIGHT_RATE = 0.5, 0.02
+_LARGEST_SHARE = 1 / 24
 _CALIBRATION_SHARE = 5
 _CALIBRATION_EXCERPTS = 2000
 _SHARPNESS_CHOICES = np.geomspace(0.1, 30, 30)
@@ -103,7 +104,9 @@ class SubwordClassifier:
         mean = shares @ used
         error = _softmax(mean @ self.weights)
         error[label] -= 1
-        self.embeddings[rows] = used - np.outer(shares, rate * _EMBEDDING_RATE * self.weights @ error)
+        # The step is clipped, or a one-letter word would overturn all that its few subwords have learned.
+        steps = rate * _EMBEDDING_RATE * np.minimum(shares, _LARGEST_SHARE)
+        self.embeddings[rows] = used - np.outer(steps, self.weights @ error)
         self.weights[:] -= rate * _WEIGHT_RATE * np.outer(mean, error)
 
     def _calibrated(self, examples: Iterator[tuple[np.ndarray, int]]) -> "SubwordClassifier":
@@ -122,7 +125,7 @@ class SubwordClassifier:
 
 
 class _Excerpts:
-    """Runs of words from anywhere in labelled texts. Short ones are as common as long ones, as they are harder."""
+    """Runs of words from anywhere in labelled texts. Most are short, since those are the hard ones to tell."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator):
         spans, self._offsets = cut_into_spans(texts)
@@ -136,7 +139,7 @@ class _Excerpts:
         chances = usable / np.maximum(np.bincount(self._labels, usable), 1)[self._labels]
         texts = self._random.choice(len(usable), count, p=chances / chances.sum())
         words = np.diff(self._offsets)[texts]
-        lengths = np.minimum(words, (_LONGEST_EXCERPT_WORDS ** self._random.random(count)).astype(int))
+        lengths = np.minimum(words, (_LONGEST_EXCERPT_WORDS ** self._random.beta(1, 3, count)).astype(int))
         starts = self._offsets[texts] + self._random.integers(words - lengths + 1)
         for start, length, label in zip(starts.tolist(), lengths.tolist(), self._labels[texts].tolist()):
             buckets = self._buckets.take(self._words.slice(start, length)).values.to_numpy()
