@@ -1,10 +1,22 @@
 """The corpora and tokenizers that the tests of the corpus operators share."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm import made_up
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokenizer import BpeTokenizer
+from tillhouse.sources.scratch import materialize
+
+# The session and the tables of each case, as names of fixtures.
+CASES = {
+    "sample": ("spark", "sample_dir"),
+    "odd_as_if_large": ("large_spark", "odd_corpus"),
+    "empty": ("spark", "empty_corpus"),
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,13 +29,26 @@ def empty_corpus(tmp_path_factory) -> str:
     return made_up.write_corpus(tmp_path_factory.mktemp("nothing"), [], [])
 
 
-@pytest.fixture(
-    params=[("spark", "sample_dir"), ("large_spark", "odd_corpus"), ("spark", "empty_corpus")],
-    ids=["sample", "odd_as_if_large", "empty"],
-)
-def corpus(request) -> tuple:
-    """A session and a folder of tables: the sample, the odd rows with nothing small enough to broadcast, or no rows."""
-    return tuple(map(request.getfixturevalue, request.param))
+@pytest.fixture(scope="session", params=CASES)
+def corpus_runs(request) -> Iterator[tuple[str, dict[Callable, Future]]]:
+    """Starts the ``QUERY`` of each selected module on one corpus, side by side, as each keeps only one core busy."""
+    spark, data_dir = map(request.getfixturevalue, CASES[request.param])
+    selected = dict.fromkeys(item.module.QUERY for item in request.session.items if "corpus_runs" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield data_dir, {query: pool.submit(lambda job: materialize(job(spark, data_dir)), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def corpus(corpus_runs) -> str:
+    """The folder of the corpus."""
+    return corpus_runs[0]
+
+
+@pytest.fixture
+def result(request, corpus_runs) -> DataFrame:
+    """What the module's ``QUERY`` makes of the corpus."""
+    return corpus_runs[1][request.module.QUERY].result()
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -15,6 +16,8 @@ from tillhouse.llm.chunked_bpe import decode_documents, encode_documents
 from tillhouse.llm.chunks import Chunks
 from tillhouse.llm.tokenizer import BpeTokenizer
 
+QUERY = queries.bpe_round_trip
+
 
 def assert_joins_are_repaired(tokenizer: BpeTokenizer, texts: list[str]) -> None:
     chunks = Chunks.cut(pa.array(texts), mean_bytes=40)
@@ -24,14 +27,14 @@ def assert_joins_are_repaired(tokenizer: BpeTokenizer, texts: list[str]) -> None
     assert chunks.join(chunk_ids, tokenizer) == expected
 
 
-def test_digests_equal_the_library(corpus, word_tokenizer):
+def test_digests_equal_the_library(corpus, result, word_tokenizer):
     expected = []
-    for doc in made_up.stored_documents(corpus[1]):
+    for doc in made_up.stored_documents(corpus):
         ids = brute_force.token_ids(word_tokenizer, doc.text)
         decoded = word_tokenizer.library.decode(ids, skip_special_tokens=False).encode()
         digests = (sha256(content).hexdigest() for content in (brute_force.id_bytes(ids), decoded))
         expected.append((doc.doc_id, len(ids), *digests))
-    assert rows_of(queries.bpe_round_trip(*corpus).drop("n_chunks", "n_reused")) == in_order(expected)
+    assert rows_of(result.drop("n_chunks", "n_reused")) == in_order(expected)
 
 
 def test_joins_inside_words_marks_and_special_tokens_are_repaired(any_tokenizer):
@@ -53,7 +56,9 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(alone) > 20 and len(alone - embedded) <= 3
 
 
-def test_shared_passages_are_reused_and_texts_come_back_unchanged(spark, byte_tokenizer):
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_shared_passages_are_reused_and_texts_come_back_unchanged(spark, byte_tokenizer, monkeypatch, filter_words):
+    monkeypatch.setattr("tillhouse.llm.chunked_bpe._MOST_FILTER_WORDS", filter_words)
     passage = made_up.prose(2, 1500)
     texts = [f"{made_up.prose(3, 200)} {passage}", f"{passage}\n{made_up.prose(4, 200)}", made_up.prose(5, 500), ""]
     encoded = encode_documents(made_up.documents(spark, texts), byte_tokenizer, chunk_bytes=256)

@@ -13,6 +13,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.class_lm import ClassBigramModel, train_class_bigrams
 from tillhouse.llm.word_classes import END, RARE, RESERVED, BigramCounts, log_likelihood, move_gains, pack_bigrams
 
+QUERY = queries.class_lm_scores
 PARTS_OF_SPEECH = [["the", "a", "one"], ["cat", "dog", "fox", "owl", "bee"], ["runs", "sleeps", "eats", "waits"]]
 
 
@@ -36,15 +37,15 @@ def model(spark) -> ClassBigramModel:
     return train_class_bigrams(made_up.documents(spark, sentences(600)), class_count=3, common_bytes=0)
 
 
-def test_counts_and_unigram_scores_equal_brute_force(corpus):
-    docs = [(doc.doc_id, [*brute_force.lowered_words(doc.text), None]) for doc in made_up.stored_documents(corpus[1])]
+def test_counts_and_unigram_scores_equal_brute_force(corpus, result):
+    docs = [(doc.doc_id, [*brute_force.lowered_words(doc.text), None]) for doc in made_up.stored_documents(corpus)]
     counts = Counter(token for doc_id, tokens in docs if not brute_force.in_fold(doc_id, 2, 7) for token in tokens)
     total, expected = counts.total(), []
     for doc_id, tokens in docs:
         base = sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
         known = sum(token in counts for token in tokens)
         expected.append((doc_id, brute_force.in_fold(doc_id, 2, 7), len(tokens), known, total, base))
-    rows, expected = rows_of(queries.class_lm_scores(*corpus)), in_order(expected)
+    rows, expected = rows_of(result), in_order(expected)
     assert [row[:5] for row in rows] == [row[:5] for row in expected]
     assert [row[5] for row in rows] == pytest.approx([row[5] for row in expected], rel=1e-10)
     assert all(-np.inf < row[6] < 0 and row[7] == pytest.approx(10 ** (-row[6] / row[2])) for row in rows)

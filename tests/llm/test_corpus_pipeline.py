@@ -7,6 +7,8 @@ from tests.llm.made_up import Doc
 from tillhouse.llm.corpus import read_documents
 from tillhouse.sources.scratch import materialize
 
+QUERY = corpus_pipeline.run
+
 
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     clean = [Doc(seed, made_up.prose(seed, 3000, lang), lang) for seed, lang in enumerate(list(made_up.SYLLABLES) * 6)]
@@ -24,9 +26,9 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == {doc.doc_id for doc in clean}
 
 
-def test_what_is_packed_is_long_enough_and_free_of_copies(corpus):
-    docs = made_up.stored_documents(corpus[1])
-    packed = [row.doc_id for row in corpus_pipeline.run(*corpus).where("piece = 0").collect()]
+def test_what_is_packed_is_long_enough_and_free_of_copies(corpus, result):
+    docs = made_up.stored_documents(corpus)
+    packed = [row.doc_id for row in result.where("piece = 0").collect()]
     long_enough = [doc for doc in docs if len(brute_force.words(doc.text)) >= 20]
     assert set(packed) <= {doc.doc_id for doc in long_enough}
     distinct = {brute_force.simhash(doc.text) for doc in long_enough if doc.doc_id in packed}

@@ -11,6 +11,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_documents
 from tillhouse.llm.language_id import LanguageIdentifier, train_language_identifier
 
+QUERY = queries.language_predictions
 LABELLED = [Doc(seed, made_up.prose(seed, 80, lang), lang) for seed, lang in enumerate(list(made_up.SYLLABLES) * 30)]
 
 
@@ -19,8 +20,8 @@ def identifier(spark) -> LanguageIdentifier:
     return train_language_identifier(made_up.documents(spark, LABELLED))
 
 
-def test_every_row_gets_a_defined_answer_and_held_out_ones_are_right(corpus):
-    docs, rows = made_up.stored_documents(corpus[1]), queries.language_predictions(*corpus).collect()
+def test_every_row_gets_a_defined_answer_and_held_out_ones_are_right(corpus, result):
+    docs, rows = made_up.stored_documents(corpus), result.collect()
     expected = [(at, brute_force.in_fold(at, 1, 3), not regex.search(r"\pL", text or "")) for at, text, _ in docs]
     assert in_order((row.doc_id, row.held_out, row.lang_pred == "und") for row in rows) == in_order(expected)
     assert all(0 <= row.score <= 1 and (row.rejected or row.lang_pred != "und") for row in rows)

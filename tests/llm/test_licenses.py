@@ -14,6 +14,7 @@ from tillhouse.llm.alignment import banded_alignment
 from tillhouse.llm.license_templates import MIT_TEXT, STANDARD_TEMPLATES, Template
 from tillhouse.llm.licenses import Match, TemplateIndex, scan_licenses
 
+QUERY = queries.license_findings
 NOTICES = {
     "All rights reserved": "LicenseRef-All-Rights-Reserved",
     "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
@@ -28,15 +29,15 @@ def scan(text: str) -> list[Match]:
     return INDEX.scan(pa.array([text]))[0]
 
 
-def test_findings_equal_a_plain_search_for_the_notices(corpus):
+def test_findings_equal_a_plain_search_for_the_notices(corpus, result):
     expected = []
-    for doc in made_up.stored_documents(corpus[1]):
+    for doc in made_up.stored_documents(corpus):
         text = doc.text or ""
         found = [(text.index(notice), name, notice) for notice, name in NOTICES.items() if notice in text]
         expected.append((doc.doc_id, sorted(found), min(found, default=(None, None))[1]))
     findings = (
         (row.doc_id, [(each["start"], each["license"], each["text"]) for each in json.loads(row.matches)], row.license)
-        for row in queries.license_findings(*corpus).collect()
+        for row in result.collect()
     )
     assert in_order(findings) == in_order(expected)
 

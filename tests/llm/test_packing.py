@@ -13,6 +13,8 @@ from tillhouse.llm import queries
 from tillhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tillhouse.llm.packing_plan import plan_sequences
 
+QUERY = queries.packed_sequences
+
 
 def sequence_lengths(placements: list[tuple]) -> list[int]:
     """The length of each sequence, having checked that its pieces follow each other without a gap."""
@@ -24,14 +26,14 @@ def sequence_lengths(placements: list[tuple]) -> list[int]:
     return list(filled.values())
 
 
-def test_pieces_equal_brute_force_and_fill_their_sequences(corpus, word_tokenizer):
+def test_pieces_equal_brute_force_and_fill_their_sequences(corpus, result, word_tokenizer):
     expected = []
-    for doc in made_up.stored_documents(corpus[1]):
+    for doc in made_up.stored_documents(corpus):
         ids = [*brute_force.token_ids(word_tokenizer, doc.text), 0]
         for piece, start in enumerate(range(0, len(ids), 2048)):
             part = ids[start : start + 2048]
             expected.append((doc.doc_id, piece, start, len(part), zlib.crc32(brute_force.id_bytes(part))))
-    rows = rows_of(queries.packed_sequences(*corpus))
+    rows = rows_of(result)
     assert [row[:5] for row in rows] == in_order(expected)
     lengths = sequence_lengths([(*row[5:], row[3]) for row in rows])
     assert max(lengths, default=0) <= 2048

@@ -15,6 +15,7 @@ from tillhouse.llm.quality_rules import (
     keep_passing,
 )
 
+QUERY = queries.quality_verdicts
 CLEAN = made_up.prose(0, 120)
 WORDS = CLEAN.split()
 
@@ -33,12 +34,12 @@ JUNK = {
 }
 
 
-def test_measurements_equal_brute_force(corpus):
+def test_measurements_equal_brute_force(corpus, result):
     expected = []
-    for doc in made_up.stored_documents(corpus[1]):
+    for doc in made_up.stored_documents(corpus):
         measured = brute_force.measurements(doc.text)
         expected.append((doc.doc_id, *measured, measured[0] < 20 or 100 * measured[4] > 30 * measured[0]))
-    rows = rows_of(queries.quality_verdicts(*corpus))
+    rows = rows_of(result)
     assert [row[:7] for row in rows] == in_order(expected)
     assert not any(base_failed and kept for base_failed, kept in (row[6:8] for row in rows))
 

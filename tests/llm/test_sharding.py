@@ -11,6 +11,8 @@ from tillhouse.llm.label_propagation import balanced_shards
 from tillhouse.llm.sharding import shard_documents, write_shards
 from tillhouse.sources.tables import small_table
 
+QUERY = queries.document_shards
+
 
 def loads(rows: list) -> list[int]:
     sizes = Counter()
@@ -19,9 +21,9 @@ def loads(rows: list) -> list[int]:
     return list(sizes.values())
 
 
-def test_every_row_gets_one_slot(corpus):
-    texts = [(doc.doc_id, (doc.text or "").encode()) for doc in made_up.stored_documents(corpus[1])]
-    rows = queries.document_shards(*corpus).collect()
+def test_every_row_gets_one_slot(corpus, result):
+    texts = [(doc.doc_id, (doc.text or "").encode()) for doc in made_up.stored_documents(corpus)]
+    rows = result.collect()
     assert in_order(row[:3] for row in rows) == in_order((at, len(text) + 1, zlib.crc32(text)) for at, text in texts)
     assert all((row.law, row.grown_shard) == ("bytes", None) and 0 <= row.shard < 16 for row in rows)
     counts = Counter(row.shard for row in rows)

@@ -14,6 +14,8 @@ from tillhouse.llm.gray_index import GrayTree, gray_ranks, hamming_links
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.sources.tables import small_table
 
+QUERY = queries.simhash_groups
+
 
 def clustered_codes(count: int) -> np.ndarray:
     """Distinct codes, of which most differ from an earlier one in a few bits and a third crowd around the first."""
@@ -31,14 +33,14 @@ def groups_of(docs: list[Doc]) -> list[tuple[int, frozenset]]:
     return [(each, reached.get(each, frozenset([each]))) for each in prints]
 
 
-def test_groups_equal_brute_force(corpus):
-    docs = made_up.stored_documents(corpus[1])
+def test_groups_equal_brute_force(corpus, result):
+    docs = made_up.stored_documents(corpus)
     grouped = list(zip(docs, groups_of(docs)))
     expected = []
     for doc, (fingerprint, group) in grouped:
         ids = [other.doc_id for other, (_, its_group) in grouped if its_group == group and other.doc_id is not None]
         expected.append((doc.doc_id, f"{fingerprint:016x}", min(ids, default=None)))
-    assert rows_of(queries.simhash_groups(*corpus)) == in_order(expected)
+    assert rows_of(result) == in_order(expected)
 
 
 def test_gray_ranks_invert_the_gray_code():

@@ -13,13 +13,15 @@ from tillhouse.llm.spans import SpanMemo, cut_into_spans
 from tillhouse.llm.token_counts import count_merges, count_tokens
 from tillhouse.llm.tokenizer import BpeTokenizer
 
+QUERY = queries.token_counts
 
-def test_counts_equal_the_library(corpus, byte_tokenizer):
+
+def test_counts_equal_the_library(corpus, result, byte_tokenizer):
     expected = []
-    for doc in made_up.stored_documents(corpus[1]):
+    for doc in made_up.stored_documents(corpus):
         tokens = len(brute_force.token_ids(byte_tokenizer, doc.text))
         expected.append((doc.doc_id, len((doc.text or "").encode()), tokens, tokens > 1024))
-    assert rows_of(queries.token_counts(*corpus)) == in_order(expected)
+    assert rows_of(result) == in_order(expected)
 
 
 def test_tricky_texts_are_counted_exactly(spark, any_tokenizer):

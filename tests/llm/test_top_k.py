@@ -12,6 +12,7 @@ from tillhouse.llm import queries, top_k
 from tillhouse.llm.top_k import quantize, top_inner_products
 from tillhouse.sources.tables import small_table
 
+QUERY = queries.nearest_embeddings
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
@@ -24,12 +25,12 @@ def best_by_brute_force(matrix: np.ndarray, step: int, k: int) -> list[tuple]:
     return rows
 
 
-def test_results_equal_plain_sql(corpus):
-    path = Path(corpus[1], "embeddings.parquet")
+def test_results_equal_plain_sql(corpus, result):
+    path = Path(corpus, "embeddings.parquet")
     with duckdb.connect() as database:
         database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view("embeddings")
         expected = database.sql(queries.plain_sql("nearest_embeddings")).to_arrow_table()
-    found = queries.nearest_embeddings(*corpus).toArrow()
+    found = result.toArrow()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert rows_of(found) == rows_of(expected)
 
