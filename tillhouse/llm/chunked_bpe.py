@@ -4,8 +4,8 @@
 2. Each chunk that occurs more than once is encoded by one task, and its ids are sent to the documents that hold it.
 3. A document encodes its other chunks itself and repairs the joins, which gives exactly the tokenizer's ids.
 
-Documents that share nothing are never shuffled. They know it from a Bloom filter of bounded size; a chunk
-that the filter wrongly takes for shared merely goes the longer way.
+Documents that share nothing are never shuffled. They know it from a Bloom filter of bounded size; where
+the filter errs, a document is shuffled in vain and then encodes that chunk itself.
 """
 
 from collections.abc import Mapping
@@ -108,9 +108,10 @@ def _sharers_with_ids(texts: DataFrame, encoder: Broadcast) -> DataFrame:
     row = F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).alias("row")
     sharers = map_batches(texts, find_sharers, schema).select(row, "text", "chunks")
     uses = materialize(sharers.select("row", F.inline("chunks")))
-    encodings = materialize(map_batches(uses.select("key", "text").distinct(), encode_chunks, "key binary, ids binary"))
+    truly_shared = uses.groupBy("key", "text").count().where(F.col("count") > 1)
+    encodings = materialize(map_batches(truly_shared, encode_chunks, "key binary, ids binary"))
     chunk = F.struct("key", "ids").alias("chunk")
-    deliveries = lookup(uses.select("row", "key"), encodings, "key").select("row", chunk)
+    deliveries = lookup(uses.select("row", "key"), encodings, "key", "inner").select("row", chunk)
     gathered = sharers.select("row", "text").unionByName(deliveries, allowMissingColumns=True).groupBy("row").agg(
         F.first("text", ignorenulls=True).alias("text"),
         F.count("text").alias("copies"),
