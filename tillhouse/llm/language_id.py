@@ -16,7 +16,6 @@ from tillhouse.operators.tasks import ship_library
 UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
-_MOST_LANGUAGES = 1000
 _STEPS_PER_TEXT, _FEWEST_STEPS = 8, 8000
 _OVERSAMPLING = 4
 _TICKETS = 2**48
@@ -76,7 +75,8 @@ def train_language_identifier(
 
     The sample is all that reaches the machine that trains. Each language has an equal share of ``sample_rows``
     and ``sample_bytes``, which only the last of its texts may overshoot. Copies count once, and the draw
-    depends on content alone, not on order or partitioning. Over a thousand distinct labels are an error.
+    depends on content alone, not on order or partitioning. If there are more languages than ``sample_rows``,
+    the most frequent ones are drawn from.
     """
     sample = _labelled_sample(docs.where(F.col("lang").isNotNull()), sample_rows, sample_bytes, seed)
     if not sample:
@@ -91,12 +91,10 @@ def train_language_identifier(
 def _labelled_sample(labelled: DataFrame, rows: int, size: int, seed: int) -> list[tuple[str, str]]:
     """Each language's texts with the lowest tickets. Tickets that are far too high are dropped in the scan."""
     labelled = labelled.select(F.col("lang").cast("string"), "text")
-    counts = dict(labelled.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
-    if len(counts) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has over {_MOST_LANGUAGES} distinct values, so it cannot be a language label.")
+    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(rows))
     if not counts:
         return []
-    quota = max(1, rows // len(counts))
+    quota = rows // len(counts)
     rates = F.map_from_arrays(F.lit(list(counts)), F.lit([_OVERSAMPLING * quota / count for count in counts.values()]))
     ticketed = labelled.withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_TICKETS)) / _TICKETS)
     candidates = ticketed.where(F.col("ticket") < rates[F.col("lang")]).withColumn("text", whole_text())

@@ -26,7 +26,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
 
 _VECTOR = "row bigint, vec_id bigint, vector array<bigint>"
-_SAMPLES_PER_PIVOT = 16
+_SAMPLES_PER_PIVOT = 32
 _ROWS_AT_ONCE = 1024
 _CANDIDATES_PER_BLOCK = 2**20
 _HIGHEST_SCORE = 2**63 - 2
@@ -58,7 +58,7 @@ def top_inner_products(
         return small_table(spark, [], "query_id bigint, rank int, vec_id bigint, score bigint")
 
     space = _Space(width, longest)
-    sample = rows.orderBy(F.xxhash64("row")).limit(_SAMPLES_PER_PIVOT * pivot_count).select("vector").toArrow()
+    sample = rows.select("vector").sample(min(1.0, _SAMPLES_PER_PIVOT * pivot_count / count), seed=0).toArrow()
     pivots = choose_pivots(space.candidates(sample["vector"].combine_chunks()), pivot_count)
     bounded = _bound_queries(rows.where("is_query"), space, pivots, _summarise_cells(rows, space, pivots, k), k)
     grouped, cells = _group_queries(bounded, pivots, queries_per_group)

@@ -31,7 +31,7 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` centres of the sample, ordered so that each is followed by the nearest of those left."""
-    pivots = sample[:count]
+    pivots = np.random.default_rng(0).permutation(sample)[:count]
     for _ in range(_REFINEMENTS):
         cells = distances(sample, pivots).argmin(axis=1)
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
