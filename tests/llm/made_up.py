@@ -30,6 +30,7 @@ TRICKY_FRAGMENTS = [
     *" \t\n\r\v\f\x00\x1c\x1f\x85\xa0     　​﻿",
     *["  ", " \n ", "\r\n", "'s", "'ll", "'", "!!", "...", "1", "2024", "½", "A", "b", "The", "tion", "İ", "ΟΔΟΣ", "ß"],
     *["é", "́", "가", "日本語", "😀", "<|endoftext|>", "<|startoftext|>", "<|endof", "</w>"],
+    *[*",-=×ÀÉÿµ\u0338", "Größe", "aaaaaaa", "s", "RE"],
     *[" "] * 8,
 ]
 

@@ -1,7 +1,7 @@
 """Doing costly work once per distinct word instead of once per occurrence.
 
-A *span* is a word together with the white space before it. Spans tile a text, and tokenizers that split
-at white space treat each one on its own.
+A *span* is a word together with the white space before it, or the punctuation that follows a word. Spans tile
+a text, and tokenizers that split at white space and punctuation treat each one on its own.
 """
 
 from collections.abc import Callable
@@ -18,15 +18,20 @@ _COMPUTED_BYTES = 32 * 1024
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _BYTES_OF_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+_SPACE, _PUNCTUATION = 1, 2
+_KIND_OF_BYTE = np.zeros(256, np.uint8)
+_KIND_OF_BYTE[list(b" \t\n\v\f\r")] = _SPACE
+_KIND_OF_BYTE[list(b"!\"#$%&'()*+,-./:;=?@")] = _PUNCTUATION
+
 
 def span_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of all spans: the texts' own, and ASCII white space after what is surely no white space."""
-    low = np.flatnonzero(data[2:] <= 0x20) + 2
-    here, last = data[low], data[low - 1]
-    is_space = (here == 0x20) | ((here >= 0x09) & (here <= 0x0D))
-    may_follow_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[low - 2], _BYTES_OF_WIDE_SPACES))
+    """Where spans start: with a text, with ASCII white space after what is surely none, with punctuation after a-z."""
+    places = np.flatnonzero(data[2:] < ord("A")) + 2
+    kind, last = _KIND_OF_BYTE[data[places]], data[places - 1]
+    may_follow_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[places - 2], _BYTES_OF_WIDE_SPACES))
+    follows_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[low[is_space & ~may_follow_space]] = True
+    is_bound[places] = (kind == _SPACE) & ~may_follow_space | (kind == _PUNCTUATION) & follows_letter
     is_bound[offsets] = True
     return np.flatnonzero(is_bound)
 

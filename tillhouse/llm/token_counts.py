@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import row_sums, text_slices
 from tillhouse.llm.corpus import ids_and_texts
+from tillhouse.llm.plain_words import merge_pairs
 from tillhouse.llm.spans import SpanMemo
 from tillhouse.llm.tokenizer import BpeTokenizer
 from tillhouse.operators.tasks import Batches, map_batches
@@ -70,9 +71,8 @@ class _MergeRules:
 
     def __init__(self, tokenizer: BpeTokenizer):
         file = json.loads(tokenizer.definition)
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in file["model"]["merges"])
         specials = sorted((token["content"] for token in file["added_tokens"]), key=len, reverse=True)
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._ranks = {pair: rank for rank, pair in enumerate(merge_pairs(file["model"]))}
         self._word_end = file["model"]["end_of_word_suffix"] or ""
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._normalizer = tokenizer.library.normalizer

@@ -2,8 +2,7 @@
 
 import json
 import os
-import re
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_lists, flat_lists, offsets_of
+from tillhouse.llm.plain_words import PlainWordEncoder, is_plain_word
 from tillhouse.llm.spans import SpanMemo, cut_into_spans
 
 # Token ids are stored as training loaders map them into memory: little-endian unsigned 32-bit integers.
@@ -34,6 +34,7 @@ _LOCAL_STEPS = (
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_UNUSUAL_OPTIONS = ("continuing_subword_prefix", "dropout", "ignore_merges")
 
 
 class BpeTokenizer:
@@ -64,8 +65,10 @@ class BpeTokenizer:
         steps = [*_steps(file["normalizer"], "normalizers"), *_steps(file["pre_tokenizer"], "pretokenizers")]
         return (
             any(_is_one_of(step, _SPLITTING_STEPS) for step in steps)
+            and any(step["type"] == "ByteLevel" for step in steps)
             and all(_is_one_of(step, _LOCAL_STEPS) for step in steps)
-            and all(not each["rstrip"] and not re.search(r"\s", each["content"]) for each in file["added_tokens"])
+            and all(map(_is_found_within_a_span, file["added_tokens"]))
+            and not any(file["model"].get(option) for option in _UNUSUAL_OPTIONS)
         )
 
     def independent_parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -97,13 +100,22 @@ class BpeTokenizer:
     @cached_property
     def _ids_of_parts(self) -> SpanMemo:
         library = self.library
+        if not self.splits_into_spans:
+            return SpanMemo(partial(_encode_each, library))
+        plain_words = PlainWordEncoder(library, json.loads(self.definition)["model"])
 
-        def encode_each(parts: pa.Array) -> pa.Array:
-            encoding = library.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-            return as_lists(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+        def encode_spans(spans: pa.Array) -> pa.Array:
+            is_plain = is_plain_word(spans)
+            ids = [_encode_each(library, spans.filter(~is_plain)), plain_words.encode(spans.filter(is_plain))]
+            return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
-        return SpanMemo(encode_each)
+        return SpanMemo(encode_spans)
+
+
+def _encode_each(library: Tokenizer, parts: pa.Array) -> pa.Array:
+    encoding = library.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+    return as_lists(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
 
 def _steps(component: dict | None, sequence_key: str) -> list[dict]:
@@ -112,3 +124,10 @@ def _steps(component: dict | None, sequence_key: str) -> list[dict]:
 
 def _is_one_of(step: dict, kinds: tuple[dict, ...]) -> bool:
     return any(kind.items() <= step.items() for kind in kinds)
+
+
+def _is_found_within_a_span(added_token: dict) -> bool:
+    """Whether a special token is never cut in two, never taken for a plain word, and indifferent to what follows it."""
+    content = added_token["content"]
+    spans, _ = cut_into_spans(pa.array([f"00{content}"]))
+    return len(spans) == 1 and not (content.isalpha() or added_token["rstrip"] or added_token["single_word"])
