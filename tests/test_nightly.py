@@ -74,7 +74,7 @@ def test_landed_exports_reach_the_facts_and_a_resend_can_be_withdrawn(spark, tmp
     assert stored("fact_sales", "order_id", "city_id", "total_value") == [(1, 1, 10.0), (2, 2, 120.0)]
     assert stored("dim_product") == [(1, "Mouse", 25.0)]
     assert stored("dim_date") == [(1, date(2026, 1, 1), 2026, 1, 1, "Thursday")]
-    assert [row[-1] for row in rows_of(nightly.test_report(spark, root, 2))] == [True] * 8
+    assert [row[-1] for row in rows_of(nightly.model_test_report(spark, root, 2))] == [True] * 8
 
     assert main(["withdraw", "--bronze", bronze, "--root", root, str(max(stored("fact_sales", "batch_id"))[0])]) == 0
     assert stored("fact_sales", "order_id", "city_id", "total_value") == [(1, 1, 10.0), (2, 1, 20.0)]

@@ -14,8 +14,10 @@ from tillhouse.layout import Lakehouse
 from tillhouse.session import temporary_settings
 from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.datasets import read_dataset, store, write_dataset
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.ranged import RangedTable
+from tillhouse.sources.scratch import ScratchTables, materialize, scratch_path
 from tillhouse.sources.sizes import spread_over_cores
+from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import VersionedStore
 
 
@@ -46,6 +48,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
+def test_a_job_gives_back_only_the_scratch_tables_that_it_wrote(spark):
+    def is_stored(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    foreign = materialize(spark.range(1))
+    with ScratchTables() as scratch:
+        old, new = scratch.materialize(foreign), scratch.materialize(foreign)
+        scratch.keep_only(new)
+        assert list(map(is_stored, [foreign, old, new])) == [True, False, True]
+    assert list(map(is_stored, [foreign, new])) == [True, False]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     session = Mock(conf={})
     session.sparkContext.master = "yarn"
@@ -97,3 +111,15 @@ def test_the_second_of_two_writers_cannot_commit(spark, tmp_path):
     first.commit()
     with pytest.raises(FileExistsError):
         second.commit()
+
+
+def test_ranges_multiply_as_a_table_grows(large_spark, tmp_path):
+    tables, odd_ids = VersionedStore(large_spark, str(tmp_path)), [(None,), (-(2**63),), (2**63 - 1,)]
+    first_rows = small_table(large_spark, odd_ids, "id bigint")
+    table = RangedTable(tables, "numbers", "id", first_rows.schema)
+    table.overwrite(first_rows)
+    assert len(tables.parts("numbers")) == 2
+    table.replace(large_spark.range(2000), large_spark.range(2000))
+    assert 6 < len(tables.parts("numbers")) < 20
+    assert rows_of(table.read()) == [*odd_ids[:2], *zip(range(2000)), odd_ids[2]]
+    assert rows_of(table.rows_with(large_spark.range(1990, 2010))) == list(zip(range(1990, 2000)))

@@ -104,7 +104,7 @@ def _nightly(args: argparse.Namespace) -> None:
     spark = _session(args)
     nightly.run_nightly(_deliveries(spark, args), _known_names(spark, args), args.root, args.run_no, args.retry_held)
     nightly.run_history(spark, args.root).where(F.col("run_no") == args.run_no).show()
-    model_tests.require_passed(nightly.test_report(spark, args.root, args.run_no))
+    model_tests.require_passed(nightly.model_test_report(spark, args.root, args.run_no))
 
 
 def _withdraw(args: argparse.Namespace) -> None:

@@ -38,7 +38,7 @@ def run_nightly(bronze: DataFrame, known: KnownNames, root: str, run_no: int, re
     A delivery that fails is held back. ``retry_held`` judges those again, for when their rows or the
     known names have been mended. Of an order that is sent more than once, the sale that arrived last
     counts. An unreadable date gets a null key. The model tests are run on the dimensions and on the stored
-    facts of all orders that the run touched; see :func:`test_report`. A row without a ``batch_id`` is an error.
+    facts of all orders that the run touched; see :func:`model_test_report`. A row without a ``batch_id`` is an error.
     """
     tables, number = VersionedStore(bronze.sparkSession, root), F.lit(run_no).cast("long").alias("run_no")
     if str(run_no) in tables.parts(_RUNS):
@@ -86,7 +86,7 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
     return CurrentOrders(VersionedStore(spark, root)).totals()
 
 
-def test_report(spark: SparkSession, root: str, run_no: int) -> DataFrame:
+def model_test_report(spark: SparkSession, root: str, run_no: int) -> DataFrame:
     """The outcome of each model test in one run."""
     return VersionedStore(spark, root).read(_TESTS, [str(run_no)]).drop("run_no")
 
