@@ -92,10 +92,12 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
 
 def _with_first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``first``, the smallest ``member`` of all rows that a row is linked to, directly or not."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("member").alias("first")))
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("member").alias("first"), F.count("*").alias("rows")))
     components = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
-    linked = materialize(distinct.join(components, "fingerprint"))
-    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("first")))
-    relabelled = lookup(linked.drop("first"), firsts, "component").drop("component")
-    labels = materialize(distinct.join(linked, "fingerprint", "anti").unionByName(relabelled))
-    return lookup(prints, labels, "fingerprint")
+    # Most rows are alone in their group, and those need no label.
+    grouped = distinct.join(components, "fingerprint", "left").where(F.isnotnull("component") | (F.col("rows") > 1))
+    grouped = materialize(grouped.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    firsts = materialize(grouped.groupBy("group").agg(F.min("first").alias("first")))
+    labels = materialize(lookup(grouped.drop("first"), firsts, "group").drop("group"))
+    return lookup(prints, labels, "fingerprint").withColumn("first", F.coalesce("first", "member"))
