@@ -1,7 +1,7 @@
 """Weighted PageRank, iterated until it has converged. Links and scores are distributed tables at every size."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
@@ -41,11 +41,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     tables, score, products = ScratchTables(), F.lit(1.0), np.zeros((0, 0))
     with cached(shares.repartition(shuffle_partitions(links.sparkSession), "node", "part")) as by_source:
         while True:
-            state = tables.materialize(_step(by_source, state.withColumn("score", score)))
+            observation = Observation()
+            stepped = _step(by_source, state.withColumn("score", score))
+            state = tables.materialize(stepped.observe(observation, *_measures()))
             tables.keep_only(state)
-            total, change, products = _measure(state, products)
+            total, change, *with_latest = (value for _, value in sorted(observation.get.items()))
             if change < tolerance * total:
                 return state.select("node", (F.col("outcomes")[0] / total).alias("score"))
+            products = _with_first_row(products, [product for product in with_latest if product is not None])
             score = _best_mix(products)
 
 
@@ -63,15 +66,20 @@ def _step(shares: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _measure(state: DataFrame, earlier: np.ndarray) -> tuple[float, float, np.ndarray]:
-    """The sum of the latest outcome, the size of the latest change, and the dot products of all remembered changes."""
-    size, changes = min(len(earlier) + 1, _STEPS_REMEMBERED), F.col("changes")
-    with_latest = (F.sum(changes[0] * changes[step]) for step in range(size))
-    total, change, *latest = state.agg(F.sum(F.col("outcomes")[0]), F.sum(F.abs(changes[0])), *with_latest).first()
+def _measures() -> list[Column]:
+    """The sum of the latest outcome, the size of the latest change, and its dot product with each remembered one."""
+    sums = ["outcomes[0]", "abs(changes[0])"]
+    sums += [f"changes[0] * get(changes, {step})" for step in range(_STEPS_REMEMBERED)]
+    return [F.sum(F.expr(term)).alias(f"sum_{number:02}") for number, term in enumerate(sums)]
+
+
+def _with_first_row(earlier: np.ndarray, latest: list[float]) -> np.ndarray:
+    """The dot products of all remembered changes with each other."""
+    size = len(latest)
     products = np.empty((size, size))
     products[1:, 1:] = earlier[: size - 1, : size - 1]
     products[0] = products[:, 0] = latest
-    return total, change, products
+    return products
 
 
 def _best_mix(products: np.ndarray) -> Column:

@@ -59,8 +59,7 @@ class RangedTable:
         rows = rows.select(*self._schema.names)
         starts = sorted({*self._starts(), *self._split_points(rows)})
         ranged = rows.withColumn(_RANGE, _range_of(F.col(self._key), starts))
-        spread = ranged.repartitionByRange(self._key, F.xxhash64(*rows.columns))
-        in_order = spread.sortWithinPartitions(_RANGE, self._key)
+        in_order = ranged.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, self._key)
         self._store.write_parts(self._table, in_order, _RANGE, replacing)
 
     def _split_points(self, rows: DataFrame) -> list[int]:
