@@ -92,7 +92,7 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     tokens, classes = rng.integers(0, 9, 300), rng.integers(0, 4, 9)
     transitions = count_transitions(classes[tokens], 5)
-    counts = BigramCounts.unpack(pack_bigrams(tokens, blocks=1)["counts"][0].as_py())
+    counts = BigramCounts.unpack(pack_bigrams(tokens, lanes=np.array([0, 1]))["counts"][0].as_py())
     for word, context, repeats in zip(*counts.contexts(classes, 5)):
         moved = (np.where(np.arange(9) == word, target, classes) for target in range(5))
         expected = [log_likelihood(count_transitions(each[tokens], 5)) - log_likelihood(transitions) for each in moved]

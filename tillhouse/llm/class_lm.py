@@ -26,6 +26,7 @@ from tillhouse.llm.word_classes import (
     exchange_classes,
     gather_bigrams,
     pack_bigrams,
+    plan_lanes,
 )
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.tasks import Batches, map_batches
@@ -33,7 +34,6 @@ from tillhouse.sources.scratch import materialize
 
 _LONGEST_CLUSTERED_BYTES = 64
 _BYTES_PER_ENTRY = 16
-_TOKENS_PER_BLOCK = 2**21
 _TRANSITION_PRIOR = 1.0
 _RARE_DISCOUNT = 0.7
 
@@ -143,15 +143,17 @@ def train_class_bigrams(
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = _common_words(vocabulary, max(min_count, min_share * tokens), common_bytes)
     shared = spark.sparkContext.broadcast(common)
-    words = RESERVED + common.clustered
-    blocks = min(words, max(spark.sparkContext.defaultParallelism, tokens // _TOKENS_PER_BLOCK))
+    named_counts = common.counts[: 1 + common.clustered]
+    word_counts = np.insert(named_counts, RARE, tokens - named_counts.sum())
+    lanes = plan_lanes(word_counts, spark.sparkContext.defaultParallelism)
 
     def count_bigrams(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield pack_bigrams(shared.value.numbers(shared.value.places(_tokens(batch["text"])[0])), blocks)
+            yield pack_bigrams(shared.value.numbers(shared.value.places(_tokens(batch["text"])[0])), lanes)
 
-    bigrams = gather_bigrams(map_batches(texts, count_bigrams, PACKED_BIGRAMS))
-    return ClassBigramModel(vocabulary, tokens, types, common, *exchange_classes(bigrams, words, class_count, sweeps))
+    bigrams = gather_bigrams(map_batches(texts, count_bigrams, PACKED_BIGRAMS), lanes)
+    classes, transitions = exchange_classes(bigrams, len(word_counts), class_count, sweeps)
+    return ClassBigramModel(vocabulary, tokens, types, common, classes, transitions)
 
 
 @dataclass(frozen=True)

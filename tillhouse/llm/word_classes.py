@@ -10,22 +10,24 @@ Words are numbers here. ``END`` and ``RARE`` are words that each keep a class of
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import run_offsets, slice_bounds
+from tillhouse.llm.arrays import offsets_of, run_offsets, slice_bounds
 from tillhouse.operators.tasks import Batches, map_batches, sorted_groups
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 END, RARE = 0, 1
 RESERVED = 2
-PACKED_BIGRAMS = "block int, counts binary"
+PACKED_BIGRAMS = "block int, lane int, counts binary"
 
 _NEIGHBOUR_BITS = 24
+_TOKENS_PER_BLOCK = 2**20
 _MERGED_ENTRIES = 2**20
 _STORED_ENTRIES = 2**17
 
@@ -75,8 +77,20 @@ class BigramCounts:
         return words, totals, np.where(self.keys[places] == own_keys, self.counts[places], 0)
 
 
-def pack_bigrams(tokens: np.ndarray, blocks: int) -> pa.RecordBatch:
+def plan_lanes(word_counts: np.ndarray, tasks: int) -> np.ndarray:
+    """Deal the words round some blocks, and return the offsets of the lanes in which each block is first added up.
+
+    A block with a very frequent word gets several lanes, so that no task has to read all of its counts.
+    """
+    total = max(1, word_counts.sum())
+    blocks = min(len(word_counts), max(tasks, total // _TOKENS_PER_BLOCK))
+    shares = np.bincount(np.arange(len(word_counts)) % blocks, word_counts) / total
+    return offsets_of(np.maximum(1, shares * blocks).astype(np.int64))
+
+
+def pack_bigrams(tokens: np.ndarray, lanes: np.ndarray) -> pa.RecordBatch:
     """Count the bigrams of whole texts, each ending in ``END``, under both of their words, by block of words."""
+    blocks = len(lanes) - 1
     previous = np.roll(tokens, 1)
     keys = np.concatenate([_keys(previous, 0, tokens), _keys(tokens, 1, previous)])
     counts = BigramCounts(*np.unique(keys, return_counts=True))
@@ -84,21 +98,16 @@ def pack_bigrams(tokens: np.ndarray, blocks: int) -> pa.RecordBatch:
     order = np.argsort(block, kind="stable")
     counts, offsets = counts[order], run_offsets(block[order])
     packed = [counts[start:end].pack() for start, end in pairwise(offsets)]
-    return pa.record_batch({"block": block[order[offsets[:-1]]], "counts": packed})
+    present = block[order[offsets[:-1]]]
+    lane = lanes[present] + tokens.sum() % np.diff(lanes)[present]
+    return pa.record_batch({"block": present, "lane": lane, "counts": packed})
 
 
-def gather_bigrams(packed: DataFrame) -> DataFrame:
+def gather_bigrams(packed: DataFrame, lanes: np.ndarray) -> DataFrame:
     """Add up what :func:`pack_bigrams` gave, and store it in rows that each hold all counts of some words."""
-
-    def merge_blocks(batches: Batches) -> Batches:
-        for block in sorted_groups(batches, ["block"]):
-            counts = _merged(BigramCounts.unpack(part.as_py()) for batch in block for part in batch["counts"])
-            offsets = run_offsets(counts.words)
-            rows = slice_bounds(np.diff(offsets), _STORED_ENTRIES)
-            yield pa.record_batch({"counts": [counts[offsets[start] : offsets[end]].pack() for start, end in rows]})
-
-    by_block = packed.repartitionById(shuffle_partitions(packed.sparkSession), "block").sortWithinPartitions("block")
-    return materialize(map_batches(by_block, merge_blocks, "counts binary"))
+    by_lane = materialize(_add_up(packed, "lane"))
+    is_split = F.col("block").isin(np.flatnonzero(np.diff(lanes) > 1).tolist())
+    return by_lane.where(~is_split).union(materialize(_add_up(by_lane.where(is_split), "block")))
 
 
 def exchange_classes(bigrams: DataFrame, words: int, class_count: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +165,20 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _add_up(packed: DataFrame, key: str) -> DataFrame:
+    def merge(batches: Batches) -> Batches:
+        for group in sorted_groups(batches, [key]):
+            first = next(group)
+            counts = _merged(_unpacked(chain([first], group)))
+            offsets = run_offsets(counts.words)
+            for start, end in slice_bounds(np.diff(offsets), _STORED_ENTRIES):
+                row = counts[offsets[start] : offsets[end]].pack()
+                yield pa.record_batch({"block": first["block"][:1], "counts": [row]})
+
+    dealt = packed.repartitionById(shuffle_partitions(packed.sparkSession), key).sortWithinPartitions(key)
+    return map_batches(dealt, merge, "block int, counts binary")
+
+
 def _merged(parts: Iterator[BigramCounts]) -> BigramCounts:
     """Merge as the parts arrive, so that memory follows the distinct bigrams and not the number of parts."""
     held, waiting = [], 0
@@ -167,7 +190,7 @@ def _merged(parts: Iterator[BigramCounts]) -> BigramCounts:
     return BigramCounts.merge(held)
 
 
-def _stored_counts(batches: Batches) -> Iterator[BigramCounts]:
+def _unpacked(batches: Batches) -> Iterator[BigramCounts]:
     return (BigramCounts.unpack(row.as_py()) for batch in batches for row in batch["counts"])
 
 
@@ -176,7 +199,7 @@ def _count_transitions(bigrams: DataFrame, classes: np.ndarray, size: int) -> np
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros((size, size))
-        for counts in _stored_counts(batches):
+        for counts in _unpacked(batches):
             words, contexts, _ = counts.contexts(shared.value, size)
             np.add.at(totals, shared.value[words], contexts[:, 0])
         cells = np.flatnonzero(totals)
@@ -193,7 +216,7 @@ def _sweep(bigrams: DataFrame, classes: np.ndarray, transitions: np.ndarray, may
 
     def propose(batches: Batches) -> Batches:
         current, totals, free = shared.value
-        for counts in _stored_counts(batches):
+        for counts in _unpacked(batches):
             words, contexts, repeats = counts.contexts(current, len(totals))
             tried = np.flatnonzero(free[words])
             gains = (move_gains(totals, current[words[at]], *contexts[at], repeats[at]) for at in tried)
