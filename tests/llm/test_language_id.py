@@ -62,7 +62,25 @@ def test_training_does_not_depend_on_partitioning(spark, odd_corpus):
     assert np.array_equal(first.classifier.embeddings, second.classifier.embeddings)
 
 
-@pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0, True)), ("ka", ("ka", 1.0, False))])
+@pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0, False)), ("ka", ("ka", 1.0, False))])
 def test_with_no_or_one_labelled_row(spark, lang, expected):
-    docs = made_up.documents(spark, [Doc(1, "kamo", lang)])
-    assert rows_of(train_language_identifier(docs).identify(docs)) == [(1, *expected)]
+    docs = made_up.documents(spark, [Doc(1, "kamo", lang), Doc(2, "12 + 34", lang), Doc(3, None, lang)])
+    letterless = [(2, "und", 0.0, True), (3, "und", 0.0, True)]
+    assert rows_of(train_language_identifier(docs).identify(docs)) == [(1, *expected), *letterless]
+
+
+@pytest.mark.parametrize("languages", [["ka"], ["ka", "su", "zb"]])
+def test_a_few_stray_labels_do_not_get_their_language_rejected(spark, languages):
+    stray = [Doc(900 + at, made_up.prose(900 + at, 2000, "ka"), "KA") for at in range(2)]
+    labelled = [*(doc for doc in LABELLED if doc.lang in languages), *stray]
+    fresh = made_up.documents(spark, (made_up.prose(seed, 80, "ka") for seed in range(1000, 1100)))
+    found = train_language_identifier(made_up.documents(spark, labelled)).identify(fresh)
+    assert found.where("lang_pred = 'ka' AND NOT rejected").count() >= 97
+
+
+def test_a_dominant_language_claims_neither_a_small_one_nor_an_unknown_script(spark):
+    languages = ["ka"] * 2000 + ["zb"] * 10
+    labelled = [Doc(seed, made_up.prose(seed, 80, lang), lang) for seed, lang in enumerate(languages)]
+    fresh = made_up.documents(spark, [made_up.prose(5000, 80, "zb"), "Совсем другой язык, которого модель не видела."])
+    found = train_language_identifier(made_up.documents(spark, labelled)).identify(fresh)
+    assert rows_of(found.where("NOT rejected").select("doc_id", "lang_pred")) == [(0, "zb")]

@@ -1,5 +1,6 @@
 """Telling the language of documents with a classifier that is learned from the corpus's own labels."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.subword_classifier import SubwordClassifier
 from tillhouse.operators.tasks import ship_library
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
@@ -23,7 +26,10 @@ _TICKETS = 2**48
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A prediction is rejected if its calibrated probability is below ``min_confidence``."""
+    """A prediction's score is its calibrated probability among the learned ``languages``.
+
+    It is rejected if that, times the chance that the text is in any of them, is below ``min_confidence``.
+    """
 
     languages: tuple[str, ...]
     classifier: SubwordClassifier | None
@@ -33,8 +39,9 @@ class LanguageIdentifier:
         """Return ``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for each row, in one scan without a shuffle.
 
         Only the text is looked at, and all of it. A text that is null or has no letter is ``und`` with score 0
-        and is rejected, as is every text if no language was learned. A tie goes to the first language in
-        alphabetical order. Null ids and repeated rows are kept as they come, and other columns are ignored.
+        and is rejected. If no language was learned, all other texts are ``und`` too, but nothing speaks against
+        them and they are not rejected. A tie goes to the first language in alphabetical order. Null ids and
+        repeated rows are kept as they come, other columns are ignored, and an empty table gives no rows.
         """
         return docs.select("doc_id", self._verdict(docs.sparkSession).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -56,12 +63,13 @@ class LanguageIdentifier:
     def _judge(self, texts: pa.Array) -> pa.Array:
         # The first column stands for "undetermined", which wins where all others are zero too.
         chances = np.zeros((len(texts), len(self.languages) + 1))
+        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.classifier:
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             chances[:, 1:] = self.classifier.probabilities(texts) * has_letter[:, None]
-        language, score = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1)), chances.max(axis=1)
-        rejected = (score == 0) | (score < self.min_confidence)
-        return pa.StructArray.from_arrays([language, score, rejected], ["lang_pred", "score", "rejected"])
+        language, best = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1)), chances.max(axis=1)
+        score = np.divide(best, chances.sum(axis=1), out=np.zeros_like(best), where=best > 0)
+        doubtful = best < self.min_confidence if self.classifier else False
+        return pa.StructArray.from_arrays([language, score, doubtful | ~has_letter], ["lang_pred", "score", "rejected"])
 
 
 def train_language_identifier(
@@ -77,23 +85,25 @@ def train_language_identifier(
     and ``sample_bytes``, which only the last of its texts may overshoot. Copies count once, and the draw
     depends on content alone, not on order or partitioning. If there are more languages than ``sample_rows``,
     the most frequent ones are drawn from.
+
+    Where a text cannot tell two labels apart, as with a few stray ``EN`` among many ``en``, the more frequent one
+    wins. Frequencies count by their square root, so that a small language is not outvoted on its own texts.
     """
-    sample = _labelled_sample(docs.where(F.col("lang").isNotNull()), sample_rows, sample_bytes, seed)
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(sample_rows))
+    sample = _labelled_sample(labelled, counts, sample_rows, sample_bytes, seed) if counts else []
     if not sample:
         return LanguageIdentifier((), None, min_confidence)
     names, texts = zip(*sample)
     languages, labels = np.unique(names, return_inverse=True)
     steps = max(_FEWEST_STEPS, _STEPS_PER_TEXT * len(texts))
-    classifier = SubwordClassifier.fit(pa.array(texts), labels, steps, seed)
+    priors = np.sqrt([counts[language] for language in languages])
+    classifier = SubwordClassifier.fit(pa.array(texts), labels, steps, seed).with_priors(priors)
     return LanguageIdentifier(tuple(languages.tolist()), classifier, min_confidence)
 
 
-def _labelled_sample(labelled: DataFrame, rows: int, size: int, seed: int) -> list[tuple[str, str]]:
+def _labelled_sample(labelled: DataFrame, counts: dict[str, int], rows: int, size: int, seed: int) -> list[tuple]:
     """Each language's texts with the lowest tickets. Tickets that are far too high are dropped in the scan."""
-    labelled = labelled.select(F.col("lang").cast("string"), "text")
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(rows))
-    if not counts:
-        return []
     quota = rows // len(counts)
     rates = F.map_from_arrays(F.lit(list(counts)), F.lit([_OVERSAMPLING * quota / count for count in counts.values()]))
     ticketed = labelled.withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_TICKETS)) / _TICKETS)

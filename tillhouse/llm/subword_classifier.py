@@ -1,8 +1,8 @@
 """A text classifier of averaged hashed subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). Embeddings start
-at zero and there is no bias, so subwords that were never seen favour no class, and a text in an unknown script
-gets no confident answer.
+at zero, so subwords that were never seen favour no class. The classes also compete with "none of them", whose
+score is always zero, so a text in an unknown script gets no confident answer however common one class is.
 """
 
 from collections.abc import Iterator
@@ -55,6 +55,7 @@ class SubwordClassifier:
     weights: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 1.0
+    log_priors: np.ndarray | float = 0.0
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> "SubwordClassifier":
@@ -70,8 +71,12 @@ class SubwordClassifier:
             model._descend(buckets, label, rate=1 - step / steps)
         return model._calibrated(excerpts.draw(calibrates, _CALIBRATION_EXCERPTS)) if calibrates.any() else model
 
+    def with_priors(self, priors: np.ndarray) -> "SubwordClassifier":
+        """The model for classes that occur in these proportions. It was fitted as if all were equally common."""
+        return replace(self, log_priors=np.log(priors / priors.max()))
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row of calibrated class probabilities for each whole text."""
+        """One row of calibrated class probabilities for each whole text. What a row lacks to 1 goes to no class."""
         spans, offsets = cut_into_spans(texts)
         totals = self._totals_of_spans(spans).flatten().to_numpy().reshape(-1, DIMENSIONS + 1)
         sums, counts = np.hsplit(row_sums(totals, offsets), [DIMENSIONS])
@@ -95,7 +100,7 @@ class SubwordClassifier:
         return SpanMemo(totals, _MEMO_BYTES)
 
     def _probabilities(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return _softmax(scores * self.sharpness * counts / (counts + self.half_evidence))
+        return _softmax(scores * self.sharpness * counts / (counts + self.half_evidence) + self.log_priors)
 
     def _descend(self, buckets: np.ndarray, label: int, rate: float) -> None:
         """One step of stochastic gradient descent on the cross-entropy of one example."""
@@ -116,12 +121,17 @@ class SubwordClassifier:
             return self
         means, counts, labels = map(np.array, zip(*judged))
         scores, classes = means @ self.weights, self.weights.shape[1]
-        targets = (np.eye(classes)[labels] * len(labels) + 1) / (len(labels) + classes)
+        targets = (np.eye(classes + 1)[labels] * len(labels) + 1) / (len(labels) + classes + 1)
+
+        def likelihood(model: SubwordClassifier) -> float:
+            chances = model._probabilities(scores.astype(float), counts)
+            return (targets * np.log(np.maximum(np.column_stack([chances, 1 - chances.sum(axis=1)]), 1e-300))).sum()
+
         choices = (
             replace(self, sharpness=sharpness, half_evidence=half_evidence)
             for sharpness, half_evidence in product(_SHARPNESS_CHOICES, _HALF_EVIDENCE_CHOICES)
         )
-        return max(choices, key=lambda model: (targets * np.log(model._probabilities(scores, counts) + 1e-300)).sum())
+        return max(choices, key=likelihood)
 
 
 class _Excerpts:
@@ -148,5 +158,7 @@ class _Excerpts:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return odds / odds.sum(axis=-1, keepdims=True)
+    """The probabilities of the classes, beside one more outcome that has the score zero."""
+    highest = scores.max(axis=-1, keepdims=True, initial=0)
+    odds = np.exp(scores - highest)
+    return odds / (odds.sum(axis=-1, keepdims=True) + np.exp(-highest))
