@@ -54,6 +54,21 @@ def test_every_template_is_told_from_all_others():
         assert (match.template, match.coverage, match.text) == (number, 1.0, text[match.start : match.end])
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("This project is licensed under the terms of the MIT license.", "MIT"),
+        ("It is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0;", "CC-BY-SA-4.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", "CC-BY-NC-ND-3.0"),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by/4.0/">', "CC-BY-4.0"),
+        ("User contributions licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+    ],
+)
+def test_notices_as_web_pages_word_them(text, name):
+    assert [match.license for match in scan(text)] == [name]
+
+
 def test_a_rewrapped_and_edited_license_has_lower_coverage():
     words = MIT_TEXT.replace('"Software"', "“Software”").swapcase().split()
     words[20:26] = []
@@ -75,6 +90,8 @@ def test_every_occurrence_is_reported():
     [
         "Released under the Other License",
         "This work is licensed under the GNU General Public License, version 9",
+        "under the terms of the lease, and with attribution to the creative commons of the village",
+        "Creative Commons Attribution-NonCommercial 9.9",
         "Football rights reserved seats for all",
         MIT_TEXT[:300],
     ],

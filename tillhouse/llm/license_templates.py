@@ -1,5 +1,7 @@
 """The license texts and notices that the scan knows by default."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -11,18 +13,27 @@ class Template(NamedTuple):
     key_words: str = ""
 
 
+# The Creative Commons licenses: their terms, abbreviated and spelt out, and the versions in wide use.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = ("3.0", "4.0")
+
 # By SPDX identifier: how a license is called in running text, and the words that tell it from its relatives.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "Affero 3"),
     "Apache-2.0": ("the Apache License, Version 2.0", "Apache 2"),
     "BSD-2-Clause": ("the BSD 2-Clause License", "BSD 2"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "BSD 3"),
-    "CC-BY-4.0": ("CC BY 4.0", "CC BY 4"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC BY NC 4"),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "CC BY NC ND 4"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "CC BY NC SA 4"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "CC BY ND 4"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC BY SA 4"),
+    **{
+        f"CC-{terms}-{version}": (f"CC {terms} {version}", f"CC {terms} {version}")
+        for terms, version in product(_COMMONS_TERMS, _COMMONS_VERSIONS)
+    },
     "CC0-1.0": ("CC0 1.0 Universal", "CC0"),
     "GPL-2.0": ("the GNU General Public License, version 2", "GNU General 2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "GNU General 3"),
@@ -32,7 +43,7 @@ _NAMES = {
     "MIT": ("the MIT License", "MIT"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0", "Mozilla 2"),
 }
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "under the terms of")
 
 # The published wording of the licenses and of the headers that they recommend.
 _GNU_HEADER = """
@@ -86,9 +97,18 @@ def _gnu_header(name: str, work: str, kind: str, version: str) -> Template:
     return Template(name, _GNU_HEADER.format(work=work, kind=kind, version=version), f"{kind} {version}")
 
 
+def _commons_notices() -> Iterator[Template]:
+    """Each Creative Commons license by its full title and by the address of its deed."""
+    for (terms, title), version in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS):
+        title = title.replace("NoDerivatives", "NoDerivs") if version == "3.0" else title
+        for text in (f"Creative Commons {title} {version}", f"creativecommons.org/licenses/{terms.lower()}/{version}"):
+            yield Template(f"CC-{terms}-{version}", text, key_words=text)
+
+
 STANDARD_TEMPLATES = (
     *(Template(name, f"{lead} {title}", keys) for name, (title, keys) in _NAMES.items() for lead in _LEAD_INS),
     *(Template(name, f"SPDX-License-Identifier: {name}", name) for name in _NAMES),
+    *_commons_notices(),
     _gnu_header("AGPL-3.0", "program", "Affero General", "3"),
     _gnu_header("GPL-2.0", "program", "General", "2"),
     _gnu_header("GPL-3.0", "program", "General", "3"),
