@@ -1,5 +1,9 @@
 """The pipeline's stages take effect one after another, and keep the clean documents."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm import brute_force, made_up
@@ -26,6 +30,25 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == {doc.doc_id for doc in clean}
 
 
+@pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_each_filter_takes_unfiltered_rows_and_hands_them_on_unchanged(request, spark, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    docs = read_documents(spark, data_dir)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    given, rows = docs.collect(), kept.collect()
+    assert kept.dtypes == docs.dtypes
+    assert Counter(rows) <= Counter(given) and bool(rows) == bool(given)
+    wordless = sum(not brute_force.words(row.text) for row in rows)
+    assert wordless == (1 if given and name == "simhash_near_dedup" else 0)
+
+
+def test_a_corpus_without_any_labels_is_not_lost(spark, tmp_path):
+    clean = [Doc(seed, made_up.prose(seed, 200)) for seed in range(5)]
+    packed = corpus_pipeline.run(spark, made_up.write_corpus(tmp_path, [*clean, Doc(5, None), Doc(6, clean[0].text)]))
+    assert {row.doc_id for row in packed.collect()} == set(range(5))
+
+
 def test_what_is_packed_is_long_enough_and_free_of_copies(corpus, result):
     docs = made_up.stored_documents(corpus)
     packed = [row.doc_id for row in result.where("piece = 0").collect()]
