@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: language ID, quality rules, near-duplicate removal and packing."""
+"""From raw documents to training sequences: language ID, quality rules, near-duplicate removal and packing.
+
+Every stage reads whole texts and turns an empty table into an empty one. The three filters hand on the rows that
+they keep unchanged, with all columns, whatever those are called and whether or not they are null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,22 +15,36 @@ from tillhouse.sources.scratch import ScratchTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop those whose language cannot be told."""
+    """Learn the languages from the documents' own labels, and drop those whose language cannot be told.
+
+    Texts that are null or have no letter always go; if no document has a label, only they do. A document without
+    a label is judged like any other, and so is each copy of a repeated row. A tie between languages is rejected.
+    """
     return train_language_identifier(docs).keep_accepted(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule of the standard policy."""
+    """Drop the documents that fail a rule of the standard policy.
+
+    Null and empty texts have too few words. A share that equals its limit passes, and copies share their verdict.
+    """
     return keep_passing(docs, STANDARD_POLICY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: one with the smallest id, where null counts as largest.
+
+    Repeated rows are copies like any others. Null texts and texts without words all fall into one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the remaining documents its place in a training sequence."""
+    """Give every piece of the remaining documents its place in a training sequence.
+
+    A null or empty text is one piece of just the end token. Every row is packed, also if its id is null or
+    repeated. Pieces of equal length are placed by a hash of their content, and other columns are ignored.
+    """
     return packing_manifest(docs)
 
 
