@@ -62,6 +62,13 @@ def test_training_does_not_depend_on_partitioning(spark, odd_corpus):
     assert np.array_equal(first.classifier.embeddings, second.classifier.embeddings)
 
 
+def test_copies_do_not_thin_out_the_sample(spark):
+    once, copied = (made_up.documents(spark, LABELLED * copies) for copies in (1, 200))
+    first, second = (train_language_identifier(docs, sample_rows=30) for docs in (once, copied))
+    assert second.languages == tuple(made_up.SYLLABLES)
+    assert np.array_equal(first.classifier.embeddings, second.classifier.embeddings)
+
+
 @pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0, False)), ("ka", ("ka", 1.0, False))])
 def test_with_no_or_one_labelled_row(spark, lang, expected):
     docs = made_up.documents(spark, [Doc(1, "kamo", lang), Doc(2, "12 + 34", lang), Doc(3, None, lang)])

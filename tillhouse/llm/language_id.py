@@ -89,8 +89,9 @@ def train_language_identifier(
     Where a text cannot tell two labels apart, as with a few stray ``EN`` among many ``en``, the more frequent one
     wins. Frequencies count by their square root, so that a small language is not outvoted on its own texts.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(sample_rows))
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
+    counts = dict(distinct_texts.orderBy(F.desc("count"), "lang").take(sample_rows))
     sample = _labelled_sample(labelled, counts, sample_rows, sample_bytes, seed) if counts else []
     if not sample:
         return LanguageIdentifier((), None, min_confidence)
