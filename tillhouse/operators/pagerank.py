@@ -38,12 +38,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     nothing_yet = F.array().cast("array<double>")
     state = nodes.select("node", "parts", nothing_yet.alias("outcomes"), nothing_yet.alias("changes"))
-    tables, score, products = ScratchTables(), F.lit(1.0), np.zeros((0, 0))
+    tables, measures, score, products = ScratchTables(), _measures(), F.lit(1.0), np.zeros((0, 0))
     with cached(shares.repartition(shuffle_partitions(links.sparkSession), "node", "part")) as by_source:
         while True:
             observation = Observation()
             stepped = _step(by_source, state.withColumn("score", score))
-            state = tables.materialize(stepped.observe(observation, *_measures()))
+            state = tables.materialize(stepped.observe(observation, *measures))
             tables.keep_only(state)
             total, change, *with_latest = (value for _, value in sorted(observation.get.items()))
             if change < tolerance * total:

@@ -68,3 +68,8 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run different ``steps`` side by side. All of them have ended when this returns or raises."""
+    run_side_by_side(spark, lambda step: step(), steps)

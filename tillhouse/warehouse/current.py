@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import real_date
 from tillhouse.functions.sales import is_sale
 from tillhouse.schemas import CLEAN_SALE, FACT
+from tillhouse.session import run_together
 from tillhouse.silver import totals
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.silver.latest import latest_rows
@@ -34,11 +35,15 @@ class CurrentOrders:
 
     def replace(self, order_ids: DataFrame, sales: DataFrame) -> None:
         """Take orders out of all layers and put ``sales`` of some of them in. Both are stored. The caller commits."""
-        sums = update_sums(self._tables, added=sales, removed=self.sales.rows_with(order_ids))
-        self.sales.replace(order_ids, sales)
-        typed = sales.withColumn("order_date", real_date("order_date"))
-        extend_dimensions(typed, self._tables, sums)
-        self.facts.replace(order_ids, fact_rows(typed, self._tables.read, also=["batch_id"]))
+        # Stored files never change, so these stay readable while Silver is rewritten.
+        removed = self.sales.rows_with(order_ids)
+
+        def replace_in_star() -> None:
+            typed = sales.withColumn("order_date", real_date("order_date"))
+            extend_dimensions(typed, self._tables, update_sums(self._tables, added=sales, removed=removed))
+            self.facts.replace(order_ids, fact_rows(typed, self._tables.read, also=["batch_id"]))
+
+        run_together(sales.sparkSession, lambda: self.sales.replace(order_ids, sales), replace_in_star)
 
     def totals(self) -> DataFrame:
         """The city and product totals of the current sales."""
