@@ -15,11 +15,11 @@ SALES = [sale(order_id=at, customer_id=min(at, 99), amount=10.0 if at < 99 else
 
 def files_below(folder: Path) -> dict[Path, set]:
     """The customers in each Parquet file that holds sales."""
-    tables = {file: pq.ParquetFile(file).read() for file in folder.rglob("*.parquet")}
-    return {file: set(rows["customer_id"].tolist()) for file, rows in tables.items() if "amount" in rows.schema.names}
+    tables = {file: pq.ParquetFile(file).read().to_pydict() for file in folder.rglob("*.parquet")}
+    return {file: set(columns["customer_id"]) for file, columns in tables.items() if "amount" in columns}
 
 
-def test_only_the_customers_files_change_and_a_stopped_run_is_finished(spark, tmp_path, stop_at):
+def test_only_the_customers_files_change_and_a_stopped_run_is_finished(spark, tmp_path, stop_at, caplog):
     layers = ErasableLayers(spark, str(tmp_path))
     layers.build(clean_sales(frame(spark, SALES)))
     before = files_below(tmp_path)
@@ -38,5 +38,9 @@ def test_only_the_customers_files_change_and_a_stopped_run_is_finished(spark, tm
     removed = rows_of(layers.read(LEDGER_TABLE).select("request_id", "silver_rows", "fact_rows"))
     assert removed == [(0, 1, 1), (1, 0, 0), (2, 61, 61), (3, 0, 0), (4, 1, 1)]
 
+    assert layers.abandoned_folders() == []
+    abandoned = tmp_path / "fact_sales" / ".spark-staging-killed"
+    abandoned.mkdir()
     layers.erase(requests)
     assert files_below(tmp_path) == after
+    assert str(abandoned) in caplog.text

@@ -6,7 +6,9 @@ parts that it must change, notes that, and only then overwrites them; a restart
 prepared copies hold no erased sale either, since every run replaces them.
 """
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import real_date
 from tillhouse.operators.skew import lookup, rows_with_ids
 from tillhouse.schemas import CLEAN_SALE, FACT, SOURCE_TABLES
-from tillhouse.session import run_side_by_side
+from tillhouse.session import run_side_by_side, run_together
 from tillhouse.silver import totals
 from tillhouse.sources.datasets import read_dataset, store, write_dataset
+from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import ScratchTables
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.versioned import Journal
@@ -26,10 +29,13 @@ from tillhouse.warehouse.incremental import SUMS_TABLE
 from tillhouse.warehouse.load import CLEAN_TABLE, TOTALS_TABLE
 from tillhouse.warehouse.star import FACT_TABLE, fact_rows, with_members
 
+logger = logging.getLogger(__name__)
+
 LEDGER_TABLE = "erasures"
 
 _PARTED = {CLEAN_TABLE: CLEAN_SALE, FACT_TABLE: FACT}
 _COUNTS = {CLEAN_TABLE: "silver_rows", FACT_TABLE: "fact_rows"}
+_WORK_FOLDERS = "{.spark-staging-*,_temporary}"
 _WHOLE = (SUMS_TABLE, TOTALS_TABLE, "dim_product", LEDGER_TABLE)
 _LEDGER = StructType([*SOURCE_TABLES["erasure_requests"]]).add("silver_rows", "long").add("fact_rows", "long")
 
@@ -49,14 +55,7 @@ class ErasableLayers:
         self._note_prepared(False)
         write_dataset(parted, self._path(CLEAN_TABLE), ["part"])
         typed = self.read(CLEAN_TABLE).withColumn("order_date", real_date("order_date"))
-
-        def store_dimension(dimension: Dimension) -> None:
-            write_dataset(dimension.build(typed), self._path(dimension.table))
-
-        run_side_by_side(self.spark, store_dimension, STAR_DIMENSIONS)
-        write_dataset(fact_rows(typed, self.read, also=["part"]).repartition("part"), self._path(FACT_TABLE), ["part"])
-        sums = store(totals.adjustable_sums(typed), self._path(SUMS_TABLE))
-        write_dataset(totals.present_adjustable(sums), self._path(TOTALS_TABLE))
+        run_together(self.spark, partial(self._store_star, typed), partial(self._store_totals, typed))
         write_dataset(small_table(self.spark, [], _LEDGER), self._path(LEDGER_TABLE))
 
     def erase(self, requests: DataFrame) -> None:
@@ -68,6 +67,13 @@ class ErasableLayers:
             if not new.isEmpty():
                 self._prepare(new, scratch.materialize(new.select("customer_id").dropna().distinct()))
                 self._publish()
+        for folder in self.abandoned_folders():
+            logger.warning("A killed write left %s behind. It may still hold erased sales; please remove it.", folder)
+
+    def abandoned_folders(self) -> list[str]:
+        """Spark's work folders of writes that were killed. No reader sees them and no erasure reaches them."""
+        tables = (Location(self.spark, self._path(table)) for table in _PARTED)
+        return [(table / name).uri() for table in tables for name in table.names(_WORK_FOLDERS)]
 
     def read(self, table: str) -> DataFrame:
         """A table as it is stored now."""
@@ -80,25 +86,43 @@ class ErasableLayers:
         shown = ["layer", *(name for name in CLEAN_SALE.names if name != "order_size")]
         return silver.select(*shown).union(star.select(*shown))
 
+    def _store_star(self, typed: DataFrame) -> None:
+        def store_dimension(dimension: Dimension) -> None:
+            write_dataset(dimension.build(typed), self._path(dimension.table))
+
+        run_side_by_side(self.spark, store_dimension, STAR_DIMENSIONS)
+        write_dataset(fact_rows(typed, self.read, also=["part"]).repartition("part"), self._path(FACT_TABLE), ["part"])
+
+    def _store_totals(self, typed: DataFrame) -> None:
+        sums = store(totals.adjustable_sums(typed), self._path(SUMS_TABLE))
+        write_dataset(totals.present_adjustable(sums), self._path(TOTALS_TABLE))
+
     def _prepare(self, requests: DataFrame, customers: DataFrame) -> None:
-        def prepare_parts(table: str) -> DataFrame:
-            erased = rows_with_ids(self.read(table), customers)
-            parts = store(erased.select("part").distinct(), self._draft(f"{table}_parts"))
-            kept = lookup(rows_with_ids(self.read(table), parts), customers, "customer_id", "anti")
-            write_dataset(kept.select(*erased.columns), self._draft(table))
-            return erased
-
-        erased = dict(zip(_PARTED, run_side_by_side(self.spark, prepare_parts, list(_PARTED))))
-        adjusted = totals.adjust_sums(self.read(SUMS_TABLE), erased[CLEAN_TABLE].limit(0), erased[CLEAN_TABLE])
-        sums = store(adjusted, self._draft(SUMS_TABLE))
+        erased = {table: rows_with_ids(self.read(table), customers) for table in _PARTED}
+        run_together(
+            self.spark,
+            *(partial(self._prepare_parts, table, erased[table], customers) for table in _PARTED),
+            partial(self._prepare_totals, erased[CLEAN_TABLE]),
+            partial(self._prepare_ledger, requests, erased),
+        )
+        self._note_prepared(True)
+
+    def _prepare_parts(self, table: str, erased: DataFrame, customers: DataFrame) -> None:
+        parts = store(erased.select("part").distinct(), self._draft(f"{table}_parts"))
+        kept = lookup(rows_with_ids(self.read(table), parts), customers, "customer_id", "anti")
+        write_dataset(kept.select(*erased.columns), self._draft(table))
+
+    def _prepare_totals(self, erased: DataFrame) -> None:
+        sums = store(totals.adjust_sums(self.read(SUMS_TABLE), erased.limit(0), erased), self._draft(SUMS_TABLE))
         write_dataset(totals.present_adjustable(sums), self._draft(TOTALS_TABLE))
         write_dataset(with_average_prices(self.read("dim_product"), sums), self._draft("dim_product"))
+
+    def _prepare_ledger(self, requests: DataFrame, erased: dict[str, DataFrame]) -> None:
         for table, name in _COUNTS.items():
             removed_rows = erased[table].groupBy("customer_id").agg(F.count("*").alias(name))
             requests = requests.join(removed_rows, "customer_id", "left")
         done = self.read(LEDGER_TABLE).unionByName(requests.fillna(0, list(_COUNTS.values())))
         write_dataset(done, self._draft(LEDGER_TABLE))
-        self._note_prepared(True)
 
     def _publish(self) -> None:
         def publish(table: str) -> None:
