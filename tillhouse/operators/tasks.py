@@ -23,6 +23,9 @@ from tillhouse.sources.scratch import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 8 * 1024 * 1024
+
 _PASSING = "_passing"
 
 _supplied: set[SparkContext] = set()
@@ -30,7 +33,7 @@ _supplied: set[SparkContext] = set()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that may import this library. What it yields is cast to ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -38,6 +41,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
         for batch in function(batches):
             if batch.num_rows:
                 yield batch.select(arrow_schema.names).cast(arrow_schema)
+        # The worker lives on, and its allocators would keep all that this task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
@@ -86,6 +92,16 @@ def sorted_groups(batches: Batches, keys: Sequence[str]) -> Iterator[Batches]:
     return (group for _, group in groupby(runs(), lambda run: [run[key][0].as_py() for key in keys]))
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, keep Arrow batches small.
+
+    On its way to Python a batch is copied several times outside the heap, where an executor has little room.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext not in _supplied:
