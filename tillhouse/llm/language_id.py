@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import SLICE_BYTES, slice_bounds
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.subword_classifier import SubwordClassifier
-from tillhouse.operators.tasks import ship_library
+from tillhouse.operators.tasks import prepare_python_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class LanguageIdentifier:
         return docs.where(~self._verdict(docs.sparkSession).rejected)
 
     def _verdict(self, spark: SparkSession) -> Column:
-        ship_library(spark)
+        prepare_python_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT)
