@@ -88,6 +88,35 @@ def test_how_many_words_are_broadcast_changes_no_score(spark, model):
     np.testing.assert_allclose(rows_of(all_broadcast.score(docs)), rows_of(model.score(docs)))
 
 
+def test_a_word_under_a_millionth_of_the_tokens_is_clustered(spark):
+    filler = spark.range(90).selectExpr("repeat('a b ', 50000) AS text")
+    model = train_class_bigrams(filler.union(spark.sql("SELECT repeat('a seldom ', 8)")), class_count=2, sweeps=0)
+    assert model.tokens > 9_000_000 and class_of(model, "seldom") >= RESERVED
+    assert not model.transitions[RARE].any()
+
+
+def test_joined_words_get_the_classes_and_scores_of_broadcast_ones(spark, large_spark):
+    rng, long_word = Random(0), "long" * 20
+    words = ["first", long_word, *(f"word{rank}" for rank in range(200))]
+    texts = [" ".join(rng.choices(words, [1 / rank for rank in range(1, 203)], k=at % 40)) for at in range(200)]
+    counts = Counter(" ".join(texts).split())
+    held = train_class_bigrams(made_up.documents(spark, texts), 3, sweeps=2)
+    joined = train_class_bigrams(made_up.documents(large_spark, texts), 3, sweeps=2, held_words=10, common_bytes=0)
+    assert 0 < joined.common.clustered <= 10 < held.common.clustered
+
+    def classes_of(model: ClassBigramModel) -> dict[str, int]:
+        return {row.word: row["class"] or class_of(model, row.word) for row in model.vocabulary.collect()}
+
+    classes = classes_of(joined)
+    assert classes == classes_of(held) and classes[long_word] >= RESERVED
+    assert all((classes[word] >= RESERVED) == (count >= 8) for word, count in counts.items())
+    training = np.array([classes[token] for text in texts for token in [*text.split(), ""]])
+    assert np.array_equal(joined.transitions, count_transitions(training, 5))
+    texts += ["word30 unheard word31 word31 word199 first word32"]
+    scores = rows_of(joined.score(made_up.documents(large_spark, texts)))
+    np.testing.assert_allclose(scores, rows_of(held.score(made_up.documents(spark, texts))))
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     tokens, classes = rng.integers(0, 9, 300), rng.integers(0, 4, 9)

@@ -5,35 +5,42 @@ Tokens are the words of a text, with A to Z lower-cased, and one end, which is w
 also stands before the first word.
 
 Every distinct word has its exact count in a table that stays distributed. The words that are frequent enough
-to tell their class from are clustered, and the others share one class with the unknown word.
+to tell their class from are clustered, however many they are, and the others share one class with the unknown
+word. The most frequent words are broadcast, and the numbers and classes of the rest are joined in.
 """
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, offsets_of, places_in, row_sums, text_slices
 from tillhouse.llm.corpus import ids_and_texts, whole_text
 from tillhouse.llm.word_classes import (
     END,
+    MOST_WORDS,
     PACKED_BIGRAMS,
     RARE,
     RESERVED,
     exchange_classes,
     gather_bigrams,
     pack_bigrams,
+    pack_pairs,
     plan_lanes,
 )
+from tillhouse.operators.ordering import with_dense_key
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.tasks import Batches, map_batches
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import ScratchTables, materialize
 
-_LONGEST_CLUSTERED_BYTES = 64
+_OTHERS = "array<struct<word: string, before: int, after: int, follows_other: boolean>>"
+_LONGEST_COMMON_BYTES = 64
 _BYTES_PER_ENTRY = 16
+_BATCHES_PACKED_TOGETHER = 32
 _TRANSITION_PRIOR = 1.0
 _RARE_DISCOUNT = 0.7
 
@@ -58,11 +65,16 @@ class CommonWords:
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """``vocabulary`` holds each ``word`` with its ``count``: ``types`` rows that add up to ``tokens``."""
+    """``vocabulary`` holds each ``word`` with its ``count``: ``types`` rows that add up to ``tokens``.
+
+    Of the ``clustered`` words, the common ones have their class in ``classes`` and the others in the vocabulary's
+    column ``class``, which is null otherwise.
+    """
 
     vocabulary: DataFrame
     tokens: int
     types: int
+    clustered: int
     common: CommonWords
     classes: np.ndarray
     transitions: np.ndarray
@@ -78,13 +90,18 @@ class ClassBigramModel:
         """
         odds = _Probabilities.of(self)
         partial = materialize(self._score_common_words(docs, odds).withColumn("row", F.monotonically_increasing_id()))
-        others = lookup(partial.select("row", F.explode("others").alias("word")), self.vocabulary, "word", "inner")
+        others = partial.select("row", F.posexplode("others").alias("place", "other")).select("row", "place", "other.*")
+        known = lookup(others, self.vocabulary, "word", "inner")
         # So far the others were scored as unknown words. These are the corrections for the known ones.
-        corrections = others.groupBy("row").agg(
+        clustered = F.when(F.col("class").isNotNull(), F.struct("place", "class", "before", "after", "follows_other"))
+        more_transitions = odds.more_transitions(F.col("clustered"))
+        sums = known.groupBy("row").agg(
             F.count("*").alias("more_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("more_unigram"),
-            F.sum(F.log10((F.col("count") - _RARE_DISCOUNT) / odds.unknown_count)).alias("more_score"),
+            F.sum(odds.more_emission(F.col("count"), F.col("class"))).alias("more_score"),
+            F.sort_array(F.collect_list(clustered)).alias("clustered"),
         )
+        corrections = sums.withColumn("more_score", F.col("more_score") + more_transitions).drop("clustered")
         scored = partial.join(corrections, "row", "left").fillna(0, corrections.columns[1:])
         score = F.col("score") + F.col("more_score")
         return scored.select(
@@ -106,6 +123,11 @@ class ClassBigramModel:
                 places = common.places(tokens)
                 classes = logs.classes[places]
                 transitions = logs.transition[np.roll(classes, 1), classes]
+                at = np.flatnonzero(places < 0)
+                others = pa.StructArray.from_arrays(
+                    [tokens.take(at), classes[at - 1], classes[at + 1], places[at - 1] < 0],
+                    ["word", "before", "after", "follows_other"],
+                )
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -113,12 +135,12 @@ class ClassBigramModel:
                         "n_known": row_sums(logs.known[places], offsets, np.int64),
                         "score": row_sums(transitions + logs.emission[places], offsets),
                         "unigram_score": row_sums(logs.unigram[places], offsets),
-                        "others": as_lists(tokens.filter(places < 0), offsets_of(places < 0)[offsets]),
+                        "others": as_lists(others, offsets_of(places < 0)[offsets]),
                     }
                 )
 
         sums = "n_tokens bigint, n_known bigint, score double, unigram_score double"
-        return map_batches(ids_and_texts(docs), score, f"doc_id bigint, {sums}, others array<string>")
+        return map_batches(ids_and_texts(docs), score, f"doc_id bigint, {sums}, others {_OTHERS}")
 
 
 def train_class_bigrams(
@@ -126,34 +148,35 @@ def train_class_bigrams(
     class_count: int = 32,
     sweeps: int = 8,
     min_count: int = 8,
-    min_share: float = 1e-6,
+    held_words: int = 1_000_000,
     common_bytes: int = 16 * 1024 * 1024,
 ) -> ClassBigramModel:
     """Count all tokens and bigrams of all ``docs`` and cluster the words into ``class_count`` classes.
 
-    A word is clustered if it has ``min_count`` occurrences, ``min_share`` of all tokens and at most 64 bytes.
-    So at most ``1 / min_share`` words are, however large the corpus. Further words are broadcast with them up
-    to ``common_bytes`` in all, which saves shuffling and changes no score. Repeated rows count each time.
-    Without any documents, all tokens are unknown.
+    Every word that has ``min_count`` occurrences is clustered. The most frequent words of at most 64 bytes are
+    broadcast: up to ``held_words`` clustered ones, and further words up to ``common_bytes`` in all. That saves
+    shuffling and changes no score. Repeated rows count each time. Without any documents, all tokens are unknown.
     """
-    if min_share < 1e-7:
-        raise ValueError("min_share must be at least 1e-7, or the clustered words might not fit into a broadcast.")
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    texts = docs.select(whole_text().alias("text"))
     vocabulary = materialize(_count_words(texts))
-    tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = _common_words(vocabulary, max(min_count, min_share * tokens), common_bytes)
-    shared = spark.sparkContext.broadcast(common)
+    is_clustered = (F.col("count") >= min_count) & (F.col("word") != "")
+    totals = F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(is_clustered)
+    tokens, types, clustered = vocabulary.agg(*totals).first()
+    if RESERVED + clustered > MOST_WORDS:
+        raise ValueError(f"{clustered} words reach min_count, but only {MOST_WORDS - RESERVED} can be numbered.")
+    common = _common_words(vocabulary, min_count, held_words, common_bytes)
     named_counts = common.counts[: 1 + common.clustered]
     word_counts = np.insert(named_counts, RARE, tokens - named_counts.sum())
-    lanes = plan_lanes(word_counts, spark.sparkContext.defaultParallelism)
-
-    def count_bigrams(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            yield pack_bigrams(shared.value.numbers(shared.value.places(_tokens(batch["text"])[0])), lanes)
+    lanes = plan_lanes(word_counts, docs.sparkSession.sparkContext.defaultParallelism)
 
-    bigrams = gather_bigrams(map_batches(texts, count_bigrams, PACKED_BIGRAMS), lanes)
-    classes, transitions = exchange_classes(bigrams, len(word_counts), class_count, sweeps)
-    return ClassBigramModel(vocabulary, tokens, types, common, classes, transitions)
+    further = _further_words(vocabulary.where(is_clustered), common) if clustered > common.clustered else None
+    bigrams = _count_bigrams(texts, common, further, lanes)
+    classes, transitions = exchange_classes(bigrams, RESERVED + clustered, len(word_counts), class_count, sweeps)
+    if further is None:
+        vocabulary = vocabulary.withColumn("class", F.lit(None).cast("int"))
+    else:
+        vocabulary = materialize(vocabulary.join(further.join(classes.joined, "number").drop("number"), "word", "left"))
+    return ClassBigramModel(vocabulary, tokens, types, clustered, common, classes.held, transitions)
 
 
 @dataclass(frozen=True)
@@ -165,6 +188,7 @@ class _Probabilities:
     unigram: np.ndarray
     emission: np.ndarray
     transition: np.ndarray
+    sizes: np.ndarray
     unknown_count: float
 
     @classmethod
@@ -173,7 +197,7 @@ class _Probabilities:
         common = model.common
         counts = np.append(common.counts, 0)
         classes = model.classes[common.numbers(np.append(np.arange(len(common.words)), -1))]
-        rare_types = model.types - common.clustered - (counts[0] > 0)
+        rare_types = model.types - model.clustered - (counts[0] > 0)
         unknown_count = float(1 + _RARE_DISCOUNT * rare_types)
 
         weights = np.where(classes == RARE, counts - _RARE_DISCOUNT, counts)
@@ -184,7 +208,35 @@ class _Probabilities:
         with np.errstate(divide="ignore"):
             transition = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
         unigram = np.log10((counts + 1) / (model.tokens + model.types + 1))
-        return cls(classes, counts > 0, unigram, np.log10(weights / sizes[classes]), transition, unknown_count)
+        return cls(classes, counts > 0, unigram, np.log10(weights / sizes[classes]), transition, sizes, unknown_count)
+
+    def more_emission(self, count: Column, own: Column) -> Column:
+        """What a known word's emission has over the unknown word's. Its ``own`` class is null if it is rare."""
+        weight = F.when(own.isNull(), count - _RARE_DISCOUNT)
+        weight = weight.otherwise(count * float(self.sizes[RARE]) / _literal(self.sizes)[own])
+        return F.log10(weight / self.unknown_count)
+
+    def more_transitions(self, words: Column) -> Column:
+        """What a text gains by the true classes of ``words``, listed in its order, that were scored as rare.
+
+        They are put right from first to last, so each finds the word before it corrected and the next one not yet.
+        """
+        table = _literal(self.transition)
+
+        def through(before: Column, own: Column | int, after: Column) -> Column:
+            return table[before * len(self.sizes) + own] + table[own * len(self.sizes) + after]
+
+        def gain(word: Column, at: Column) -> Column:
+            last = F.get(words, at - 1)
+            before = F.when(word.follows_other & (last.place == word.place - 1), last["class"]).otherwise(word.before)
+            return through(before, word["class"], word.after) - through(before, RARE, word.after)
+
+        return F.aggregate(F.transform(words, gain), F.lit(0.0), lambda total, each: total + each)
+
+
+def _literal(values: np.ndarray) -> Column:
+    """A flat array of doubles. One text literal is one call into the JVM, whatever the number of values."""
+    return F.split(F.lit(",".join(map(str, values.ravel().tolist()))), ",").cast("array<double>")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -202,12 +254,17 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _common_words(vocabulary: DataFrame, clustered_from: float, limit_bytes: int) -> CommonWords:
-    """Fetch the words to cluster, and those of each further halving of the count that stays within the limit."""
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_CLUSTERED_BYTES)
-    bands = short.groupBy(F.length(F.bin("count")) - 1).agg(F.sum(F.octet_length("word") + _BYTES_PER_ENTRY))
-    lowest_count, size = clustered_from, 0
-    for band, band_bytes in sorted(bands.collect(), reverse=True):
+def _common_words(vocabulary: DataFrame, min_count: int, held_words: int, limit_bytes: int) -> CommonWords:
+    """Fetch the short words of each halving of the count: all within ``limit_bytes``, or those to cluster if few."""
+    short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_BYTES)
+    bands = short.groupBy(F.length(F.bin("count")) - 1).agg(
+        F.count_if((F.col("count") >= min_count) & (F.col("word") != "")),
+        F.sum(F.octet_length("word") + _BYTES_PER_ENTRY),
+    )
+    lowest_count, clustered, size = np.inf, 0, 0
+    for band, band_clustered, band_bytes in sorted(bands.collect(), reverse=True):
+        if (clustered := clustered + band_clustered) <= held_words:
+            lowest_count = min(lowest_count, max(min_count, 2**band))
         if (size := size + band_bytes) <= limit_bytes:
             lowest_count = min(lowest_count, 2**band)
     fetched = short.where((F.col("count") >= lowest_count) | (F.col("word") == "")).toArrow()
@@ -215,4 +272,55 @@ def _common_words(vocabulary: DataFrame, clustered_from: float, limit_bytes: int
     ranked = fetched.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([""]), ranked["word"].combine_chunks().cast(pa.string())])
     counts = np.append(fetched.filter(is_end)["count"].to_numpy().sum(), ranked["count"].to_numpy())
-    return CommonWords(words, counts, int((counts[1:] >= clustered_from).sum()))
+    return CommonWords(words, counts, int((counts[1:] >= min_count).sum()))
+
+
+def _further_words(clustered: DataFrame, common: CommonWords) -> DataFrame:
+    """Each clustered ``word`` that is not common, with its ``number``. The order goes on from that of the common."""
+    is_long = F.octet_length("word") > _LONGEST_COMMON_BYTES
+    further = clustered.where(is_long | (F.col("count") < int(common.counts[-1]))) if common.clustered else clustered
+    ranked = with_dense_key(further, [is_long, F.desc("count"), "word"], "rank")
+    number = F.col("rank") + (RESERVED + common.clustered - 1)
+    return materialize(ranked.select("word", number.cast("int").alias("number")))
+
+
+def _count_bigrams(texts: DataFrame, common: CommonWords, further: DataFrame | None, lanes: np.ndarray) -> DataFrame:
+    """Bigrams of common words are counted where the text lies, and the others after a join with ``further`` words."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def count_all(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            yield pack_bigrams(shared.value.numbers(shared.value.places(_tokens(batch["text"])[0])), lanes)
+
+    def count_common(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            places = shared.value.places(_tokens(batch["text"])[0])
+            numbers, at = shared.value.numbers(places), np.flatnonzero((places >= 0) & (np.roll(places, 1) >= 0))
+            if len(at):
+                yield pack_pairs(numbers[at - 1], numbers[at], lanes)
+
+    def list_others(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            tokens = _tokens(batch["text"])[0]
+            places = shared.value.places(tokens)
+            numbers, at = shared.value.numbers(places), np.flatnonzero((places < 0) | (np.roll(places, 1) < 0))
+            sides = {"first": (at - 1) % len(places), "second": at}
+            words = {f"{side}_word": tokens.take(pa.array(own, mask=places[own] >= 0)) for side, own in sides.items()}
+            yield pa.record_batch({side: numbers[own] for side, own in sides.items()} | words)
+
+    def count_others(batches: Batches) -> Batches:
+        for batch in map(pa.concat_batches, batched(batches, _BATCHES_PACKED_TOGETHER)):
+            yield pack_pairs(batch["first"].to_numpy(), batch["second"].to_numpy(), lanes)
+
+    if further is None:
+        return gather_bigrams(map_batches(texts, count_all, PACKED_BIGRAMS), lanes)
+    with ScratchTables() as tables:
+        pairs = map_batches(texts, list_others, "first bigint, second bigint, first_word string, second_word string")
+        for side in ("first", "second"):
+            stored = tables.materialize(pairs.withColumnRenamed(f"{side}_word", "word"))
+            tables.keep_only(stored)
+            found = lookup(stored.where(F.col("word").isNotNull()), further, "word")
+            numbered = found.withColumn(side, F.coalesce("number", side)).drop("number")
+            pairs = stored.where(F.col("word").isNull()).unionByName(numbered).drop("word")
+        others = map_batches(pairs, count_others, PACKED_BIGRAMS)
+        return gather_bigrams(map_batches(texts, count_common, PACKED_BIGRAMS).union(others), lanes)

@@ -5,10 +5,13 @@ Uszkoreit and Brants, "Distributed Word Clustering" (2008), each sweep lets a sh
 best class side by side. The bigram counts are shuffled once, so that a word's counts lie together; after that
 a sweep is a scan, and only class-by-class totals and the words that move come back from it.
 
+The classes of the first words are broadcast. Those of any further words stay in a table, from which each row of
+counts is joined with just the classes that it needs.
+
 Words are numbers here. ``END`` and ``RARE`` are words that each keep a class of the same number to themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -18,18 +21,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_offsets, slice_bounds
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.tasks import Batches, map_batches, sorted_groups
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import ScratchTables, materialize
 
 END, RARE = 0, 1
 RESERVED = 2
 PACKED_BIGRAMS = "block int, lane int, counts binary"
 
-_NEIGHBOUR_BITS = 24
+_NEIGHBOUR_BITS = 31
 _TOKENS_PER_BLOCK = 2**20
 _MERGED_ENTRIES = 2**20
 _STORED_ENTRIES = 2**17
+_WORDS_WEIGHED_TOGETHER = 2**11
+
+MOST_WORDS = 2**_NEIGHBOUR_BITS
+
+
+@dataclass(frozen=True)
+class _RowClasses:
+    """Classes by word: the ``held`` ones of the first words, and the ``joined`` ones of some sorted further ``words``."""
+
+    held: np.ndarray
+    words: np.ndarray
+    joined: np.ndarray
+
+    def __getitem__(self, words: np.ndarray) -> np.ndarray:
+        classes, is_joined = self.held.take(words, mode="clip"), words >= len(self.held)
+        classes[is_joined] = self.joined[np.searchsorted(self.words, words[is_joined])]
+        return classes
 
 
 @dataclass(frozen=True)
@@ -64,9 +85,13 @@ class BigramCounts:
     def words(self) -> np.ndarray:
         return self.keys >> _NEIGHBOUR_BITS + 1
 
-    def contexts(self, classes: np.ndarray, class_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @property
+    def neighbours(self) -> np.ndarray:
+        return self.keys & 2**_NEIGHBOUR_BITS - 1
+
+    def contexts(self, classes: np.ndarray | _RowClasses, class_count: int) -> tuple[np.ndarray, ...]:
         """The distinct words; how often each class follows and precedes each; how often each follows itself."""
-        sides, neighbours = self.keys >> _NEIGHBOUR_BITS, self.keys & 2**_NEIGHBOUR_BITS - 1
+        sides, neighbours = self.keys >> _NEIGHBOUR_BITS, self.neighbours
         # Every occurrence has a neighbour on both sides, so each word has exactly two runs of keys.
         offsets = run_offsets(sides)
         words = sides[offsets[:-1:2]] >> 1
@@ -77,6 +102,14 @@ class BigramCounts:
         return words, totals, np.where(self.keys[places] == own_keys, self.counts[places], 0)
 
 
+@dataclass(frozen=True)
+class WordClasses:
+    """The ``held`` classes of the first words, and a table of each further word's ``number`` and ``class``, if any."""
+
+    held: np.ndarray
+    joined: DataFrame | None
+
+
 def plan_lanes(word_counts: np.ndarray, tasks: int) -> np.ndarray:
     """Deal the words round some blocks, and return the offsets of the lanes in which each block is first added up.
 
@@ -90,8 +123,12 @@ def plan_lanes(word_counts: np.ndarray, tasks: int) -> np.ndarray:
 
 def pack_bigrams(tokens: np.ndarray, lanes: np.ndarray) -> pa.RecordBatch:
     """Count the bigrams of whole texts, each ending in ``END``, under both of their words, by block of words."""
+    return pack_pairs(np.roll(tokens, 1), tokens, lanes)
+
+
+def pack_pairs(previous: np.ndarray, tokens: np.ndarray, lanes: np.ndarray) -> pa.RecordBatch:
+    """Like :func:`pack_bigrams`, for any bigrams, given as their first and second words."""
     blocks = len(lanes) - 1
-    previous = np.roll(tokens, 1)
     keys = np.concatenate([_keys(previous, 0, tokens), _keys(tokens, 1, previous)])
     counts = BigramCounts(*np.unique(keys, return_counts=True))
     block = (counts.words % blocks).astype(np.min_scalar_type(blocks))
@@ -110,23 +147,37 @@ def gather_bigrams(packed: DataFrame, lanes: np.ndarray) -> DataFrame:
     return by_lane.where(~is_split).union(materialize(_add_up(by_lane.where(is_split), "block")))
 
 
-def exchange_classes(bigrams: DataFrame, words: int, class_count: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+def exchange_classes(
+    bigrams: DataFrame, words: int, held_words: int, class_count: int, sweeps: int
+) -> tuple[WordClasses, np.ndarray]:
     """Return each word's class and how often each class follows each, the two reserved classes included.
 
     Words start out dealt round the classes. Moves that are good one by one may be bad together, so a sweep
-    that lowers the likelihood is taken back, and fewer words may move in the next ones.
+    that lowers the likelihood is taken back, and fewer words may move in the next ones. The classes of the first
+    ``held_words`` are broadcast and the others joined in, which changes no result.
     """
-    classes = np.append(np.arange(RESERVED), RESERVED + np.arange(words - RESERVED) % class_count)
-    transitions = _count_transitions(bigrams, classes, RESERVED + class_count)
-    random, share = np.random.default_rng(0), 0.6
-    for _ in range(sweeps if words > RESERVED else 0):
-        moved = _sweep(bigrams, classes, transitions, (random.random(words) < share) & (classes >= RESERVED))
-        moved_transitions = _count_transitions(bigrams, moved, len(transitions))
-        if log_likelihood(moved_transitions) >= log_likelihood(transitions):
-            classes, transitions = moved, moved_transitions
-        else:
-            share /= 2
-    return classes, transitions
+    held = np.append(np.arange(RESERVED), RESERVED + np.arange(held_words - RESERVED) % class_count)
+    joined = needs = None
+    if words > held_words:
+        numbers = bigrams.sparkSession.range(held_words, words).select(F.col("id").cast("int").alias("number"))
+        joined = numbers.withColumn("class", RESERVED + (F.col("number") - RESERVED) % class_count)
+        needs = materialize(_needed_words(bigrams, held_words))
+
+    with ScratchTables() as tables:
+        classes = WordClasses(held, joined)
+        rows = _with_classes(bigrams, needs, classes, tables)
+        transitions = _count_transitions(rows, classes.held, RESERVED + class_count)
+        share = 0.6
+        for sweep in range(sweeps if words > RESERVED else 0):
+            moved = _sweep(rows, classes, transitions, _lottery(sweep * words, share), tables)
+            moved_rows = _with_classes(bigrams, needs, moved, tables)
+            moved_transitions = _count_transitions(moved_rows, moved.held, len(transitions))
+            if log_likelihood(moved_transitions) >= log_likelihood(transitions):
+                classes, rows, transitions = moved, moved_rows, moved_transitions
+            else:
+                share /= 2
+            tables.keep_only(classes.joined, rows)
+        return (classes if needs is None else WordClasses(classes.held, materialize(classes.joined))), transitions
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -134,27 +185,53 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
 
-def move_gains(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
-    """By how much :func:`log_likelihood` grows if one word of the class ``own`` moves to each class."""
-    size, after, before, rest = after.sum(), after.copy(), before.copy(), transitions.copy()
-    after[own] -= repeats
-    before[own] -= repeats
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= repeats
+def move_gains(
+    transitions: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """By how much :func:`log_likelihood` grows if one word of the class ``own`` moves to each class.
 
-    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
+    Given a row for each of many words, it weighs each word's move as if all others stayed.
+    """
+    shape, own, repeats = after.shape, np.atleast_1d(own), np.atleast_1d(repeats)
+    after, before = np.array(after, ndmin=2), np.array(before, ndmin=2)
+    at_own, size = (np.arange(len(own)), own), after.sum(axis=1)
+    own_row, own_column = transitions[own] - after, transitions.T[own] - before
+    after[at_own] -= repeats
+    before[at_own] -= repeats
+    own_row[at_own] -= before[at_own]
+    diagonal, sizes = (np.tile(each, (len(own), 1)) for each in (transitions.diagonal(), transitions.sum(axis=1)))
+    diagonal[at_own] = own_column[at_own] = own_row[at_own]
+    sizes[at_own] -= size
 
-    follows, precedes, diagonal = after > 0, before > 0, rest.diagonal()
     gains = (
-        growth(rest[:, follows], after[follows]).sum(axis=1)
-        + growth(rest[precedes], before[precedes, None]).sum(axis=0)
-        + growth(diagonal + after, before + repeats)
-        - growth(diagonal, before)
-        - 2 * growth(rest.sum(axis=1) + before, size)
+        _row_growth(transitions, own, own_row, own_column, after)
+        + _row_growth(transitions.T, own, own_column, own_row, before)
+        + _growth(diagonal + after, before + repeats[:, None])
+        - _growth(diagonal, before)
+        - 2 * _growth(sizes, size[:, None])
     )
-    return gains - gains[own]
+    return (gains - gains[at_own][:, None]).reshape(shape)
+
+
+def _row_growth(
+    transitions: np.ndarray, own: np.ndarray, own_row: np.ndarray, own_column: np.ndarray, added: np.ndarray
+) -> np.ndarray:
+    """For each word, what each row gains by the word's ``added`` counts, once the word has left its ``own`` class.
+
+    Leaving changes only that class's row and column. In the other cells, words that add the same count gain alike.
+    """
+    at_own = np.arange(len(own)), own
+    gains = _growth(own_column, added[at_own][:, None])
+    for other, column in enumerate(transitions.T):
+        words = np.flatnonzero((added[:, other] > 0) & (own != other))
+        distinct, places = np.unique(added[words, other], return_inverse=True)
+        gains[words] += _growth(column, distinct[:, None])[places]
+    gains[at_own] = _growth(own_row, added).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _keys(words: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
@@ -172,11 +249,11 @@ def _add_up(packed: DataFrame, key: str) -> DataFrame:
             counts = _merged(_unpacked(chain([first], group)))
             offsets = run_offsets(counts.words)
             for start, end in slice_bounds(np.diff(offsets), _STORED_ENTRIES):
-                row = counts[offsets[start] : offsets[end]].pack()
-                yield pa.record_batch({"block": first["block"][:1], "counts": [row]})
+                row = counts[offsets[start] : offsets[end]]
+                yield pa.record_batch({"block": first["block"][:1], "first": row[:1].words, "counts": [row.pack()]})
 
     dealt = packed.repartitionById(shuffle_partitions(packed.sparkSession), key).sortWithinPartitions(key)
-    return map_batches(dealt, merge, "block int, counts binary")
+    return map_batches(dealt, merge, "block int, first int, counts binary")
 
 
 def _merged(parts: Iterator[BigramCounts]) -> BigramCounts:
@@ -194,37 +271,96 @@ def _unpacked(batches: Batches) -> Iterator[BigramCounts]:
     return (BigramCounts.unpack(row.as_py()) for batch in batches for row in batch["counts"])
 
 
-def _count_transitions(bigrams: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    shared = bigrams.sparkSession.sparkContext.broadcast(classes)
+def _needed_words(bigrams: DataFrame, held_words: int) -> DataFrame:
+    """For each row of counts, known by its ``first`` word: the ``number`` of each word in it that is not held."""
+
+    def needed(batches: Batches) -> Batches:
+        for counts in _unpacked(batches):
+            words = np.concatenate([counts.words, counts.neighbours])
+            numbers = np.unique(words[words >= held_words])
+            yield pa.record_batch({"first": np.full(len(numbers), words[0]), "number": numbers})
+
+    return map_batches(bigrams, needed, "first int, number int")
+
+
+def _with_classes(
+    bigrams: DataFrame, needs: DataFrame | None, classes: WordClasses, tables: ScratchTables
+) -> DataFrame:
+    """Each row's ``counts`` beside the ``joined`` classes that it needs, in the order of the words."""
+    if needs is None:
+        return bigrams.select("counts", F.lit(None).cast("array<struct<number: int, class: int>>").alias("joined"))
+    tasks = shuffle_partitions(bigrams.sparkSession)
+    found = lookup(needs, classes.joined, "number", "inner").repartition(tasks, "first")
+    lists = found.groupBy("first").agg(F.sort_array(F.collect_list(F.struct("number", "class"))).alias("joined"))
+    # A row holds many words, so neither side may be broadcast on the strength of having few rows.
+    rows = bigrams.repartition(tasks, "first").join(lists.hint("merge"), "first", "left")
+    return tables.materialize(rows.select("counts", "joined"))
+
+
+def _classified(batches: Batches, held: np.ndarray) -> Iterator[tuple[BigramCounts, np.ndarray | _RowClasses]]:
+    for batch in batches:
+        for packed, joined in zip(batch["counts"], batch["joined"]):
+            columns = [column.to_numpy() for column in joined.values.flatten()] if joined.is_valid else None
+            yield BigramCounts.unpack(packed.as_py()), _RowClasses(held, *columns) if columns else held
+
+
+def _count_transitions(rows: DataFrame, held: np.ndarray, size: int) -> np.ndarray:
+    shared = rows.sparkSession.sparkContext.broadcast(held)
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros((size, size))
-        for counts in _unpacked(batches):
-            words, contexts, _ = counts.contexts(shared.value, size)
-            np.add.at(totals, shared.value[words], contexts[:, 0])
+        for counts, classes in _classified(batches, shared.value):
+            words, contexts, _ = counts.contexts(classes, size)
+            np.add.at(totals, classes[words], contexts[:, 0])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "count": totals.flat[cells]})
 
-    cells, counts = map_batches(bigrams, count, "cell int, count bigint").groupBy("cell").sum("count").toArrow().columns
+    cells, counts = map_batches(rows, count, "cell int, count bigint").groupBy("cell").sum("count").toArrow().columns
     shared.destroy()
     return np.bincount(cells.to_numpy(), counts.to_numpy(), size * size).reshape(size, size)
 
 
-def _sweep(bigrams: DataFrame, classes: np.ndarray, transitions: np.ndarray, may_move: np.ndarray) -> np.ndarray:
+def _lottery(first_draw: int, share: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells which of some sorted words may move. Each has its own place in one random stream, whichever task asks."""
+
+    def may_move(words: np.ndarray) -> np.ndarray:
+        bits = np.random.PCG64(0).advance(first_draw)
+        random, draws = np.random.Generator(bits), np.empty(len(words))
+        for place, skipped in enumerate((np.diff(words, prepend=-1) - 1).tolist()):
+            bits.advance(skipped)
+            draws[place] = random.random()
+        return (draws < share) & (words >= RESERVED)
+
+    return may_move
+
+
+def _sweep(
+    rows: DataFrame,
+    classes: WordClasses,
+    transitions: np.ndarray,
+    may_move: Callable[[np.ndarray], np.ndarray],
+    tables: ScratchTables,
+) -> WordClasses:
     """Move each word that may to the class that would be best if all others stayed."""
-    shared = bigrams.sparkSession.sparkContext.broadcast((classes, transitions, may_move))
+    shared = rows.sparkSession.sparkContext.broadcast((classes.held, transitions))
 
     def propose(batches: Batches) -> Batches:
-        current, totals, free = shared.value
-        for counts in _unpacked(batches):
+        held, totals = shared.value
+        for counts, current in _classified(batches, held):
             words, contexts, repeats = counts.contexts(current, len(totals))
-            tried = np.flatnonzero(free[words])
-            gains = (move_gains(totals, current[words[at]], *contexts[at], repeats[at]) for at in tried)
-            best = np.array([RESERVED + each[RESERVED:].argmax() for each in gains], np.int64)
-            yield pa.record_batch({"word": words[tried], "best": best})
-
-    words, best = map_batches(bigrams, propose, "word int, best int").toArrow().columns
+            best, free = current[words], np.flatnonzero(may_move(words))
+            for start in range(0, len(free), _WORDS_WEIGHED_TOGETHER):
+                tried = free[start : start + _WORDS_WEIGHED_TOGETHER]
+                gains = move_gains(totals, best[tried], contexts[tried, 0], contexts[tried, 1], repeats[tried])
+                best[tried] = RESERVED + gains[:, RESERVED:].argmax(axis=1)
+            yield pa.record_batch({"number": words, "class": best})
+
+    proposed, joined = map_batches(rows, propose, "number int, class int"), None
+    if classes.joined is not None:
+        proposed = tables.materialize(proposed)
+        joined = tables.materialize(proposed.where(F.col("number") >= len(classes.held)))
+    words, best = proposed.where(F.col("number") < len(classes.held)).toArrow().columns
     shared.destroy()
-    moved = classes.copy()
+    moved = classes.held.copy()
     moved[words.to_numpy()] = best.to_numpy()
-    return moved
+    return WordClasses(moved, joined)
