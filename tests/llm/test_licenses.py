@@ -1,6 +1,7 @@
 """The license scan finds planted notices with their spans, and leaves other text alone."""
 
 import json
+import re
 from random import Random
 
 import pyarrow as pa
@@ -63,12 +64,55 @@ def test_every_template_is_told_from_all_others():
         ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", "CC-BY-NC-ND-3.0"),
         ('<a rel="license" href="https://creativecommons.org/licenses/by/4.0/">', "CC-BY-4.0"),
         ("User contributions licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        ("Released under a CC BY-SA 4.0 license", "CC-BY-SA-4.0"),
+        ("Released under the CC BY-NC-SA 3.0 license", "CC-BY-NC-SA-3.0"),
+        ("Released under a CC BY-ND 3.0 license", "CC-BY-ND-3.0"),
+        ("Licensed CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Available under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under an MIT license", "MIT"),
     ],
 )
 def test_notices_as_web_pages_word_them(text, name):
     assert [match.license for match in scan(text)] == [name]
 
 
+def test_edited_notices_are_found_as_by_aligning_every_template_everywhere():
+    def words_of(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    templates = [(words_of(each.text), set(words_of(each.key_words))) for each in STANDARD_TEMPLATES]
+
+    def align_all(words: list[str]) -> list[tuple]:
+        found, taken, kept = [], set(), []
+        for number, (expected, keys) in enumerate(templates):
+            if not keys <= set(words) or len(words) / len(expected) < 0.8:
+                continue
+            band = min(24, len(expected) // 3)
+            for diagonal in range(-len(expected) - band, len(words) + band):
+                pairs = banded_alignment(expected, words, diagonal, band)
+                if (coverage := len(pairs) / len(expected)) >= 0.8 and keys <= {expected[row] for row, _ in pairs}:
+                    found.append((len(expected) - 2 * len(pairs), number, pairs[0][1], pairs[-1][1] + 1, coverage))
+        for _, number, first, end, coverage in sorted(found):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                kept.append((number, coverage, " ".join(words[first:end])))
+        return sorted(kept)
+
+    for words in (words for words, _ in templates[::3] if len(words) < 20):
+        for at in range(len(words)):
+            for added, dropped in ((["other"], 0), (["other"], 1), ([], 1)):
+                edited = words[:at] + added + words[at + dropped :]
+                matches = scan(" ".join(edited))
+                assert sorted((match.template, match.coverage, match.text) for match in matches) == align_all(edited)
+
+
+def test_a_long_license_is_found_with_every_third_word_changed():
+    words = re.findall(r"\w+", MIT_TEXT)
+    text = " ".join("other" if at % 3 == 1 else word for at, word in enumerate(words))
+    [[match]] = TemplateIndex(STANDARD_TEMPLATES, min_coverage=0.6).scan(pa.array([text]))
+    assert (match.license, match.coverage) == ("MIT", pytest.approx(2 / 3, abs=0.01))
+
+
 def test_a_rewrapped_and_edited_license_has_lower_coverage():
     words = MIT_TEXT.replace('"Software"', "“Software”").swapcase().split()
     words[20:26] = []

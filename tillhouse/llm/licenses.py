@@ -1,37 +1,32 @@
 """Finding license texts and notices in documents, even when they are re-wrapped, commented out or slightly edited.
 
-Case, spacing and punctuation are dropped, and what is left is fingerprinted by winnowing (Schleimer et al., 2003).
-An inverted index of the templates' fingerprints tells which templates may occur and where. Only there is a
-template aligned with the document word by word, which gives its coverage and span.
+Case, spacing and punctuation are dropped, and the words that are left are looked up in an index of the templates'
+words. That bounds the coverage which a template can reach at each place. Wherever the bound is high enough, the
+template is aligned with the document word by word, which gives its coverage and span. So the index loses no match.
+Fingerprints of longer runs of letters could not promise that, as a few edits can break all of them.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.llm.alignment import banded_alignment
-from tillhouse.llm.arrays import SLICE_BYTES, flat_bytes, offsets_of, rolling_hashes, row_sums, run_offsets, text_slices
+from tillhouse.llm.arrays import SLICE_BYTES, as_binaries, flat_bytes, offsets_of, owners_of, text_slices
 from tillhouse.llm.corpus import ids_and_texts
 from tillhouse.llm.license_templates import STANDARD_TEMPLATES, Template
 from tillhouse.operators.tasks import Batches, map_batches
 
-# Texts that share a run of GRAM_BYTES + WINDOW_GRAMS - 1 letters and digits are sure to share a fingerprint.
-GRAM_BYTES, WINDOW_GRAMS = 10, 4
-
 _MATCHES = "array<struct<start: bigint, end: bigint, license: string, template: int, coverage: double, text: string>>"
-_CANDIDATE_SHARE = 0.25
+_FEWEST_TEMPLATE_BYTES = 13
 _WIDEST_BAND = 24
-_FILTER_BITS = 18
 
 _FOLDED = np.array([*(ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(128)), *range(128, 256)], np.uint8)
 
@@ -46,7 +41,7 @@ def scan_licenses(
     Of overlapping matches the one with most matched words less missing ones stays, and then the earlier template.
 
     Null, empty and clean texts have empty lists. Texts of any length are scanned whole, null ids and repeated rows
-    are kept as they come, and other columns are ignored. A template too short for a fingerprint is an error.
+    are kept as they come, and other columns are ignored. A template with under 13 bytes in words is an error.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
     matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
@@ -78,96 +73,100 @@ class _Alignment(NamedTuple):
     coverage: float
 
 
-@dataclass(frozen=True)
-class _Words:
-    """A text's folded words, and the byte offsets at which they start and end."""
-
-    words: list[bytes]
-    starts: np.ndarray
-    ends: np.ndarray
-
-    @classmethod
-    def of(cls, folded: np.ndarray) -> "_Words":
-        starts, ends = np.flatnonzero(np.diff(folded > 0, prepend=False, append=False)).reshape(-1, 2).T
-        return cls(folded.tobytes().replace(b"\0", b" ").split(), starts, ends)
-
-    def holding(self, letters: np.ndarray) -> list[int]:
-        """The words that hold the letters with these numbers."""
-        return np.searchsorted(np.cumsum(self.ends - self.starts), letters, "right").tolist()
-
-
 class TemplateIndex:
-    """An inverted index from winnowed fingerprints to the templates, and the words in them, where they occur."""
+    """The templates' words by number, how often each template has each, and which ones are its key words."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
+        texts = [_folded_words(template.text) for template in templates]
+        key_words = [_folded_words(template.key_words) for template in templates]
+        numbers = {word: number for number, word in enumerate(dict.fromkeys(chain(*texts, *key_words)))}
         self._templates, self._min_coverage = templates, min_coverage
-        self._words, self._key_words, self._fewest_hits = [], [], []
-        self._postings: dict[int, list[tuple[int, int]]] = {}
+        self._vocabulary = pa.array(list(numbers), pa.large_binary())
+        self._words = [[numbers[word] for word in words] for words in texts]
+        self._key_words = [{numbers[word] for word in words} for words in key_words]
+        self._occurrences, self._is_key = np.zeros((2, len(numbers), len(templates)))
         for number, template in enumerate(templates):
-            folded = _fold(np.frombuffer(template.text.encode(), np.uint8))
-            words, (_, letters, prints) = _Words.of(folded), _winnow(folded, np.array([0, len(folded)]))
-            if not len(prints):
-                raise ValueError(f"The template {template.text!r} is too short to be fingerprinted.")
-            for fingerprint, word in zip(prints.tolist(), words.holding(letters)):
-                self._postings.setdefault(fingerprint, []).append((number, word))
-            self._words.append(words.words)
-            self._key_words.append(set(_Words.of(_fold(np.frombuffer(template.key_words.encode(), np.uint8))).words))
-            self._fewest_hits.append(_CANDIDATE_SHARE * len(prints))
-        self._filter = np.zeros(2**_FILTER_BITS, bool)
-        self._filter[[fingerprint >> 32 - _FILTER_BITS for fingerprint in self._postings]] = True
+            if sum(map(len, texts[number])) < _FEWEST_TEMPLATE_BYTES:
+                raise ValueError(f"The template {template.text!r} is too short to tell a license by.")
+            np.add.at(self._occurrences[:, number], self._words[number], 1)
+            self._is_key[list(self._key_words[number]), number] = 1
 
     def scan(self, texts: pa.Array) -> list[list[Match]]:
         """The matches in each text, from first to last."""
         data, offsets = flat_bytes(texts)
         folded = _fold(data)
-        owners, letters, prints = _winnow(folded, offsets, self._filter)
-        hits = np.flatnonzero([fingerprint in self._postings for fingerprint in prints.tolist()])
+        numbers, word_offsets = self._numbers(folded, offsets)
+        possible = self._possible(numbers, word_offsets)
         matches = [[] for _ in range(len(texts))]
-        for first, end in pairwise(run_offsets(owners[hits])):
-            owner, own = owners[hits[first]], hits[first:end]
-            text = slice(offsets[owner], offsets[owner + 1])
-            words = _Words.of(folded[text])
-            candidates = self._candidates(prints[own].tolist(), words.holding(letters[own]))
-            alignments = filter(None, (self._align(*candidate, words.words) for candidate in candidates))
-            matches[owner] = self._best_matches(sorted(alignments), words, data[text])
+        for owner in np.flatnonzero(possible.any(axis=1)):
+            own = numbers[word_offsets[owner] : word_offsets[owner + 1]]
+            if alignments := set(self._alignments(np.flatnonzero(possible[owner]).tolist(), own)):
+                text = slice(offsets[owner], offsets[owner + 1])
+                matches[owner] = self._best_matches(sorted(alignments), folded[text], data[text])
         return matches
 
+    def _numbers(self, folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word of each text, or -1 if no template has it, and the texts' offsets among them."""
+        is_letter = folded > 0
+        may_start = np.append(True, ~is_letter)
+        may_start[offsets] = True
+        is_first, letters = is_letter & may_start[:-1], folded[is_letter]
+        words = as_binaries(letters, np.append(np.flatnonzero(is_first[is_letter]), len(letters)))
+        numbers = pc.index_in(words, value_set=self._vocabulary).fill_null(-1).to_numpy()
+        return numbers, np.searchsorted(np.flatnonzero(is_first), offsets)
+
+    def _possible(self, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """By text and template: whether all key words and enough of the template's words occur at all."""
+        holds = np.zeros((len(offsets) - 1, len(self._vocabulary)))
+        holds[owners_of(offsets)[numbers >= 0], numbers[numbers >= 0]] = 1
+        has_enough = holds @ self._occurrences / self._occurrences.sum(axis=0) >= self._min_coverage
+        return has_enough & (holds @ self._is_key == self._is_key.sum(axis=0))
+
     def _band(self, template: int) -> int:
         return min(_WIDEST_BAND, len(self._words[template]) // 3)
 
-    def _candidates(self, prints: list[int], places: list[int]) -> Iterator[tuple[int, int]]:
-        """Templates and diagonals around which a fair share of the template's fingerprints were hit."""
-        diagonals = defaultdict(list)
-        for fingerprint, place in zip(prints, places):
-            for template, word in self._postings[fingerprint]:
-                diagonals[template].append(place - word)
-        for template, hits in diagonals.items():
-            if len(hits) < self._fewest_hits[template]:
-                continue
-            band, votes, tried = self._band(template), Counter(hits), set()
-            for diagonal, _ in votes.most_common():
-                around = range(diagonal - band, diagonal + band + 1)
-                if diagonal not in tried and sum(votes[each] for each in around) >= self._fewest_hits[template]:
-                    tried.update(around)
-                    yield template, diagonal
-
-    def _align(self, template: int, diagonal: int, words: list[bytes]) -> _Alignment | None:
+    def _diagonals(self, template: int, places: dict[int, np.ndarray], word_count: int) -> list[int]:
+        """All diagonals at which each key word and enough of the template's words have their like within the band."""
+        expected, band = self._words[template], self._band(template)
+        around, reached = len(expected) + np.arange(2 * band + 1), np.zeros(word_count + len(expected) + 2 * band, int)
+        for row, word in enumerate(expected):
+            # An index that is repeated is only raised once, so each of the template's words counts once.
+            reached[places[word][:, None] - row + around] += 1
+        diagonals = np.flatnonzero(reached / len(expected) >= self._min_coverage) - len(expected) - band
+        for word in self._key_words[template]:
+            first, end = np.searchsorted(places[word], [diagonals - band, diagonals + len(expected) + band])
+            diagonals = diagonals[first < end]
+        return diagonals.tolist()
+
+    def _alignments(self, templates: list[int], numbers: np.ndarray) -> Iterator[_Alignment]:
+        """Align at every diagonal that may match. Where the band holds an exact copy, that is the best alignment."""
+        wanted, words = {word for template in templates for word in self._words[template]}, numbers.tolist()
+        wanted.update(*(self._key_words[template] for template in templates))
+        places = {word: np.flatnonzero(numbers == word) for word in wanted}
+        for template in templates:
+            expected, band = self._words[template], self._band(template)
+            diagonals = self._diagonals(template, places, len(words))
+            copies = [at for at in diagonals if at >= 0 and words[at : at + len(expected)] == expected]
+            yield from (_Alignment(-len(expected), template, at, at + len(expected) - 1, 1.0) for at in copies)
+            others = set(diagonals).difference(*(range(at - band, at + band + 1) for at in copies))
+            yield from filter(None, (self._align(template, diagonal, words) for diagonal in others))
+
+    def _align(self, template: int, diagonal: int, words: list[int]) -> _Alignment | None:
         expected, band, key_words = self._words[template], self._band(template), self._key_words[template]
-        if not key_words.issubset(words[max(0, diagonal - band) : diagonal + len(expected) + band]):
-            return None
         pairs = banded_alignment(expected, words, diagonal, band)
         coverage = len(pairs) / len(expected)
         if not pairs or coverage < self._min_coverage or not key_words.issubset(expected[place] for place, _ in pairs):
             return None
         return _Alignment(len(expected) - 2 * len(pairs), template, pairs[0][1], pairs[-1][1], coverage)
 
-    def _best_matches(self, alignments: list[_Alignment], words: _Words, data: np.ndarray) -> list[Match]:
+    def _best_matches(self, alignments: list[_Alignment], folded: np.ndarray, data: np.ndarray) -> list[Match]:
         characters = offsets_of(data & 0xC0 != 0x80)
-        taken, matches = np.zeros(len(words.words), bool), []
+        starts, ends = np.flatnonzero(np.diff(folded > 0, prepend=False, append=False)).reshape(-1, 2).T
+        taken, matches = np.zeros(len(starts), bool), []
         for _, template, first, last, coverage in alignments:
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
-                start, end = words.starts[first], words.ends[last]
+                start, end = starts[first], ends[last]
                 name, text = self._templates[template].license, data[start:end].tobytes().decode()
                 matches.append(Match(int(characters[start]), int(characters[end]), name, template, coverage, text))
         return sorted(matches)
@@ -182,19 +181,5 @@ def _fold(data: np.ndarray) -> np.ndarray:
     return folded
 
 
-def _winnow(folded: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The least gram of each window: the text that it is in, the number of its first letter there, and its hash.
-
-    ``wanted``, a table by a hash's upper bits, drops most of those that are of no interest early.
-    """
-    is_letter = folded > 0
-    offsets = offsets_of(row_sums(is_letter, offsets, np.int64))
-    hashes = rolling_hashes(folded[is_letter], GRAM_BYTES)
-    window_count = max(0, len(hashes) - WINDOW_GRAMS + 1)
-    least = reduce(np.minimum, (hashes[shift : shift + window_count] for shift in range(WINDOW_GRAMS)))
-    windows = np.arange(window_count) if wanted is None else np.flatnonzero(wanted[least >> 32 - _FILTER_BITS])
-    text_ends = offsets[np.searchsorted(offsets, windows, "right")]
-    windows = windows[windows + WINDOW_GRAMS + GRAM_BYTES - 1 <= text_ends]
-    grams = np.unique(windows + hashes[windows[:, None] + np.arange(WINDOW_GRAMS)].argmin(axis=1))
-    owners = np.searchsorted(offsets, grams, "right") - 1
-    return owners, grams - offsets[owners], hashes[grams]
+def _folded_words(text: str) -> list[bytes]:
+    return _fold(np.frombuffer(text.encode(), np.uint8)).tobytes().replace(b"\0", b" ").split()
