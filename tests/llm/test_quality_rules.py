@@ -50,6 +50,14 @@ def test_each_rule_catches_its_junk_and_nothing_else(spark):
     assert failed == [*([name] for name in JUNK), [], ["too_few_words"], ["too_few_words"]]
 
 
+def test_an_ellipsis_ends_a_line_however_much_white_space_follows(spark):
+    # Made-up cut-off lines with padding; in the last text a word follows it.
+    endings = ["..." + " " * 6, "…" + " \t" * 50 + "\r", "..." + " " * 20 + "more"]
+    docs = made_up.documents(spark, [JUNK["cut_off_lines"].replace("...", ending) for ending in endings])
+    assert rows_of(build_ledger(docs).select("doc_id", "n_ellipsis_lines")) == [(0, 10), (1, 10), (2, 0)]
+    assert rows_of(keep_passing(docs).select("doc_id")) == [(2,)]
+
+
 def test_a_share_that_equals_its_limit_passes(spark):
     distinct = [f"word{number}" for number in range(100)]
     texts = [" ".join(words) for words in (distinct[:20], distinct[:85] + distinct[:15], distinct[:84] + distinct[:15])]

@@ -161,7 +161,7 @@ def _counts(words: Column, lines: Column, characters: Column) -> Column:
         "n_capitals": F.regexp_count(characters, F.lit(r"\p{Lu}")),
         "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_bullet_lines": lines_that(lambda line: line.rlike(r"^\s*[-*•‣◦]")),
-        "n_ellipsis_lines": lines_that(lambda line: F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*$")),
+        "n_ellipsis_lines": lines_that(lambda line: line.rlike(r"(\.\.\.|…)\s*$")),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
