@@ -1,12 +1,14 @@
 """Removing customers from Silver and the star at their request.
 
 Versioned tables would keep the erased sales in their older files, so these tables are changed in place. Sales
-and facts are stored in parts of one file each, sorted by customer. A run first prepares the new content of the
-parts that it must change, notes that, and only then overwrites them; a restart repeats the overwriting. The
-prepared copies hold no erased sale either, since every run replaces them.
+and facts are stored in matching parts of one file each, sorted by customer. A run first prepares the sales that
+stay in the parts that it must change, notes that, and only then overwrites both layers from them; a restart repeats
+the overwriting. The prepared copies hold no erased sale either, since every run replaces them. Rows go from file
+to file without a shuffle, unless the requests or a dimension are too large to broadcast.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import real_date
-from tillhouse.operators.skew import lookup, rows_with_ids
-from tillhouse.schemas import CLEAN_SALE, FACT, SOURCE_TABLES
+from tillhouse.functions.sales import order_size, total_value
+from tillhouse.operators.skew import is_broadcast, lookup, rows_with_ids
+from tillhouse.schemas import CLEAN_SALE, FACT, SALE_COLUMNS, SOURCE_TABLES
 from tillhouse.session import run_side_by_side, run_together
 from tillhouse.silver import totals
-from tillhouse.sources.datasets import read_dataset, store, write_dataset
+from tillhouse.sources.datasets import COMPACT_PARQUET, read_dataset, store, without_partition_sort, write_dataset
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import ScratchTables
 from tillhouse.sources.tables import small_table
@@ -35,6 +38,8 @@ LEDGER_TABLE = "erasures"
 
 _PARTED = {CLEAN_TABLE: CLEAN_SALE, FACT_TABLE: FACT}
 _COUNTS = {CLEAN_TABLE: "silver_rows", FACT_TABLE: "fact_rows"}
+_CHANGED_PARTS = f"{CLEAN_TABLE}_parts"
+_ROW_ORDER = ("part", "customer_id", "order_id")
 _WORK_FOLDERS = "{.spark-staging-*,_temporary}"
 _WHOLE = (SUMS_TABLE, TOTALS_TABLE, "dim_product", LEDGER_TABLE)
 _LEDGER = StructType([*SOURCE_TABLES["erasure_requests"]]).add("silver_rows", "long").add("fact_rows", "long")
@@ -50,10 +55,12 @@ class ErasableLayers:
     def build(self, clean: DataFrame, rows_per_file: int = 2_000_000) -> None:
         """Store all layers anew from clean sales. The ledger starts empty, so all requests apply again."""
         files = max(self.spark.sparkContext.defaultParallelism, clean.count() // rows_per_file)
-        by_customer = clean.select(*CLEAN_SALE.names).repartitionByRange(files, "customer_id", "order_id")
-        parted = by_customer.sortWithinPartitions("customer_id").withColumn("part", F.spark_partition_id())
+        by_customer = clean.select(*SALE_COLUMNS).repartitionByRange(files, "customer_id", "order_id")
+        parted = by_customer.withColumn("part", F.spark_partition_id()).sortWithinPartitions(*_ROW_ORDER)
+        # These cost less to compute again than to shuffle.
+        derived = {"total_value": total_value(), "order_size": order_size()}
         self._note_prepared(False)
-        write_dataset(parted, self._path(CLEAN_TABLE), ["part"])
+        _write_parts(parted.withColumns(derived), self._path(CLEAN_TABLE))
         typed = self.read(CLEAN_TABLE).withColumn("order_date", real_date("order_date"))
         run_together(self.spark, partial(self._store_star, typed), partial(self._store_totals, typed))
         write_dataset(small_table(self.spark, [], _LEDGER), self._path(LEDGER_TABLE))
@@ -91,7 +98,7 @@ class ErasableLayers:
             write_dataset(dimension.build(typed), self._path(dimension.table))
 
         run_side_by_side(self.spark, store_dimension, STAR_DIMENSIONS)
-        write_dataset(fact_rows(typed, self.read, also=["part"]).repartition("part"), self._path(FACT_TABLE), ["part"])
+        _write_parts(_parted_facts(typed, self.read), self._path(FACT_TABLE))
 
     def _store_totals(self, typed: DataFrame) -> None:
         sums = store(totals.adjustable_sums(typed), self._path(SUMS_TABLE))
@@ -101,16 +108,17 @@ class ErasableLayers:
         erased = {table: rows_with_ids(self.read(table), customers) for table in _PARTED}
         run_together(
             self.spark,
-            *(partial(self._prepare_parts, table, erased[table], customers) for table in _PARTED),
+            partial(self._prepare_parts, erased[CLEAN_TABLE], customers),
             partial(self._prepare_totals, erased[CLEAN_TABLE]),
             partial(self._prepare_ledger, requests, erased),
         )
         self._note_prepared(True)
 
-    def _prepare_parts(self, table: str, erased: DataFrame, customers: DataFrame) -> None:
-        parts = store(erased.select("part").distinct(), self._draft(f"{table}_parts"))
-        kept = lookup(rows_with_ids(self.read(table), parts), customers, "customer_id", "anti")
-        write_dataset(kept.select(*erased.columns), self._draft(table))
+    def _prepare_parts(self, erased: DataFrame, customers: DataFrame) -> None:
+        parts = store(erased.select("part").distinct(), self._draft(_CHANGED_PARTS))
+        kept = lookup(rows_with_ids(self.read(CLEAN_TABLE), parts), customers, "customer_id", "anti")
+        in_parts = kept if is_broadcast(customers) else _regrouped(kept)
+        _write_parts(in_parts.select(*erased.columns), self._draft(CLEAN_TABLE))
 
     def _prepare_totals(self, erased: DataFrame) -> None:
         sums = store(totals.adjust_sums(self.read(SUMS_TABLE), erased.limit(0), erased), self._draft(SUMS_TABLE))
@@ -125,21 +133,27 @@ class ErasableLayers:
         write_dataset(done, self._draft(LEDGER_TABLE))
 
     def _publish(self) -> None:
+        def dimension(table: str) -> DataFrame:
+            return self._read_draft(table) if table in _WHOLE else self.read(table)
+
         def publish(table: str) -> None:
-            draft = self._read(self._draft(table), table)
-            if table in _PARTED:
-                self._overwrite_parts(table, draft)
+            if table == FACT_TABLE:
+                typed = self._read_draft(CLEAN_TABLE).withColumn("order_date", real_date("order_date"))
+                self._overwrite_parts(table, _parted_facts(typed, dimension))
+            elif table == CLEAN_TABLE:
+                self._overwrite_parts(table, self._read_draft(table))
             else:
-                write_dataset(draft, self._path(table))
+                write_dataset(self._read_draft(table), self._path(table))
 
         run_side_by_side(self.spark, publish, [*_PARTED, *_WHOLE])
         self._note_prepared(False)
 
     def _overwrite_parts(self, table: str, kept: DataFrame) -> None:
-        writer = kept.repartition("part").sortWithinPartitions("part", "customer_id").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path(table), "overwrite", "part")
-        changed = read_dataset(self.spark, self._draft(f"{table}_parts"))
-        emptied = changed.join(kept.select("part").distinct(), "part", "anti")
+        writer = kept.write.options(partitionOverwriteMode="dynamic", **COMPACT_PARQUET)
+        with without_partition_sort(self.spark):
+            writer.parquet(self._path(table), "overwrite", "part")
+        filled = self._read_draft(CLEAN_TABLE).select("part").distinct()
+        emptied = self._read_draft(_CHANGED_PARTS).join(filled, "part", "anti")
         for (part,) in emptied.toLocalIterator():
             write_dataset(kept.drop("part").limit(0), self._path(f"{table}/part={part}"))
 
@@ -148,6 +162,9 @@ class ErasableLayers:
         journal.entries = {"prepared": is_prepared}
         journal.save()
 
+    def _read_draft(self, table: str) -> DataFrame:
+        return self._read(self._draft(table), table)
+
     def _read(self, path: str, table: str) -> DataFrame:
         schema = StructType([*_PARTED[table]]).add("part", "integer") if table in _PARTED else None
         return read_dataset(self.spark, path, schema)
@@ -157,3 +174,20 @@ class ErasableLayers:
 
     def _draft(self, name: str) -> str:
         return f"{self.root}/prepared/{name}"
+
+
+def _parted_facts(typed: DataFrame, read_dimension: Callable[[str], DataFrame]) -> DataFrame:
+    """The facts of stored sales, in the same parts and order."""
+    dimensions = {dimension.table: read_dimension(dimension.table) for dimension in STAR_DIMENSIONS}
+    facts = fact_rows(typed, dimensions.get, also=["part"])
+    return facts if all(map(is_broadcast, dimensions.values())) else _regrouped(facts)
+
+
+def _regrouped(rows: DataFrame) -> DataFrame:
+    """Bring together again the parts that a join has scattered."""
+    return rows.repartition("part").sortWithinPartitions(*_ROW_ORDER)
+
+
+def _write_parts(rows: DataFrame, path: str) -> None:
+    with without_partition_sort(rows.sparkSession):
+        write_dataset(rows, path, ["part"], **COMPACT_PARQUET)

@@ -37,4 +37,4 @@ def day_summary(spark: SparkSession, path: str) -> DataFrame:
 def _for_writing(clean: DataFrame, origin: str) -> DataFrame:
     """Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs."""
     rows = clean.select(*CLEAN_SALE.names, F.lit(origin).alias("origin"), real_date("order_date").alias(_DAY))
-    return rows.hint("rebalance", _DAY)
+    return rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
