@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tests.compare import rows_of
 from tests.made_up import frame, request, sale
 from tests.test_plan_shapes import operators, plan_of
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, reduce_by_key
+from tillhouse.plans import nightly
 from tillhouse.plans.erasure import ErasableLayers
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import OPEN_FILES_SETTING
@@ -43,6 +45,19 @@ def writes(monkeypatch) -> list[Write]:
     return seen
 
 
+@pytest.fixture
+def small_tasks(spark) -> SparkSession:
+    """A new session in which a task is meant to hold ten rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "10")
+    return session
+
+
+def dealt_to(plan: str, key: str) -> set[int]:
+    """The numbers of tasks that rows are dealt to by ``key``, where adaptive execution may not merge them."""
+    return {int(tasks) for tasks in re.findall(rf"partitioning\(.*\b{key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
 def having(writes: list[Write], *columns: str) -> list[Write]:
     return [write for write in writes if set(columns) <= set(write.columns)]
 
@@ -66,3 +81,20 @@ def test_an_erasure_prepares_one_copy_and_neither_shuffles_nor_sorts_sales(spark
     assert session.conf.get(OPEN_FILES_SETTING, None) is None
     assert {len(list(part.glob("*.parquet"))) for part in tmp_path.glob("*/part=*")} == {1}
     assert rows_of(layers.sales_by_layer().groupBy("layer").count()) == [("silver", 48), ("star", 48)]
+
+
+def test_a_hot_key_is_reduced_where_it_lies_and_the_others_in_bounded_tasks(small_tasks):
+    small_tasks.conf.set(HOT_KEY_ROWS_SETTING, "20")
+    rows = small_tasks.range(100).selectExpr("nullif(least(id, 40), 0) AS key")
+    counts = reduce_by_key(rows, ["key"], lambda some: some.groupBy("key").count())
+    assert dealt_to(plan_of(counts), "key") == {10} and "Union" in operators(plan_of(counts))
+    assert rows_of(counts) == [(None, 1), *((key, 1) for key in range(1, 40)), (40, 60)]
+
+
+def test_a_nightly_run_shuffles_new_sales_once_and_stored_ones_never(small_tasks, known, tmp_path, writes):
+    bronze = stored_sales(small_tasks, 30, sale(order_id=3, batch_id=2, quantity=2), sale(order_id=99, batch_id=2))
+    nightly.run_nightly(bronze.where("batch_id = 1"), known, str(tmp_path), run_no=1)
+    nightly.run_nightly(bronze, known, str(tmp_path), run_no=2)
+    assert shuffles(having(writes, "total_value")) == [1, 0, 0, 1, 0, 0]
+    history = [(1, 1, 0, 30, 0, 300.0, 0), (2, 1, 0, 1, 1, 320.0, 0)]
+    assert rows_of(nightly.run_history(small_tasks, str(tmp_path))) == history

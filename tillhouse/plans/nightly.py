@@ -65,8 +65,8 @@ def _publish(passing: DataFrame, tables: VersionedStore, run_no: int, scratch: S
     """Write and test the layers. Returns how many of the orders are new and how many were there before."""
     orders = CurrentOrders(tables)
     order_ids = scratch.materialize(passing.select("order_id").distinct())
-    earlier = orders.sales.rows_with(order_ids).select(*passing.columns)
-    orders.replace(order_ids, scratch.materialize(current_sales(passing.unionByName(earlier))))
+    earlier = scratch.materialize(orders.sales.rows_with(order_ids).select(*passing.columns))
+    orders.replace(earlier.select("order_id"), scratch.materialize(current_sales(passing.unionByName(earlier))))
 
     facts = orders.facts.rows_with(order_ids)
     results = model_tests.evaluate(facts.sparkSession, lambda name: facts if name == FACT_TABLE else tables.read(name))

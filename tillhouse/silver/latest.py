@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_sale
+from tillhouse.operators.skew import reduce_by_key
 from tillhouse.schemas import ORDER_VALUES
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import store, write_dataset
@@ -14,17 +15,20 @@ from tillhouse.sources.datasets import store, write_dataset
 _PRECEDENCE = ("ingested_at", "batch_id", "amount", "quantity", "order_date", "customer_id", "product", "city")
 
 
-def latest_rows(bronze: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def latest_rows(bronze: DataFrame, also: Sequence[str] = (), in_ranges: bool = False) -> DataFrame:
     """The sale columns of each order's latest row, with the number of ``superseded_rows`` that it replaces.
 
     The winner is an aggregate and not a window's first row, so an order that was sent a billion
     times is reduced before the shuffle. ``also`` may name ``batch_id`` and ``ingested_at``.
+    With ``in_ranges`` each task returns neighbouring order ids.
     """
-    winners = (
-        bronze.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), (F.count("*") - 1).alias("superseded_rows"))
-    )
+
+    def pick(rows: DataFrame) -> DataFrame:
+        winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
+        return rows.groupBy("order_id").agg(winner, (F.count("*") - 1).alias("superseded_rows"))
+
+    identified = bronze.where(F.col("order_id").isNotNull())
+    winners = reduce_by_key(identified, ["order_id"], pick, in_ranges=True) if in_ranges else pick(identified)
     return winners.select("order_id", *(f"winner.{name}" for name in (*ORDER_VALUES, *also)), "superseded_rows")
 
 

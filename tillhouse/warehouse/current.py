@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import real_date
 from tillhouse.functions.sales import is_sale
+from tillhouse.operators.skew import is_broadcast
 from tillhouse.schemas import CLEAN_SALE, FACT
 from tillhouse.session import run_together
 from tillhouse.silver import totals
@@ -12,6 +13,7 @@ from tillhouse.silver.cleaning import clean_sales
 from tillhouse.silver.latest import latest_rows
 from tillhouse.sources.ranged import RangedTable
 from tillhouse.sources.versioned import VersionedStore
+from tillhouse.warehouse.dimensions import STAR_DIMENSIONS
 from tillhouse.warehouse.incremental import SUMS_TABLE, extend_dimensions, update_sums
 from tillhouse.warehouse.load import CLEAN_TABLE
 from tillhouse.warehouse.star import FACT_TABLE, fact_rows
@@ -22,7 +24,8 @@ _FACT = StructType([*FACT]).add("batch_id", "long")
 
 def current_sales(rows: DataFrame) -> DataFrame:
     """The latest sale of each order among Bronze ``rows``, cleaned and with the delivery that brought it."""
-    return clean_sales(latest_rows(rows.where(is_sale()), also=["batch_id", "ingested_at"])).select(*_SALE.names)
+    latest = latest_rows(rows.where(is_sale()), also=["batch_id", "ingested_at"], in_ranges=True)
+    return clean_sales(latest).select(*_SALE.names)
 
 
 class CurrentOrders:
@@ -34,16 +37,20 @@ class CurrentOrders:
         self.facts = RangedTable(tables, FACT_TABLE, "order_id", _FACT)
 
     def replace(self, order_ids: DataFrame, sales: DataFrame) -> None:
-        """Take orders out of all layers and put ``sales`` of some of them in. Both are stored. The caller commits."""
+        """Take orders out of all layers, and put in the :func:`current_sales` of some of them or of new ones.
+
+        Both tables must be stored. The caller commits.
+        """
         # Stored files never change, so these stay readable while Silver is rewritten.
         removed = self.sales.rows_with(order_ids)
 
         def replace_in_star() -> None:
             typed = sales.withColumn("order_date", real_date("order_date"))
             extend_dimensions(typed, self._tables, update_sums(self._tables, added=sales, removed=removed))
-            self.facts.replace(order_ids, fact_rows(typed, self._tables.read, also=["batch_id"]))
+            keeps_order = all(is_broadcast(self._tables.read(dimension.table)) for dimension in STAR_DIMENSIONS)
+            self.facts.replace(order_ids, fact_rows(typed, self._tables.read, also=["batch_id"]), keeps_order)
 
-        run_together(sales.sparkSession, lambda: self.sales.replace(order_ids, sales), replace_in_star)
+        run_together(sales.sparkSession, lambda: self.sales.replace(order_ids, sales, in_ranges=True), replace_in_star)
 
     def totals(self) -> DataFrame:
         """The city and product totals of the current sales."""
