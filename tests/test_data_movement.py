@@ -6,15 +6,22 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.made_up import frame, request, sale
 from tests.test_plan_shapes import operators, plan_of
-from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, reduce_by_key
-from tillhouse.plans import nightly
+from tillhouse.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    IdSet,
+    reduce_by_key,
+)
+from tillhouse.plans import nightly, rollback
 from tillhouse.plans.erasure import ErasableLayers
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import OPEN_FILES_SETTING
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,15 @@ def small_tasks(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def small_broadcasts(spark) -> SparkSession:
+    """A new session that broadcasts no more than 25 ids."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def dealt_to(plan: str, key: str) -> set[int]:
     """The numbers of tasks that rows are dealt to by ``key``, where adaptive execution may not merge them."""
     return {int(tasks) for tasks in re.findall(rf"partitioning\(.*\b{key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)}
@@ -98,3 +114,23 @@ def test_a_nightly_run_shuffles_new_sales_once_and_stored_ones_never(small_tasks
     assert shuffles(having(writes, "total_value")) == [1, 0, 0, 1, 0, 0]
     history = [(1, 1, 0, 30, 0, 300.0, 0), (2, 1, 0, 1, 1, 320.0, 0)]
     assert rows_of(nightly.run_history(small_tasks, str(tmp_path))) == history
+
+
+@pytest.mark.parametrize("step", [3, 1000])
+def test_many_ids_filter_exactly_and_are_broadcast_if_they_lie_close(small_broadcasts, step):
+    ids = {-(2**63), 2**63 - 1, *range(-50 * step, 50 * step, step)}
+    others = {None, 1 - 2**63, 2**63 - 2, *range(-200, 200)} - ids
+    rows = small_table(small_broadcasts, zip(ids | others), "id bigint")
+    wanted = IdSet(small_table(small_broadcasts, zip([*ids, None]), "id bigint"))
+    assert wanted.is_broadcast == (step == 3)
+    assert rows_of(wanted.keep(rows)) == in_order(zip(ids))
+    assert rows_of(wanted.remove(rows)) == in_order(zip(others))
+
+
+def test_withdrawing_many_orders_does_not_shuffle_those_that_stay(small_broadcasts, tmp_path, writes):
+    bronze = stored_sales(small_broadcasts, 50, *(sale(order_id=at, batch_id=2) for at in range(49, 200)))
+    rollback.load_everything(bronze, str(tmp_path))
+    rollback.withdraw_deliveries(bronze.where("batch_id = 2"), bronze, str(tmp_path))
+    assert shuffles(having(writes, "total_value")) == [1, 0, 0, 1, 0, 0]
+    remaining = rollback.read_star_sales(small_broadcasts, str(tmp_path))
+    assert rows_of(remaining.select("order_id", "restored")) == [(at, at == 49) for at in range(50)]

@@ -40,7 +40,8 @@ def withdraw_deliveries(batch_ids: DataFrame, loaded: DataFrame, root: str) -> N
     orders = CurrentOrders(tables)
     with ScratchTables() as scratch:
         affected = scratch.materialize(rows_with_ids(orders.sales.read(), new).select("order_id"))
-        others = lookup(rows_with_ids(loaded, affected), tables.read(WITHDRAWN_TABLE), "batch_id", "anti")
+        remaining = lookup(loaded, tables.read(WITHDRAWN_TABLE), "batch_id", "anti")
+        others = scratch.materialize(rows_with_ids(remaining, affected))
         restored = scratch.materialize(current_sales(others))
         orders.replace(affected, restored)
         tables.append(_RESTORED, restored.select("order_id"))
