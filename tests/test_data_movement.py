@@ -18,6 +18,7 @@ from tillhouse.operators.skew import (
 )
 from tillhouse.plans import nightly, rollback
 from tillhouse.plans.erasure import ErasableLayers
+from tillhouse.reports.revenue import revenue_cube
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import OPEN_FILES_SETTING
 from tillhouse.sources.scratch import materialize
@@ -134,3 +135,10 @@ def test_withdrawing_many_orders_does_not_shuffle_those_that_stay(small_broadcas
     assert shuffles(having(writes, "total_value")) == [1, 0, 0, 1, 0, 0]
     remaining = rollback.read_star_sales(small_broadcasts, str(tmp_path))
     assert rows_of(remaining.select("order_id", "restored")) == [(at, at == 49) for at in range(50)]
+
+
+def test_the_cube_shuffles_customers_once_for_all_its_levels(small_tasks, writes):
+    cube = revenue_cube(stored_sales(small_tasks, 18, *(sale(customer_id=each) for each in (None, -1, 3))))
+    plans = "".join([*(write.plan for write in writes), plan_of(cube)])
+    assert len(re.findall(r"partitioning\(.*word_no", plans)) == 1 and dealt_to(plans, "word_no") == {16}
+    assert rows_of(cube.select("rollup_level", "sale_count", "customers")) == [(level, 21, 19) for level in range(8)]

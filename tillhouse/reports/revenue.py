@@ -4,8 +4,6 @@ Every window here runs over rows that were first reduced to one per day or month
 bounds its partitions, however much one city or customer sells.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +11,12 @@ from tillhouse.functions.bits import single_bit
 from tillhouse.functions.dates import day_name, month_number, month_start
 from tillhouse.functions.money import Money, or_zero, ratio, sum_where
 from tillhouse.functions.sales import ORDER_SIZES, sales_revenue
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, reduce_by_key
 from tillhouse.silver.cleaning import clean_sales, dated_sales, typed_sales
 from tillhouse.sources.scratch import materialize
 
 _ACTIVE_DAYS = 28
+_CUBE_LEVELS = {"year": 4, "city": 2, "product": 1}
 
 
 def revenue_cube(bronze: DataFrame) -> DataFrame:
@@ -26,28 +25,23 @@ def revenue_cube(bronze: DataFrame) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for year, city and product being summed over, which tells a
     subtotal from a group whose value is null. Sums add up from the finest cells. Customers do not,
     so they are counted as bits in words of 64 neighbouring ids: merging words counts each customer
-    once. The sales are read and aggregated once, by cell and word, and only that is expanded.
+    once. Bronze is read once, and a sale is shuffled once, to the task that counts its word on all levels.
     """
-    cell = ["year", "city", "product"]
-    words = materialize(
-        typed_sales(bronze)
-        .withColumn("year", F.year("order_date").cast("long"))
-        .groupBy(*cell, F.shiftright("customer_id", 6).alias("word_no"))
-        .agg(
-            sales_revenue().alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.count("*").alias("sale_count"),
-            F.bit_or(single_bit(F.col("customer_id"))).alias("word"),
-        )
+    cell = list(_CUBE_LEVELS)
+    with_year = typed_sales(bronze).withColumn("year", F.year("order_date").cast("long"))
+    sales = materialize(with_year.select(*cell, "customer_id", "amount", "quantity"))
+    buyers = sales.dropna(subset="customer_id").select(
+        *cell, F.shiftright("customer_id", 6).alias("word_no"), F.col("customer_id").bitwiseAND(63).alias("bit_no")
     )
-    sums = [Money.of("revenue").sum().alias("revenue"), *(F.sum(name).alias(name) for name in ("units", "sale_count"))]
-    subsets = [[*kept, "word_no"] for size in range(len(cell) + 1) for kept in combinations(cell, size)]
-    customers = words.groupingSets(subsets, "word_no", *cell).agg(
-        F.grouping_id().alias("rollup_level"), F.bit_count(F.bit_or("word")).alias("customers")
+    customers = (
+        reduce_by_key(buyers, ["word_no"], _customers_by_word, groups_per_row=2 ** len(cell))
+        .groupBy("rollup_level", *cell)
+        .agg(F.sum("customers").alias("customers"))
     )
+    sums = [Money.of("revenue").sum().alias("revenue"), *(F.sum(name).alias(name) for name in ("units", "sale_count"))]
     return (
-        words.groupBy(*cell)
-        .agg(*sums)
+        sales.groupBy(*cell)
+        .agg(sales_revenue().alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_count"))
         .cube(*cell)
         .agg(F.grouping_id().alias("rollup_level"), *sums)
         .unionByName(customers, allowMissingColumns=True)
@@ -57,6 +51,21 @@ def revenue_cube(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _customers_by_word(buyers: DataFrame) -> DataFrame:
+    """The customers that each word has in each group of the cube.
+
+    Unlike grouping sets, a generator lets Spark see that the rows are still divided by word.
+    """
+    level = F.col("rollup_level")
+    levels = F.lit(list(range(2 ** len(_CUBE_LEVELS)))).cast("array<bigint>")
+    return (
+        buyers.withColumn("rollup_level", F.explode(levels))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_LEVELS.items()})
+        .groupBy("word_no", "rollup_level", *_CUBE_LEVELS)
+        .agg(F.bit_count(F.bit_or(single_bit(F.col("bit_no")))).alias("customers"))
+    )
+
+
 def monthly_growth(bronze: DataFrame) -> DataFrame:
     """Each city's monthly revenue beside that of one and twelve calendar months earlier, zero if there was none."""
     months = Window.partitionBy("city").orderBy(month_number("order_month"))
