@@ -19,6 +19,7 @@ from tillhouse.operators.skew import (
 from tillhouse.plans import nightly, rollback
 from tillhouse.plans.erasure import ErasableLayers
 from tillhouse.reports.revenue import revenue_cube
+from tillhouse.silver import compaction
 from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import OPEN_FILES_SETTING
 from tillhouse.sources.scratch import materialize
@@ -142,3 +143,11 @@ def test_the_cube_shuffles_customers_once_for_all_its_levels(small_tasks, writes
     plans = "".join([*(write.plan for write in writes), plan_of(cube)])
     assert len(re.findall(r"partitioning\(.*word_no", plans)) == 1 and dealt_to(plans, "word_no") == {16}
     assert rows_of(cube.select("rollup_level", "sale_count", "customers")) == [(level, 21, 19) for level in range(8)]
+
+
+def test_compaction_sorts_no_month_and_counts_its_orders_in_bounded_tasks(small_tasks, tmp_path, writes):
+    compaction.store_by_arrival(clean_sales(stored_sales(small_tasks, 59, sale(), sale(order_id=None))), str(tmp_path))
+    compaction.compact_by_month(small_tasks, str(tmp_path))
+    months = compaction.month_summary(small_tasks, str(tmp_path))
+    assert dealt_to(plan_of(months), "order_id") == {6} and not any(write.sorts for write in writes)
+    assert rows_of(months.select("row_count", "order_count", "file_count")) == [(61, 59, 1)]
