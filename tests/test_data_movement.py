@@ -18,6 +18,7 @@ from tillhouse.operators.skew import (
 )
 from tillhouse.plans import nightly, rollback
 from tillhouse.plans.erasure import ErasableLayers
+from tillhouse.quality.rekeyed import order_clusters
 from tillhouse.reports.revenue import revenue_cube
 from tillhouse.silver import compaction
 from tillhouse.silver.cleaning import clean_sales
@@ -151,3 +152,10 @@ def test_compaction_sorts_no_month_and_counts_its_orders_in_bounded_tasks(small_
     months = compaction.month_summary(small_tasks, str(tmp_path))
     assert dealt_to(plan_of(months), "order_id") == {6} and not any(write.sorts for write in writes)
     assert rows_of(months.select("row_count", "order_count", "file_count")) == [(61, 59, 1)]
+
+
+def test_rekeyed_orders_are_found_by_hash_in_bounded_tasks(small_tasks, writes):
+    zeros = sale(order_id=100, amount=0.0), sale(order_id=101, amount=-0.0)
+    clusters = order_clusters(stored_sales(small_tasks, 57, sale(order_id=99, customer_id=4), *zeros))
+    assert [dealt_to(write.plan, "hash") for write in having(writes, "hash")] == [{6}]
+    assert rows_of(clusters) == [(4, 4, 2), (99, 4, 2), (100, 100, 2), (101, 100, 2)]

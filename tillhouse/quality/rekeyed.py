@@ -1,11 +1,13 @@
 """Finding sales that were keyed in again under a new order id, which no uniqueness check can see."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import with_finite_amount
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, reduce_by_key
 from tillhouse.schemas import ORDER_VALUES, SALE_COLUMNS
 from tillhouse.sources.scratch import materialize
 
@@ -14,13 +16,24 @@ def order_clusters(bronze: DataFrame) -> DataFrame:
     """Group the order ids that are connected through rows with equal values; only complete rows count.
 
     Each id is linked to the smallest id with the same values, not to all of them, so the links grow
-    with the rows. An amended order has several versions and can chain clusters together.
+    with the rows. An amended order has several versions and can chain clusters together. A hash of
+    the values rules out the rows that share them with no other id; the rest are compared exactly.
     """
-    rows = with_finite_amount(bronze).select(*SALE_COLUMNS).dropna()
-    versions = rows.groupBy(*ORDER_VALUES).agg(F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id"))
-    shared = materialize(versions.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    hashed = with_finite_amount(bronze).select(*SALE_COLUMNS).dropna().withColumn("hash", F.xxhash64(*ORDER_VALUES))
+    rows = materialize(lookup(hashed, _shared(hashed, ["hash"]).select("hash"), "hash", "semi").drop("hash"))
+    shared = _shared(rows, ORDER_VALUES)
     links = lookup(rows, shared, ORDER_VALUES, "inner").where(F.col("order_id") != F.col("first_id"))
 
     members = connected_components(links.select("order_id", "first_id")).toDF("order_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, "cluster_id").select("order_id", "cluster_id", "cluster_size")
+
+
+def _shared(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns`` that occur under several order ids, stored with the ``first_id`` of those."""
+
+    def id_spans(some: DataFrame) -> DataFrame:
+        return some.groupBy(*columns).agg(F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id"))
+
+    spans = reduce_by_key(rows, columns, id_spans)
+    return materialize(spans.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
