@@ -18,6 +18,7 @@ from tillhouse.operators.skew import (
 )
 from tillhouse.plans import nightly, rollback
 from tillhouse.plans.erasure import ErasableLayers
+from tillhouse.quality import gate
 from tillhouse.quality.rekeyed import order_clusters
 from tillhouse.reports.revenue import revenue_cube
 from tillhouse.silver import compaction
@@ -159,3 +160,11 @@ def test_rekeyed_orders_are_found_by_hash_in_bounded_tasks(small_tasks, writes):
     clusters = order_clusters(stored_sales(small_tasks, 57, sale(order_id=99, customer_id=4), *zeros))
     assert [dealt_to(write.plan, "hash") for write in having(writes, "hash")] == [{6}]
     assert rows_of(clusters) == [(4, 4, 2), (99, 4, 2), (100, 100, 2), (101, 100, 2)]
+
+
+def test_deliveries_are_judged_in_bounded_tasks_and_published_unsorted(small_tasks, known, tmp_path, writes):
+    bronze = stored_sales(small_tasks, 58, sale(batch_id=2), sale(batch_id=2))
+    report = gate.publish_passing_batches(bronze, known, str(tmp_path / "rows"), str(tmp_path / "report"))
+    assert [dealt_to(write.plan, "order_id") for write in having(writes, "passed")] == [{6}]
+    assert [write.sorts for write in having(writes, "outcome")] == [False]
+    assert rows_of(report.select("batch_id", "duplicate_order_id", "passed")) == [(1, 0, True), (2, 2, False)]

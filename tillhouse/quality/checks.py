@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.sales import with_finite_amount
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, reduce_by_key
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table, small_table
 
@@ -73,7 +73,8 @@ class KnownNames:
 
 def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """The non-null values of ``column`` that occur more than once per ``within``, with their ``count``."""
-    return rows.where(F.col(column).isNotNull()).groupBy(*within, column).count().where(F.col("count") > 1)
+    keys, filled = [*within, column], rows.where(F.col(column).isNotNull())
+    return reduce_by_key(filled, keys, lambda some: some.groupBy(*keys).count()).where(F.col("count") > 1)
 
 
 def flag_failures(bronze: DataFrame, known: KnownNames, checks: Sequence[Check] = CHECKS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import QualityGateError
 from tillhouse.operators.skew import lookup
 from tillhouse.quality.checks import CHECKS, KnownNames, count_failures, fails_any, flag_failures
-from tillhouse.sources.datasets import read_dataset, store, write_dataset
+from tillhouse.sources.datasets import read_dataset, store, without_partition_sort, write_dataset
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ def publish_passing_batches(bronze: DataFrame, known: KnownNames, rows_path: str
     """Sort whole deliveries into ``outcome=published`` and ``outcome=held`` below ``rows_path``; return the report."""
     report = store(batch_report(bronze, known), report_path)
     outcomes = report.select("batch_id", F.when(F.col("passed"), "published").otherwise("held").alias("outcome"))
-    write_dataset(lookup(bronze, outcomes, "batch_id").select(*bronze.columns, "outcome"), rows_path, ["outcome"])
+    with without_partition_sort(bronze.sparkSession):
+        write_dataset(lookup(bronze, outcomes, "batch_id").select(*bronze.columns, "outcome"), rows_path, ["outcome"])
     return report
 
 
