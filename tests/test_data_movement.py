@@ -168,3 +168,9 @@ def test_deliveries_are_judged_in_bounded_tasks_and_published_unsorted(small_tas
     assert [dealt_to(write.plan, "order_id") for write in having(writes, "passed")] == [{6}]
     assert [write.sorts for write in having(writes, "outcome")] == [False]
     assert rows_of(report.select("batch_id", "duplicate_order_id", "passed")) == [(1, 0, True), (2, 2, False)]
+
+
+def test_rows_are_quarantined_without_being_sorted(small_tasks, known, tmp_path, writes):
+    quarantined = gate.quarantine_failing_rows(stored_sales(small_tasks, 59, sale()), known, str(tmp_path))
+    assert [(dealt_to(write.plan, "order_id"), write.sorts) for write in writes[1:]] == [({6}, False), (set(), False)]
+    assert rows_of(quarantined.select("order_id", "failed_checks")) == [(1, ["duplicate_order_id"])] * 2
