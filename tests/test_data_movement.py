@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.compare import in_order, rows_of
-from tests.made_up import frame, request, sale
+from tests.made_up import change, frame, request, sale, write_tables
 from tests.test_plan_shapes import operators, plan_of
 from tillhouse.operators.skew import (
     BROADCAST_BYTES_SETTING,
@@ -26,6 +26,7 @@ from tillhouse.silver.cleaning import clean_sales
 from tillhouse.sources.datasets import OPEN_FILES_SETTING
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
+from tillhouse.streaming.queries import stream_order_change_match
 
 
 @dataclass(frozen=True)
@@ -174,3 +175,14 @@ def test_rows_are_quarantined_without_being_sorted(small_tasks, known, tmp_path,
     quarantined = gate.quarantine_failing_rows(stored_sales(small_tasks, 59, sale()), known, str(tmp_path))
     assert [(dealt_to(write.plan, "order_id"), write.sorts) for write in writes[1:]] == [({6}, False), (set(), False)]
     assert rows_of(quarantined.select("order_id", "failed_checks")) == [(1, ["duplicate_order_id"])] * 2
+
+
+def test_a_backlog_of_changes_is_matched_in_bounded_tasks(small_tasks, tmp_path, writes):
+    arrivals = [sale(order_id=at) for at in range(36)]
+    changes = [change(at, "update", hour=5, order_id=at, quantity=3) for at in range(12)]
+    data_dir = write_tables(tmp_path / "data", bronze_sales=arrivals, sales_changes=changes * 2)
+    matches = stream_order_change_match(small_tasks, data_dir, str(tmp_path / "output"))
+    # The join with earlier arrivals needs three tasks, which Spark raises to the session's four.
+    assert [dealt_to(write.plan, "order_id") for write in having(writes, "quantity_delta")] == [{4, 6}]
+    assert not any(write.sorts for write in writes)
+    assert rows_of(matches.select("order_id", "quantity_delta")) == [(at, 2) for at in range(12)]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sales import with_finite_amount
-from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.skew import lookup, reduce_by_key, salted_join, tasks_for
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.silver.corrections import CHANGE, is_delete, latest_changes
-from tillhouse.sources.datasets import MICRO_BATCH
+from tillhouse.sources.datasets import MICRO_BATCH, without_partition_sort
 from tillhouse.sources.files import Location
 from tillhouse.sources.ranged import RangedTable
 from tillhouse.sources.scratch import ScratchTables
@@ -94,9 +94,10 @@ def match_orders_with_changes(
         _, waiting_changes = _sides(log.read(spark, _with_neighbours(arrival_slots, +1)).where(is_past))
         waiting_arrivals, _ = _sides(log.read(spark, _with_neighbours(change_slots, -1)).where(is_past))
 
-        fresh = changed.distinct().join(seen, "change_id", "anti")
-        matches = _pairs(arrived, fresh.unionByName(waiting_changes.distinct()), within)
-        target.write_batch("matches", batch_no, matches.unionByName(_pairs(waiting_arrivals, fresh, within)))
+        with ScratchTables() as scratch:
+            fresh = scratch.materialize(_each_once(changed).join(seen, "change_id", "anti"))
+            matches = _pairs(arrived, fresh.unionByName(_each_once(waiting_changes)), within)
+            target.write_batch("matches", batch_no, matches.unionByName(_pairs(waiting_arrivals, fresh, within)))
 
     return StreamingJob([target.for_each_batch("matches", events, match)], lambda: target.read("matches", MATCH_SCHEMA))
 
@@ -110,7 +111,8 @@ class _EventLog:
 
     def write(self, events: DataFrame, batch_no: int) -> None:
         writer = events.hint("rebalance", "slot").withColumn(MICRO_BATCH, F.lit(batch_no)).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["slot", MICRO_BATCH])
+        with without_partition_sort(events.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["slot", MICRO_BATCH])
 
     def read(self, spark: SparkSession, slots: Collection[int]) -> DataFrame:
         schema = StructType([*self.schema]).add(MICRO_BATCH, "long")
@@ -134,12 +136,18 @@ def _sides(events: DataFrame) -> list[DataFrame]:
     return [events.select(f"{side}.*").where(F.col("order_id").isNotNull()) for side in ("arrival", "change")]
 
 
+def _each_once(changes: DataFrame) -> DataFrame:
+    return reduce_by_key(changes, ["change_id"], lambda rows: rows.distinct())
+
+
 def _pairs(arrivals: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:
     """Join on the order and the slot, which spreads a busy order. One that still has too many arrivals is salted."""
     own_slot = _slot(F.col("changed_at"), within)
     changes = changes.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+    arrivals = arrivals.withColumn("slot", _slot(F.col("ingested_at"), within))
+    tasks = tasks_for(arrivals.sparkSession, arrivals.count() + changes.count())
     return (
-        salted_join(arrivals.withColumn("slot", _slot(F.col("ingested_at"), within)), changes, ["order_id", "slot"])
+        salted_join(arrivals, changes, ["order_id", "slot"], tasks)
         .where(F.col("changed_at").between(F.col("ingested_at"), F.col("ingested_at") + within))
         .withColumn("quantity_delta", F.col("new_quantity") - F.col("quantity"))
         .select("order_id", "batch_id", "ingested_at", "change_id", "change_type", "changed_at", "quantity_delta")
